@@ -1,0 +1,6 @@
+SELECT date_trunc('month', service_date)::DATE AS month_start,
+       count(DISTINCT client_id) AS unique_clients_served,
+       count(*) AS total_service_contacts,
+       sign(sum(duration_minutes)) * ((10 * abs(sum(duration_minutes)) + 3) // 6) / 100 AS total_hours
+FROM contacts
+GROUP BY month_start

@@ -1,0 +1,38 @@
+"""Contacts that were keyed in more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caselake.operators.forms import CONTACT_FIELDS
+from caselake.operators.sequences import in_order
+from caselake.sources.tables import Source, open_tables
+
+
+def duplicate_contacts(spark: SparkSession, source: Source, within_seconds: int = 60) -> DataFrame:
+    """Find contacts that repeat an equal one entered moments before, as a double click does.
+
+    Repeats can follow each other in a run. Each is given with the ``original_id`` that started
+    its run, and with its place among the run's repeats.
+    """
+    contacts = open_tables(spark, source)["contacts"].select(
+        "client_service_id", *CONTACT_FIELDS, F.unix_micros("entered_at").alias("entered")
+    )
+    is_repeat = F.col("entered") - F.col("entered_before") <= within_seconds * 1_000_000
+    run_start = F.when(is_repeat, None).otherwise(F.struct("client_service_id", "place"))
+    runs = (
+        in_order(contacts, CONTACT_FIELDS, ["entered", "client_service_id"])
+        .number("place")
+        .previous("entered_before", F.col("entered"))
+        .last_known("original", run_start)
+    )
+    return (
+        runs.rows()
+        .where(is_repeat)
+        .select(
+            "client_service_id",
+            F.col("original.client_service_id").alias("original_id"),
+            (F.col("place") - F.col("original.place")).cast("int").alias("repeat_no"),
+        )
+    )
