@@ -13,17 +13,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def whole_number(text: Column, kind: str = "bigint") -> Column:
     """Digits only, with no sign, point or exponent, and small enough for type ``kind``."""
-    return F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast(kind)
+    return _cast_if(text, "[0-9]+", kind)
 
 
 def positive_number(text: Column, kind: str = "bigint") -> Column:
     """A whole number above zero; forms send 0 for a field that was not filled in."""
-    return F.nullifzero(whole_number(text, kind))
+    return _cast_if(text, "0*+[0-9]+", kind)
 
 
 def iso_date(text: Column) -> Column:
     """A real calendar day written exactly as YYYY-MM-DD."""
-    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
+    return _cast_if(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
 
 
 def csv_fields(line: Column, width: int) -> Column:
@@ -33,7 +33,9 @@ def csv_fields(line: Column, width: int) -> Column:
     """
     record = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD})){{{width - 1}}}\z"
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
-    return F.when(line.rlike(record), fields)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    is_plain = ~line.contains('"') & (commas == width - 1)
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(record), fields)
 
 
 def unquote(field: Column) -> Column:
@@ -43,13 +45,26 @@ def unquote(field: Column) -> Column:
 
 
 def json_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """The typed ``fields`` of a JSON object; null unless ``text`` is exactly one object.
+    """The typed ``fields`` of a JSON object; null if ``text`` is anything else, or broken.
 
     Spark stops reading after the first JSON value. Parsing the text as the first of two array
-    elements makes it read to the end, and tells an empty object from a broken one.
+    elements makes it notice trailing text, and tells an empty object from a broken one.
     """
     members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    in_braces = F.when(text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), text)
-    wrapped = F.concat(F.lit("["), in_braces, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     values = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
     return F.get(values, F.when(F.size(values) == 2, 0))
+
+
+def once(value: Column) -> Column:
+    """``value`` as a new column that is computed once per row.
+
+    Spark moves a filter below a computed column by pasting in the column's expression, so a
+    filter on five parsed fields would parse five times. It moves no filter through a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def _cast_if(text: Column, pattern: str, kind: str) -> Column:
+    """Checking the shape first is stricter than the cast, and far cheaper than a failing one."""
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))

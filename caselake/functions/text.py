@@ -8,8 +8,11 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps a long run of inner spaces from being scanned once per space.
-_EDGE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # No character with a canonical decomposition lies beyond the first three Unicode planes.
 _DECOMPOSABLE_END = 0x30000
@@ -24,7 +27,7 @@ _TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 
 def trim_space(text: Column) -> Column:
     """Strip all Unicode white space from both ends; Spark's ``trim`` strips only U+0020."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -39,7 +39,7 @@ def months_apart(later: Column | str, earlier: Column | str) -> Column:
 def rounded_ratio(total: Column, divisor: Column, places: int) -> Column:
     """The quotient of two integers as a decimal, rounded once with halves away from zero.
 
-    Doubles can fall just short of a half, and ``avg`` over decimals rounds twice.
+    Doubles can fall just short of a half, and ``avg`` over decimals is rounded twice.
     """
     return F.round(total.cast("decimal(19,0)") / divisor.cast("decimal(19,0)"), places)
 

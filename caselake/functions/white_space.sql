@@ -1,3 +1,3 @@
-E' \t\n\f\r' || list_reduce(list_transform(
-    [11, 133, 160, 5760, 8232, 8233, 8239, 8287, 12288] || range(8192, 8203),
-    lambda code: chr(code::INT)), lambda joined, next: joined || next)
+array_to_string([chr(code::INT) FOR code IN
+    [9, 10, 11, 12, 13, 32, 133, 160, 5760] || range(8192, 8203) || [8232, 8233, 8239, 8287, 12288]
+], '')

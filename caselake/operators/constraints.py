@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.values import any_of, declared_spelling, first_that_applies, is_declared
-from caselake.operators.joins import count_by, lookup, lookup_each
+from caselake.operators.joins import fits_broadcast, lookup, lookup_each, repeated_keys
 from caselake.schema import TABLES, ForeignKey, Table
-from caselake.sources.staging import materialize
+from caselake.sources.staging import Keep, materialize
 from caselake.sources.tables import Tables
 
 LOADED = "loaded"
@@ -67,9 +67,9 @@ def column_violations(rows: DataFrame, table: Table, rules: list[ColumnRule]) ->
 
 def unique_violations(rows: DataFrame, table: Table, columns: tuple[str, ...]) -> DataFrame:
     """Every row that shares ``columns`` with another; a key with a null in it never clashes."""
-    keyed = rows.select(*_row_of(table), _unique_key(table, columns)).dropna(subset="_key")
-    shared = count_by(keyed, "_key", "n_sharing").where(F.col("n_sharing") > 1)
-    return lookup(keyed, shared, "_key").select(
+    key = _unique_key(table, columns)
+    keyed = rows.withColumns(key).select(*_row_of(table), *key)
+    return lookup(keyed, repeated_keys(keyed, list(key), "row_key"), list(key)).select(
         "table_name", "row_key", *_rule("unique", ",".join(columns)), "n_sharing"
     )
 
@@ -84,13 +84,19 @@ def foreign_key_violations(tables: Tables, table: Table, foreign_key: ForeignKey
 
 
 def with_orphan_flag(
-    rows: DataFrame, tables: Tables, foreign_keys: Collection[ForeignKey]
+    rows: DataFrame, tables: Tables, foreign_keys: Collection[ForeignKey], keep: Keep | None = None
 ) -> DataFrame:
-    """Add ``is_orphan``: whether any non-null id of the row lacks its parent."""
+    """Add ``is_orphan``: whether any non-null id of the row lacks its parent.
+
+    A parent that is too large to broadcast has ``rows`` sampled for hot keys. If they are costly
+    to compute, pass a way to ``keep`` them for that case.
+    """
     parents = {
         key.column: _parent_ids(tables, key).withColumn(f"_has_{key.column}", F.lit(True))
         for key in foreign_keys
     }
+    if keep and not all(map(fits_broadcast, parents.values())):
+        rows = keep(rows)
     lacking = [F.col(name).isNotNull() & F.col(f"_has_{name}").isNull() for name in parents]
     return lookup_each(rows, parents, "left").select(
         *rows.columns, any_of(lacking).alias("is_orphan")
@@ -127,25 +133,22 @@ def with_declared_spellings(rows: DataFrame, table: Table) -> DataFrame:
 
 def _mark_duplicates(judged: DataFrame, table: Table) -> DataFrame:
     loadable = F.col("status") == LOADED
-    keyed = judged.select("*", _unique_key(table, table.unique_together))
-    firsts = (
-        keyed.where(loadable)
-        .groupBy("_key")
-        .agg(F.min(table.key).alias("_first"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-    )
-    repeats = loadable & (F.col(table.key) > F.col("_first"))
+    key = _unique_key(table, table.unique_together)
+    keyed = judged.withColumns(key)
+    shared = repeated_keys(keyed.where(loadable), list(key), table.key)
+    repeats = loadable & (F.col(table.key) > F.col("first_id"))
     return (
-        lookup(keyed, materialize(firsts), "_key", "left")
+        lookup(keyed, shared, list(key), "left")
         .withColumn("status", first_that_applies({"duplicate": repeats}, F.col("status")))
         .select(judged.columns)
     )
 
 
-def _unique_key(table: Table, columns: tuple[str, ...]) -> Column:
-    parts = [F.lower(n).alias(n) if table.columns[n] == "string" else F.col(n) for n in columns]
-    complete = ~any_of([part.isNull() for part in parts])
-    return F.when(complete, F.struct(*parts)).alias("_key")
+def _unique_key(table: Table, columns: tuple[str, ...]) -> dict[str, Column]:
+    return {
+        f"_key_{name}": F.lower(name) if table.columns[name] == "string" else F.col(name)
+        for name in columns
+    }
 
 
 def _parent_ids(tables: Tables, foreign_key: ForeignKey) -> DataFrame:

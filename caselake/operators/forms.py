@@ -12,12 +12,20 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.functions.parsing import csv_fields, iso_date, json_object, positive_number, unquote
+from caselake.functions.parsing import (
+    csv_fields,
+    iso_date,
+    json_object,
+    once,
+    positive_number,
+    unquote,
+)
 from caselake.functions.text import clean
 from caselake.functions.values import any_null
 from caselake.operators.constraints import with_orphan_flag
 from caselake.operators.joins import lookup
 from caselake.schema import ACCESS_POLICY, CLIENT_FIELDS, CONTACTS, UPLOAD_LAYOUTS, ForeignKey
+from caselake.sources.staging import Keep, materialize
 from caselake.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -77,7 +85,7 @@ def check_role(requests: DataFrame, grants: DataFrame, request_type: str) -> Dat
 
 def read_bodies(requests: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add the typed ``fields`` of each body as sent; a body that is no object is malformed."""
-    parsed = requests.withColumn("_form", json_object(F.col("body"), fields))
+    parsed = requests.withColumn("_form", once(json_object(F.col("body"), fields)))
     forms = parsed.withColumns({name: F.col("_form")[name] for name in fields})
     return refuse(forms, malformed=F.col("_form").isNull()).drop("_form")
 
@@ -102,7 +110,7 @@ def upload_forms(lines: DataFrame, layout: str) -> DataFrame:
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     forms = (
         lookup(records, headed, "file_id", "left")
-        .withColumn("_form", csv_fields(F.col("line_text"), len(fields)))
+        .withColumn("_form", once(csv_fields(F.col("line_text"), len(fields))))
         .withColumns({name: clean(unquote(F.get("_form", i))) for i, name in enumerate(fields)})
     )
     forms = refuse(forms, bad_header=F.col("_headed").isNull(), malformed=F.col("_form").isNull())
@@ -146,9 +154,11 @@ def judge_contact_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
     return judge_contact_forms(request_forms(permitted, [*CONTACT_FIELDS, "notes_ref"]))
 
 
-def check_ids(forms: DataFrame, tables: Tables, keys: Collection[ForeignKey]) -> DataFrame:
+def check_ids(
+    forms: DataFrame, tables: Tables, keys: Collection[ForeignKey], keep: Keep = materialize
+) -> DataFrame:
     """Refuse, as unknown_id, forms that point to a row that does not exist, active or not."""
-    flagged = with_orphan_flag(forms, tables, keys)
+    flagged = with_orphan_flag(forms, tables, keys, keep)
     return refuse(flagged, unknown_id=F.col("is_orphan")).drop("is_orphan")
 
 

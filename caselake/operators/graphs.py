@@ -18,10 +18,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns ``node``, ``root`` and ``hops``; the last two are null if the path runs into a loop.
     Every pass doubles the distance covered, so a chain of n nodes takes about log2(n) passes.
     """
-    paths = materialize(
-        pointers.select("node", "target", F.lit(1).cast("long").alias("hops"))
-        .withColumn("ended", F.lit(False))
-    )
+    one_hop = {"hops": F.lit(1).cast("long"), "ended": F.lit(False)}
+    paths = materialize(pointers.select("node", "target").withColumns(one_hop))
     open_before, still_open = None, paths.count()
     # While any open path has an end, some path reaches its end in every pass.
     while still_open and still_open != open_before:
@@ -38,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The lowest node, ``component``, that each ``node`` is connected to by ``a``-``b`` edges.
 
     A node that is itself the lowest of its component is left out. Each pass hooks every node to
-    its lowest neighbour and contracts the trees that form, so the edges shrink geometrically and
+    its lowest neighbour and collapses the trees that form, so the edges shrink geometrically and
     no task ever needs a whole component or all neighbours of a node.
     """
     edges = materialize(_downhill(edges))
@@ -48,10 +46,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = follow_pointers(lowest).select("node", "root")
         hooks.append(roots)
         ends = {end: roots.toDF(end, f"root_{end}") for end in "ab"}
-        contracted = lookup_each(edges, ends, "left").select(
+        collapsed = lookup_each(edges, ends, "left").select(
             [F.coalesce(f"root_{end}", end).alias(end) for end in ends]
         )
-        edges = materialize(_downhill(contracted))
+        edges = materialize(_downhill(collapsed))
     components = edges.toDF("node", "component")
     for roots in reversed(hooks):
         hooked = lookup(roots, components.toDF("root", "component"), "root", "left")

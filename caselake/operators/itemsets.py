@@ -19,7 +19,8 @@ def frequent_sets(baskets: DataFrame, min_support: float, max_size: int) -> Data
     only extended while it is frequent. Spark's FP-growth has no size limit, so a few hundred very
     full baskets would make it list billions of sets.
     """
-    distinct = materialize(count_by(baskets.select(F.sort_array("items").alias("rest")), "rest", "n"))
+    ordered = baskets.select(F.sort_array("items").alias("rest"))
+    distinct = materialize(count_by(ordered, "rest", "n"))
     total = distinct.agg(F.sum("n")).first()[0] or 0
     needed = math.ceil(Fraction(str(min_support)) * total)
     chosen = distinct.withColumn("items", F.slice("rest", 1, 0))

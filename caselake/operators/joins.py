@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caselake.functions.values import any_null
 from caselake.operators.skew import HotGroups, find_hot_groups
+from caselake.sources.staging import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -17,6 +19,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size that can be trusted, for a parent that is likely to come out small.
+
+    Spark takes a filtered aggregate to be as large as its input. If that estimate rules out a
+    broadcast, the rows are written down, and their true size decides.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def lookup(
     rows: DataFrame,
     parent: DataFrame,
@@ -67,6 +78,18 @@ def count_by(rows: DataFrame, keys: str | Sequence[str], name: str) -> DataFrame
     return rows.groupBy(*([keys] if isinstance(keys, str) else keys)).agg(F.count("*").alias(name))
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The keys that several rows share, with ``n_sharing`` and the lowest id as ``first_id``.
+
+    A key with a null in it equals no other.
+    """
+    complete = rows.where(~any_null(keys))
+    groups = complete.groupBy(*keys).agg(
+        F.count("*").alias("n_sharing"), F.min(row_id).alias("first_id")
+    )
+    return measured(groups.where(F.col("n_sharing") > 1))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -3,7 +3,8 @@ SELECT *, CASE
         WHEN refusal IS NOT NULL THEN refusal
         WHEN NOT coalesce(client_id > 0 AND program_id > 0 AND service_id > 0
                           AND duration_minutes > 0 AND service_date IS NOT NULL
-                          AND (f[7] IS NULL OR f[7] ~ '0+' OR staff_id > 0), false) THEN 'invalid'
+                          AND (f[7] IS NULL OR regexp_full_match(f[7], '0+') OR staff_id > 0),
+                          false) THEN 'invalid'
         WHEN client_id NOT IN (SELECT client_id FROM client_records)
           OR program_id NOT IN (SELECT program_id FROM programs)
           OR service_id NOT IN (SELECT service_id FROM service_catalog)

@@ -1,6 +1,7 @@
 WITH sent AS (
     SELECT request_id, received_at,
-           CASE WHEN NOT may_write THEN 'forbidden' WHEN form IS NULL THEN 'malformed' END AS refusal,
+           CASE WHEN NOT may_write THEN 'forbidden'
+               WHEN form IS NULL THEN 'malformed' END AS refusal,
            list_transform(
                form ->> ['client_id', 'program_id', 'service_id', 'service_date',
                          'duration_minutes', 'service_mode', 'staff_id'],

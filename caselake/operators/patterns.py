@@ -60,4 +60,5 @@ def _occurrences(texts: DataFrame, fragments: DataFrame) -> DataFrame:
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .select(*texts.columns, F.substr("text", "_start", "_length").alias("fragment"))
     )
-    return lookup(substrings, fragments, "fragment")
+    # Spark sizes the substrings like the texts that they come from, and might broadcast them.
+    return lookup(substrings.hint("merge"), fragments, "fragment", profile=substrings)

@@ -8,13 +8,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.operators.joins import count_by, lookup, lookup_each
+from caselake.operators.joins import count_by, lookup, lookup_each, repeated_keys, union_all
 from caselake.operators.sequences import in_order
 from caselake.sources.staging import materialize
 
 # Texts up to this length are signed by deleting characters, longer ones by cutting them up.
 SHORT_TEXT = 32
 
+# In a block this small, a text has fewer neighbours to compare with than it would have signatures.
+SMALL_BLOCK = 16
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets whose Jaccard similarity is at least ``threshold``.
@@ -54,15 +57,18 @@ def close_texts(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataF
     Rows have a unique ``id``, and texts are distinct within a block. Returns ``id_a`` below
     ``id_b`` and their edit ``distance``.
     """
-    crowded = count_by(texts, block, "_rows").where(F.col("_rows") > 1).drop("_rows")
-    texts = materialize(lookup(texts, crowded, block, "left_semi"))
-    variants = _deletion_variants(texts, max_edits)
-    segments, windows = _segments_and_windows(texts, max_edits)
     keys = [*block, "signature"]
-    left = variants.unionByName(windows).select(*keys, "id", "text")
-    right = variants.unionByName(segments).select(*keys, "id", "text")
+    texts = materialize(lookup(texts, repeated_keys(texts, block, "id"), block).drop("first_id"))
+    few = texts.where(F.col("n_sharing") <= SMALL_BLOCK).withColumn("signature", F.lit(0))
+    many = texts.where(F.col("n_sharing") > SMALL_BLOCK)
+    variants = _deletion_variants(many, max_edits)
+    segments, windows = _segments_and_windows(many, max_edits)
+    left = union_all([few, variants, windows]).select(*keys, "id", "text")
+    right = union_all([few, variants, segments]).select(*keys, "id", "text")
+    # Spark's size estimate ignores that signing multiplies rows, so it must not pick the join.
+    right = materialize(right.toDF(*keys, "other_id", "other_text"))
     pairs = (
-        lookup(left, right.toDF(*keys, "other_id", "other_text"), keys)
+        lookup(left, right, keys, profile=right)
         .where(F.col("id") != F.col("other_id"))
         .select(
             F.least("id", "other_id").alias("id_a"),

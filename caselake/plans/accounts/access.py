@@ -10,13 +10,15 @@ from caselake.schema import ACCESS_POLICY
 from caselake.sources.tables import Source, open_tables
 
 
-def users_with_roles(spark: SparkSession, source: Source) -> DataFrame:
-    """List every account with its distinct role names, sorted and joined by commas."""
+def users_with_roles(spark: SparkSession, source: Source, email: str | None = None) -> DataFrame:
+    """List every account, or those with one ``email``, with their role names joined by commas."""
     tables = open_tables(spark, source)
+    users = tables["app_users"]
+    if email is not None:
+        users = users.where(F.lower("email") == F.lower(F.lit(email)))
     roles = tables["app_user_roles"].groupBy("user_id").agg(_role_list().alias("roles"))
     return (
-        tables["app_users"]
-        .join(roles, "user_id", "left")
+        users.join(roles, "user_id", "left")
         .select("user_id", "email", "full_name", "is_active", "roles")
         .fillna("", "roles")
     )

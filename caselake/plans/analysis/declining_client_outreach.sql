@@ -7,7 +7,8 @@ WITH last_contacts AS (
 )
 SELECT client_id, change_score, staff_id, last_seen,
        if(staff_id IS NULL, NULL,
-          row_number() OVER (PARTITION BY staff_id ORDER BY change_score, client_id))::INT AS call_no
+          row_number() OVER (PARTITION BY staff_id ORDER BY change_score,
+              client_id))::INT AS call_no
 FROM (${scored_assessments})
 JOIN client_records USING (client_id)
 LEFT JOIN last_contacts USING (client_id)

@@ -50,6 +50,7 @@ def services_between_assessments(spark: SparkSession, source: Source) -> DataFra
     """Set each change in a client's score beside the contacts since the assessment before it."""
     tables = open_tables(spark, source)
     assessments = scored(tables["outcomes"])
+    change = F.col("outcome_score").cast("long") - F.col("before.outcome_score")
     steps = (
         in_order(assessments, ["client_id"], SERIES_ORDER)
         .previous("before", F.struct("assessment_date", "outcome_score"))
@@ -59,7 +60,7 @@ def services_between_assessments(spark: SparkSession, source: Source) -> DataFra
             "outcome_id",
             "client_id",
             F.datediff("assessment_date", "before.assessment_date").alias("days_between"),
-            (F.col("outcome_score").cast("long") - F.col("before.outcome_score")).alias("change_score"),
+            change.alias("change_score"),
         )
     )
     received = _received_before(assessments, tables["contacts"])

@@ -11,6 +11,8 @@ from caselake.operators.joins import count_by, lookup
 from caselake.sources.store import open_store
 from caselake.sources.tables import Folder, Source, open_tables
 
+CUBE_DIMENSIONS = {"y": "service_year", "p": "program_id", "s": "service_label"}
+
 # 2**14 registers: about 0.8% standard error, in at most 16 KB per sketch.
 SKETCH_BITS = 14
 
@@ -21,22 +23,33 @@ def unduplicated_service_cube(spark: SparkSession, source: Source) -> DataFrame:
     ``level`` has the letters y, p and s of the dimensions that a row keeps, or is ``total``.
     """
     tables = open_tables(spark, source)
-    dimensions = {"y": "service_year", "p": "program_id", "s": "service_label"}
-    labelled = lookup(tables["contacts"], service_labels(tables["service_catalog"]), "service_id", "left")
-    per_client = labelled.groupBy(
-        F.year("service_date").alias("service_year"),
-        "program_id",
-        F.coalesce("label", F.lit("unknown")).alias("service_label"),
-        "client_id",
-    ).agg(F.count("*").alias("contacts"), F.sum("duration_minutes").alias("minutes"))
-    cube = per_client.cube(*dimensions.values()).agg(
-        F.count_distinct("client_id").alias("unique_clients"),
-        F.sum("contacts").alias("total_contacts"),
-        F.sum("minutes").alias("total_minutes"),
+    labels = service_labels(tables["service_catalog"])
+    per_client = (
+        lookup(tables["contacts"], labels, "service_id", "left")
+        .groupBy(
+            F.year("service_date").alias("service_year"),
+            "program_id",
+            F.coalesce("label", F.lit("unknown")).alias("service_label"),
+            "client_id",
+        )
+        .agg(F.count("*").alias("total_contacts"), F.sum("duration_minutes").alias("total_minutes"))
+    )
+    kept = {
+        name: F.when(F.col("level").contains(letter), F.col(name))
+        for letter, name in CUBE_DIMENSIONS.items()
+    }
+    sums = [F.sum(name).alias(name) for name in ("total_contacts", "total_minutes")]
+    # ``cube`` would shuffle eight copies of every row. With a client's few cells in one partition,
+    # the copies are made and counted where they are, and only the totals travel.
+    return (
+        per_client.repartition("client_id")
+        .withColumn("level", F.explode(F.lit(["yps", "yp", "ys", "ps", "y", "p", "s", ""])))
+        .withColumns(kept)
+        .groupBy("client_id", "level", *kept)
+        .agg(*sums)
+        .groupBy(F.coalesce(empty_to_null(F.col("level")), F.lit("total")).alias("level"), *kept)
+        .agg(F.count("*").alias("unique_clients"), *sums)
     )
-    kept = [F.when(F.col(name).isNotNull(), letter) for letter, name in dimensions.items()]
-    level = F.coalesce(empty_to_null(F.concat_ws("", *kept)), F.lit("total"))
-    return cube.select(level.alias("level"), *cube.columns)
 
 
 def rolling_client_reach(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,7 +118,8 @@ def program_overlap(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     used = tables["contacts"].select("client_id", "program_id").distinct()
     used = lookup(used, tables["programs"].select("program_id"), "program_id")
-    per_client = used.groupBy("client_id").agg(F.sort_array(F.collect_set("program_id")).alias("ids"))
+    combination = F.sort_array(F.collect_set("program_id"))
+    per_client = used.groupBy("client_id").agg(combination.alias("ids"))
     later_ids = F.slice("ids", F.col("pos") + 2, F.size("ids"))
     shared = (
         count_by(per_client, "ids", "clients")

@@ -22,9 +22,10 @@ def care_episodes(spark: SparkSession, source: Source, max_gap_days: int = 90) -
     No such gap fits inside a block of ``max_gap_days + 1`` days. So contacts are summed per block
     and program first, which leaves even the busiest client with few rows to put in order.
     """
+    block = F.floor(F.unix_date("service_date") / (max_gap_days + 1))
     blocks = (
         open_tables(spark, source)["contacts"]
-        .groupBy("client_id", "program_id", F.floor(F.unix_date("service_date") / (max_gap_days + 1)))
+        .groupBy("client_id", "program_id", block)
         .agg(
             F.min("service_date").alias("first_day"),
             F.max("service_date").alias("last_day"),
@@ -67,7 +68,7 @@ def top_clients_per_program(spark: SparkSession, source: Source, places: int = 1
 
 
 def approx_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of positive durations by program and service."""
+    """Estimate the 50th, 90th and 99th percentile of positive durations by program and service."""
     percents = (50, 90, 99)
     shares = [percent / 100 for percent in percents]
     return (
@@ -144,14 +145,15 @@ def wait_to_first_service(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("client_id", F.trunc("enrollment_date", "quarter").alias("quarter_start"))
         .agg(F.min(F.when(days >= 0, days)).alias("wait"))
     )
-    summary = exact_percentiles(waits, ["quarter_start"], "wait", {"median_days": 50, "p90_days": 90})
+    percents = {"median_days": 50, "p90_days": 90}
+    summary = exact_percentiles(waits, ["quarter_start"], "wait", percents)
     return summary.withColumnsRenamed({"n_rows": "n_enrolled", "n_values": "n_served"})
 
 
 def crisis_follow_up(
     spark: SparkSession, source: Source, follow_up_days: int = 7, repeat_days: int = 30
 ) -> DataFrame:
-    """Measure by month how often a crisis is soon followed by another service, or another crisis."""
+    """Measure by month how often a crisis is soon followed by a service or by another crisis."""
     is_crisis = F.lower("service_type") == "crisis intervention"
     # With one row per client and day, no client's history is longer than the calendar.
     days = (

@@ -1,6 +1,7 @@
 WITH waits AS (
     SELECT date_trunc('quarter', enrollment_date)::DATE AS quarter_start,
-           (SELECT min(service_date) FROM client_services AS link JOIN service_events USING (service_id)
+           (SELECT min(service_date)
+               FROM client_services AS link JOIN service_events USING (service_id)
             WHERE link.client_id = client.client_id AND service_date >= enrollment_date)
                - enrollment_date AS wait
     FROM client_records AS client

@@ -1,4 +1,4 @@
-WITH newest AS (SELECT * FROM (${org_months}) ORDER BY month_start DESC LIMIT 1)
+WITH newest AS (SELECT * FROM (${org_monthly_view}) ORDER BY month_start DESC LIMIT 1)
 SELECT max(month_start) AS month_start,
        coalesce(max(unique_clients_served), 0) AS unique_clients,
        coalesce(max(total_service_contacts), 0) AS total_contacts,

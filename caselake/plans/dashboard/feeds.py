@@ -47,8 +47,18 @@ def program_monthly_feed(
     return _capped(view.orderBy(*program_feed_order()), limit)
 
 
+def org_monthly_view(spark: SparkSession, source: Source) -> DataFrame:
+    """Give clients, contacts and hours for every month on record."""
+    return org_monthly_feed(spark, source, limit=None)
+
+
+def program_monthly_view(spark: SparkSession, source: Source) -> DataFrame:
+    """Give clients, contacts and minutes for every program and month on record."""
+    return program_monthly_feed(spark, source, limit=None)
+
+
 def staff_caseload(spark: SparkSession, source: Source, since: str | None = None) -> DataFrame:
-    """Count the active clients that each active worker has seen, optionally only ``since`` a day."""
+    """Count the active clients that each active worker has seen, ever or ``since`` a day."""
     tables = open_tables(spark, source)
     contacts = tables["contacts"].where(F.col("staff_id").isNotNull())
     if since:

@@ -1,11 +1,5 @@
 SELECT *, row_number() OVER (
            ORDER BY month_start DESC, lower(strip_accents(program_name)) NULLS FIRST, program_id
        ) AS feed_no
-FROM (
-    SELECT program_id, program_name, date_trunc('month', service_date)::DATE AS month_start,
-           count(DISTINCT client_id) AS unique_clients_served, count(*) AS total_contacts,
-           sum(duration_minutes)::BIGINT AS total_minutes
-    FROM contacts JOIN programs USING (program_id)
-    GROUP BY ALL
-)
+FROM (${program_monthly_view})
 QUALIFY feed_no <= 500

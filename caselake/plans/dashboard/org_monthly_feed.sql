@@ -1 +1 @@
-SELECT * FROM (${org_months}) ORDER BY month_start DESC LIMIT 24
+SELECT * FROM (${org_monthly_view}) ORDER BY month_start DESC LIMIT 24

@@ -2,7 +2,8 @@ WITH entries AS (
     SELECT *, (row_number() OVER (PARTITION BY client_id ORDER BY day NULLS FIRST, is_contact, id)
                + 199) // 200 AS page
     FROM (
-        SELECT client_id, assessment_date AS day, false AS is_contact, outcome_id AS id FROM outcomes
+        SELECT client_id, assessment_date AS day, false AS is_contact, outcome_id AS id
+        FROM outcomes
         UNION ALL SELECT client_id, service_date, true, client_service_id FROM contacts
     )
 )

@@ -49,7 +49,7 @@ def _clustered(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _ids_by_folder(rows: DataFrame, table: Table) -> DataFrame:
-    month = F.regexp_extract("_metadata.file_path", r"/month=([^/]+)/[^/]+\z", 1)
+    month = F.regexp_extract(F.input_file_name(), r"/month=([^/]+)/[^/]+\z", 1)
     folder = month if table is SERVICE_EVENTS else F.lit("all")
     return rows.select(
         F.lit(table.name).alias("table_name"), folder.alias("folder"), F.col(table.key).alias("id")

@@ -4,7 +4,8 @@ FROM (
     UNION ALL SELECT 'staff_records', 'all', staff_id FROM staff_records
     UNION ALL SELECT 'client_services', 'all', client_service_id FROM client_services
     UNION ALL SELECT 'outcomes', 'all', outcome_id FROM outcomes
-    UNION ALL SELECT 'service_events', coalesce(strftime(service_date, '%Y-%m'), 'undated'), service_id
+    UNION ALL SELECT 'service_events', coalesce(strftime(service_date, '%Y-%m'), 'undated'),
+                     service_id
               FROM service_events
 ) AS written (table_name, folder, id)
 GROUP BY ALL

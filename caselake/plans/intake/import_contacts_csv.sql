@@ -1,5 +1,6 @@
 WITH sent AS (
-    SELECT *, CASE WHEN NOT headed THEN 'bad_header' WHEN len(f) <> 7 THEN 'malformed' END AS refusal
+    SELECT *, CASE WHEN NOT headed THEN 'bad_header'
+           WHEN len(f) <> 7 THEN 'malformed' END AS refusal
     FROM (${uploaded_fields})
     WHERE layout = 'contact' AND is_record
 ), judged AS (${judged_contact_forms})

@@ -41,7 +41,7 @@ def record_contacts(spark: SparkSession, source: Source, target: Folder | None =
     with store.publish() as draft:
         ledger.copy_once(draft, tables, CONTACTS)
         requests = ledger.unhandled_requests(store, tables, "add_contact")
-        parsed = materialize(forms.judge_contact_requests(requests, tables["app_user_roles"]))
+        parsed = forms.judge_contact_requests(requests, tables["app_user_roles"])
         judged = materialize(forms.check_ids(parsed, tables, CONTACTS.foreign_keys))
         valid = forms.accepted(judged).withColumn("entered_at", F.col("received_at"))
         new = ledger.with_new_ids(draft, tables, CONTACTS, valid, forms.REQUEST_ORDER)

@@ -45,7 +45,7 @@ def import_contacts_csv(
     store, tables = open_for_update(spark, source, target)
     with store.publish() as draft:
         ledger.copy_once(draft, tables, CONTACTS)
-        parsed = materialize(forms.judge_contact_forms(_unhandled_forms(store, tables, "contact")))
+        parsed = forms.judge_contact_forms(_unhandled_forms(store, tables, "contact"))
         judged = materialize(forms.check_ids(parsed, tables, CONTACTS.foreign_keys))
         valid = forms.accepted(judged).withColumn("entered_at", F.current_timestamp())
         new = ledger.with_new_ids(draft, tables, CONTACTS, valid, forms.LINE_ORDER)
@@ -107,7 +107,8 @@ def _judge_assessments(records: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _judge_files(lines: DataFrame, records: DataFrame) -> DataFrame:
-    files = lines.groupBy("file_id").agg(F.bool_or(forms.is_right_header("outcome")).alias("headed"))
+    headed = F.bool_or(forms.is_right_header("outcome"))
+    files = lines.groupBy("file_id").agg(headed.alias("headed"))
     tallies = records.groupBy("file_id").agg(
         F.count("*").alias("n_records"),
         F.count("status").alias("n_bad"),

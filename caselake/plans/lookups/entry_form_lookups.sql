@@ -6,10 +6,7 @@ WITH items (list_name, item_id, name, label) AS (
     SELECT 'staff', staff_id, full_name, coalesce(nullif(full_name, ''), 'Staff ' || staff_id)
     FROM staff_records WHERE is_active
     UNION ALL
-    SELECT 'service', service_id, service_type, trim(service_type, ${white_space}) AS label
-    FROM (${list_services})
-    WHERE label <> ''
-    QUALIFY item_no = min(item_no) OVER (PARTITION BY lower(label))
+    SELECT 'service', * FROM (${distinct_service_types})
 )
 SELECT list_name, item_id,
        row_number() OVER (PARTITION BY list_name

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caselake.functions.parsing import json_object
+from caselake.functions.parsing import json_object, once
 from caselake.functions.text import contains_pattern, empty_to_null, fold, like_regex, trim_space
 from caselake.functions.values import any_of
 from caselake.operators.joins import lookup
@@ -28,8 +28,8 @@ def search_clients(
     """Find the first active clients, by name, that match one term; a blank term finds nobody."""
     clients = open_tables(spark, source)["client_records"].where("is_active")
     regex = like_regex(contains_pattern(empty_to_null(trim_space(F.lit(term)))))
-    matches = clients.where(any_of([F.regexp_like(fold(F.col(c)), regex) for c in SEARCHED_COLUMNS]))
-    first = top(matches, [_listing_order()], limit, "result_no")
+    matches = any_of([F.regexp_like(fold(F.col(name)), regex) for name in SEARCHED_COLUMNS])
+    first = top(clients.where(matches), [_listing_order()], limit, "result_no")
     return first.select("client_id", "result_no", *SEARCHED_COLUMNS, client_label().alias("label"))
 
 
@@ -76,7 +76,7 @@ def _logged_terms(requests: DataFrame, min_length: int) -> DataFrame:
     bodies = requests.where(F.col("request_type") == "search_clients").select("body")
     term = trim_space(json_object(F.col("body"), {"q": "string"})["q"])
     return (
-        bodies.select(term.alias("term"))
+        bodies.select(once(term).alias("term"))
         .distinct()
         .where(F.length("term") >= max(min_length, 1))
         .withColumn("pattern", contains_pattern(F.col("term")))

@@ -1,4 +1,5 @@
-SELECT client_id, row_number() OVER (ORDER BY folded_last, folded_first, client_id)::INT AS result_no,
+SELECT client_id, row_number()
+       OVER (ORDER BY folded_last, folded_first, client_id)::INT AS result_no,
        external_client_key, first_name, last_name,
        trim(last_name || ', ' || first_name, ${white_space})
            || coalesce(' (' || nullif(external_client_key, '') || ')', '') AS label

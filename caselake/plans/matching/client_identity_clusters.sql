@@ -5,7 +5,8 @@ WITH RECURSIVE evidence AS (
     UNION ALL
     SELECT client_id, [dob::VARCHAR, folded_first, folded_last] FROM (${identifiable_clients})
 ), links AS (
-    SELECT a.client_id AS reached, b.client_id AS next FROM evidence AS a JOIN evidence AS b USING (shared)
+    SELECT a.client_id AS reached, b.client_id AS next
+    FROM evidence AS a JOIN evidence AS b USING (shared)
 ), reach AS (
     SELECT client_id, client_id AS reached FROM client_records
     UNION

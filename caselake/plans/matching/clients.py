@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caselake.functions.text import clean_lower, fold
 from caselake.operators.graphs import connected_components
-from caselake.operators.joins import count_by, lookup, lookup_each, union_all
+from caselake.operators.joins import count_by, lookup, lookup_each, repeated_keys, union_all
 from caselake.operators.similarity import close_texts
 from caselake.sources.staging import materialize
 from caselake.sources.tables import Source, open_tables
@@ -45,10 +45,9 @@ def duplicate_client_pairs(spark: SparkSession, source: Source, max_edits: int =
     Names are compared folded. The search runs on distinct spellings; only its matches are
     expanded to the records that carry them.
     """
-    records = materialize(
-        open_tables(spark, source)["client_records"]
-        .select("client_id", _identity().alias("identity"))
-    ).where(F.col("identity").isNotNull())
+    clients = open_tables(spark, source)["client_records"]
+    identities = materialize(clients.select("client_id", _identity().alias("identity")))
+    records = identities.where(F.col("identity").isNotNull())
     spellings = materialize(
         records.groupBy("identity").agg(
             F.min("client_id").alias("id"), F.ceil(F.count("*") / SHARD_RECORDS).alias("shards")
@@ -85,18 +84,20 @@ def _identity() -> Column:
 
 
 def _links_to_lowest(evidence: DataFrame, column: str) -> DataFrame:
-    records = evidence.select(F.col("client_id").alias("a"), column).where(F.col(column).isNotNull())
-    groups = records.groupBy(column).agg(F.min("a").alias("b"), F.count("*").alias("size"))
-    return lookup(records, groups.where(F.col("size") > 1), column).select("a", "b")
+    records = evidence.select("client_id", column)
+    linked = lookup(records, repeated_keys(records, [column], "client_id"), column)
+    return linked.select(F.col("client_id").alias("a"), F.col("first_id").alias("b"))
 
 
 def _record_pairs(alike: DataFrame, spellings: DataFrame, records: DataFrame) -> DataFrame:
-    """Expand pairs of spellings to pairs of records, shard by shard so that no task gets them all."""
+    """Expand pairs of spellings to pairs of records, by shards so that no task gets them all."""
     members = lookup(records, spellings, "identity").select(
         "id", F.pmod(F.hash("client_id"), "shards"), "client_id"
     )
-    shards = {f"id_{s}": spellings.select("id", "shards").toDF(f"id_{s}", f"shards_{s}") for s in "ab"}
-    pairs = lookup_each(alike, shards)
+    sizes = spellings.select("id", "shards")
+    pairs = lookup_each(
+        alike, {f"id_{side}": sizes.toDF(f"id_{side}", f"shards_{side}") for side in "ab"}
+    )
     for side in "ab":
         keys = [f"id_{side}", f"shard_{side}"]
         every_shard = F.explode(F.sequence(F.lit(0), F.col(f"shards_{side}") - 1))

@@ -1,4 +1,4 @@
-"""Contacts that were keyed in more than once."""
+"""Things that were sent more than once: contact forms and whole uploaded files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators.forms import CONTACT_FIELDS
+from caselake.operators.joins import lookup, repeated_keys
 from caselake.operators.sequences import in_order
+from caselake.sources.staging import materialize
 from caselake.sources.tables import Source, open_tables
 
 
@@ -36,3 +38,29 @@ def duplicate_contacts(spark: SparkSession, source: Source, within_seconds: int
             (F.col("place") - F.col("original.place")).cast("int").alias("repeat_no"),
         )
     )
+
+
+def repeated_uploads(spark: SparkSession, source: Source) -> DataFrame:
+    """Find files that repeat an earlier upload line for line, before their import doubles rows.
+
+    Files are compared by a 120-bit digest that is summed line by line, so no file is ever put
+    together in one place. Files without records are all alike and are left out.
+    """
+    digest = F.sha2(F.concat_ws(":", F.col("line_no").cast("string"), "line_text"), 256)
+    halves = {
+        name: F.bit_xor(F.conv(F.substring(digest, start, 15), 16, 10).cast("long")).alias(name)
+        for name, start in (("high", 1), ("low", 16))
+    }
+    is_record = (F.col("line_no") > 1) & (F.col("line_text") != "")
+    files = materialize(
+        open_tables(spark, source)["upload_lines"]
+        .groupBy("file_id", "layout")
+        .agg(F.count_if(is_record).alias("n_records"), *halves.values())
+        .where(F.col("n_records") > 0)
+    )
+    content = ["layout", "n_records", *halves]
+    return (
+        lookup(files, repeated_keys(files, content, "file_id"), content)
+        .where(F.col("file_id") > F.col("first_id"))
+        .select("file_id", F.col("first_id").alias("original_file_id"), "layout", "n_records")
+    )

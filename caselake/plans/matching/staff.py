@@ -33,8 +33,9 @@ def staff_handoff_rank(
 ) -> DataFrame:
     """Rank workers by PageRank over handoffs: successive contacts of a client with two workers."""
     tables = open_tables(spark, source)
+    order = ["service_date", "client_service_id"]
     steps = (
-        in_order(_contacts_of_known_staff(tables), ["client_id"], ["service_date", "client_service_id"])
+        in_order(_contacts_of_known_staff(tables), ["client_id"], order)
         .previous("source", F.col("staff_id"))
         .rows()
         .select("source", F.col("staff_id").alias("target"))
@@ -50,5 +51,7 @@ def staff_handoff_rank(
 
 
 def _contacts_of_known_staff(tables: Tables) -> DataFrame:
-    contacts = tables["contacts"].select("client_service_id", "client_id", "staff_id", "service_date")
+    contacts = tables["contacts"].select(
+        "client_service_id", "client_id", "staff_id", "service_date"
+    )
     return lookup(contacts, tables["staff_records"].select("staff_id"), "staff_id", "left_semi")

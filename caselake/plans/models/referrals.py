@@ -41,7 +41,8 @@ def recommend_programs(
         .join(tables["client_records"].select("client_id"), "client_id")
     )
     combinations = count_by(histories, "used", "clients")
-    popularity = count_by(histories.select(F.explode("recent").alias("program_id")), "program_id", "n")
+    recent_use = histories.select(F.explode("recent").alias("program_id"))
+    popularity = count_by(recent_use, "program_id", "n")
     evidence = combinations.select("used", F.explode("used").alias("given"))
     scores = (
         lookup(evidence, materialize(_lifts(combinations, programs)), "given")

@@ -17,7 +17,9 @@ from caselake.sources.tables import Source, open_tables
 MIN_EXAMPLES = 50
 
 
-def predict_next_score(spark: SparkSession, source: Source, cutoff: str = "2025-01-01") -> DataFrame:
+def predict_next_score(
+    spark: SparkSession, source: Source, cutoff: str = "2025-01-01"
+) -> DataFrame:
     """Predict each client's first score from ``cutoff`` on, from their scores before it.
 
     A single score is noisy, so a linear model learns how far to pull it towards the client's own

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caselake.functions.values import declared_position
 from caselake.operators.joins import count_by, lookup
+from caselake.operators.ranking import top
 from caselake.schema import SERVICE_TYPES
 from caselake.sources.staging import materialize
 from caselake.sources.store import open_store
@@ -57,11 +58,13 @@ def service_profiles(tables: Tables) -> DataFrame:
 
 def _with_segment(profiles: DataFrame, segments: int, restarts: int) -> DataFrame:
     """Most clients share their profile with many others, so the fit uses weighted distinct ones."""
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+    distinct = materialize(count_by(profiles, "shares", "clients"))
+    if distinct.count() <= segments:
+        numbered = top(distinct, ["shares"], segments, "place")
+        return profiles.join(numbered, "shares").withColumn("segment", F.col("place") - 1)
     features = array_to_vector("shares")
-    distinct = materialize(count_by(profiles, "shares", "clients")).withColumn("features", features)
-    k_means = KMeans(k=segments, weightCol="clients", predictionCol="segment", maxIter=40, tol=2e-3)
-    models = [k_means.setSeed(seed).fit(distinct) for seed in range(restarts)]
+    points = distinct.withColumn("features", features)
+    k_means = KMeans(k=segments, weightCol="clients", maxIter=40, tol=2e-3, solver="row")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.withColumn("features", features))
+    return best.setPredictionCol("segment").transform(profiles.withColumn("features", features))

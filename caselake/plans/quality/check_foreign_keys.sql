@@ -5,7 +5,8 @@ WITH ids (table_name, row_key, column_name, missing_id, parent) AS (
            unnest([client_id, service_id, staff_id]), unnest(['client', 'event', 'worker'])
     FROM client_services
     UNION ALL
-    SELECT 'contacts', client_service_id, unnest(['client_id', 'program_id', 'staff_id', 'service_id']),
+    SELECT 'contacts', client_service_id,
+           unnest(['client_id', 'program_id', 'staff_id', 'service_id']),
            unnest([client_id, program_id, staff_id, service_id]),
            unnest(['client', 'program', 'worker', 'service'])
     FROM contacts

@@ -50,6 +50,22 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def data_quality_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the findings of all five checks by table, rule and column, with one row to look at."""
+    checks = (
+        check_required_columns,
+        check_declared_values,
+        check_ranges,
+        check_unique_keys,
+        check_foreign_keys,
+    )
+    return (
+        union_all(check(spark, source) for check in checks)
+        .groupBy("table_name", "rule", "column_name")
+        .agg(F.count("*").alias("n_findings"), F.min("row_key").alias("first_row_key"))
+    )
+
+
 def _check_columns(tables: Tables, *kinds: str) -> DataFrame:
     return union_all(
         column_violations(tables[table.name], table, rules)

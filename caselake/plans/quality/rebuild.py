@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators.constraints import LOADED, with_declared_spellings, with_load_status
 from caselake.operators.joins import count_by, union_all
-from caselake.schema import REPORTING_TABLES
+from caselake.schema import REPORTING_TABLES, Table
 from caselake.sources.catalog import register_tables
 from caselake.sources.store import TableStore, open_store
 from caselake.sources.tables import Folder, Source, conform, open_tables
 
 
+def create_tables(
+    spark: SparkSession, target: Folder, database: str, tables: Sequence[Table] = REPORTING_TABLES
+) -> TableStore:
+    """Start afresh: publish empty typed tables and register them in the catalog ``database``."""
+    store = open_store(spark, target)
+    with store.publish() as draft:
+        for table in tables:
+            draft.replace(table.name, spark.createDataFrame([], table.ddl).limit(0))
+    register_tables(store, database, [table.name for table in tables])
+    return store
+
+
 def rebuild_reporting_database(
     spark: SparkSession,
     source: Source,

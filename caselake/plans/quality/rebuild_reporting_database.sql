@@ -1,7 +1,8 @@
 WITH faults AS (
     SELECT table_name, row_key, ['missing', 'undeclared', 'range'][min(rank)] AS status
     FROM (
-        SELECT table_name, row_key, if(rule = 'required', 1, 3) AS rank FROM (${check_required_columns})
+        SELECT table_name, row_key, if(rule = 'required', 1, 3) AS rank
+        FROM (${check_required_columns})
         UNION ALL SELECT table_name, row_key, 2 FROM (${check_declared_values})
         UNION ALL SELECT table_name, row_key, 3 FROM (${check_ranges})
     )
@@ -33,6 +34,7 @@ SELECT table_name, status, count(*) AS n_rows
 FROM (
     SELECT table_name, status FROM parents
     UNION ALL
-    SELECT table_name, coalesce(status, linkage) FROM children LEFT JOIN faults USING (table_name, row_key)
+    SELECT table_name, coalesce(status, linkage)
+    FROM children LEFT JOIN faults USING (table_name, row_key)
 )
 GROUP BY ALL

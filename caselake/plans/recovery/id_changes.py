@@ -54,10 +54,11 @@ def settle(steps: DataFrame, tables: Tables) -> DataFrame:
     ``in_use``, the ``final_id`` that rows under it end up with, and whether their client is
     ``deleted`` on the way.
     """
-    ids = steps.select("id_group", F.explode(F.array("client_id", "new_client_id")).alias("client_id"))
+    both_ids = F.explode(F.array("client_id", "new_client_id")).alias("client_id")
+    ids = steps.select("id_group", both_ids).dropna().distinct()
     stored = tables["client_records"].select("client_id", F.lit(True).alias("in_use"))
     linked = tables["client_services"].select("client_id", F.lit(True).alias("linked")).distinct()
-    starts = ids.dropna().distinct().join(stored, "client_id", "left").join(linked, "client_id", "left")
+    starts = ids.join(stored, "client_id", "left").join(linked, "client_id", "left")
     return (
         union_all([starts, steps])
         .repartition("id_group")

@@ -144,7 +144,8 @@ def _apply_to_accounts(
     opened = materialize(opened.withColumn("opened", F.array(*_TIME)))
     users = users.unionByName(conform(opened, APP_USERS))
     logins = accounts.judge_logins(_of_type(requests, "login"), users)
-    logins = lookup(logins, opened.select("user_id", "opened").toDF("account_id", "opened"), "account_id", "left")
+    openings = opened.select(F.col("user_id").alias("account_id"), "opened")
+    logins = lookup(logins, openings, "account_id", "left")
     status = F.when(_too_early(), "unknown_account").otherwise(F.col("status"))
     logins = materialize(logins.withColumn("status", status).drop("body"))
     signed_in = accounts.with_logins(users, forms.accepted(logins))
@@ -167,7 +168,7 @@ def _judge_guarded(requests: DataFrame, tables: Tables, opened: DataFrame) -> li
     edits = forms.judge_client_edits(_of_type(guarded, "update_client"), grants)
     contacts = forms.judge_contact_requests(_of_type(guarded, "add_contact"), grants)
     unchanging = [key for key in CONTACTS.foreign_keys if key.column != "client_id"]
-    return [edits, forms.check_ids(materialize(contacts), tables, unchanging)]
+    return [edits, forms.check_ids(contacts, tables, unchanging)]
 
 
 def _address(client_forms: DataFrame, tables: Tables, states: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 SELECT report, n_rows, coalesce(total, 0)::BIGINT AS control_total
 FROM (
     SELECT 'service_detail', count(*), sum(duration_minutes) FROM (${service_detail})
-    UNION ALL SELECT 'services_per_client', count(*), sum(total_services) FROM (${services_per_client})
+    UNION ALL SELECT 'services_per_client', count(*), sum(total_services)
+              FROM (${services_per_client})
     UNION ALL SELECT 'services_by_type', count(*), sum(total_services) FROM (${services_by_type})
     UNION ALL SELECT 'services_by_staff_role', count(*), sum(services_delivered)
               FROM (${services_by_staff_role})

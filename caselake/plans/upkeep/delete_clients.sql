@@ -6,7 +6,8 @@ WITH asked AS (
     WHERE request_type = 'delete_client' AND client_id IS NOT NULL
 )
 SELECT client_id,
-       CASE WHEN NOT is_known THEN 'unknown' WHEN links > 0 THEN 'blocked' ELSE 'deleted' END AS status,
+       CASE WHEN NOT is_known THEN 'unknown'
+           WHEN links > 0 THEN 'blocked' ELSE 'deleted' END AS status,
        if(status = 'blocked', links, 0) AS n_links,
        if(status = 'deleted', assessments, 0) AS n_outcomes_removed
 FROM asked

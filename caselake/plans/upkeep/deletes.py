@@ -27,7 +27,7 @@ from caselake.sources.tables import Folder, Source, Tables
 def delete_events_cascade(
     spark: SparkSession, source: Source, target: Folder | None = None, before: str = "2023-01-01"
 ) -> DataFrame:
-    """Purge events dated ``before`` a retention date with their links, and list the rows removed."""
+    """Purge events dated ``before`` a retention date with their links, and list those rows."""
     store, tables = open_for_update(spark, source, target)
     events = tables["service_events"]
     expired = F.col("service_date") < F.lit(before).cast("date")

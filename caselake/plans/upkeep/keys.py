@@ -98,11 +98,14 @@ def _moved_rows(rows: DataFrame, table: Table, mapping: DataFrame) -> DataFrame:
 def _renumber(draft: Draft, rows: DataFrame, table: Table, date: str) -> DataFrame:
     """Write the table under its new ids, and return the map to them.
 
-    Maps are added to, each under its store version, so a rerun cannot lose the original ids.
+    A map is added under its store version, and only if an id changes. A rerun therefore cannot
+    lose the original ids.
     """
     new_key = f"new_{table.key}"
     numbered = materialize(number_rows(rows, [date, table.key], new_key))
     id_map = numbered.select(table.key, new_key)
     draft.replace(table.name, conform(numbered.withColumn(table.key, F.col(new_key)), table))
-    draft.append(f"{table.key}_map", id_map.withColumn("version", F.lit(draft.version)))
+    name = f"{table.key}_map"
+    if name not in draft.entries or not id_map.where(F.col(table.key) != F.col(new_key)).isEmpty():
+        draft.append(name, id_map.withColumn("version", F.lit(draft.version)))
     return id_map

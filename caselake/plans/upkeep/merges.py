@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators.cascades import remap
-from caselake.operators.joins import count_by, lookup, union_all
+from caselake.operators.joins import count_by, lookup, repeated_keys, union_all
 from caselake.operators.ranking import first_per_group
 from caselake.plans import ledger
 from caselake.plans.matching.clients import real_external_key
@@ -51,10 +51,9 @@ def merge_duplicate_clients(
 
 def _group_members(clients: DataFrame) -> DataFrame:
     """``old_id`` and surviving ``new_id`` of every record that shares its key with another."""
-    keyed = clients.select("client_id", real_external_key().alias("key")).dropna(subset="key")
-    groups = keyed.groupBy("key").agg(F.min("client_id").alias("new_id"), F.count("*").alias("n"))
-    members = lookup(keyed, groups.where(F.col("n") > 1), "key")
-    return members.select(F.col("client_id").alias("old_id"), "new_id")
+    keyed = clients.select("client_id", real_external_key().alias("key"))
+    members = lookup(keyed, repeated_keys(keyed, ["key"], "client_id"), "key")
+    return members.select(F.col("client_id").alias("old_id"), F.col("first_id").alias("new_id"))
 
 
 def _merged_links(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH applied AS (
     SELECT *
     FROM (SELECT DISTINCT client_id, new_client_id FROM app_requests
-          WHERE request_type = 'rekey_client' AND client_id IS NOT NULL AND new_client_id IS NOT NULL)
+          WHERE request_type = 'rekey_client' AND client_id IS NOT NULL
+              AND new_client_id IS NOT NULL)
     QUALIFY count(*) OVER (PARTITION BY client_id) = 1
         AND count(*) OVER (PARTITION BY new_client_id) = 1
         AND client_id IN (SELECT client_id FROM client_records)

@@ -18,6 +18,8 @@ from caselake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -38,7 +40,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def short_lived(spark: SparkSession) -> Iterator[Keep]:
     """A :func:`materialize` whose files go when the block ends, for jobs that never stop."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     try:

@@ -28,7 +28,8 @@ def stream_declining_outcomes(
         contenders = pairs.select("client_id", F.inline(F.array(newer, "previous")))
         pairs = batch.keep(latest_two(scored(contenders)))
         batch.draft.merge("last_assessments", pairs, ["client_id"])
-        changes = score_changes(pairs).join(tables["client_records"].select("client_id"), "client_id")
+        clients = tables["client_records"].select("client_id")
+        changes = score_changes(pairs).join(clients, "client_id")
         withdrawn = ~(F.col("change_score") < 0).eqNullSafe(True)
         batch.draft.merge("decline_alerts", changes, ["client_id"], delete=withdrawn)
 
@@ -84,7 +85,7 @@ def _with_follow_up(assessments: DataFrame, days: DataFrame, within_days: int) -
     The join is on client and exact day, so a client's assessments never meet all their contacts.
     """
     key = ["client_id", "assessment_date"]
-    period = F.sequence(F.date_add("assessment_date", 1), F.date_add("assessment_date", within_days))
+    period = F.sequence(F.col("assessment_date") + 1, F.col("assessment_date") + within_days)
     wanted = assessments.select(key).distinct().withColumn("service_date", F.explode(period))
     first = (
         wanted.join(days, ["client_id", "service_date"])
@@ -109,4 +110,5 @@ def _near(column: str, rows: DataFrame, date: str, days: int) -> Column:
     first, last = rows.agg(F.unix_date(F.min(date)), F.unix_date(F.max(date))).first()
     if first is None:
         return F.lit(False)
-    return F.col(column).between(*[F.date_from_unix_date(F.lit(n)) for n in (first - days, last + days)])
+    low, high = (F.date_from_unix_date(F.lit(day)) for day in (first - days, last + days))
+    return F.col(column).between(low, high)

@@ -60,7 +60,7 @@ def stream_org_monthly(
         batch.draft.merge("org_monthly", months, ["month_start"])
 
     run_stream(updates, store, "org_monthly", add_up, pace)
-    return store["org_monthly"].drop("total_minutes")
+    return store["org_monthly"].drop("total_minutes").orderBy(F.desc("month_start"))
 
 
 def stream_staff_caseload(

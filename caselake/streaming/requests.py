@@ -24,8 +24,8 @@ def stream_record_contacts(
     columns = ["request_id", *forms.CONTACT_FIELDS, "notes_ref"]
 
     def record(batch: Batch) -> None:
-        parsed = batch.keep(forms.judge_contact_requests(batch.rows, tables["app_user_roles"]))
-        judged = batch.keep(forms.check_ids(parsed, tables, CONTACTS.foreign_keys))
+        parsed = forms.judge_contact_requests(batch.rows, tables["app_user_roles"])
+        judged = batch.keep(forms.check_ids(parsed, tables, CONTACTS.foreign_keys, batch.keep))
         valid = forms.accepted(judged).select(*columns, F.col("received_at").alias("entered_at"))
         batch.draft.append("recorded_contacts", valid)
         invalid = forms.refused(judged).select(*ledger.REQUEST_EVIDENCE)
@@ -55,7 +55,8 @@ def stream_client_updates(
         touched = lookup(tables["client_records"], winners.select("client_id"), "client_id")
         edited = batch.keep(overwrite_fields(touched, winners))
         batch.draft.merge("client_records", edited, ["client_id"])
-        batch.draft.merge("client_edits", winners.join(edited, "client_id", "left_semi"), ["client_id"])
+        applied = winners.join(edited, "client_id", "left_semi")
+        batch.draft.merge("client_edits", applied, ["client_id"])
 
     requests = request_stream(spark, source, "update_client", pace)
     run_stream(requests, store, "client_updates", merge, pace)
@@ -73,7 +74,7 @@ def stream_failed_logins(
     window: str = "10 minutes",
     slide: str = "5 minutes",
 ) -> DataFrame:
-    """Flag every sliding window in which one email meets at least ``min_failures`` wrong passwords."""
+    """Flag every sliding window with at least ``min_failures`` wrong passwords for one email."""
     store = open_store(spark, target)
     failures = (
         read_logins(request_stream(spark, source, "login", pace))

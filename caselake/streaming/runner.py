@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caselake.operators.joins import lookup
 from caselake.schema import TABLES
 from caselake.sources.filesystem import Location
-from caselake.sources.staging import short_lived
+from caselake.sources.staging import Keep, short_lived
 from caselake.sources.store import Draft, TableStore
 from caselake.sources.tables import Source, table_path
 
@@ -41,7 +41,7 @@ class Batch:
 
     rows: DataFrame
     draft: Draft
-    keep: Callable[[DataFrame], DataFrame]
+    keep: Keep
 
     def stored(self, name: str) -> DataFrame | None:
         """A stored table as it stands; None before its first write."""

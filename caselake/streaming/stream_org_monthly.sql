@@ -1 +1 @@
-${org_months}
+${org_monthly_view}
