@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.values import any_of, declared_spelling, first_that_applies, is_declared
-from caselake.operators.joins import fits_broadcast, lookup, lookup_each, repeated_keys
+from caselake.operators.joins import fits_broadcast, lookup, lookup_each, narrowed, repeated_keys
 from caselake.schema import TABLES, ForeignKey, Table
 from caselake.sources.staging import Keep, materialize
 from caselake.sources.tables import Tables
@@ -88,7 +88,7 @@ def with_orphan_flag(
 ) -> DataFrame:
     """Add ``is_orphan``: whether any non-null id of the row lacks its parent.
 
-    A parent that is too large to broadcast has ``rows`` sampled for hot keys. If they are costly
+    A parent that is too large to broadcast has ``rows`` read more than once. If they are costly
     to compute, pass a way to ``keep`` them for that case.
     """
     parents = {
@@ -97,6 +97,7 @@ def with_orphan_flag(
     }
     if keep and not all(map(fits_broadcast, parents.values())):
         rows = keep(rows)
+        parents = {name: narrowed(parent, rows, name) for name, parent in parents.items()}
     lacking = [F.col(name).isNotNull() & F.col(f"_has_{name}").isNull() for name in parents]
     return lookup_each(rows, parents, "left").select(
         *rows.columns, any_of(lacking).alias("is_orphan")

@@ -28,6 +28,14 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def narrowed(parent: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Spare a large ``parent`` its shuffle if the keys of ``rows`` are few enough to broadcast."""
+    keys = rows.select(key)
+    if fits_broadcast(parent) or not fits_broadcast(keys):
+        return parent
+    return parent.join(F.broadcast(keys), key, "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     parent: DataFrame,

@@ -125,8 +125,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     costly to compute should be materialized first.
     """
     hot = find_hot_groups(rows, keys, order)
-    pieces = rows.withColumn(_PIECE, hot.piece(keys, order))
-    return OrderedGroups(pieces, list(keys), list(order), hot)
+    return OrderedGroups(hot.with_piece(rows, keys, order, _PIECE), list(keys), list(order), hot)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:

@@ -46,19 +46,22 @@ class HotGroups:
         counts = F.from_json(F.lit(json.dumps(_cuts_per_group(self.cuts))), "map<string, int>")
         return F.when(self.contains(keys), counts[_group_hash(keys).cast("string")]).otherwise(1)
 
-    def piece(self, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """A number that never falls along ``order`` within a group: the cuts before the row."""
-        if not self:
-            return F.lit(0)
-        listed = F.lit(json.dumps(self.cuts))
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self.cut_type), _FULL_PRECISION))
-        position = _position(keys, order)
-        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def bisect(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + step - 1) < position, step).otherwise(0)
-
-        return F.when(self.contains(keys), F.aggregate(steps, F.lit(0), bisect)).otherwise(0)
+    def with_piece(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    ) -> DataFrame:
+        """Add a number that never falls along ``order`` within a group; 0 in ordinary groups.
+
+        It counts the cuts before the row by binary search. Each halving is a projection of its
+        own, which Spark compiles, whereas a loop inside one expression would be interpreted.
+        """
+        position = F.when(self.contains(keys), _position(keys, order))
+        rows = rows.withColumns({"_position": position, name: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            listed = F.lit(json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)]))
+            midpoints = F.from_json(listed, ArrayType(self.cut_type), _FULL_PRECISION)
+            is_beyond = F.col("_position") > F.get(midpoints, F.col(name))
+            rows = rows.withColumn(name, 2 * F.col(name) + F.when(is_beyond, 1).otherwise(0))
+        return rows.drop("_position")
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups:

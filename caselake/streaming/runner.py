@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 _DELIVERY_SHARDS = 256
 
 
@@ -31,7 +33,7 @@ _DELIVERY_SHARDS = 256
 class Pace:
     """How a stream runs. With an ``interval`` such as "1 minute", it runs until it is stopped."""
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
 
 
@@ -68,9 +70,7 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace) -> D
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
     reader = spark.readStream.schema(TABLES[name].ddl)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
 def request_stream(spark: SparkSession, source: Source, request_type: str, pace: Pace) -> DataFrame:
@@ -124,7 +124,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with _session_defaults(spark, _STATE_SETTINGS):
+    with _SETTINGS_LOCK, _session_defaults(spark, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caselake.operators.joins import fits_broadcast, lookup
+from caselake.operators.joins import fits_broadcast, lookup, narrowed
 from tests.support import rows, session_setting
 
 
@@ -32,3 +32,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, children, parents, no_broadcast):
 def test_only_a_parent_within_the_limit_is_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
+
+
+def test_a_large_parent_is_narrowed_to_the_keys_of_a_small_batch(spark):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
+        assert rows(narrowed(spark.range(5000), spark.range(-1, 2), "id")) == [(0,), (1,)]
+        assert narrowed(spark.range(5000), spark.range(4000), "id").count() == 5000

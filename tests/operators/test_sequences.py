@@ -41,8 +41,9 @@ def test_steps_after_a_filter_skip_emptied_pieces(skewed):
 
 
 def test_hot_groups_are_cut_into_small_pieces(skewed):
-    piece = find_hot_groups(skewed, ["key"], ["day", "id"]).piece(["key"], ["day", "id"])
-    largest = skewed.groupBy("key", piece).count().agg(F.max("count")).first()[0]
+    hot = find_hot_groups(skewed, ["key"], ["day", "id"])
+    pieces = hot.with_piece(skewed, ["key"], ["day", "id"], "piece")
+    largest = pieces.groupBy("key", "piece").count().agg(F.max("count")).first()[0]
     assert largest < 6000 / 8
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from caselake.jobs import JOBS
 from caselake.sources.store import TableStore
-from tests.support import rows
+from tests.support import rows, side_by_side
 
 CHANGING_JOBS = [
     "create_clients",
@@ -26,11 +26,20 @@ CHANGING_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def two_runs(request, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("reruns")
+
+    def run(name):
+        JOBS[name](spark, awkward_dir, folder / name)
+        store = TableStore(spark, folder / name)
+        return store.version, {table: rows(frame) for table, frame in store.items()}
+
+    return side_by_side(request, lambda name: (run(name), run(name)))
+
+
 @pytest.mark.parametrize("name", CHANGING_JOBS)
-def test_a_rerun_leaves_the_same_tables(spark, awkward_dir, target, name):
-    for _ in range(2):
-        JOBS[name](spark, awkward_dir, target)
-    first, second = TableStore(spark, target, version=1), TableStore(spark, target)
-    assert second.version == 2 and list(second) == list(first)
-    for table in first:
-        assert rows(second[table]) == rows(first[table]), table
+def test_a_rerun_leaves_the_same_tables(two_runs, name):
+    (first_version, first), (second_version, second) = two_runs[name].result()
+    assert (first_version, second_version) == (1, 2)
+    assert second == first

@@ -4,6 +4,7 @@ import itertools
 import json
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from unittest.mock import patch
@@ -133,6 +134,18 @@ def assert_matches_sql(frame, name, folder):
     return actual
 
 
+def side_by_side(fixture_request, check):
+    """Run ``check(name)`` for every selected test of a fixture, and return the finished futures.
+
+    Jobs on tiny tables mostly wait for Spark's scheduler, so several at once save minutes.
+    """
+    tests = fixture_request.session.items
+    using = [test for test in tests if fixture_request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        names = dict.fromkeys(test.callspec.params["name"] for test in using)
+        return {name: pool.submit(check, name) for name in names}
+
+
 @contextmanager
 def session_setting(spark, name, value):
     before = spark.conf.get(name)

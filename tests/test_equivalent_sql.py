@@ -4,31 +4,47 @@ import pytest
 
 from caselake.equivalent_sql import has_equivalent_sql
 from caselake.jobs import JOBS
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, session_setting, side_by_side, write_tables
 
 STATED = [name for name in JOBS if has_equivalent_sql(name)]
 
 
+def compared(spark, folder, name):
+    return assert_matches_sql(JOBS[name](spark, folder), name, folder)
+
+
+@pytest.fixture(scope="module")
+def realistic(request, spark, data_dir):
+    return side_by_side(request, lambda name: compared(spark, data_dir / "sf0.01", name))
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def awkward(request, spark, awkward_dir):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return side_by_side(request, lambda name: compared(spark, awkward_dir, name))
+
+
+@pytest.fixture(scope="module")
+def empty(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(request, lambda name: compared(spark, folder, name))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_tables(realistic, name):
+    assert realistic[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    assert assert_matches_sql(JOBS[name](spark, folder), name, folder)
+def test_on_awkward_tables_with_shuffled_joins(awkward, name):
+    assert awkward[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, no_broadcast, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_empty_tables(empty, name):
+    empty[name].result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_the_other_jobs_give_nothing_for_empty_tables(spark, tables, name):
+    assert JOBS[name](spark, tables()).collect() == []
