@@ -7,10 +7,14 @@ import inspect
 import typing
 from collections.abc import Sequence
 
-from caselake.jobs import JOBS, Job
+from pyspark.sql import SparkSession
+
+from caselake.jobs import JOBS, SUBJECTS, Job
 from caselake.plans.exchange.snapshots import snapshot_table
 from caselake.session import build_session
 from caselake.sources.formats import FORMATS, write_files
+from caselake.sources.store import TableStore
+from caselake.sources.tables import layered
 from caselake.streaming.runner import Pace
 
 COMMANDS = {**JOBS, snapshot_table.__name__: snapshot_table}
@@ -22,7 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, output, file_format = (options.pop(key) for key in ("job", "output", "format"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    result = COMMANDS[name](build_session(f"caselake {name}"), **options)
+    spark = build_session(f"caselake {name}")
+    if overlay := options.pop("overlay", None):
+        options["source"] = layered(spark, _published(spark, overlay), options["source"])
+    result = COMMANDS[name](spark, **options)
     if output:
         write_files(result, output, file_format)
     else:
@@ -39,10 +46,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder of <table>.parquet; for a snapshot, a JDBC URL")
         command.add_argument("--output", help="new folder to write the job's result to")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
+        if job is not snapshot_table and job not in SUBJECTS["streaming"]:
+            command.add_argument("--overlay", help="an earlier target whose tables to read instead")
         _add_parameters(command, job)
     return parser
 
 
+def _published(spark: SparkSession, folder: str) -> TableStore:
+    store = TableStore(spark, folder)
+    if not store.version:
+        raise SystemExit(f"nothing has been published in {folder}")
+    return store
+
+
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
@@ -53,6 +69,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             _add_parameters(command, Pace)
         elif name == "target":
             command.add_argument(flag, required=True, help="folder that tables are published to")
+        elif bool in allowed:
+            command.add_argument(flag, action="store_true")
         elif kinds and parameter.default is not parameter.empty:
             default = parameter.default
             command.add_argument(flag, type=kinds[0], default=default, help="default: %(default)r")

@@ -1,7 +1,7 @@
 """New clients, contacts and assessments from uploaded CSV files.
 
-The jobs read the ``upload_lines`` table, which :func:`caselake.sources.uploads.read_upload_files`
-builds from a folder of files. New ids follow file and line order.
+The jobs read the ``upload_lines`` table or, if ``files`` names a folder, the files in it. New ids
+follow file and line order.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from caselake.schema import CLIENT_FIELDS, CLIENT_RECORDS, CONTACTS, OUTCOMES
 from caselake.sources.staging import materialize
 from caselake.sources.store import TableStore, open_for_update
 from caselake.sources.tables import Folder, Source, Tables
+from caselake.sources.uploads import read_upload_files
 
 
 def import_clients_csv(
-    spark: SparkSession, source: Source, target: Folder | None = None
+    spark: SparkSession, source: Source, target: Folder | None = None, files: Folder | None = None
 ) -> DataFrame:
     """Import client files line by line, and give each line's status and stored values."""
     store, tables = open_for_update(spark, source, target)
     with store.publish() as draft:
         ledger.copy_once(draft, tables, CLIENT_RECORDS)
-        lines = _unhandled_forms(store, tables, "client")
-        judged = materialize(forms.judge_client_forms(lines, require_key=False))
+        records = forms.upload_forms(_unhandled_lines(store, tables, "client", files), "client")
+        judged = materialize(forms.judge_client_forms(records, require_key=False))
         valid = forms.accepted(judged).withColumn("is_active", F.lit(True))
         new = ledger.with_new_ids(draft, tables, CLIENT_RECORDS, valid, forms.LINE_ORDER)
         ledger.append_rows(draft, tables, CLIENT_RECORDS, new)
@@ -39,13 +40,14 @@ def import_clients_csv(
 
 
 def import_contacts_csv(
-    spark: SparkSession, source: Source, target: Folder | None = None
+    spark: SparkSession, source: Source, target: Folder | None = None, files: Folder | None = None
 ) -> DataFrame:
     """Import contact files line by line, and give each line's status and stored values."""
     store, tables = open_for_update(spark, source, target)
     with store.publish() as draft:
         ledger.copy_once(draft, tables, CONTACTS)
-        parsed = forms.judge_contact_forms(_unhandled_forms(store, tables, "contact"))
+        records = forms.upload_forms(_unhandled_lines(store, tables, "contact", files), "contact")
+        parsed = forms.judge_contact_forms(records)
         judged = materialize(forms.check_ids(parsed, tables, CONTACTS.foreign_keys))
         valid = forms.accepted(judged).withColumn("entered_at", F.current_timestamp())
         new = ledger.with_new_ids(draft, tables, CONTACTS, valid, forms.LINE_ORDER)
@@ -56,7 +58,7 @@ def import_contacts_csv(
 
 
 def append_assessment_batches(
-    spark: SparkSession, source: Source, target: Folder | None = None
+    spark: SparkSession, source: Source, target: Folder | None = None, files: Folder | None = None
 ) -> DataFrame:
     """Append assessment files whole or not at all, and give each file's status.
 
@@ -64,29 +66,32 @@ def append_assessment_batches(
     their reason, so that the sender can mend the file and upload it again.
     """
     store, tables = open_for_update(spark, source, target)
-    lines = tables["upload_lines"].where(F.col("layout") == "outcome")
-    if "outcome_upload_log" in store:
-        lines = lookup(lines, store["outcome_upload_log"].select("file_id"), "file_id", "left_anti")
+    lines = _unhandled_lines(store, tables, "outcome", files)
     with store.publish() as draft:
         ledger.copy_once(draft, tables, OUTCOMES)
         judged = materialize(_judge_assessments(forms.upload_forms(lines, "outcome"), tables))
-        files = materialize(_judge_files(lines, judged))
-        good_files = files.where(F.col("status") == "appended").select("file_id")
+        verdicts = materialize(_judge_files(lines, judged))
+        good_files = verdicts.where(F.col("status") == "appended").select("file_id")
         valid = lookup(forms.accepted(judged), good_files, "file_id", "left_semi")
         new = ledger.with_new_ids(draft, tables, OUTCOMES, valid, forms.LINE_ORDER)
         ledger.append_rows(draft, tables, OUTCOMES, new)
-        draft.append("outcome_upload_log", files)
+        draft.append("outcome_upload_log", verdicts)
         bad_records = forms.refused(judged).select(*ledger.LINE_EVIDENCE)
         draft.append("outcome_upload_quarantine", bad_records)
     return store["outcome_upload_log"]
 
 
-def _unhandled_forms(store: TableStore, tables: Tables, layout: str) -> DataFrame:
-    """Logged lines are dropped before parsing. Headers are never logged, so they all remain."""
-    lines, log = tables["upload_lines"], f"{layout}_upload_log"
-    if log in store:
-        lines = lines.join(store[log], list(forms.LINE_ORDER), "left_anti")
-    return forms.upload_forms(lines, layout)
+def _unhandled_lines(
+    store: TableStore, tables: Tables, layout: str, files: Folder | None
+) -> DataFrame:
+    """The lines that the layout's log lacks. It lists whole files or single records."""
+    lines = read_upload_files(store.spark, files, layout) if files else tables["upload_lines"]
+    lines = lines.where(F.col("layout") == layout)
+    log = store.get(f"{layout}_upload_log")
+    if log is None:
+        return lines
+    key = [name for name in forms.LINE_ORDER if name in log.columns]
+    return lookup(lines, log.select(key), key, "left_anti")
 
 
 def _judge_assessments(records: DataFrame, tables: Tables) -> DataFrame:

@@ -1,14 +1,9 @@
-"""Settling the creates, deletes and rekeys of client ids.
-
-These are the only requests whose success depends on each other: a rekey needs its old id to be
-in use and its new id to be free at that moment. But they affect each other only where rekeys
-connect their ids. So Spark groups them by connected ids, and each group is settled on its own.
-"""
+"""The history of each client id, worked out group by group."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -18,109 +13,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from caselake.operators.graphs import connected_components
-from caselake.operators.joins import lookup, union_all
+from caselake.operators.joins import union_all
+from caselake.plans.recovery.id_groups import TIME
 from caselake.sources.tables import Tables
 
 # Send the task code along with the tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATE = pa.struct([("in_use", pa.bool_()), ("final_id", pa.int64()), ("deleted", pa.bool_())])
-_SETTLED = pa.schema(
-    [
-        ("client_id", pa.int64()),
-        ("at", pa.int64()),
-        ("request_id", pa.int64()),
-        ("status", pa.string()),
-        ("state", _STATE),
-    ]
+_STATE = pa.struct(
+    {"set_by": pa.int64(), "in_use": pa.bool_(), "final_id": pa.int64(), "deleted": pa.bool_()}
+)
+_HISTORY = pa.schema(
+    {"client_id": pa.int64(), "at": pa.int64(), "request_id": pa.int64(), "state": _STATE}
 )
 _BATCH_ROWS = 10_000
 
 
-def with_id_groups(steps: DataFrame) -> DataFrame:
-    """Add ``id_group``, which is equal for all requests that could affect each other."""
-    rekeys = steps.select("client_id", "new_client_id").dropna().toDF("a", "b")
-    groups = connected_components(rekeys).toDF("client_id", "id_group")
-    grouped = lookup(steps, groups, "client_id", "left")
-    return grouped.withColumn("id_group", F.coalesce("id_group", "client_id"))
-
+def id_histories(steps: DataFrame, tables: Tables) -> DataFrame:
+    """The ``state`` of each id in the bounded groups of ``steps``, whenever it changes.
 
-def settle(steps: DataFrame, tables: Tables) -> DataFrame:
-    """Apply grouped requests in order of ``at`` and ``request_id``; the caller bounds the groups.
-
-    A refused request gives a row with its ``status``. Every id gives a row with its ``state`` at
-    the start, with a null time, and another after each change. The state tells whether the id is
-    ``in_use``, the ``final_id`` that rows under it end up with, and whether their client is
-    ``deleted`` on the way.
+    An id's first row has a null time. A state tells which request it was ``set_by``, whether the
+    id is ``in_use``, the ``final_id`` that the rows under it end up with, and whether their client
+    is ``deleted`` on the way.
     """
     both_ids = F.explode(F.array("client_id", "new_client_id")).alias("client_id")
     ids = steps.select("id_group", both_ids).dropna().distinct()
-    stored = tables["client_records"].select("client_id", F.lit(True).alias("in_use"))
+    stored = tables["client_records"].select("client_id", F.lit(True).alias("stored"))
     linked = tables["client_services"].select("client_id", F.lit(True).alias("linked")).distinct()
     starts = ids.join(stored, "client_id", "left").join(linked, "client_id", "left")
     return (
-        union_all([starts, steps])
+        union_all([starts.withColumn("request_type", F.lit("start")), steps])
         .repartition("id_group")
-        .sortWithinPartitions("id_group", "at", "request_id")
-        .mapInArrow(_settle_partition, from_arrow_schema(_SETTLED))
+        .sortWithinPartitions("id_group", *TIME)
+        .mapInArrow(_partition_histories, from_arrow_schema(_HISTORY))
     )
 
 
-def _settle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     steps = chain.from_iterable(batch.to_pylist() for batch in batches)
-    groups = (list(group) for _, group in groupby(steps, itemgetter("id_group")))
-    rows = chain.from_iterable(_trace_back(group, list(_judge(group))) for group in groups)
+    groups = (list(_successes(group)) for _, group in groupby(steps, itemgetter("id_group")))
+    rows = chain.from_iterable(map(_states, groups))
     while batch := list(islice(rows, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(batch, _SETTLED)
+        yield pa.RecordBatch.from_pylist(batch, _HISTORY)
 
 
-def _judge(steps: list[dict]) -> Iterator[str | None]:
-    """Why each step is refused, or None, going forward in time."""
-    in_use = {step["client_id"] for step in steps if step["in_use"]}
-    linked = {step["client_id"] for step in steps if step["linked"]}
+def _successes(steps: Iterable[dict]) -> Iterator[dict]:
+    """The starts, and the requests that succeed, going forward in time."""
+    in_use, linked = set(), set()
     for step in steps:
         kind, old, new = step["request_type"], step["client_id"], step["new_client_id"]
-        if kind is None:
-            yield None
-        elif kind == "create_client":
-            yield "id_taken" if old in in_use else None
+        if kind == "start":
+            in_use.update([old] if step["stored"] else [])
+            linked.update([old] if step["linked"] else [])
+        elif kind == "create_client" and old not in in_use:
             in_use.add(old)
-        elif old not in in_use:
-            yield "unknown_id"
-        elif kind == "delete_client" and old in linked:
-            yield "blocked"
-        elif kind == "delete_client":
+        elif kind == "delete_client" and old in in_use and old not in linked:
             in_use.remove(old)
-            yield None
-        elif new in in_use:
-            yield "id_taken"
-        else:
+        elif kind == "rekey_client" and old in in_use and new not in in_use:
             for ids in (in_use, linked):
                 if old in ids:
                     ids.remove(old)
                     ids.add(new)
-            yield None
+        else:
+            continue
+        yield step
 
 
-def _trace_back(steps: list[dict], refusals: list[str | None]) -> Iterator[dict]:
-    """Going backward in time, note for each id what is still in store for the rows under it."""
+def _states(successes: list[dict]) -> Iterator[dict]:
+    """Going backward in time, note for each id what still lies ahead for the rows under it."""
     fates: dict[int, dict] = {}
 
     def fate(client_id: int) -> dict:
         return fates.get(client_id) or {"final_id": client_id, "deleted": False}
 
-    def state(step: dict, client_id: int, in_use: bool) -> dict:
-        return {**step, "client_id": client_id, "state": {"in_use": in_use, **fate(client_id)}}
+    def after(step: dict, client_id: int, in_use: bool) -> dict:
+        state = {"set_by": step["request_id"], "in_use": in_use, **fate(client_id)}
+        return {**step, "client_id": client_id, "state": state}
 
-    for step, refusal in zip(reversed(steps), reversed(refusals)):
+    for step in reversed(successes):
         kind, old, new = step["request_type"], step["client_id"], step["new_client_id"]
-        if refusal:
-            yield {**step, "status": refusal}
-            continue
-        yield state(step, old, kind == "create_client" or bool(step["in_use"]))
+        yield after(step, old, kind == "create_client" or bool(step["stored"]))
         if kind == "rekey_client":
-            yield state(step, new, True)
+            yield after(step, new, True)
             fates[old] = fate(new)
         elif kind == "delete_client":
             fates[old] = {**fate(old), "deleted": True}

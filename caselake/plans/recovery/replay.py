@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from caselake.operators import forms
 from caselake.operators.joins import lookup, union_all
-from caselake.operators.sequences import as_of, in_order, number_rows
+from caselake.operators.sequences import as_of, number_rows
 from caselake.plans import ledger
 from caselake.plans.accounts import changes as accounts
 from caselake.plans.intake.requests import judge_new_clients
-from caselake.plans.recovery.id_changes import settle, with_id_groups
+from caselake.plans.recovery.id_changes import id_histories
+from caselake.plans.recovery.id_groups import TIME, bounded_groups
 from caselake.plans.upkeep.edits import latest_edits, overwrite_fields
 from caselake.schema import APP_USER_ROLES, APP_USERS, CLIENT_RECORDS, CONTACTS
 from caselake.sources.staging import materialize
@@ -39,7 +40,6 @@ WRITE_TYPES = (
     "rekey_client",
     "add_contact",
 )
-_TIME = ("at", "request_id")
 
 
 def replay_request_log(
@@ -76,32 +76,22 @@ def _apply(draft: Draft, tables: Tables, requests: DataFrame, max_group: int) ->
     creates = _numbered_creates(_of_type(requests, "create_client"), draft.notes[note] + 1)
     removals = _complete_id_changes(_of_type(requests, "delete_client", "rekey_client"))
     id_changes = union_all([creates, removals])
-    steps = forms.accepted(id_changes).select(*_TIME, "request_type", "client_id", "new_client_id")
-    steps = materialize(with_id_groups(steps))
-    horizon = _first_request_beyond(steps, max_group)
-    in_reach = F.lit(True) if horizon is None else F.array(*_TIME) < horizon
-    requests, id_changes = requests.where(in_reach), id_changes.where(in_reach)
+    steps = forms.accepted(id_changes).select(*TIME, "request_type", "client_id", "new_client_id")
+    steps, horizon = bounded_groups(steps, tables["client_records"], max_group)
+    in_reach = F.lit(True) if horizon is None else F.array(*TIME) < horizon
     draft.notes[note] += forms.accepted(creates.where(in_reach)).count()
+    states = materialize(id_histories(steps.where(in_reach), tables))
 
-    settled = materialize(settle(steps.where(in_reach), tables))
-    states = forms.accepted(settled).drop("status")
-    refusals = forms.refused(settled).select("request_id", F.col("status").alias("refusal"))
-    id_changes = id_changes.join(refusals, "request_id", "left")
-    id_changes = id_changes.withColumn("status", F.coalesce("status", "refusal"))
-
-    opened, account_requests = _apply_to_accounts(draft, tables, requests)
-    client_forms = union_all(
-        [
-            forms.accepted(_of_type(id_changes, "create_client")),
-            *_judge_guarded(requests, tables, opened),
-        ]
-    )
-    client_forms = _address(client_forms.drop("body"), tables, states)
-    _apply_to_clients(draft, tables, forms.accepted(client_forms), states)
+    opened, account_requests = _apply_to_accounts(draft, tables, requests.where(in_reach))
+    guarded = _judge_guarded(requests.where(in_reach), tables, opened)
+    client_requests = union_all([id_changes.where(in_reach), *guarded]).drop("body")
+    client_requests = _judge_as_of(client_requests, tables, states)
+    _apply_to_clients(draft, tables, forms.accepted(client_requests), states)
 
-    guarded = _of_type(client_forms, "update_client", "add_contact")
-    verdicts = [id_changes, guarded, *account_requests]
-    log = union_all(v.select("request_id", "request_type", forms.final_status()) for v in verdicts)
+    log = union_all(
+        judged.select("request_id", "request_type", forms.final_status())
+        for judged in (client_requests, *account_requests)
+    )
     draft.append("replay_request_log", log)
     return horizon is None
 
@@ -112,7 +102,7 @@ def _of_type(requests: DataFrame, *types: str) -> DataFrame:
 
 def _numbered_creates(requests: DataFrame, first_id: int) -> DataFrame:
     judged = materialize(judge_new_clients(requests).drop("client_id", "new_client_id", "body"))
-    numbered = number_rows(forms.accepted(judged), _TIME, "client_id", first_id)
+    numbered = number_rows(forms.accepted(judged), TIME, "client_id", first_id)
     return union_all([materialize(numbered), forms.refused(judged)])
 
 
@@ -123,25 +113,14 @@ def _complete_id_changes(requests: DataFrame) -> DataFrame:
     return forms.refuse(requests, no_client_id=lacks_id)
 
 
-def _first_request_beyond(steps: DataFrame, max_group: int) -> Column | None:
-    """The time of the earliest request that would make its group larger than ``max_group``."""
-    if max_group < 1:
-        raise ValueError("max_dependent_requests must be at least 1")
-    if steps.groupBy("id_group").count().where(F.col("count") > max_group).isEmpty():
-        return None
-    numbered = in_order(steps, ["id_group"], _TIME).number("place").rows()
-    first = numbered.where(F.col("place") == max_group + 1).agg(F.min(F.array(*_TIME))).first()[0]
-    return F.lit(first).cast("array<bigint>")
-
-
 def _apply_to_accounts(
     draft: Draft, tables: Tables, requests: DataFrame
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Write the account tables; return the accounts opened and the requests judged."""
     users = tables["app_users"]
     registrations = accounts.judge_registrations(_of_type(requests, *accounts.OPENING_ROLES), users)
-    opened = ledger.with_new_ids(draft, tables, APP_USERS, forms.accepted(registrations), _TIME)
-    opened = materialize(opened.withColumn("opened", F.array(*_TIME)))
+    opened = ledger.with_new_ids(draft, tables, APP_USERS, forms.accepted(registrations), TIME)
+    opened = materialize(opened.withColumn("opened", F.array(*TIME)))
     users = users.unionByName(conform(opened, APP_USERS))
     logins = accounts.judge_logins(_of_type(requests, "login"), users)
     openings = opened.select(F.col("user_id").alias("account_id"), "opened")
@@ -156,7 +135,7 @@ def _apply_to_accounts(
 
 def _too_early() -> Column:
     """Whether a request came before the one that opened its account."""
-    return F.array(*_TIME) < F.col("opened")
+    return F.array(*TIME) < F.col("opened")
 
 
 def _judge_guarded(requests: DataFrame, tables: Tables, opened: DataFrame) -> list[DataFrame]:
@@ -171,13 +150,21 @@ def _judge_guarded(requests: DataFrame, tables: Tables, opened: DataFrame) -> li
     return [edits, forms.check_ids(contacts, tables, unchanging)]
 
 
-def _address(client_forms: DataFrame, tables: Tables, states: DataFrame) -> DataFrame:
-    """Refuse forms whose client did not exist at their time, and readdress them to its final id."""
+def _judge_as_of(requests: DataFrame, tables: Tables, states: DataFrame) -> DataFrame:
+    """Judge requests by the state of their client id at their time, and give them its final id.
+
+    An id without a history is as stored throughout. An id change succeeded if it set the state.
+    """
     stored = tables["client_records"].select("client_id", F.lit(True).alias("is_stored"))
-    client_forms = materialize(lookup(client_forms, stored, "client_id", "left"))
-    found = as_of(client_forms, states, "client_id", _TIME)
-    in_use = F.coalesce("state.in_use", "is_stored", F.lit(False))
-    return materialize(_readdress(forms.refuse(found, unknown_id=~in_use)))
+    requests = materialize(lookup(requests, stored, "client_id", "left"))
+    no_effect = ~F.col("state.set_by").eqNullSafe(F.col("request_id"))
+    judged = forms.refuse(
+        as_of(requests, states, "client_id", TIME),
+        unknown_id=no_effect & ~F.coalesce("state.in_use", "is_stored", F.lit(False)),
+        blocked=no_effect & (F.col("request_type") == "delete_client"),
+        id_taken=no_effect & F.col("request_type").isin("create_client", "rekey_client"),
+    )
+    return materialize(_readdress(judged))
 
 
 def _readdress(rows: DataFrame) -> DataFrame:
@@ -206,5 +193,5 @@ def _apply_to_clients(draft: Draft, tables: Tables, valid: DataFrame, states: Da
     draft.replace("client_services", stored("client_services", always))
     draft.replace("contacts", stored("contacts", always))
     recorded = _of_type(valid, "add_contact").withColumn("entered_at", F.col("received_at"))
-    recorded = ledger.with_new_ids(draft, tables, CONTACTS, recorded, _TIME)
+    recorded = ledger.with_new_ids(draft, tables, CONTACTS, recorded, TIME)
     ledger.append_rows(draft, tables, CONTACTS, recorded)

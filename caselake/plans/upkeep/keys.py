@@ -15,6 +15,7 @@ from caselake.plans import ledger
 from caselake.schema import (
     CLIENT_RECORDS,
     CLIENT_SERVICES,
+    CONTACTS,
     OUTCOMES,
     SERVICE_EVENTS,
     STAFF_RECORDS,
@@ -25,11 +26,13 @@ from caselake.sources.store import Draft, open_for_update
 from caselake.sources.tables import Folder, Source, conform, open_tables
 
 
-def rekey_clients(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+def rekey_clients(
+    spark: SparkSession, source: Source, target: Folder | None = None, contacts_too: bool = False
+) -> DataFrame:
     """Change client ids as requested, in links and assessments too, and list the rows changed.
 
     A change is refused if the client is unknown, the new id is taken, or another request of the
-    run names the same old or new id.
+    run names the same old or new id. Contacts follow only with ``contacts_too``.
     """
     store, tables = open_for_update(spark, source, target)
     requests = ledger.unhandled_requests(store, tables, "rekey_client").select(
@@ -37,7 +40,7 @@ def rekey_clients(spark: SparkSession, source: Source, target: Folder | None = N
     )
     judged = materialize(judge_key_changes(tables["client_records"], CLIENT_RECORDS, requests))
     applied = judged.where(F.col("status") == "applied")
-    children = (CLIENT_SERVICES, OUTCOMES)
+    children = [CLIENT_SERVICES, OUTCOMES, *([CONTACTS] if contacts_too else [])]
     moved = union_all(
         _moved_rows(tables[table.name], table, applied) for table in (CLIENT_RECORDS, *children)
     )
@@ -52,12 +55,13 @@ def rekey_clients(spark: SparkSession, source: Source, target: Folder | None = N
 
 
 def renumber_events_and_staff(
-    spark: SparkSession, source: Source, target: Folder | None = None
+    spark: SparkSession, source: Source, target: Folder | None = None, contacts_too: bool = False
 ) -> DataFrame:
     """Give events and workers gapless ids in date order, and return the links under those ids.
 
     A link's unknown id becomes null, since it could now point to a stranger. The maps from old
-    to new ids are published with the tables, for contacts and other systems to follow.
+    to new ids are published with the tables. Contacts keep their old worker ids unless
+    ``contacts_too`` is set, which it must be if they are to be read with the new worker table.
     """
     store, tables = open_for_update(spark, source, target)
     with store.publish() as draft:
@@ -65,9 +69,10 @@ def renumber_events_and_staff(
             table.key: _renumber(draft, tables[table.name], table, date)
             for table, date in ((STAFF_RECORDS, "hire_date"), (SERVICE_EVENTS, "service_date"))
         }
-        links = lookup_each(tables["client_services"], new_ids, "left")
-        links = links.withColumns({key: F.col(f"new_{key}") for key in new_ids})
-        draft.replace("client_services", conform(links, CLIENT_SERVICES))
+        draft.replace("client_services", _relinked(tables["client_services"], new_ids))
+        if contacts_too:
+            workers = {"staff_id": new_ids["staff_id"]}
+            draft.replace("contacts", _relinked(tables["contacts"], workers))
     return store["client_services"]
 
 
@@ -95,6 +100,11 @@ def _moved_rows(rows: DataFrame, table: Table, mapping: DataFrame) -> DataFrame:
     )
 
 
+def _relinked(rows: DataFrame, new_ids: dict[str, DataFrame]) -> DataFrame:
+    renumbered = {key: F.col(f"new_{key}") for key in new_ids}
+    return lookup_each(rows, new_ids, "left").withColumns(renumbered).select(rows.columns)
+
+
 def _renumber(draft: Draft, rows: DataFrame, table: Table, date: str) -> DataFrame:
     """Write the table under its new ids, and return the map to them.
 

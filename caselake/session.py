@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Sketches are kept per program and month. Beyond this many groups, a task sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams and iterative jobs repeat more plan fragments than the default of 100 would hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -11,7 +11,6 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,7 +25,7 @@ from caselake.operators.ranking import first_per_group
 from caselake.sources.filesystem import Location
 from caselake.sources.formats import read_files, write_files
 from caselake.sources.staging import shared_folder
-from caselake.sources.tables import Folder, Source, Tables, open_tables
+from caselake.sources.tables import Folder, Source, Tables, layered
 
 CONCURRENT_WRITES = 6
 MAX_CHANGE_SETS = 16
@@ -230,7 +229,7 @@ def open_for_update(
     the place of the source's, so jobs that share a target build on each other's work.
     """
     store = open_store(spark, target)
-    return store, ChainMap(store, open_tables(spark, source))
+    return store, layered(spark, store, source)
 
 
 def _in_columns_of(entry: StoredTable, rows: DataFrame, *extra: Column) -> DataFrame:

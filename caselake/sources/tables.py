@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Mapping) else ParquetTables(spark, source)
 
 
+def layered(spark: SparkSession, *sources: Source) -> Tables:
+    """Each table from the first of the ``sources`` that has it; a folder counts as having all."""
+    return ChainMap(*(open_tables(spark, source) for source in sources))
+
+
 def table_path(folder: Folder, name: str) -> str:
     """Where a table lies in a source folder, be it one file or a folder of files."""
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"

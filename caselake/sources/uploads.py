@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.operators.joins import lookup
 from caselake.operators.sequences import in_order
 from caselake.schema import UPLOAD_LAYOUTS, UPLOAD_LINES
 from caselake.sources.staging import materialize
@@ -16,16 +17,20 @@ from caselake.sources.tables import Folder, conform
 def read_upload_files(spark: SparkSession, path: Folder, layout: str) -> DataFrame:
     """The numbered lines of the files at ``path``, unparsed, for the import jobs.
 
-    A file's id is a hash of its path. It is therefore the same in every run, which is how an
-    import knows the files that it has already taken. Large files are read in parallel.
+    A file's id is a hash of its path and its content. An import therefore skips a file that it has
+    already taken, but not a mended one under the same name. Large files are read in parallel.
     """
     if layout not in UPLOAD_LAYOUTS:
         raise ValueError(f"layout must be one of {', '.join(UPLOAD_LAYOUTS)}")
     lines = spark.read.text(os.fspath(path)).select(
-        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("file_id"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    numbered = in_order(materialize(lines), ["file_id"], ["block", "read_order"]).number("line_no")
-    return conform(numbered.rows().withColumn("layout", F.lit(layout)), UPLOAD_LINES)
+    ordered = in_order(materialize(lines), ["path"], ["block", "read_order"])
+    numbered = materialize(ordered.number("line_no").rows())
+    digest = F.bit_xor(F.xxhash64("path", "line_no", "line_text"))
+    files = numbered.groupBy("path").agg(F.shiftrightunsigned(digest, 1).alias("file_id"))
+    identified = lookup(numbered, materialize(files), "path")
+    return conform(identified.withColumn("layout", F.lit(layout)), UPLOAD_LINES)

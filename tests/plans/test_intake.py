@@ -10,8 +10,6 @@ from caselake.plans.intake.inserts import RejectedRows, insert_rows
 from caselake.plans.upkeep.deletes import delete_clients
 from caselake.schema import CLIENT_FIELDS, CLIENT_SERVICES
 from caselake.sources.store import TableStore
-from caselake.sources.tables import open_tables
-from caselake.sources.uploads import read_upload_files
 from tests.support import add_file, client, day, request, rows, session_setting, upload
 
 NAMES = {"first_name": "\tBo ", "last_name": "Ray"}
@@ -75,15 +73,23 @@ def test_files_on_disk_are_imported_in_line_order_and_only_once(spark, tables, t
     lines = ["\ufeff" + ",".join(CLIENT_FIELDS), *(f"K{n},Bo,Ray,,," for n in range(300))]
     (inbox / "good.csv").write_text("\r\n".join(lines), encoding="utf-8")
     (inbox / "bad.csv").write_text("name\nBo\n", encoding="utf-8")
-    stored = open_tables(spark, tables(**KNOWN))
+    source = tables(**KNOWN)
     for _ in range(2):
         with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-            source = {**stored, "upload_lines": read_upload_files(spark, inbox, "client")}
-        log = uploads.import_clients_csv(spark, source, target)
+            log = uploads.import_clients_csv(spark, source, target, files=inbox)
     expected = [(None, None, "bad_header"), *((n + 6, f"K{n}", "accepted") for n in range(300))]
     assert rows(log, "client_id", "external_client_key", "status") == expected
 
 
+def test_a_mended_file_is_taken_under_its_old_name(spark, tables, tmp_path, target):
+    source, file = tables(**KNOWN), tmp_path / "scores.csv"
+    for score in (101, 100):
+        file.write_text(f"client_id,assessment_date,outcome_score,notes\n5,2025-01-01,{score},\n")
+        log = uploads.append_assessment_batches(spark, source, target, files=file)
+    assert rows(log, "status") == [("appended",), ("rejected",)]
+    assert rows(TableStore(spark, target)["outcomes"], "outcome_score") == [(100,)]
+
+
 def test_an_account_is_opened_together_with_its_role(spark, tables, target):
     def person(email):
         return {"email": email, "full_name": "Bo Ray"}

@@ -1,8 +1,12 @@
 import random
+from collections import Counter
 
+from caselake.plans.recovery.id_changes import id_histories
+from caselake.plans.recovery.id_groups import bounded_groups
 from caselake.plans.recovery.replay import replay_request_log
 from caselake.schema import TABLES
 from caselake.sources.store import TableStore
+from caselake.sources.tables import open_tables
 from tests.plans.sequential_replay import SequentialReplay
 from tests.support import (
     client,
@@ -66,3 +70,45 @@ def test_tangled_id_changes_are_replayed_in_parts_and_across_a_crash(spark, tabl
     assert {("create_client", "id_taken"), ("delete_client", "blocked")} <= {
         entry[1:] for entry in expected.log
     }
+
+
+def test_requests_that_pile_up_on_one_id_need_no_extra_version(spark, tables, target):
+    chance = random.Random(5)
+    sent = []
+    for n in range(1, 600):
+        old, new = chance.choice([(1, 1000 + n), (2, 2), (10 + n, 5000), (3, None), (1, None)])
+        if n == 300:
+            old, new = 4, 1
+        kind = "rekey_client" if new else "delete_client"
+        sent.append(request(n, kind, client_id=old, new_client_id=new))
+    source = tables(
+        client_records=[client(n, age=n) for n in range(1, 700)],
+        client_services=[(1, 1), (2, 3)],
+        app_requests=sent,
+    )
+    replay_request_log(spark, source, target, max_dependent_requests=10)
+    assert TableStore(spark, target).version == 1
+    assert_equals_sequential_replay(spark, source, target)
+
+
+def test_dropping_futile_requests_changes_no_history(spark, tables):
+    chance = random.Random(6)
+    kinds = ["create_client", "delete_client", "delete_client", *["rekey_client"] * 5]
+    steps = []
+    for n in range(6000):
+        family, kind = 10 * chance.randrange(500), chance.choice(kinds)
+        old, new = (family + chance.choice([0, 0, 0, *range(10)]) for _ in range(2))
+        steps.append((n // 7, n, kind, old, new if kind == "rekey_client" else None))
+    schema = "at long, request_id long, request_type string, client_id long, new_client_id long"
+    source = tables(
+        client_records=[client(n) for n in chance.sample(range(5000), 2500)],
+        client_services=[(n, n) for n in chance.sample(range(5000), 1000)],
+    )
+    frame, stored = spark.createDataFrame(steps, schema), open_tables(spark, source)
+    whole, thinned = (bounded_groups(frame, stored["client_records"], n)[0] for n in (6000, 1))
+    assert thinned.count() < whole.count() == 6000
+    full, short = (Counter(id_histories(steps, stored).collect()) for steps in (whole, thinned))
+    # An id that nothing happens to may lack its one row, which only says that it stays as stored.
+    changed = {row.client_id for row in full if row.at is not None}
+    assert not short - full
+    assert not [row for row in full - short if row.client_id in changed]

@@ -13,7 +13,7 @@ FORM = {"external_client_key": "K-9", "first_name": "Bo", "last_name": "Ray"}
 def run(spark, tables, target):
     """Runs a job on three clients, of whom the third has no links, and returns the store."""
 
-    def apply(job, *requests):
+    def apply(job, *requests, **options):
         source = tables(
             client_records=[
                 client(1, external_client_key="K-1", dob=day("1980-01-01"), age=40),
@@ -24,11 +24,11 @@ def run(spark, tables, target):
             service_events=[(10, None, day("2023-01-01")), (20, None, day("2022-12-31")), (30,)],
             client_services=[(1, 2, 10, 7), (2, 1, 10, 7), (3, 1, 20, 7), (4, None, 99, None)],
             outcomes=[(1, 1), (2, 2), (3, 3), (4, None)],
-            contacts=[contact(1, 2, "2025-01-01")],
+            contacts=[contact(1, 2, "2025-01-01", staff_id=7)],
             app_user_roles=[(1, "Admin")],
             app_requests=requests,
         )
-        job(spark, source, target)
+        job(spark, source, target, **options)
         return TableStore(spark, target)
 
     return apply
@@ -104,6 +104,17 @@ def test_renumbering_writes_parents_and_maps(run):
     assert rows(store["staff_id_map"]) == [(7, 2, 1), (8, 1, 1)]
 
 
+def test_contacts_follow_new_ids_on_request(run):
+    sent = request(1, "rekey_client", client_id=2, new_client_id=200)
+    store = run(keys.rekey_clients, sent, contacts_too=True)
+    assert rows(store["contacts"], "client_id") == [(200,)]
+
+
+def test_contacts_follow_renumbered_workers_on_request(run):
+    store = run(keys.renumber_events_and_staff, contacts_too=True)
+    assert rows(store["contacts"], "staff_id", "service_id") == [(2, 1)]
+
+
 def test_a_merge_moves_everything_to_the_survivor(run):
     store = run(merges.merge_duplicate_clients)
     assert rows(store["client_records"], "client_id") == [(1,), (3,)]

@@ -1,6 +1,7 @@
 import pytest
 
 from caselake.cli import COMMANDS, build_parser, main
+from caselake.schema import PROGRAMS
 from caselake.sources.store import TableStore
 
 
@@ -27,3 +28,13 @@ def test_a_job_that_writes_needs_a_target(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         main(["create_clients", str(awkward_dir)])
     assert "--target" in capsys.readouterr().err
+
+
+def test_an_overlay_takes_the_place_of_the_source(spark, awkward_dir, target, capsys):
+    command = ["active_programs", str(awkward_dir), "--overlay", str(target)]
+    with pytest.raises(SystemExit, match="nothing has been published"):
+        main(command)
+    with TableStore(spark, target).publish() as draft:
+        draft.replace("programs", spark.createDataFrame([(1, "Newer", True)], PROGRAMS.ddl))
+    main(command)
+    assert "Newer" in capsys.readouterr().out
