@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselake.operators.ranking import first_per_group, top_per_group
@@ -43,10 +43,10 @@ def score_changes(pairs: DataFrame) -> DataFrame:
     )
 
 
-def declines(outcomes: DataFrame) -> DataFrame:
-    """The clients whose last score is below the one before."""
-    return score_changes(latest_two(scored(outcomes))).where(F.col("change_score") < 0)
+def declines(pairs: DataFrame) -> DataFrame:
+    """The :func:`score_changes` of clients whose last score is below the one before."""
+    return score_changes(pairs).where(F.col("change_score") < 0)
 
 
-def _newest_first() -> list:
+def _newest_first() -> list[Column]:
     return [F.desc(name) for name in SERIES_ORDER]

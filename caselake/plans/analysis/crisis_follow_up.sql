@@ -5,11 +5,12 @@ WITH visits AS (
     WHERE client_id IS NOT NULL AND service_date IS NOT NULL AND service_type IS NOT NULL
 ), crises AS (
     SELECT date_trunc('month', service_date)::DATE AS month_start,
-           EXISTS (FROM visits AS later WHERE later.client_id = crisis.client_id
-               AND NOT later.is_crisis
-                   AND later.service_date - crisis.service_date BETWEEN 1 AND 7) AS followed_up,
-           EXISTS (FROM visits AS later WHERE later.client_id = crisis.client_id AND later.is_crisis
-                   AND later.service_date - crisis.service_date BETWEEN 1 AND 30) AS repeated
+           EXISTS (FROM visits AS later
+                   WHERE later.client_id = crisis.client_id AND NOT later.is_crisis
+                     AND later.service_date - crisis.service_date BETWEEN 1 AND 7) AS followed_up,
+           EXISTS (FROM visits AS later
+                   WHERE later.client_id = crisis.client_id AND later.is_crisis
+                     AND later.service_date - crisis.service_date BETWEEN 1 AND 30) AS repeated
     FROM visits AS crisis
     WHERE is_crisis
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caselake.operators.assessments import SERIES_ORDER, declines, latest, scored
+from caselake.operators.assessments import SERIES_ORDER, declines, latest, latest_two, scored
 from caselake.operators.joins import lookup, union_all
 from caselake.operators.ranking import first_per_group
 from caselake.operators.sequences import as_of, in_order
@@ -105,7 +105,7 @@ def declining_client_outreach(spark: SparkSession, source: Source) -> DataFrame:
         [F.desc("last_seen"), F.desc("client_service_id")],
     )
     calls = materialize(
-        declines(tables["outcomes"])
+        declines(latest_two(scored(tables["outcomes"])))
         .join(tables["client_records"].where("is_active").select("client_id"), "client_id")
         .join(last_contacts, "client_id", "left")
         .select("client_id", "change_score", "staff_id", "last_seen")

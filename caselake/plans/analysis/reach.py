@@ -58,7 +58,8 @@ def rolling_client_reach(spark: SparkSession, source: Source) -> DataFrame:
     A client's month of service keeps them in the trailing count until their next one, for twelve
     months at most. These spans never overlap, so they can be summed without a distinct count.
     """
-    served = open_tables(spark, source)["contacts"].select("client_id", month_start()).distinct()
+    contacts = open_tables(spark, source)["contacts"]
+    served = contacts.select("client_id", month_start()).distinct()
     history = Window.partitionBy("client_id").orderBy("month_start")
     until_next = months_apart(F.col("next_month"), "month_start")
     spans = (
@@ -81,7 +82,7 @@ def rolling_client_reach(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("clients").alias("clients_12_months"),
         )
     )
-    calendar = _all_months(open_tables(spark, source)["contacts"])
+    calendar = _all_months(contacts)
     return calendar.join(counts, "month_start", "left").fillna(0).orderBy("month_start")
 
 

@@ -1,8 +1,8 @@
 WITH lines AS (
     SELECT *, is_record AND NOT coalesce(
         headed AND len(f) = 4
-        AND TRY_CAST(regexp_extract(f[1], '^\d+$') AS BIGINT) IN (SELECT client_id
-            FROM client_records)
+        AND TRY_CAST(regexp_extract(f[1], '^\d+$') AS BIGINT)
+            IN (SELECT client_id FROM client_records)
         AND TRY_CAST(regexp_extract(f[2], '^\d{4}-\d\d-\d\d$') AS DATE) IS NOT NULL
         AND TRY_CAST(regexp_extract(f[3], '^\d+$') AS INT) <= 100
         AND length(coalesce(f[4], '')) <= 255, false) AS is_bad

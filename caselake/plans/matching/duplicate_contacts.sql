@@ -1,8 +1,8 @@
 WITH marked AS (
     SELECT client_service_id, entered_at,
            (client_id, program_id, service_id, service_date, duration_minutes, staff_id) AS content,
-           coalesce(entered_at - lag(entered_at) OVER alike > INTERVAL 60 SECOND,
-               true) AS starts_run
+           coalesce(entered_at - lag(entered_at) OVER alike > INTERVAL 60 SECOND, true)
+               AS starts_run
     FROM contacts
     WINDOW alike AS (PARTITION BY content ORDER BY entered_at, client_service_id)
 ), runs AS (

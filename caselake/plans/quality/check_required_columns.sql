@@ -4,8 +4,8 @@ WITH findings (table_name, row_key, column_name) AS (
         if(housing_status IS NULL, 'housing_status', NULL),
         if(enrollment_date IS NULL, 'enrollment_date', NULL)]) FROM client_records
     UNION ALL SELECT 'staff_records', staff_id, unnest([
-        if(role IS NULL, 'role', NULL), if(hire_date IS NULL, 'hire_date', NULL)])
-            FROM staff_records
+        if(role IS NULL, 'role', NULL),
+        if(hire_date IS NULL, 'hire_date', NULL)]) FROM staff_records
     UNION ALL SELECT 'service_events', service_id, unnest([
         if(service_type IS NULL, 'service_type', NULL),
         if(service_date IS NULL, 'service_date', NULL),

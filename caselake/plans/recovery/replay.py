@@ -40,6 +40,7 @@ WRITE_TYPES = (
     "rekey_client",
     "add_contact",
 )
+_MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
 def replay_request_log(
@@ -47,27 +48,36 @@ def replay_request_log(
     source: Source,
     target: Folder | None = None,
     until: str | None = None,
+    days_per_version: int | None = None,
     max_dependent_requests: int = 250_000,
 ) -> DataFrame:
     """Recover the tables by applying every logged write in time order, and give each one's status.
 
     The tables and the list of handled requests are published together, so a stopped replay
-    resumes where its last version ended. ``until`` recovers the tables as they were at that time.
-    Should more than ``max_dependent_requests`` id changes hang together, the log is applied in
-    several versions, so that no task has to hold more of them.
+    resumes where its last version ended. Every version rewrites the tables, so by default there
+    is just one; ``days_per_version`` saves progress more often. A version also ends early if more
+    than ``max_dependent_requests`` id changes hang together, since one task has to judge those.
+    ``until`` recovers the tables as they were at that time.
     """
     store, tables = open_for_update(spark, source, target)
     finished = False
     while not finished:
-        requests = ledger.unhandled_requests(store, tables, *WRITE_TYPES)
+        pending = ledger.unhandled_requests(store, tables, *WRITE_TYPES)
         if until:
-            requests = requests.where(F.col("received_at") <= F.lit(until).cast("timestamp"))
-        requests = materialize(requests.withColumn("at", F.unix_micros("received_at")))
+            pending = pending.where(F.col("received_at") <= F.lit(until).cast("timestamp"))
+        pending = materialize(pending.withColumn("at", F.unix_micros("received_at")))
+        due = _in_first_days(pending, days_per_version) if days_per_version else F.lit(True)
         with store.publish() as draft:
-            finished = _apply(draft, tables, requests, max_dependent_requests)
+            applied_all = _apply(draft, tables, pending.where(due), max_dependent_requests)
+        finished = applied_all and pending.where(~due).isEmpty()
     return store["replay_request_log"]
 
 
+def _in_first_days(requests: DataFrame, days: int) -> Column:
+    first = requests.agg(F.min("at")).first()[0] or 0
+    return F.col("at") < first + max(days, 1) * _MICROS_PER_DAY
+
+
 def _apply(draft: Draft, tables: Tables, requests: DataFrame, max_group: int) -> bool:
     """Apply the requests up to where a group of id changes gets too large; true if that is all."""
     note = ledger.last_id_note(CLIENT_RECORDS)

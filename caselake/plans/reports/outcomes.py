@@ -10,24 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.functions.values import declared_spelling, rounded_ratio
-from caselake.operators.assessments import declines, latest, scored
-from caselake.plans.reports.services import with_service_counts
+from caselake.operators.assessments import declines
+from caselake.plans.reports.inputs import report_inputs
 from caselake.schema import HOUSING_STATUSES
-from caselake.sources.tables import Source, open_tables
+from caselake.sources.tables import Source
 
 
 def outcome_by_housing_status(spark: SparkSession, source: Source) -> DataFrame:
     """Average all scores by the client's housing status; often-assessed clients weigh more."""
-    tables = open_tables(spark, source)
+    inputs = report_inputs(spark, source)
     per_client = (
-        tables["outcomes"]
+        inputs["outcomes"]
         .where(F.col("outcome_score").isNotNull())
         .groupBy("client_id")
         .agg(F.sum("outcome_score").alias("points"), F.count("*").alias("n"))
     )
     housing = declared_spelling(F.col("housing_status"), HOUSING_STATUSES)
     return (
-        per_client.join(tables["client_records"], "client_id")
+        per_client.join(inputs["client_records"], "client_id")
         .groupBy(housing.alias("housing_status"))
         .agg(
             rounded_ratio(F.sum("points"), F.sum("n"), 1).cast("double").alias("avg_outcome_score"),
@@ -39,10 +39,9 @@ def outcome_by_housing_status(spark: SparkSession, source: Source) -> DataFrame:
 
 def latest_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """Give each assessed client's latest assessment, highest score first."""
-    tables = open_tables(spark, source)
+    inputs = report_inputs(spark, source)
     return (
-        latest(scored(tables["outcomes"]))
-        .join(tables["client_records"], "client_id")
+        inputs.last_assessment.join(inputs["client_records"], "client_id")
         .select(
             "client_id",
             "housing_status",
@@ -55,10 +54,10 @@ def latest_outcome(spark: SparkSession, source: Source) -> DataFrame:
 
 def declining_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Find the clients whose latest score is below their previous one, steepest fall first."""
-    tables = open_tables(spark, source)
+    inputs = report_inputs(spark, source)
     return (
-        declines(tables["outcomes"])
-        .join(tables["client_records"], "client_id")
+        declines(inputs.last_two_assessments)
+        .join(inputs["client_records"], "client_id")
         .select("client_id", "housing_status", "previous_score", "latest_score", "change_score")
         .orderBy("change_score", "client_id")
     )
@@ -66,12 +65,9 @@ def declining_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 def client_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Give every client's number of services and latest score, which is null if never assessed."""
-    tables = open_tables(spark, source)
-    scores = latest(scored(tables["outcomes"])).select(
+    inputs = report_inputs(spark, source)
+    scores = inputs.last_assessment.select(
         "client_id", F.col("outcome_score").alias("latest_outcome_score")
     )
-    return (
-        with_service_counts(tables["client_records"], tables["client_services"])
-        .join(scores, "client_id", "left")
-        .orderBy(F.desc("total_services"), F.desc("latest_outcome_score"), "client_id")
-    )
+    summary = inputs.services_per_client.join(scores, "client_id", "left")
+    return summary.orderBy(F.desc("total_services"), F.desc("latest_outcome_score"), "client_id")

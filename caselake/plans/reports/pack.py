@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from caselake.operators.joins import union_all
 from caselake.plans.reports import outcomes, services
+from caselake.plans.reports.inputs import ReportInputs
 from caselake.sources.store import open_store
-from caselake.sources.tables import Folder, Source
+from caselake.sources.tables import Folder, Source, open_tables
 
 # Each report, with the column whose sum lets a recipient check that it arrived whole.
 CONTROL_COLUMNS = {
@@ -30,10 +31,11 @@ def run_report_pack(spark: SparkSession, source: Source, target: Folder | None =
 
     The totals are taken from the written files. A rerun replaces the whole pack.
     """
+    inputs = ReportInputs(open_tables(spark, source), shared=True)
     store = open_store(spark, target)
     with store.publish() as draft:
         for report in CONTROL_COLUMNS:
-            draft.replace(report.__name__, report(spark, source))
+            draft.replace(report.__name__, report(spark, inputs))
     return union_all(
         store[report.__name__].agg(
             F.lit(report.__name__).alias("report"),

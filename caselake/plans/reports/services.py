@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.functions.values import declared_position, declared_spelling, rounded_ratio
-from caselake.operators.joins import count_by, fits_broadcast, lookup_each
+from caselake.operators.joins import lookup_each
+from caselake.plans.reports.inputs import report_inputs
 from caselake.schema import SERVICE_TYPES, STAFF_ROLES
 from caselake.sources.tables import Source, open_tables
 
@@ -42,16 +43,13 @@ def service_detail(spark: SparkSession, source: Source) -> DataFrame:
 
 def services_per_client(spark: SparkSession, source: Source) -> DataFrame:
     """Count the services of every client, most first; a client with none has 0."""
-    tables = open_tables(spark, source)
-    counted = with_service_counts(tables["client_records"], tables["client_services"])
+    counted = report_inputs(spark, source).services_per_client
     return counted.orderBy(F.desc("total_services"), "client_id")
 
 
 def services_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Count delivered services by type, most first and then in declared order."""
-    tables = open_tables(spark, source)
-    events = tables["service_events"].select("service_id", "service_type")
-    counts = _links_per(tables["client_services"], events, "service_id", "service_type")
+    counts = report_inputs(spark, source).links_per_type_and_day
     return (
         counts.groupBy(_as_declared("service_type", SERVICE_TYPES))
         .agg(F.sum("n_links").alias("total_services"))
@@ -61,9 +59,7 @@ def services_by_type(spark: SparkSession, source: Source) -> DataFrame:
 
 def services_by_staff_role(spark: SparkSession, source: Source) -> DataFrame:
     """Count delivered services by the worker's role, most first and then in declared order."""
-    tables = open_tables(spark, source)
-    staff = tables["staff_records"].select("staff_id", "role")
-    counts = _links_per(tables["client_services"], staff, "staff_id", "role")
+    counts = report_inputs(spark, source).links_per("staff_records", "staff_id", ["role"])
     return (
         counts.groupBy(_as_declared("role", STAFF_ROLES))
         .agg(F.sum("n_links").alias("services_delivered"))
@@ -73,9 +69,7 @@ def services_by_staff_role(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_service_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Count delivered services by calendar month; undated events form one null month."""
-    tables = open_tables(spark, source)
-    events = tables["service_events"].select("service_id", "service_date")
-    counts = _links_per(tables["client_services"], events, "service_id", "service_date")
+    counts = report_inputs(spark, source).links_per_type_and_day
     return (
         counts.groupBy(F.date_format("service_date", "yyyy-MM").alias("year_month"))
         .agg(F.sum("n_links").alias("total_services"))
@@ -99,27 +93,6 @@ def duration_by_service_type(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def with_service_counts(clients: DataFrame, links: DataFrame) -> DataFrame:
-    """Each client's id and housing status, with the number of their links."""
-    return (
-        clients.select("client_id", "housing_status")
-        .join(count_by(links, "client_id", "total_services"), "client_id", "left")
-        .fillna(0, "total_services")
-    )
-
-
-def _links_per(links: DataFrame, parent: DataFrame, key: str, attribute: str) -> DataFrame:
-    """Count links by an attribute of their parent.
-
-    If the parent is too large to broadcast, links are counted per parent first. That shrinks the
-    shuffle and leaves one row even for a key that holds most of the links.
-    """
-    if fits_broadcast(parent):
-        return count_by(links.join(F.broadcast(parent), key), attribute, "n_links")
-    per_parent = count_by(links, key, "n_links").join(parent, key)
-    return per_parent.groupBy(attribute).agg(F.sum("n_links").alias("n_links"))
-
-
 def _as_declared(name: str, declared: Sequence[str]) -> Column:
     return declared_spelling(F.col(name), declared).alias(name)
 

@@ -10,9 +10,8 @@ WITH reports AS (
     )
 ), changes AS (
     SELECT * FROM reports
-    QUALIFY request_id IS NULL OR housing_status IS DISTINCT FROM
-        lag(housing_status) OVER (PARTITION BY client_id ORDER BY received_at NULLS FIRST,
-            request_id)
+    QUALIFY request_id IS NULL OR housing_status IS DISTINCT FROM lag(housing_status)
+        OVER (PARTITION BY client_id ORDER BY received_at NULLS FIRST, request_id)
 )
 SELECT client_id, row_number() OVER history::INT AS version_no, housing_status,
        timezone('UTC', received_at) AS valid_from,

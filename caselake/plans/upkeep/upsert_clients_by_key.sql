@@ -3,12 +3,12 @@ WITH sent AS (
     FROM (${client_request_forms})
     WHERE request_type = 'create_client' AND (dob_text IS NULL OR dob IS NOT NULL)
       AND external_client_key IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY match_key ORDER BY received_at DESC,
-        request_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY match_key
+                               ORDER BY received_at DESC, request_id DESC) = 1
 ), known AS (
     SELECT client_id, lower(trim(external_client_key, ${white_space})) AS match_key,
-           [external_client_key, first_name, last_name, dob::VARCHAR, gender,
-               housing_status] AS fields
+           [external_client_key, first_name, last_name, dob::VARCHAR, gender, housing_status]
+               AS fields
     FROM client_records
     QUALIFY client_id = min(client_id) OVER (PARTITION BY match_key)
 )

@@ -28,6 +28,9 @@ from caselake.sources.staging import shared_folder
 from caselake.sources.tables import Folder, Source, Tables, layered
 
 CONCURRENT_WRITES = 6
+
+# A table that a stream adds to every minute is kept to this many folders of each kind.
+MAX_PARTS = 64
 MAX_CHANGE_SETS = 16
 
 
@@ -148,9 +151,12 @@ class Draft:
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows by column name, without rewriting those the table already has."""
+        """Add rows by column name. Old rows are rewritten only to gather up many small folders."""
         entry = self.entries.setdefault(name, StoredTable(rows.schema.jsonValue()))
-        folder = self._write(name, _in_columns_of(entry, rows), entry.file_format)
+        rows = _in_columns_of(entry, rows)
+        if len(entry.parts) >= MAX_PARTS:
+            rows = rows.union(self._take_small_parts(name))
+        folder = self._write(name, rows, entry.file_format)
         entry.parts[folder.rpartition("/")[2]] = folder
 
     def replace_parts(self, name: str, rows: DataFrame, label: str, keep_others: bool) -> None:
@@ -193,6 +199,14 @@ class Draft:
             for write in self._writes.get(name, []):
                 write.result()
 
+    def _take_small_parts(self, name: str) -> DataFrame:
+        """Strike the smaller half of a table's folders from its entry, and return their rows."""
+        self.wait(name)
+        entry = self.entries[name]
+        labels = sorted(entry.parts, key=lambda label: self._size([entry.parts[label]]))
+        small = {label: entry.parts.pop(label) for label in labels[: len(labels) // 2]}
+        return self._store.rows_of(StoredTable(entry.schema, entry.file_format, small))
+
     def _fold_changes(self, name: str) -> None:
         """Fold change sets into one, or into the table once they are a quarter of its size."""
         entry = self.entries[name]

@@ -71,8 +71,9 @@ def stream_assessment_follow_up(
             changed = _with_follow_up(new_scores, days.union(new_days), within_days).unionByName(
                 _improved(earlier, new_days, within_days)
             )
-        batch.draft.append("contact_days", new_days)
-        batch.draft.merge("follow_ups", changed, ["outcome_id"])
+        batch.draft.append("contact_days", new_days.sortWithinPartitions("service_date"))
+        by_date = changed.sortWithinPartitions("assessment_date")
+        batch.draft.merge("follow_ups", by_date, ["outcome_id"])
 
     arrivals = union_all([low_scores.select(assessment), contacts.select(contact_day)])
     run_stream(arrivals, store, "assessment_follow_up", match, pace)

@@ -31,7 +31,8 @@ def assert_equals_sequential_replay(spark, source, target):
 
 
 def test_on_realistic_tables(spark, data_dir, target):
-    replay_request_log(spark, data_dir / "sf0.01", target)
+    replay_request_log(spark, data_dir / "sf0.01", target, days_per_version=50)
+    assert TableStore(spark, target).version == 2
     assert_equals_sequential_replay(spark, data_dir / "sf0.01", target)
 
 

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,17 @@ def test_appending_keeps_old_files_and_old_versions(spark, store, target):
     assert contents(spark, target, version=1)["a"] == [(0,)]
 
 
+def test_many_appends_are_gathered_up_without_touching_large_folders(spark, target, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
+    store = TableStore(spark, target)
+    for start, end in pairwise([0, *range(5000, 5008)]):
+        with store.publish() as draft:
+            draft.append("t", spark.range(start, end))
+        assert len(store.folders("t")) <= 4
+    assert rows(store["t"]) == [(n,) for n in range(5007)]
+    assert TableStore(spark, target, version=1).folders("t")[0] in store.folders("t")
+
+
 def test_of_two_writers_the_slower_fails(spark, store, target):
     with pytest.raises(FileExistsError), store.publish() as slower:
         slower.replace("a", spark.range(3))
