@@ -2,8 +2,8 @@
 
 A plain window sorts each group in one task. Here an oversized group is cut into consecutive
 pieces that are windowed separately. Every piece also leaves a one-row summary, and a window over
-those few summaries tells each piece what came before it. The result is that of the plain window,
-and the rows are still shuffled only once.
+those few summaries tells each piece what came before it. The result is that of the plain window.
+The price is one more scan of the input for each step, and only when some group is oversized.
 """
 
 from __future__ import annotations
@@ -21,9 +21,14 @@ _PIECE = "_piece"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups by ``keys``, each sorted by ``order``; made by :func:`in_order`."""
+    """Rows in groups by ``keys``, each sorted by ``order``; made by :func:`in_order`.
+
+    Steps add columns to ``frame`` but take their summaries from ``base``, so that they do not
+    recompute each other. A step can use another's column after :meth:`derive` or :meth:`where`.
+    """
 
     frame: DataFrame
+    base: DataFrame
     keys: list[str]
     order: list[str]
     hot: HotGroups
@@ -71,9 +76,15 @@ class OrderedGroups:
             combine=F.coalesce,
         )
 
+    def derive(self, name: str, value: Column) -> OrderedGroups:
+        """Add a column that is computed from the steps so far, for later steps to use."""
+        extended = self.frame.withColumn(name, value)
+        return replace(self, frame=extended, base=extended)
+
     def where(self, condition: Column) -> OrderedGroups:
-        """Drop rows, so that later steps see only the rest; this needs no new shuffle."""
-        return replace(self, frame=self.frame.where(condition))
+        """Drop rows, so that later steps see only the rest."""
+        rest = self.frame.where(condition)
+        return replace(self, frame=rest, base=rest)
 
     def rows(self) -> DataFrame:
         """The rows with all the columns added so far."""
@@ -105,7 +116,7 @@ class OrderedGroups:
         piece_key = F.struct(*self.keys, _PIECE)
         # One row per piece of an oversized group, so fewer than twice the bounded number of cuts.
         carries = (
-            self.frame.where(self.hot.contains(self.keys))
+            self.base.where(self.hot.contains(self.keys))
             .groupBy(*self.keys, _PIECE)
             .agg(summary.alias("_summary"))
             .select(piece_key.alias("_for"), across.alias("_carried"))
@@ -125,7 +136,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     costly to compute should be materialized first.
     """
     hot = find_hot_groups(rows, keys, order)
-    return OrderedGroups(hot.with_piece(rows, keys, order, _PIECE), list(keys), list(order), hot)
+    pieces = hot.with_piece(rows, keys, order, _PIECE)
+    return OrderedGroups(pieces, pieces, list(keys), list(order), hot)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:

@@ -27,7 +27,8 @@ def duplicate_contacts(spark: SparkSession, source: Source, within_seconds: int
         in_order(contacts, CONTACT_FIELDS, ["entered", "client_service_id"])
         .number("place")
         .previous("entered_before", F.col("entered"))
-        .last_known("original", run_start)
+        .derive("run_start", run_start)
+        .last_known("original", F.col("run_start"))
     )
     return (
         runs.rows()

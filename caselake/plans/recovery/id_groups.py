@@ -83,7 +83,8 @@ def _touches(steps: DataFrame, clients: DataFrame) -> DataFrame:
     return (
         in_order(materialize(lookup(touches, stored, "id", "left")), ["id"], TIME)
         .previous("filled_before", fills)
-        .last_known("run", F.when(~before.eqNullSafe(fills), F.col("request_id")))
+        .derive("run_start", F.when(~before.eqNullSafe(fills), F.col("request_id")))
+        .last_known("run", F.col("run_start"))
         .rows()
         .withColumn("allows", before.isNull() & (fills == F.col("stored").isNull()))
     )
