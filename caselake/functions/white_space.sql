@@ -1,3 +1,4 @@
+-- The characters with the Unicode property White_Space, as one string.
 array_to_string([chr(code::INT) FOR code IN
     [9, 10, 11, 12, 13, 32, 133, 160, 5760] || range(8192, 8203) || [8232, 8233, 8239, 8287, 12288]
 ], '')

@@ -1,3 +1,4 @@
+-- The six cleaned fields of create and edit requests; dob_text is the birth date as sent.
 SELECT * EXCLUDE (dob), dob AS dob_text,
        TRY_CAST(regexp_extract(dob, '^\d{4}-\d\d-\d\d$') AS DATE) AS dob
 FROM (

@@ -51,8 +51,8 @@ def refuse(forms: DataFrame, **reasons: Column) -> DataFrame:
 
 
 def accepted(forms: DataFrame) -> DataFrame:
-    """The forms that nothing speaks against."""
-    return forms.where(F.col("status").isNull())
+    """The forms that nothing speaks against, without the raw text that only refusals need."""
+    return forms.where(F.col("status").isNull()).drop("body", "line_text")
 
 
 def refused(forms: DataFrame) -> DataFrame:

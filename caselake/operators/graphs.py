@@ -9,7 +9,7 @@ from caselake.operators.joins import lookup, lookup_each, salted_join, union_all
 from caselake.operators.skew import find_hot_groups
 from caselake.sources.staging import materialize
 
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 10
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+-- Each contact request, with its typed values and status.
 WITH sent AS (
     SELECT request_id, received_at,
            CASE WHEN NOT may_write THEN 'forbidden'

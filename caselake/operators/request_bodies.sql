@@ -1,3 +1,4 @@
+-- Each request once, with its body as "form" if that is a JSON object.
 SELECT DISTINCT *,
        CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
             THEN TRY_CAST(body AS JSON) END AS form,

@@ -1,3 +1,4 @@
+-- Each complete assessment, with the one before it and whether it is the latest.
 SELECT outcome_id, client_id, assessment_date, outcome_score,
        lag(outcome_score) OVER series AS previous_score,
        lag(assessment_date) OVER series AS previous_date,

@@ -1,3 +1,4 @@
+-- Each uploaded line, with its cleaned fields in the list f; f is empty if quotes are unbalanced.
 SELECT file_id, line_no, layout, line_no > 1 AND line_text <> '' AS is_record,
        bool_or(line_no = 1 AND regexp_replace(line_text, '^\x{FEFF}', '') = CASE layout
            WHEN 'client' THEN 'external_client_key,first_name,last_name,dob,gender,housing_status'

@@ -1,3 +1,4 @@
+-- Each client's latest valid edit.
 SELECT *
 FROM (${client_request_forms})
 WHERE request_type = 'update_client' AND may_write

@@ -1 +1 @@
-"""Accounts and their roles. No password is ever read or stored."""
+"""Accounts and their roles. Passwords play no part."""

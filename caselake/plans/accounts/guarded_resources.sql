@@ -1,3 +1,4 @@
+-- One row per guarded resource and role that opens it.
 SELECT resource, unnest(roles) AS role_name
 FROM (VALUES
     ('org_monthly', ['Executive', 'Admin']),

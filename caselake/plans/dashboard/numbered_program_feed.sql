@@ -1,3 +1,4 @@
+-- The program feed, with each row's place in it.
 SELECT *, row_number() OVER (
            ORDER BY month_start DESC, lower(strip_accents(program_name)) NULLS FIRST, program_id
        ) AS feed_no

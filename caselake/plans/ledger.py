@@ -15,6 +15,7 @@ from caselake.operators.forms import LINE_ORDER, distinct_requests, final_status
 from caselake.operators.joins import union_all
 from caselake.operators.sequences import number_rows
 from caselake.schema import Table
+from caselake.sources.staging import materialize
 from caselake.sources.store import Draft, TableStore
 from caselake.sources.tables import Tables, conform
 
@@ -45,10 +46,13 @@ def last_id_note(table: Table) -> str:
 def with_new_ids(
     draft: Draft, tables: Tables, table: Table, rows: DataFrame, order: Sequence[str]
 ) -> DataFrame:
-    """Give ``rows`` the next consecutive ids of ``table``; a deleted row's id is not reused."""
+    """Give ``rows`` the next consecutive ids of ``table``; a deleted row's id is not reused.
+
+    The result is written down, so that the table and the log are not each numbered on their own.
+    """
     last = last_id_used(draft, tables, table)
     draft.notes[last_id_note(table)] = last + rows.count()
-    return number_rows(rows.drop(table.key), order, table.key, last + 1)
+    return materialize(number_rows(rows.drop(table.key), order, table.key, last + 1))
 
 
 def copy_once(draft: Draft, tables: Tables, table: Table) -> None:

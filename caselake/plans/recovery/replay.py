@@ -130,7 +130,7 @@ def _apply_to_accounts(
     users = tables["app_users"]
     registrations = accounts.judge_registrations(_of_type(requests, *accounts.OPENING_ROLES), users)
     opened = ledger.with_new_ids(draft, tables, APP_USERS, forms.accepted(registrations), TIME)
-    opened = materialize(opened.withColumn("opened", F.array(*TIME)))
+    opened = opened.withColumn("opened", F.array(*TIME))
     users = users.unionByName(conform(opened, APP_USERS))
     logins = accounts.judge_logins(_of_type(requests, "login"), users)
     openings = opened.select(F.col("user_id").alias("account_id"), "opened")

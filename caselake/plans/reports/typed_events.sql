@@ -1,3 +1,4 @@
+-- Events with their type as declared, and its position on the list.
 SELECT * REPLACE (coalesce(declared[position], service_type) AS service_type)
 FROM (
     SELECT *, ['Case Management', 'Housing Navigation', 'Benefits Assistance',

@@ -43,6 +43,7 @@ class StoredTable:
     parts: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
+    split_by: str | None = None
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -85,6 +86,8 @@ class TableStore(Mapping[str, DataFrame]):
     def read_parts(self, name: str, labels: Sequence[str]) -> DataFrame:
         """Only the named parts of a split table; no other folder is listed or opened."""
         entry = self.entries[name]
+        if not entry.split_by:
+            raise ValueError(f"{name} is not split, or has been added to since")
         parts = {label: entry.parts[label] for label in labels if label in entry.parts}
         return self.rows_of(StoredTable(entry.schema, entry.file_format, parts))
 
@@ -158,11 +161,14 @@ class Draft:
             rows = rows.union(self._take_small_parts(name))
         folder = self._write(name, rows, entry.file_format)
         entry.parts[folder.rpartition("/")[2]] = folder
+        entry.split_by = None
 
     def replace_parts(self, name: str, rows: DataFrame, label: str, keep_others: bool) -> None:
         """Write one folder per value of column ``label``, in place of parts with those values."""
         if not keep_others or name not in self.entries:
-            self.entries[name] = StoredTable(rows.drop(label).schema.jsonValue())
+            self.entries[name] = StoredTable(rows.drop(label).schema.jsonValue(), split_by=label)
+        if self.entries[name].split_by != label:
+            raise ValueError(f"{name} is not split by {label}")
         folder = self._write(name, rows, split_by=label)
         self.wait(name)
         for child in Location(self._store.spark, f"{self._store.root}/{folder}").names():
@@ -184,7 +190,7 @@ class Draft:
         if len(self.entries[name].change_sets) >= MAX_CHANGE_SETS:
             self._fold_changes(name)
         entry = self.entries[name]
-        entry.key = list(key)
+        entry.key, entry.split_by = list(key), None
         marks = [deleted.alias("_deleted"), F.lit(self.version).cast("long").alias("_at")]
         entry.change_sets.append(self._write(name, _in_columns_of(entry, rows, *marks)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from caselake.operators.sequences import as_of, in_order, number_rows
 from caselake.operators.skew import find_hot_groups
-from tests.support import rows
+from tests.support import rows, session_setting
 
 
 @pytest.fixture
@@ -53,6 +53,15 @@ def test_numbers_are_gapless_however_the_input_is_split(skewed, partitions):
     assert rows(numbered, "id", "number") == [(n * n, 2**40 + n) for n in range(6000)]
 
 
+def test_numbers_stay_the_same_when_shuffle_output_is_lost(spark, skewed):
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        numbered = number_rows(skewed, ["day", "id"], "number")
+        before = numbered.collect()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert set(numbered.collect()) == set(before)
+
+
 def test_as_of_takes_the_last_state_up_to_and_at_the_time(spark):
     visits = spark.createDataFrame([(1, 4), (1, 5), (1, 9), (2, 9)], "key int, at int")
     states = spark.createDataFrame(

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from caselake.plans.accounts.changes import register_users
+from caselake.plans.accounts.changes import apply_logins, register_users
 from caselake.plans.intake import requests, uploads
 from caselake.plans.intake.inserts import RejectedRows, insert_rows
 from caselake.plans.upkeep.deletes import delete_clients
@@ -107,6 +107,16 @@ def test_an_account_is_opened_together_with_its_role(spark, tables, target):
     assert rows(store["account_request_quarantine"], "request_id") == [(1,), (3,)]
 
 
+def test_a_sign_in_changes_only_the_time_and_never_backwards(spark, tables, target):
+    later = datetime(2030, 1, 1)
+    users = [(1, "ann@example.org", "Ann", True, None), (2, "bo@example.org", "Bo", True, later)]
+    emails = enumerate(["ANN@example.org", "bo@example.org"], 1)
+    sent = [request(n, "login", {"email": email, "password_ok": True}) for n, email in emails]
+    apply_logins(spark, tables(app_users=users, app_requests=sent), target)
+    signed_in = (*users[0][:4], datetime(2025, 11, 1, 0, 0, 1))
+    assert rows(TableStore(spark, target)["app_users"]) == [signed_in, users[1]]
+
+
 def test_a_strict_insert_is_all_or_nothing(spark, tables, target):
     parents = {"staff_records": [(1,), (2,)], "service_events": [(1,)]}
     source = tables(**KNOWN, **parents, client_services=[(10, 5, 1, 1)])

@@ -58,6 +58,18 @@ def test_many_appends_are_gathered_up_without_touching_large_folders(spark, targ
     assert TableStore(spark, target, version=1).folders("t")[0] in store.folders("t")
 
 
+def test_parts_cannot_be_read_alone_once_unsplit_rows_were_added(spark, target):
+    store = TableStore(spark, target)
+    with store.publish() as draft:
+        halves = spark.range(4).withColumn("half", F.col("id") % 2)
+        draft.replace_parts("t", halves, "half", keep_others=False)
+    assert rows(store.read_parts("t", ["1"])) == [(1,), (3,)]
+    with store.publish() as draft:
+        draft.append("t", spark.range(5, 6))
+    with pytest.raises(ValueError, match="not split"):
+        store.read_parts("t", ["1"])
+
+
 def test_of_two_writers_the_slower_fails(spark, store, target):
     with pytest.raises(FileExistsError), store.publish() as slower:
         slower.replace("a", spark.range(3))

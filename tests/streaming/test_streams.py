@@ -1,11 +1,14 @@
 """The streams give the batch answer whatever the order of arrival, and across crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from caselake.jobs import JOBS, SUBJECTS
 from caselake.plans.upkeep.edits import update_clients
+from caselake.schema import CONTACTS
 from caselake.sources.store import TableStore
 from caselake.streaming.contacts import stream_org_monthly
 from caselake.streaming.requests import stream_client_updates, stream_record_contacts
@@ -75,6 +78,30 @@ def test_streamed_edits_leave_the_table_that_the_batch_job_leaves(spark, arrival
     assert rows(streamed["client_records"]) == rows(batch["client_records"])
 
 
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, arrivals, target):
+    source = arrivals.deliver(0)
+    contacts = spark.readStream.schema(CONTACTS.ddl).parquet(str(source / "contacts.parquet"))
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while TableStore(spark, target).version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(stream_org_monthly, spark, {"contacts": contacts}, target, pace)
+        try:
+            wait_for_version(1)
+            arrivals.deliver(1)
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), "stream_org_monthly", source)
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, arrivals, target):
     (arrivals.folder / "contacts.parquet").mkdir()
     assert rows(stream_org_monthly(spark, arrivals.folder, target)) == []

@@ -45,7 +45,9 @@ def add_file(folder, name, rows):
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
     path = folder / f"{name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path / f"{uuid.uuid4().hex}.parquet")
+    # Spark passes over names with an underscore, so a running stream sees only the whole file.
+    pq.write_table(pa.Table.from_pylist(records, schema), path / "_unfinished")
+    (path / "_unfinished").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def read_table(folder, name):
