@@ -24,7 +24,14 @@ from caselake.functions.text import clean
 from caselake.functions.values import any_null
 from caselake.operators.constraints import with_orphan_flag
 from caselake.operators.joins import lookup
-from caselake.schema import ACCESS_POLICY, CLIENT_FIELDS, CONTACTS, UPLOAD_LAYOUTS, ForeignKey
+from caselake.schema import (
+    ACCESS_POLICY,
+    APP_REQUESTS,
+    CLIENT_FIELDS,
+    CONTACTS,
+    UPLOAD_LAYOUTS,
+    ForeignKey,
+)
 from caselake.sources.staging import Keep, materialize
 from caselake.sources.tables import Tables
 
@@ -76,11 +83,25 @@ def newest_request_first() -> list[Column]:
 
 
 def check_role(requests: DataFrame, grants: DataFrame, request_type: str) -> DataFrame:
-    """Refuse, as forbidden, requests whose sender has no role that ``request_type`` allows."""
-    allowed = grants.where(F.col("role_name").isin(*ACCESS_POLICY[request_type]))
-    senders = allowed.select("user_id", F.lit(True).alias("_allowed")).distinct()
+    """Refuse, as forbidden, requests whose sender has no role that ``request_type`` allows.
+
+    A grant that carries the ``received_at`` and ``request_id`` of a request holds only after it.
+    """
+    time = F.struct(*REQUEST_ORDER)
+    untimed = {
+        name: F.lit(None).cast(APP_REQUESTS.columns[name])
+        for name in REQUEST_ORDER
+        if name not in grants.columns
+    }
+    senders = (
+        grants.withColumns(untimed)
+        .where(F.col("role_name").isin(*ACCESS_POLICY[request_type]))
+        .groupBy("user_id")
+        .agg(F.min(time).alias("_allowed_since"))
+    )
     flagged = lookup(requests, senders, "user_id", "left")
-    return refuse(flagged, forbidden=F.col("_allowed").isNull()).drop("_allowed")
+    allowed = (time > F.col("_allowed_since")).eqNullSafe(True)
+    return refuse(flagged, forbidden=~allowed).drop("_allowed_since")
 
 
 def read_bodies(requests: DataFrame, fields: Mapping[str, str]) -> DataFrame:

@@ -28,6 +28,7 @@ def bounded_groups(
     """
     if max_size < 1:
         raise ValueError("a group must be allowed at least one request")
+    steps = steps.select(*TIME, "request_type", "client_id", "new_client_id")
     grouped = _with_groups(steps)
     if count_by(grouped, "id_group", "size").where(F.col("size") > max_size).isEmpty():
         return grouped, None

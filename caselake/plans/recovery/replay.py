@@ -1,8 +1,8 @@
 """Replaying the request log with the outcome of handling one request at a time.
 
-Requests are not in fact handled one at a time. Accounts are settled first, because nothing else
-affects them, and then the changes of client ids. Every other request merely looks up, as of its
-own time, whether its sender and its client existed, so all of them are judged at once.
+Requests are not in fact handled one at a time. Only two things depend on order: which accounts are
+open, and which client ids are in use. Once those histories are known, every other request merely
+looks up its sender and its client as of its own time, so all of them are judged at once.
 
 The rules are those of the single jobs, with three points where order matters:
 
@@ -14,6 +14,9 @@ The rules are those of the single jobs, with three points where order matters:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,29 +83,33 @@ def _in_first_days(requests: DataFrame, days: int) -> Column:
 
 def _apply(draft: Draft, tables: Tables, requests: DataFrame, max_group: int) -> bool:
     """Apply the requests up to where a group of id changes gets too large; true if that is all."""
-    note = ledger.last_id_note(CLIENT_RECORDS)
-    if note not in draft.notes:
+    client_note, user_note = ledger.last_id_note(CLIENT_RECORDS), ledger.last_id_note(APP_USERS)
+    if client_note not in draft.notes:
         ledger.last_id_used(draft, tables, CLIENT_RECORDS)
-    creates = _numbered_creates(_of_type(requests, "create_client"), draft.notes[note] + 1)
-    removals = _complete_id_changes(_of_type(requests, "delete_client", "rekey_client"))
-    id_changes = union_all([creates, removals])
-    steps = forms.accepted(id_changes).select(*TIME, "request_type", "client_id", "new_client_id")
-    steps, horizon = bounded_groups(steps, tables["client_records"], max_group)
-    in_reach = F.lit(True) if horizon is None else F.array(*TIME) < horizon
-    draft.notes[note] += forms.accepted(creates.where(in_reach)).count()
-    states = materialize(id_histories(steps.where(in_reach), tables))
-
-    opened, account_requests = _apply_to_accounts(draft, tables, requests.where(in_reach))
-    guarded = _judge_guarded(requests.where(in_reach), tables, opened)
-    client_requests = union_all([id_changes.where(in_reach), *guarded]).drop("body")
-    client_requests = _judge_as_of(client_requests, tables, states)
-    _apply_to_clients(draft, tables, forms.accepted(client_requests), states)
-
+    first_user_id = ledger.last_id_used(draft, tables, APP_USERS) + 1
+    # Each half is a long chain of small Spark jobs, and neither needs the other.
+    with ThreadPoolExecutor(1) as pool:
+        judge = inheritable_thread_target(requests.sparkSession)(_judge_by_account)
+        other_half = pool.submit(judge, requests, tables, first_user_id)
+        id_changes = _judge_id_changes(requests, draft.notes[client_note] + 1)
+        complete = forms.accepted(id_changes)
+        steps, horizon = bounded_groups(complete, tables["client_records"], max_group)
+        in_reach = F.lit(True) if horizon is None else F.array(*TIME) < horizon
+        states = materialize(id_histories(steps.where(in_reach), tables))
+    registrations, logins, guarded = (judged.where(in_reach) for judged in other_half.result())
+    id_changes = id_changes.where(in_reach)
+
+    opened = forms.accepted(registrations)
+    _write_accounts(draft, tables, opened, forms.accepted(logins))
+    client_requests = _judge_as_of(union_all([id_changes, guarded]), tables, states)
+    _write_clients(draft, tables, forms.accepted(client_requests), states)
     log = union_all(
         judged.select("request_id", "request_type", forms.final_status())
-        for judged in (client_requests, *account_requests)
+        for judged in (registrations, logins, client_requests)
     )
     draft.append("replay_request_log", log)
+    draft.notes[user_note] += opened.count()
+    draft.notes[client_note] += forms.accepted(_of_type(id_changes, "create_client")).count()
     return horizon is None
 
 
@@ -110,54 +117,50 @@ def _of_type(requests: DataFrame, *types: str) -> DataFrame:
     return requests.where(F.col("request_type").isin(*types))
 
 
-def _numbered_creates(requests: DataFrame, first_id: int) -> DataFrame:
-    judged = materialize(judge_new_clients(requests).drop("client_id", "new_client_id", "body"))
-    numbered = number_rows(forms.accepted(judged), TIME, "client_id", first_id)
-    return union_all([materialize(numbered), forms.refused(judged)])
+def _numbered(judged: DataFrame, key: str, first_id: int) -> DataFrame:
+    """``judged`` requests, the accepted ones with consecutive ids in column ``key``."""
+    numbered = number_rows(forms.accepted(judged).drop(key), TIME, key, first_id)
+    return union_all([materialize(numbered), forms.refused(judged).drop(key)])
 
 
-def _complete_id_changes(requests: DataFrame) -> DataFrame:
+def _judge_id_changes(requests: DataFrame, first_client_id: int) -> DataFrame:
+    """Judge creates, deletes and rekeys on all but the state of their ids."""
+    creates = judge_new_clients(_of_type(requests, "create_client")).drop("new_client_id", "body")
     is_rekey = F.col("request_type") == "rekey_client"
-    requests = requests.withColumn("new_client_id", F.when(is_rekey, F.col("new_client_id")))
+    others = _of_type(requests, "delete_client", "rekey_client").drop("body")
+    others = others.withColumn("new_client_id", F.when(is_rekey, F.col("new_client_id")))
     lacks_id = F.col("client_id").isNull() | (is_rekey & F.col("new_client_id").isNull())
-    return forms.refuse(requests, no_client_id=lacks_id)
+    return union_all(
+        [
+            _numbered(materialize(creates), "client_id", first_client_id),
+            forms.refuse(others, no_client_id=lacks_id),
+        ]
+    )
 
 
-def _apply_to_accounts(
-    draft: Draft, tables: Tables, requests: DataFrame
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Write the account tables; return the accounts opened and the requests judged."""
+def _judge_by_account(
+    requests: DataFrame, tables: Tables, first_user_id: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Judge registrations, sign-ins, and edits and contacts on all but their client."""
     users = tables["app_users"]
     registrations = accounts.judge_registrations(_of_type(requests, *accounts.OPENING_ROLES), users)
-    opened = ledger.with_new_ids(draft, tables, APP_USERS, forms.accepted(registrations), TIME)
-    opened = opened.withColumn("opened", F.array(*TIME))
-    users = users.unionByName(conform(opened, APP_USERS))
-    logins = accounts.judge_logins(_of_type(requests, "login"), users)
-    openings = opened.select(F.col("user_id").alias("account_id"), "opened")
-    logins = lookup(logins, openings, "account_id", "left")
-    status = F.when(_too_early(), "unknown_account").otherwise(F.col("status"))
-    logins = materialize(logins.withColumn("status", status).drop("body"))
-    signed_in = accounts.with_logins(users, forms.accepted(logins))
-    draft.replace("app_users", conform(signed_in, APP_USERS))
-    ledger.append_rows(draft, tables, APP_USER_ROLES, opened)
-    return opened, [registrations, logins]
-
-
-def _too_early() -> Column:
-    """Whether a request came before the one that opened its account."""
-    return F.array(*TIME) < F.col("opened")
+    registrations = _numbered(registrations, "user_id", first_user_id)
+    opened = forms.accepted(registrations)
+    logins = _judge_logins(_of_type(requests, "login"), users, opened)
+    grants = union_all([tables["app_user_roles"], opened])
+    edits = forms.judge_client_edits(_of_type(requests, "update_client"), grants)
+    contacts = forms.judge_contact_requests(_of_type(requests, "add_contact"), grants)
+    unchanging = [key for key in CONTACTS.foreign_keys if key.column != "client_id"]
+    guarded = union_all([edits, forms.check_ids(contacts, tables, unchanging)])
+    return registrations, materialize(logins.drop("body")), materialize(guarded.drop("body"))
 
 
-def _judge_guarded(requests: DataFrame, tables: Tables, opened: DataFrame) -> list[DataFrame]:
-    """Judge edits and contacts on all but their client; an account has no role before it opens."""
-    grants = tables["app_user_roles"].unionByName(conform(opened, APP_USER_ROLES))
-    guarded = _of_type(requests, "update_client", "add_contact")
-    guarded = lookup(guarded, opened.select("user_id", "opened"), "user_id", "left")
-    guarded = guarded.withColumn("user_id", F.when(_too_early(), None).otherwise(F.col("user_id")))
-    edits = forms.judge_client_edits(_of_type(guarded, "update_client"), grants)
-    contacts = forms.judge_contact_requests(_of_type(guarded, "add_contact"), grants)
-    unchanging = [key for key in CONTACTS.foreign_keys if key.column != "client_id"]
-    return [edits, forms.check_ids(contacts, tables, unchanging)]
+def _judge_logins(requests: DataFrame, users: DataFrame, opened: DataFrame) -> DataFrame:
+    """An account is unknown until the request that opens it."""
+    logins = accounts.judge_logins(requests, users.unionByName(conform(opened, APP_USERS)))
+    openings = opened.select(F.col("user_id").alias("account_id"), F.array(*TIME).alias("opened"))
+    status = F.when(F.array(*TIME) < F.col("opened"), "unknown_account").otherwise(F.col("status"))
+    return lookup(logins, openings, "account_id", "left").withColumn("status", status)
 
 
 def _judge_as_of(requests: DataFrame, tables: Tables, states: DataFrame) -> DataFrame:
@@ -186,7 +189,13 @@ def _readdress(rows: DataFrame) -> DataFrame:
     )
 
 
-def _apply_to_clients(draft: Draft, tables: Tables, valid: DataFrame, states: DataFrame) -> None:
+def _write_accounts(draft: Draft, tables: Tables, opened: DataFrame, logins: DataFrame) -> None:
+    users = tables["app_users"].unionByName(conform(opened, APP_USERS))
+    draft.replace("app_users", conform(accounts.with_logins(users, logins), APP_USERS))
+    ledger.append_rows(draft, tables, APP_USER_ROLES, opened)
+
+
+def _write_clients(draft: Draft, tables: Tables, valid: DataFrame, states: DataFrame) -> None:
     """Write the four tables that hold client ids."""
     at_start = states.where(F.col("at").isNull()).select("client_id", "state")
 

@@ -51,7 +51,7 @@ class _Maker(random.Random):
             ],
             "app_user_roles": [
                 *[(1, "Staff"), (1, "Staff"), (2, "Admin"), (2, "admin"), (2, "Executive")],
-                *[(3, "ProgramDirector"), (77, "Staff")],
+                *[(3, "ProgramDirector"), (6, "Executive"), (7, "Admin"), (77, "Staff")],
             ],
             "app_requests": self.requests(),
             "upload_lines": self.uploads(),

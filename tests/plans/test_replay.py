@@ -42,6 +42,22 @@ def test_on_awkward_tables_in_two_sittings(spark, awkward_dir, target, no_broadc
     assert_equals_sequential_replay(spark, awkward_dir, target)
 
 
+def test_an_account_and_its_role_count_from_the_moment_it_is_opened(spark, tables, target):
+    edit = {"external_client_key": "K", "first_name": "Bo", "last_name": "Ray"}
+    sent = []
+    for user_id in (1, 2):
+        person = {"email": f"user{user_id}@example.org", "full_name": "Bo", "password_ok": True}
+        attempts = [("login", person), ("update_client", edit)]
+        for kind, body in (*attempts, ("register", person), *attempts):
+            sent.append(request(len(sent), kind, body, user_id=user_id, client_id=1))
+    # The second id has a role left over from before its account exists.
+    source = tables(client_records=[client(1)], app_user_roles=[(2, "Admin")], app_requests=sent)
+    log = rows(replay_request_log(spark, source, target), "request_id", "status")
+    refusals = [entry for entry in log if entry[1] != "accepted"]
+    assert refusals == [(0, "unknown_account"), (1, "forbidden"), (5, "unknown_account")]
+    assert_equals_sequential_replay(spark, source, target)
+
+
 def test_tangled_id_changes_are_replayed_in_parts_and_across_a_crash(spark, tables, target):
     chance = random.Random(4)
     kinds = ["rekey_client"] * 5 + ["delete_client", "update_client", "add_contact"] * 2
