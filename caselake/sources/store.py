@@ -112,22 +112,26 @@ class TableStore(Mapping[str, DataFrame]):
         """Full paths for folders named in a manifest."""
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def rows_of(self, entry: StoredTable) -> DataFrame:
-        """The rows that a manifest entry stands for."""
+    def rows_of(self, entry: StoredTable, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that a manifest entry stands for, or just those with the given ``keys``.
+
+        Keys are picked out before changes are applied, so a few of them cost a scan of the table
+        but no shuffle of it.
+        """
         schema = StructType.fromJson(entry.schema)
         paths = self.paths(list(entry.parts.values()))
-        rows = read_files(self.spark, paths, schema, entry.file_format)
+        rows = _with_keys(read_files(self.spark, paths, schema, entry.file_format), keys)
         if not entry.change_sets:
             return rows
-        changes = self.latest_changes(entry)
+        changes = self.latest_changes(entry, keys)
         untouched = rows.join(changes, entry.key, "left_anti").select(schema.names)
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(schema.names))
 
-    def latest_changes(self, entry: StoredTable) -> DataFrame:
+    def latest_changes(self, entry: StoredTable, keys: DataFrame | None = None) -> DataFrame:
         """The newest change to each key among an entry's change sets."""
         schema = StructType.fromJson(entry.schema).add("_deleted", "boolean").add("_at", "long")
         changes = read_files(self.spark, self.paths(entry.change_sets), schema)
-        return first_per_group(changes, entry.key, [F.desc("_at")])
+        return first_per_group(_with_keys(changes, keys), entry.key, [F.desc("_at")])
 
     def _newest_version(self) -> int:
         names = Location(self.spark, f"{self.root}/_versions").names()
@@ -194,10 +198,10 @@ class Draft:
         marks = [deleted.alias("_deleted"), F.lit(self.version).cast("long").alias("_at")]
         entry.change_sets.append(self._write(name, _in_columns_of(entry, rows, *marks)))
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it will be published, read back from its files."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table as it will be published, or just its rows with the given ``keys``."""
         self.wait(name)
-        return self._store.rows_of(self.entries[name])
+        return self._store.rows_of(self.entries[name], keys)
 
     def wait(self, *names: str) -> None:
         """Wait for the writes to the named tables, or to all, and raise the first failure."""
@@ -252,6 +256,10 @@ def open_for_update(
     return store, layered(spark, store, source)
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def _in_columns_of(entry: StoredTable, rows: DataFrame, *extra: Column) -> DataFrame:
     fields = StructType.fromJson(entry.schema).toNullable()
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields], *extra)

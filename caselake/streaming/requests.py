@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators import forms
-from caselake.operators.joins import lookup
 from caselake.plans import ledger
 from caselake.plans.accounts.changes import read_logins
 from caselake.plans.upkeep.edits import latest_edits, overwrite_fields
@@ -52,7 +51,7 @@ def stream_client_updates(
         edits = forms.accepted(forms.judge_client_edits(requests, tables["app_user_roles"]))
         rivals = batch.with_stored("client_edits", latest_edits(edits), "client_id")
         winners = batch.keep(latest_edits(rivals))
-        touched = lookup(tables["client_records"], winners.select("client_id"), "client_id")
+        touched = batch.draft.read("client_records", winners.select("client_id"))
         edited = batch.keep(overwrite_fields(touched, winners))
         batch.draft.merge("client_records", edited, ["client_id"])
         applied = winners.join(edited, "client_id", "left_semi")

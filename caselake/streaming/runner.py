@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.operators.joins import lookup
 from caselake.schema import TABLES
 from caselake.sources.filesystem import Location
 from caselake.sources.staging import Keep, short_lived
@@ -51,12 +50,10 @@ class Batch:
 
     def with_stored(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """``rows`` together with the rows of a stored table that have the same ``key``."""
-        stored = self.stored(name)
-        if stored is None:
+        if name not in self.draft.entries:
             return rows
         rows = self.keep(rows)
-        touched = lookup(stored.select(rows.columns), rows.select(key), key, "left_semi")
-        return rows.unionByName(touched)
+        return rows.union(self.draft.read(name, rows.select(key)).select(rows.columns))
 
 
 def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace) -> DataFrame:

@@ -92,6 +92,7 @@ def test_merges_insert_overwrite_and_delete(spark, target, monkeypatch, size):
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert len(store.entries["t"].change_sets) <= 2
     assert rows(store["t"]) == sorted(expected.items())
+    assert rows(store.rows_of(store.entries["t"], spark.range(-1, 4))) == [(0, 0), (1, 4), (2, 3)]
     with pytest.raises(ValueError, match="compact"):
         store.folders("t")
     store.compact("t")
