@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+# Small enough for a chunk's working arrays to stay in the processor's cache.
+CHUNK_BYTES = 1 << 19
 BLOCK_CELLS = 1 << 14
 
 Batches = Iterable[pa.RecordBatch]

@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselake.llm.alignment import MATCH, alignment_start, best_alignment
 from caselake.llm.batches import Batches, chunks, list_array, offsets_of, ranges, summed
 from caselake.llm.frames import row_key, whole_text, without_keys
-from caselake.llm.words import COUNTER_SLOTS, Rarity, Words, split_words, word_rarity
+from caselake.llm.words import COUNTER_SLOTS, Rarity, Words, slot_of, split_words, word_rarity
 from caselake.operators.joins import lookup, lookup_each
 from caselake.sources.staging import materialize
 
@@ -39,6 +40,10 @@ BLOOM_PROBES = 3
 # An odd multiplier for hashing n-grams: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_ASCII_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_NOT_IN_WORDS = r"[^\p{L}\p{N}\p{M}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+
 
 class Sensitivity(NamedTuple):
     """What counts as a copy. An equal word scores 1, and a changed, added or lost word costs 1/2.
@@ -128,9 +133,17 @@ def _copies(
 
 
 def _split(texts: pa.Array) -> Words:
-    texts = pc.replace_substring_regex(texts, r"[^\pL\pN\pM\s]+", " ")
-    unspaced = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
-    return split_words(pc.replace_substring_regex(texts, unspaced, r" \0 "))
+    """Words end at anything but a letter, digit or mark; unspaced scripts go by characters.
+
+    Which other characters occur is found out first, since most batches have none beyond ASCII.
+    """
+    encoded = [text.translate(_ASCII_WORDS) for text in texts.cast(pa.binary()).to_pylist()]
+    beyond_ascii = "".join(set(b"".join(encoded).translate(None, bytes(range(128))).decode()))
+    texts = pa.array(encoded, pa.binary()).view(pa.string())
+    for kind, replacement in ((_NOT_IN_WORDS, " "), (_UNSPACED, r" \0 ")):
+        if present := "".join(regex.findall(kind, beyond_ascii)):
+            texts = pc.replace_substring_regex(texts, f"[{present}]", replacement)
+    return split_words(texts)
 
 
 def _ngrams(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -161,7 +174,7 @@ def _pieces(benchmark: DataFrame, rarity: Rarity, seed_bits: float) -> DataFrame
 
     def pieces_of(chunk: pa.RecordBatch) -> Iterator[dict]:
         words = _split(chunk["text"])
-        items = np.split(words.hashes[words.codes, 0], words.offsets[1:-1])
+        items = np.split(words.hashes, words.offsets[1:-1])
         for item_id, item in zip(chunk["item_id"].to_pylist(), items):
             last_start = max(len(item) - PIECE_WORDS, 0)
             for start in [*range(0, last_start, PIECE_WORDS // 2), last_start]:
@@ -185,8 +198,7 @@ def _pieces(benchmark: DataFrame, rarity: Rarity, seed_bits: float) -> DataFrame
 
 def _probe(hashes: np.ndarray, number: int, slots: int) -> np.ndarray:
     """The slot of each hash in the Bloom filter, for probe ``number``."""
-    multiplier = np.uint64(pow(int(MIXER), number + 1, 2**64))
-    return (((hashes * multiplier >> 32) * np.uint64(slots)) >> 32).view(np.int64)
+    return slot_of(hashes * np.uint64(pow(int(MIXER), number + 1, 2**64)), slots)
 
 
 def _bloom_filter(seeds: DataFrame, slots: int) -> np.ndarray:
@@ -217,7 +229,7 @@ def _passages(docs: DataFrame, bloom: np.ndarray) -> DataFrame:
     def passages_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
         split = _split(chunk["text"])
         # A word of its own after each text keeps n-grams from running on into the next one.
-        words = np.insert(split.hashes[:, 0].take(split.codes), split.offsets[1:], 0)
+        words = np.insert(split.hashes, split.offsets[1:], 0)
         origins = split.offsets + np.arange(len(split.offsets))
         places, seeds = _possible_seeds(words, bloom)
         rows = np.searchsorted(origins, places, side="right") - 1

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from caselake.llm.batches import Batches, list_array, offsets_of, ranges
-from caselake.llm.words import Rarity, split_words
+from caselake.llm.words import Rarity, scrambled, split_words
 
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 LINE = ("doc_id", "place")
@@ -44,17 +44,20 @@ def summarise_lines(docs: pa.RecordBatch, rarity: Rarity, threshold: Fraction) -
     """
     lines = pc.split_pattern(docs["text"], "\n")
     words = split_words(lines.flatten())
-    by_rarity = np.lexsort((*words.hashes.T, -rarity.bits(words.hashes[:, 0])))
+    vocabulary, codes = words.vocabulary()
+    by_hash = np.argsort(vocabulary)
+    by_rarity = by_hash[np.argsort(rarity.of(vocabulary[by_hash]), kind="stable")][::-1]
     ranks = np.empty_like(by_rarity)
     ranks[by_rarity] = np.arange(len(by_rarity))
-    owners, tokens = _sorted_sets(words.text_numbers(), ranks.take(words.codes))
+    owners, tokens = _sorted_sets(words.text_numbers(), ranks.take(codes))
     sizes = np.bincount(owners)
     filled = np.flatnonzero(sizes)
     sizes = sizes[filled]
     starts = offsets_of(sizes)[:-1]
     rows = pc.list_parent_indices(lines).to_numpy()[filled]
 
-    low, high = np.ascontiguousarray(words.hashes[by_rarity].T)
+    low = vocabulary[by_rarity]
+    high = scrambled(low)
     sketch_word, sketch_bit = (high >> 6) % len(SKETCH), np.uint64(1) << (high & 63)
     prefix_sizes = sizes - _at_least(sizes, threshold) + 1
     prefixes = low.astype(np.int32).take(tokens[ranges(starts, prefix_sizes)])
@@ -75,7 +78,7 @@ def summarise_lines(docs: pa.RecordBatch, rarity: Rarity, threshold: Fraction) -
 def are_similar(lines: pa.Array, others: pa.Array, threshold: Fraction) -> pa.Array:
     """Whether the token sets of each two lines reach the Jaccard threshold."""
     words = split_words(pa.concat_arrays([lines, others]))
-    owners, tokens = _sorted_sets(words.text_numbers(), words.codes)
+    owners, tokens = _sorted_sets(words.text_numbers(), words.vocabulary()[1])
     pairs = owners % len(lines)
     total = np.bincount(pairs, minlength=len(lines))
     union = np.bincount(_sorted_sets(pairs, tokens)[0], minlength=len(lines))

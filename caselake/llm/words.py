@@ -1,4 +1,4 @@
-"""Splitting batches of texts into words, and counting the words of a whole corpus."""
+"""Splitting batches of texts into hashed words, and counting the words of a whole corpus."""
 
 from __future__ import annotations
 
@@ -8,30 +8,35 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
-from caselake.llm.batches import chunks, offsets_of, summed
+from caselake.llm.batches import chunks, offsets_of, ranges, summed
 from caselake.llm.frames import whole_text
 
 COUNTER_SLOTS = 1 << 22
 STEPS_PER_BIT = 4
 
+# The two odd multipliers of the SplitMix64 generator.
+_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_LANE = 8
+_PADDING = np.array([2**64 - 2 ** (8 * used) for used in range(_LANE + 1)], np.uint64)
 
-class Words(NamedTuple):
-    """The words of some texts: text ``i`` has ``codes[offsets[i]:offsets[i + 1]]``.
 
-    A code is a row of ``hashes``, which holds the two halves of each distinct word's hash.
-    """
+class Words(NamedTuple):
+    """The words of some texts as 64-bit hashes: text ``i`` has those from ``offsets[i]`` on."""
 
-    codes: np.ndarray
-    offsets: np.ndarray
     hashes: np.ndarray
+    offsets: np.ndarray
 
     def text_numbers(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
+    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes, and each word's position among them."""
+        encoded = pa.array(self.hashes).dictionary_encode()
+        return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
 
 class Rarity(NamedTuple):
     """How rare words are in a corpus: one byte per hash slot, whatever the vocabulary's size.
@@ -41,25 +46,36 @@ class Rarity(NamedTuple):
 
     steps: np.ndarray
 
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's rarity, from 0 to 255."""
+        return self.steps.take(slot_of(hashes, len(self.steps)))
+
     def bits(self, hashes: np.ndarray) -> np.ndarray:
         """Minus the binary logarithm of each word's share of the corpus."""
-        return self.steps[hashes % np.uint64(len(self.steps))] / STEPS_PER_BIT
+        return self.of(hashes) / STEPS_PER_BIT
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit values."""
+    for multiplier in _MULTIPLIERS:
+        values = values * np.uint64(multiplier)
+        values ^= values >> 32
+    return values
+
+
+def slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """The top bits of each hash as an index into a table of fewer than 2**32 ``slots``."""
+    return ((hashes >> 32) * np.uint64(slots) >> 32).view(np.int64)
 
 
 def split_words(texts: pa.Array) -> Words:
     """The lower-cased runs of characters other than ASCII white space."""
-    pieces = pc.ascii_split_whitespace(pc.utf8_lower(texts))
-    words = pieces.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    offsets = pieces.offsets.to_numpy()
-    encoded = words.dictionary_encode()
-    vocabulary = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    digests = b"".join(map(xxhash.xxh3_128_digest, vocabulary))
-    return Words(
-        codes=encoded.indices.to_numpy()[is_word],
-        offsets=offsets - np.searchsorted(np.flatnonzero(~is_word), offsets),
-        hashes=np.frombuffer(digests, "<u8").reshape(-1, 2),
-    )
+    spaced = pc.binary_join_element_wise(pc.utf8_lower(texts), " " * _LANE, "")
+    text_starts = offsets_of(pc.binary_length(spaced).to_numpy())
+    data = np.frombuffer(spaced.buffers()[2], np.uint8, text_starts[-1])
+    in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    return Words(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, text_starts))
 
 
 def word_rarity(docs: DataFrame, split: Callable[[pa.Array], Words], slots: int) -> Rarity:
@@ -67,10 +83,27 @@ def word_rarity(docs: DataFrame, split: Callable[[pa.Array], Words], slots: int)
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for chunk in chunks(batch):
-            words = split(chunk["text"])
-            found = np.bincount(words.codes, minlength=len(words.hashes)).astype(float)
-            np.add.at(counts, (words.hashes[:, 0] % np.uint64(slots)).astype(np.intp), found)
+            np.add.at(counts, slot_of(split(chunk["text"]).hashes, slots), 1.0)
 
     counts = summed(docs.select(whole_text().alias("text")), slots, add)
     bits = np.log2(max(counts.sum(), 1) / np.maximum(counts, 1))
     return Rarity(np.rint(bits * STEPS_PER_BIT).astype(np.uint8))
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum the scrambled eight-byte lanes of each span; spans of a single lane never collide.
+
+    The last lane is filled up with byte 255, which UTF-8 does not use.
+    """
+    lanes = np.ndarray(len(data) - _LANE + 1, "<u8", data, strides=1)
+
+    def lane(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scrambled(lanes[at] | _PADDING.take(left, mode="clip"))
+
+    hashes = lane(starts, lengths)
+    long = np.flatnonzero(lengths > _LANE)
+    n_further = (lengths[long] - 1) // _LANE
+    owners, skipped = np.repeat(long, n_further), _LANE * ranges(np.ones_like(long), n_further)
+    further = lane(starts[owners] + skipped, lengths[owners] - skipped)
+    np.add.at(hashes, owners, scrambled(further + skipped.view(np.uint64)))
+    return hashes
