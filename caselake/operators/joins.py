@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.values import any_null
-from caselake.operators.skew import HotGroups, find_hot_groups
+from caselake.operators.skew import HotGroups, estimated_bytes, find_hot_groups
 from caselake.sources.staging import materialize
 
+_ADAPTIVE_SKEW_JOIN = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -45,14 +47,16 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(parent, on, how)`` for an inner, left, semi or anti join with skewed ``rows``.
 
-    A parent within the session's broadcast limit is broadcast. Otherwise the keys that are hot
-    in ``rows`` are salted. Spark's adaptive skew handling would not be enough, since it passes
-    over a join that follows or feeds an aggregation on the same key. ``profile`` is a cheaper
-    frame with the same key distribution, to be sampled in place of ``rows``.
+    A parent within the session's broadcast limit is broadcast. Otherwise adaptive execution splits
+    the oversized partitions of the shuffle, which costs no extra pass. Where that is switched off,
+    hot keys are found in a sample and salted; ``profile`` is then a cheaper frame with the same
+    key distribution, to be sampled in place of ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parent):
         return rows.join(F.broadcast(parent), keys, how)
+    if all(rows.sparkSession.conf.get(name).lower() == "true" for name in _ADAPTIVE_SKEW_JOIN):
+        return _splittable_join(rows, parent, keys, how)
     hot = find_hot_groups(rows if profile is None else profile, keys)
     return salted_join(rows, parent, keys, how, hot)
 
@@ -74,9 +78,8 @@ def salted_join(
     """
     if not hot:
         return rows.join(parent, keys, how)
-    parent_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.piece_count(keys)))
-    salts = F.sequence(F.lit(0), hot.piece_count(parent_keys) - 1)
+    salts = F.sequence(F.lit(0), hot.piece_count(_typed_like(rows, keys)) - 1)
     copied = parent.withColumn("_salt", F.explode(salts))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -101,3 +104,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFram
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _splittable_join(rows: DataFrame, parent: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join with shuffles of its own, which adaptive execution is always free to split.
+
+    Spark leaves a skewed join alone if it shares its shuffle with an aggregation or another join
+    on the same key. One more key column, derived from the others, prevents that sharing.
+    """
+    derived = F.hash(*_typed_like(rows, keys)).bitwiseAND(1)
+    left, right = (side.withColumn("_derived", derived) for side in (rows, parent))
+    return left.join(right, [*keys, "_derived"], how).drop("_derived")
+
+
+def _typed_like(rows: DataFrame, keys: list[str]) -> list[Column]:
+    return [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]

@@ -43,6 +43,26 @@ class OrderedGroups:
             combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
         )
 
+    def running_total(self, name: str, value: Column) -> OrderedGroups:
+        """Add the sum of a non-null ``value`` up to and including each row."""
+        return self._add(
+            name,
+            within=F.sum(value).over(self._so_far),
+            summary=F.sum(value),
+            across=F.sum("_summary").over(self._earlier_pieces),
+            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+        )
+
+    def running_maximum(self, name: str, value: Column) -> OrderedGroups:
+        """Add the greatest non-null ``value`` up to and including each row."""
+        return self._add(
+            name,
+            within=F.max(value).over(self._so_far),
+            summary=F.max(value),
+            across=F.max("_summary").over(self._earlier_pieces),
+            combine=F.greatest,
+        )
+
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """Add ``value`` of the row before; null for a group's first row."""
         boxed = F.struct(value.alias("value"))
@@ -67,10 +87,9 @@ class OrderedGroups:
 
     def last_known(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null ``value`` up to and including each row."""
-        so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._add(
             name,
-            within=F.last(value, ignorenulls=True).over(so_far),
+            within=F.last(value, ignorenulls=True).over(self._so_far),
             summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
             across=F.last("_summary", ignorenulls=True).over(self._earlier_pieces),
             combine=F.coalesce,
@@ -94,6 +113,10 @@ class OrderedGroups:
     def _within(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _PIECE).orderBy(*self.order)
 
+    @property
+    def _so_far(self) -> WindowSpec:
+        return self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     @property
     def _pieces(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_PIECE)

@@ -21,6 +21,7 @@ PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 20
 MAX_PIECES = 50_000
 
+_ROW_OVERHEAD = 8
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -65,26 +66,47 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups:
-    """Cut a sorted sample into even pieces, and keep the cuts of groups that get two or more."""
+    """Cut a sorted sample into even pieces, and keep the cuts of groups that get two or more.
+
+    The sampling rate comes from the size of the input files, so one pass is usually enough. Rows
+    are counted only if that leaves the sample too small.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
     wanted = pieces * SAMPLES_PER_PIECE
     positions = rows.select(_position(keys, order).alias("position"))
-    share = min(1.0, wanted / max(positions.count(), 1))
-    sample = (
-        positions.sample(fraction=share, seed=0)
-        .limit(2 * wanted)
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    )
-    step = F.ceil(F.size("positions") / pieces)
-    evenly_spaced = F.filter("positions", lambda _, index: index % step == step - 1)
-    cuts = json.loads(sample.select(F.to_json(evenly_spaced, _FULL_PRECISION)).first()[0])
+    row_bytes = _ROW_OVERHEAD + positions._jdf.schema().defaultSize()
+    likely_rows = estimated_bytes(positions) // row_bytes
+    n_sampled, cuts = _even_cuts(positions, likely_rows, pieces)
+    if n_sampled < wanted / 2 and likely_rows > wanted:
+        _, cuts = _even_cuts(positions, positions.count(), pieces)
     counts = _cuts_per_group(cuts)
     return HotGroups(
         [cut for cut in cuts if counts[cut["group"]] > 1], positions.schema["position"].dataType
     )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects of ``rows``."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _even_cuts(positions: DataFrame, n_rows: int, pieces: int) -> tuple[int, list[dict]]:
+    """The size of a sample of about ``n_rows`` positions, and those that cut it into pieces."""
+    wanted = pieces * SAMPLES_PER_PIECE
+    sample = (
+        positions.withColumn("draw", F.rand(seed=0))
+        .where(F.col("draw") < wanted / max(n_rows, 1))
+        .orderBy("draw")
+        .limit(wanted)
+        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    )
+    step = F.ceil(F.size("positions") / pieces)
+    spaced = F.filter("positions", lambda _, index: index % step == step - 1)
+    size, cuts = sample.select(F.size("positions"), F.to_json(spaced, _FULL_PRECISION)).first()
+    return size, json.loads(cuts)
+
+
 def _cuts_per_group(cuts: list[dict]) -> Counter:
     return Counter(cut["group"] for cut in cuts)
 
