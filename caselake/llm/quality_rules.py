@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs are certified to reject few good documents in every stratum.
 
-Labelled documents are split by a hash of their text. One part proposes a cutoff for each rule,
-and a ladder of ever stricter settings leads from "reject nothing" up to that proposal. The other
-part, the holdout, tests the steps in each stratum with an exact binomial test, and the stratum
-gets the strictest step that passes. The steps are nested, so testing them in order needs no
-correction; the error level is divided among the strata (Bonferroni).
+Labelled documents are split by a hash of their text. One part proposes a cutoff for each rule and
+stratum, and a ladder of ever stricter settings leads from "reject nothing" up to that proposal.
+The other part, the holdout, tests the steps with an exact binomial test, and the stratum gets the
+strictest step that passes. The steps are nested, so testing them in order needs no correction;
+the error level is divided among the strata (Bonferroni).
 
 Everything is a Spark expression or aggregation. Labels are reduced to small histograms before
 any window, so a stratum of any size costs the same.
@@ -12,13 +12,15 @@ any window, so a stratum of any size costs the same.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caselake.llm.frames import row_key, without_keys
+from caselake.functions.values import any_of
+from caselake.llm.frames import let, row_key, without_keys
 from caselake.llm.text_statistics import SHARES, share, with_text_statistics
 from caselake.operators.joins import lookup
 from caselake.sources.staging import materialize
@@ -32,8 +34,6 @@ FOLDS = 3
 # A proposal gives up one good document only to catch more than this many bad ones.
 FALSE_REJECTION_COST = 20
 
-Ladder = dict[str, list[float]]
-
 
 @dataclass(frozen=True)
 class RiskLimit:
@@ -99,10 +99,10 @@ def _judge(docs: DataFrame, labels: DataFrame, limit: RiskLimit) -> DataFrame:
     measured = materialize(_measure(docs, limit.stratum))
     examples = materialize(_examples(measured, labels))
     proposes = F.pmod("text_hash", F.lit(FOLDS)) == 0
-    ladder = _propose(examples.where(proposes))
-    steps = materialize(_certify(examples.where(~proposes & F.col("good")), ladder, limit))
-    step = F.coalesce("step", F.lit(0))
-    cutoffs = {rule: F.lit(rungs)[step] for rule, rungs in ladder.items()}
+    proposals = materialize(_propose(examples.where(proposes)))
+    holdout = lookup(examples.where(~proposes & F.col("good")), proposals, "stratum")
+    settings = materialize(_certify(holdout, limit).join(proposals, "stratum"))
+    cutoffs = {rule: F.coalesce(_cutoff(rule, F.col("step")), F.lit(1.0)) for rule in SHARES}
     broken = F.array_compact(
         F.array(*(F.when(share(rule) > cutoff, rule) for rule, cutoff in cutoffs.items()))
     )
@@ -111,8 +111,8 @@ def _judge(docs: DataFrame, labels: DataFrame, limit: RiskLimit) -> DataFrame:
         "broken_rules": broken,
         "kept": ~F.col("base_failed") & (F.size(broken) == 0),
     }
-    judged = lookup(measured, steps, "stratum", "left").withColumns(verdict)
-    return judged.drop("stratum", "step", "text_hash")
+    judged = lookup(measured, settings, "stratum", "left").withColumns(verdict)
+    return judged.drop("stratum", "step", "proposal", "text_hash")
 
 
 def _measure(docs: DataFrame, stratum: str) -> DataFrame:
@@ -141,33 +141,61 @@ def _examples(measured: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _propose(examples: DataFrame) -> Ladder:
-    """Each rule's cutoffs, falling from 1 to the middle one of those that separate best."""
+def _cutoff(rule: str, step: Column) -> Column:
+    """A rule's cutoff on a step of the ladder: 1 on step 0, and the proposal on the last."""
+    return F.pow(F.col("proposal")[rule], step / LADDER_STEPS)
+
+
+def _propose(examples: DataFrame) -> DataFrame:
+    """Each stratum's ``proposal``: by rule, the middle one of the cutoffs that separate best.
+
+    What a cutoff would lose is judged by the stratum's own good documents. Bad ones are scarce, so
+    what it would catch is judged by those of all strata, of which only a fixed grid is collected.
+    """
     cells = [
-        F.struct(F.lit(rule).alias("rule"), F.ceil(F.col(rule) * GRID).alias("cell"))
-        for rule in SHARES
+        F.struct(F.lit(number).alias("rule"), F.ceil(F.col(rule) * GRID).alias("cell"))
+        for number, rule in enumerate(SHARES)
     ]
-    gain = F.when(F.col("good"), -FALSE_REJECTION_COST).otherwise(1).alias("gain")
-    histogram = examples.select(F.inline(F.array(*cells)), gain).groupBy("rule", "cell").sum("gain")
-    gains = {rule: [0] * (GRID + 1) for rule in SHARES}
-    for rule, cell, total in histogram.collect():
-        gains[rule][cell] = total
-    ladder = {}
-    for rule, by_cell in gains.items():
-        above = [sum(by_cell[cell + 1 :]) for cell in range(GRID + 1)]
-        best = [cell for cell, total in enumerate(above) if total == max(above) > 0] or [GRID]
-        proposal = best[len(best) // 2] / GRID
-        ladder[rule] = [proposal ** (step / LADDER_STEPS) for step in range(LADDER_STEPS + 1)]
-    return ladder
-
-
-def _certify(good: DataFrame, ladder: Ladder, limit: RiskLimit) -> DataFrame:
+    placed = examples.select("stratum", "good", F.inline(F.array(*cells)))
+    histogram = materialize(placed.groupBy(placed.columns).count())
+    pooled = histogram.groupBy("good", "rule", "cell").sum("count").collect()
+    n_good = sum(count for good, rule, _, count in pooled if good and rule == 0)
+    caught = [[0] * (GRID + 1) for _ in SHARES]
+    for good, rule, cell, count in pooled:
+        for cutoff in range(0 if good else cell):
+            caught[rule][cutoff] += count
+
+    def gain(n_caught: Column, cutoff: Column) -> Column:
+        above = F.filter("cells", lambda cell: cell["cell"] > cutoff)
+        n_lost = F.aggregate(above["count"], F.lit(0.0), lambda total, count: total + count)
+        return n_caught / max(n_good, 1) - FALSE_REJECTION_COST * n_lost / F.col("n_own")
+
+    def middle_of_best(gains: Column) -> Column:
+        cutoffs = F.sequence(F.lit(0), F.lit(GRID))
+        best = F.filter(cutoffs, lambda cutoff: gains[cutoff] == F.array_max(gains))
+        middle = let(best, lambda tied: tied[F.shiftright(F.size(tied), 1)])
+        return F.when(F.array_max(gains) > 0, middle / GRID).otherwise(1.0)
+
+    by_rule = F.from_json(F.lit(json.dumps(caught)), "array<array<bigint>>")
+    proposal = let(F.transform(by_rule[F.col("rule")], gain), middle_of_best)
+    entry = F.struct(F.lit(list(SHARES))[F.col("rule")], proposal)
+    return (
+        histogram.where("good")
+        .groupBy("stratum", "rule")
+        .agg(F.collect_list(F.struct("cell", "count")), F.sum("count"))
+        .toDF("stratum", "rule", "cells", "n_own")
+        .groupBy("stratum")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("proposal"))
+    )
+
+
+def _certify(good: DataFrame, limit: RiskLimit) -> DataFrame:
     """The highest ``step`` of the ladder that each stratum's good holdout documents support."""
 
-    def last_step_passed(rule: str) -> Column:
-        return F.size(F.filter(F.lit(ladder[rule]), lambda cutoff: F.col(rule) <= cutoff)) - 1
+    def passes(step: Column) -> Column:
+        return ~any_of([F.col(rule) > _cutoff(rule, step) for rule in SHARES])
 
-    step = F.least(*map(last_step_passed, ladder)).alias("step")
+    step = F.size(F.filter(F.sequence(F.lit(1), F.lit(LADDER_STEPS)), passes)).alias("step")
     histogram = materialize(good.groupBy("stratum", step).count())
     n_strata = histogram.select("stratum").distinct().count()
     level = (1 - limit.confidence) / max(n_strata, 1)
