@@ -65,11 +65,11 @@ def format_conversations(
     that no task gathers a conversation of unbounded length. A loss span is the ``start`` and the
     exclusive ``end``, in code points from 0, of one escaped text of ``trained_role``.
 
-    A null role or text is empty, and no text is cut. Rows are ordered by turn, a null turn first
-    in part 0, and ties by role and text. A repeated row is a turn each time. Rows with a null
-    ``conv_id`` are one conversation. Other columns are ignored, and no rows give no records.
+    A null role or text is empty, and no text is cut. Rows are ordered by turn, a null turn first,
+    and ties by role and text. A repeated row is a turn each time. Rows with a null ``conv_id`` are
+    one conversation. Other columns are ignored, and no rows give no records.
     """
-    part = F.coalesce(F.expr(f"turn div {turns_per_record:d}"), F.lit(0)).alias("part")
+    part = F.greatest(F.expr(f"turn div {turns_per_record:d}"), F.lit(0)).alias("part")
     role = F.coalesce("role", F.lit("")).alias("role")
     turn = F.struct("turn", role, whole_text().alias("text"))
     gathered = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
