@@ -22,7 +22,7 @@ class SecretRule(NamedTuple):
     """A match is ``context`` followed by ``secret``; only the secret is reported.
 
     The secret starts where the longest reading of the context ends. A match whose secret has
-    fewer than ``min_length`` bytes is dropped, but still uses up its text.
+    fewer than ``min_length`` characters is dropped, but still uses up its text.
     """
 
     kind: str
@@ -104,7 +104,7 @@ class _Scanner:
             for place in places[(starting_rules >> np.uint64(number)) & 1 == 1].tolist():
                 if place >= end:
                     start, end = self._read(data, place, number)
-                    if end - start >= rule.min_length:
+                    if len(data[start:end].decode(errors="replace")) >= rule.min_length:
                         yield start, number, end
 
     def _read(self, data: bytes, place: int, number: int) -> tuple[int, int]:
