@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -54,34 +55,43 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 
 
 def summed(
-    rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None]
+    rows: DataFrame,
+    size: int,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    narrow: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
     """A vector of fixed ``size`` after ``add(vector, batch)`` has been called for all ``rows``.
 
     Each task sums its own partition. The cells that are not zero are then shuffled in blocks and
-    summed again, so the vector is collected once, however many partitions there are.
+    summed again, so the vector is collected once, however many partitions there are. ``narrow``
+    can turn the finished cells into a smaller type before that.
     """
 
-    def add_blocks(total: np.ndarray, blocks: pa.RecordBatch) -> None:
-        np.add.at(total, blocks["cells"].flatten().to_numpy(), blocks["sums"].flatten().to_numpy())
-
-    def total_of(batches: Batches, add_batch: Callable) -> np.ndarray:
+    def sum_partition(batches: Batches) -> Batches:
         total = np.zeros(size)
         for batch in batches:
-            add_batch(total, batch)
-        return total
-
-    def in_blocks(total: np.ndarray) -> Iterator[pa.RecordBatch]:
-        cells = np.flatnonzero(total != 0).astype(np.int32)
+            add(total, batch)
+        cells = np.flatnonzero(total != 0)
         blocks, counts = np.unique(cells // BLOCK_CELLS, return_counts=True)
-        offsets = offsets_of(counts)
-        columns = [blocks, list_array(cells, offsets), list_array(total[cells], offsets)]
+        within, offsets = (cells % BLOCK_CELLS).astype(np.int16), offsets_of(counts)
+        columns = [blocks, list_array(within, offsets), list_array(total[cells], offsets)]
         yield pa.record_batch(columns, ["block", "cells", "sums"])
 
-    schema = "block int, cells array<int>, sums array<double>"
+    def sum_blocks(batches: Batches) -> Batches:
+        totals = defaultdict(lambda: np.zeros(BLOCK_CELLS))
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for block, cells, sums in zip(*columns):
+                totals[block][cells] += sums
+        for block, total in totals.items():
+            yield pa.record_batch({"block": [block], "cells": [narrow(total).tobytes()]})
+
     blocks = (
-        rows.mapInArrow(lambda batches: in_blocks(total_of(batches, add)), schema)
+        rows.mapInArrow(sum_partition, "block bigint, cells array<smallint>, sums array<double>")
         .repartition("block")
-        .mapInArrow(lambda batches: in_blocks(total_of(batches, add_blocks)), schema)
+        .mapInArrow(sum_blocks, "block bigint, cells binary")
     )
-    return total_of(blocks.toArrow().to_batches(), add_blocks)
+    vector = np.full((size // BLOCK_CELLS + 1, BLOCK_CELLS), narrow(np.zeros(1))[0])
+    for block, cells in blocks.collect():
+        vector[block] = np.frombuffer(cells, vector.dtype)
+    return vector.ravel()[:size]

@@ -206,7 +206,7 @@ def _bloom_filter(seeds: DataFrame, slots: int) -> np.ndarray:
         for number in range(BLOOM_PROBES):
             marks[_probe(batch["seed"].to_numpy().view(np.uint64), number, slots)] = 1
 
-    return summed(seeds.select("seed"), slots, add) > 0
+    return summed(seeds.select("seed"), slots, add, lambda marks: marks > 0)
 
 
 def _possible_seeds(words: np.ndarray, bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

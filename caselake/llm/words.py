@@ -41,14 +41,16 @@ class Words(NamedTuple):
 class Rarity(NamedTuple):
     """How rare words are in a corpus: one byte per hash slot, whatever the vocabulary's size.
 
-    Words that share a slot share their counts, so a word may look more common than it is.
+    A byte is the logarithm of a count, in ``STEPS_PER_BIT`` steps per doubling, and ``total`` that
+    of all words. Words that share a slot share their counts, so one may look too common.
     """
 
     steps: np.ndarray
+    total: int
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's rarity, from 0 to 255."""
-        return self.steps.take(slot_of(hashes, len(self.steps)))
+        return self.total - self.steps.take(slot_of(hashes, len(self.steps)))
 
     def bits(self, hashes: np.ndarray) -> np.ndarray:
         """Minus the binary logarithm of each word's share of the corpus."""
@@ -83,11 +85,15 @@ def word_rarity(docs: DataFrame, split: Callable[[pa.Array], Words], slots: int)
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for chunk in chunks(batch):
-            np.add.at(counts, slot_of(split(chunk["text"]).hashes, slots), 1.0)
+            hashes = split(chunk["text"]).hashes
+            np.add.at(counts, slot_of(hashes, slots), 1.0)
+            counts[slots] += len(hashes)
 
-    counts = summed(docs.select(whole_text().alias("text")), slots, add)
-    bits = np.log2(max(counts.sum(), 1) / np.maximum(counts, 1))
-    return Rarity(np.rint(bits * STEPS_PER_BIT).astype(np.uint8))
+    def in_steps(counts: np.ndarray) -> np.ndarray:
+        return np.rint(np.log2(np.maximum(counts, 1)) * STEPS_PER_BIT).astype(np.uint8)
+
+    steps = summed(docs.select(whole_text().alias("text")), slots + 1, add, in_steps)
+    return Rarity(steps[:slots], int(steps[slots]))
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
