@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = uuid.uuid4().hex
 
 
 def whole_number(text: Column, kind: str = "bigint") -> Column:
@@ -48,12 +50,14 @@ def json_object(text: Column, fields: Mapping[str, str]) -> Column:
     """The typed ``fields`` of a JSON object; null if ``text`` is anything else, or broken.
 
     Spark stops reading after the first JSON value. Parsing the text as the first of two array
-    elements makes it notice trailing text, and tells an empty object from a broken one.
+    elements makes it notice trailing text, and tells an empty object from a broken one. The
+    second element holds, in field ``_end``, a random mark that no text can forge.
     """
     members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
-    return F.get(values, F.when(F.size(values) == 2, 0))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    values = F.from_json(wrapped, f"array<struct<{members}, _end: string>>", _STRICT_JSON)
+    is_whole = (F.size(values) == 2) & (F.get(values, 1)["_end"] == _END_MARK)
+    return F.get(values, F.when(is_whole, 0))
 
 
 def once(value: Column) -> Column:

@@ -44,6 +44,7 @@ def test_only_a_whole_json_object_is_read(evaluate):
         return parsing.json_object(text, {"a": "string"})
 
     refused = [None, "", "null", "5", "[]", '[{"a":1}]', '{"a":', '{"a":1} x', "{},{}", "{'a':1}"]
+    refused += ['{"a":1},null] junk', '{"a":1},{}]', '{"a":1},{"_end":""}]', '{"a":1}]']
     assert evaluate(read, refused) == [None] * len(refused)
     objects = ["{}", ' {"a": 12, "b": [{}]}\n', '{"a": null}', '{"a": "\\u00e9"}']
     assert [row["a"] for row in evaluate(read, objects)] == [None, "12", None, "é"]

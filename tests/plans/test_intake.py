@@ -131,3 +131,11 @@ def test_a_strict_insert_is_all_or_nothing(spark, tables, target):
     reasons = [(1, "duplicate"), (3, "duplicate"), (4, "orphan"), (5, "missing")]
     assert rows(rejected, "row_no", "status") == reasons
     assert rows(TableStore(spark, target)["client_services"]) == [(10, 5, 1, 1), (11, 5, 1, 2)]
+
+
+def test_a_body_that_goes_on_after_its_object_is_malformed(spark, tables):
+    body = '{"first_name":"a","last_name":"b"}'
+    endings = enumerate(["", ",null] junk", ",{}]"])
+    source = tables(app_requests=[request(n, "create_client", body + end) for n, end in endings])
+    statuses = rows(requests.create_clients(spark, source), "request_id", "status")
+    assert statuses == [(0, "accepted"), (1, "malformed"), (2, "malformed")]
