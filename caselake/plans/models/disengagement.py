@@ -8,11 +8,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.operators.joins import union_all
 from caselake.sources.staging import materialize
 from caselake.sources.tables import Source, open_tables
 
-# With fewer examples of either outcome than this, everybody is given the overall rate.
-MIN_EXAMPLES = 10
+# The prior: two imagined clients, as the days since each of their contacts and whether they left.
+# One came every week for half a year and stayed; the other came once, long ago, and did not.
+PRIOR_CLIENTS = ((range(3, 183, 7), False), (range(75, 76), True))
 
 
 def predict_disengagement(
@@ -22,7 +24,8 @@ def predict_disengagement(
 
     The same question is put at two earlier dates whose answer is known by ``cutoff``: the latest
     such date, and the one a year back, which has the same season. A logistic regression learns
-    from those how the risk depends on how lately and how often a client was seen.
+    from those how the risk depends on how lately and how often a client was seen. It always sees
+    the two ``PRIOR_CLIENTS`` as well, so it can rank clients even if nobody has left so far.
     """
     tables = open_tables(spark, source)
     features = _features()
@@ -44,18 +47,24 @@ def predict_disengagement(
         .where("recently_served")
         .join(tables["client_records"].select("client_id"), "client_id")
     )
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    past, current = vectors.where(F.col("look_back") > 0), vectors.where(F.col("look_back") == 0)
-    return _with_risk(past, current).select("client_id", "disengaged", "risk")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    past = union_all([examples.where(F.col("look_back") > 0), _prior_examples(spark)])
+    labelled = assembler.transform(past).withColumn("label", F.col("disengaged").cast("double"))
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(materialize(labelled))
+    current = model.transform(assembler.transform(examples.where(F.col("look_back") == 0)))
+    risk = vector_to_array("probability")[1].alias("risk")
+    return current.select("client_id", "disengaged", risk)
 
 
-def _with_risk(past: DataFrame, current: DataFrame) -> DataFrame:
-    total, left = past.agg(F.count("*"), F.count_if("disengaged")).first()
-    if min(left, total - left) < MIN_EXAMPLES:
-        return current.withColumn("risk", F.lit((left + 1) / (total + 2)))
-    labelled = past.withColumn("label", F.col("disengaged").cast("double"))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
-    return model.transform(current).withColumn("risk", vector_to_array("probability")[1])
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    contacts = union_all(
+        spark.range(days.start, days.stop, days.step, numPartitions=1).select(
+            F.col("id").alias("days_ago"), F.lit(left).alias("disengaged")
+        )
+        for days, left in PRIOR_CLIENTS
+    )
+    features = [feature.alias(name) for name, feature in _features().items()]
+    return contacts.groupBy("disengaged").agg(*features)
 
 
 def _features() -> dict[str, Column]:

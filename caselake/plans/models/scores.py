@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselake.operators.assessments import scored
 from caselake.operators.constraints import breaks
+from caselake.operators.joins import union_all
 from caselake.schema import HOUSING_STATUSES, OUTCOMES
 from caselake.sources.staging import materialize
 from caselake.sources.tables import Source, open_tables
 
-# With fewer examples than this, repeating the last score is the safer guess.
-MIN_EXAMPLES = 50
+# In the first guess, the average of all clients counts as much as this many days of one's own.
+AVERAGE_DAYS = 0.5
+# The belief that the first guess needs no correction counts as much as this many examples.
+PRIOR_EXAMPLES = 40.0
 
 
 def predict_next_score(
@@ -22,30 +25,51 @@ def predict_next_score(
 ) -> DataFrame:
     """Predict each client's first score from ``cutoff`` on, from their scores before it.
 
-    A single score is noisy, so a linear model learns how far to pull it towards the client's own
-    average, and how scores drift with time and housing.
+    A single score is noisy, so a first guess pulls it towards the client's own average and that
+    of all clients. A ridge regression then learns corrections from history, time and housing.
+    The fewer examples there are, the closer it stays to the first guess.
     """
     tables = open_tables(spark, source)
-    start = F.lit(cutoff).cast("date")
+    is_past = F.col("assessment_date") < F.lit(cutoff).cast("date")
+    assessments = scored(tables["outcomes"]).where(~breaks(OUTCOMES, "range"))
+    clients = tables["client_records"].select("client_id", "housing_status")
     features = _features()
-    examples = materialize(
-        _with_history(scored(tables["outcomes"]).where(~breaks(OUTCOMES, "range")))
-        .where(F.col("last_date") < start)
-        .join(tables["client_records"], "client_id")
+    days = materialize(
+        _with_history(assessments)
+        .where(is_past | (F.col("last_date") < F.lit(cutoff).cast("date")))
+        .join(clients, "client_id")
         .withColumns(features)
-        .select("client_id", "outcome_id", "assessment_date", "actual_score", *features)
     )
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    past = vectors.where(F.col("assessment_date") < start)
-    future = vectors.where(F.col("assessment_date") >= start)
-    if past.count() < MIN_EXAMPLES:
-        predicted = future.withColumn("prediction", F.col("last_score").cast("double"))
-    else:
-        model = LinearRegression(labelCol="actual_score", regParam=0.01, solver="normal").fit(past)
-        predicted = model.transform(future)
+    guess = _first_guess(days.where(is_past).agg(F.avg("closing_score")).first()[0] or 0)
+    examples = days.where(F.col("n_days") > 0).withColumn("error", F.col("actual_score") - guess)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = _fit_corrections(examples.where(is_past), assembler)
+    predicted = model.transform(assembler.transform(examples.where(~is_past)))
     low, high = OUTCOMES.ranges["outcome_score"]
-    score = F.greatest(F.lit(low), F.least(F.lit(high), "prediction")).alias("predicted_score")
-    return predicted.select("client_id", "outcome_id", "last_score", "actual_score", score)
+    score = F.greatest(F.lit(low), F.least(F.lit(high), guess + F.col("prediction")))
+    return predicted.select(
+        "client_id", "outcome_id", "last_score", "actual_score", score.alias("predicted_score")
+    )
+
+
+def _first_guess(average: float) -> Column:
+    own, n_days = (F.col("last_score") + F.col("recent_mean")) / 2, F.col("n_days")
+    return (n_days * own + AVERAGE_DAYS * average) / (n_days + AVERAGE_DAYS)
+
+
+def _fit_corrections(past: DataFrame, assembler: VectorAssembler) -> LinearRegressionModel:
+    """The penalty draws the slopes to zero, and one weighted row without error the intercept."""
+    names = assembler.getInputCols()
+    count, spread, *means = past.agg(F.count("*"), F.stddev("error"), *map(F.avg, names)).first()
+    typical = {name: F.lit(mean or 0.0) for name, mean in zip(names, means)}
+    prior = past.sparkSession.range(1).withColumns(
+        {**typical, "error": F.lit(0.0), "weight": F.lit(PRIOR_EXAMPLES)}
+    )
+    rows = union_all([past.withColumn("weight", F.lit(1.0)), prior])
+    # Spark divides the penalty by the spread of the labels, and averages the loss over the rows.
+    penalty = (spread or 1.0) * PRIOR_EXAMPLES / (count + PRIOR_EXAMPLES)
+    ridge = LinearRegression(labelCol="error", weightCol="weight", regParam=penalty)
+    return ridge.setSolver("normal").fit(assembler.transform(rows))
 
 
 def _with_history(assessments: DataFrame) -> DataFrame:
@@ -79,5 +103,5 @@ def _features() -> dict[str, Column]:
         "thin_mean": F.col("mean_score") / F.col("n_days"),
         "gap": F.log1p(F.datediff("assessment_date", "last_date")),
         "history_age": F.log1p(F.unix_date("assessment_date") - F.col("mean_day")),
-        **{name: housing.eqNullSafe(name.lower()) for name in HOUSING_STATUSES},
+        **{name: housing.eqNullSafe(name.lower()).cast("int") for name in HOUSING_STATUSES},
     }

@@ -1,6 +1,8 @@
 """The models beat plain rules on held-out data, and learn nothing from beyond their cutoff."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -125,8 +127,8 @@ def suggestions(spark, source):
     return suggested
 
 
-def test_suggestions_beat_the_most_popular_programs(spark, large_dir):
-    before, since = program_use(large_dir)
+def assert_suggestions_beat_the_most_popular_programs(spark, source):
+    before, since = program_use(source)
     clients = Counter(program for used in before.values() for program in used)
     popular = sorted(clients, key=lambda program: (-clients[program], program))
     plain = {who: [p for p in popular if p not in used][:3] for who, used in before.items()}
@@ -134,7 +136,26 @@ def test_suggestions_beat_the_most_popular_programs(spark, large_dir):
     def hits(suggested):
         return sum(bool(since[who] & set(programs)) for who, programs in suggested.items())
 
-    assert hits(suggestions(spark, large_dir)) > hits(plain)
+    assert hits(suggestions(spark, source)) > hits(plain)
+
+
+def test_suggestions_beat_the_most_popular_programs(spark, large_dir):
+    assert_suggestions_beat_the_most_popular_programs(spark, large_dir)
+
+
+def test_suggestions_win_among_ten_thousand_clients_with_a_mild_taste(spark, tables):
+    chance, contacts = random.Random(13), []
+    for who in range(10_000):
+        weights = [(1 + 2 * (program % 4 == who % 4)) / (5 + program) for program in range(20)]
+        used = list(dict.fromkeys(chance.choices(range(20), weights, k=40)))
+        for program, on in zip(used, ["2024-01-01", "2024-06-01", "2025-06-01"]):
+            contacts.append(contact(len(contacts), who, on, program_id=program))
+    source = tables(
+        client_records=map(client, range(10_000)),
+        programs=[(program, None, True) for program in range(20)],
+        contacts=contacts,
+    )
+    assert_suggestions_beat_the_most_popular_programs(spark, source)
 
 
 def test_suggestions_are_unused_active_programs_chosen_blind(spark, awkward_dir):
@@ -182,6 +203,37 @@ def test_models_cope_with_a_single_client(spark, tables):
         client_services=[(1, 1, 1), (2, 1, 1), (3, 1, 2), (4, None, 1)],
     )
     assert rows(predict_next_score(spark, source)) == [(1, 2, 40, 60, 40.0)]
-    assert rows(predict_disengagement(spark, source)) == [(1, True, round(2 / 3, 9))]
+    ((client_id, disengaged, risk),) = rows(predict_disengagement(spark, source))
+    assert (client_id, disengaged) == (1, True) and 0.5 < risk < 1
     assert rows(segment_clients(spark, source)) == [(1, 1, 0)]
     assert rows(recommend_programs(spark, source)) == [(1, 1, 2)]
+
+
+@pytest.mark.parametrize("n_pairs", [0, 3, 49])
+def test_next_score_beats_the_last_however_few_the_training_pairs(spark, tables, n_pairs):
+    chance, outcomes = random.Random(11), []
+    for who in range(400):
+        level = chance.gauss(55, 10)
+        for on in ["2023-06-01"] * (who < n_pairs) + ["2024-06-01", "2025-02-01"]:
+            score = min(max(round(chance.gauss(level, 10)), 0), 100)
+            outcomes.append((len(outcomes), who, day(on), score))
+    source = tables(client_records=map(client, range(400)), outcomes=outcomes)
+    _, _, last, actual, predicted = np.array(rows(predict_next_score(spark, source))).T
+    assert len(actual) == 400
+    assert np.linalg.norm(predicted - actual) <= 0.95 * np.linalg.norm(last - actual)
+
+
+@pytest.mark.parametrize("n_left", [0, 9])
+def test_risks_rank_clients_however_few_have_left_before(spark, tables, n_left):
+    def days_ago(who):
+        if who >= 400:
+            return [170]
+        return [60 + who] if who < 20 else range(who % 10 - 30, 170, 10)
+
+    cutoff, everybody = day("2025-10-01"), range(400 + n_left)
+    visits = [(who, str(cutoff - timedelta(ago))) for who in everybody for ago in days_ago(who)]
+    contacts = [contact(n, *visit) for n, visit in enumerate(visits)]
+    source = tables(client_records=map(client, everybody), contacts=contacts)
+    _, left, risk = np.array(rows(predict_disengagement(spark, source))).T
+    assert len(risk) == 400 and abs(risk.mean() - left.mean()) <= 0.1
+    assert (risk[left == 1][:, None] > risk[left == 0]).mean() >= 0.68
