@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.values import any_of, declared_spelling, first_that_applies, is_declared
-from caselake.operators.joins import fits_broadcast, lookup, lookup_each, narrowed, repeated_keys
+from caselake.operators.joins import (
+    fits_broadcast,
+    lookup,
+    lookup_each,
+    narrowed,
+    repeated_keys,
+    union_all,
+)
 from caselake.schema import TABLES, ForeignKey, Table
 from caselake.sources.staging import Keep, materialize
 from caselake.sources.tables import Tables
@@ -74,15 +81,44 @@ def unique_violations(rows: DataFrame, table: Table, columns: tuple[str, ...]) -
     )
 
 
-def foreign_key_violations(tables: Tables, table: Table, foreign_key: ForeignKey) -> DataFrame:
-    """Every non-null id in one column that has no parent row."""
-    column = foreign_key.column
-    ids = tables[table.name].select(table.key, column).where(F.col(column).isNotNull())
-    return lookup(ids, _parent_ids(tables, foreign_key), column, "left_anti").select(
-        *_row_of(table), *_rule("foreign_key", column), F.col(column).alias("missing_id")
+def unique_violation_counts(rows: DataFrame, table: Table, columns: tuple[str, ...]) -> DataFrame:
+    """Per shared key, the ``n_findings`` of :func:`unique_violations` and their first row."""
+    key = _unique_key(table, columns)
+    groups = rows.withColumns(key).dropna(subset=list(key)).groupBy(*key).agg(*_tally(table.key))
+    return groups.where(F.col("n_findings") > 1).select(
+        F.lit(table.name).alias("table_name"),
+        *_rule("unique", ",".join(columns)),
+        "n_findings",
+        "row_key",
+    )
+
+
+def foreign_key_violations(tables: Tables, children: Collection[Table]) -> DataFrame:
+    """Every non-null id in the ``children`` that has no parent row.
+
+    Small parents are broadcast, and each child is read once. Otherwise only the distinct ids are
+    shuffled, and a second scan picks out the rows that hold one of the few missing ones.
+    """
+    references, parents = _references(tables, children), _all_parent_ids(tables, children)
+    target = ["parent", "id"]
+    if fits_broadcast(parents):
+        orphans = lookup(references, parents, target, "left_anti")
+    else:
+        missing = references.select(target).distinct().join(parents, target, "left_anti")
+        orphans = lookup(references, materialize(missing), target, "left_semi")
+    return orphans.select(
+        "table_name", "row_key", "rule", "column_name", F.col("id").alias("missing_id")
     )
 
 
+def foreign_key_violation_counts(tables: Tables, children: Collection[Table]) -> DataFrame:
+    """Per column and missing id, the ``n_findings`` and their first row, from a single scan."""
+    finding = ["table_name", "rule", "column_name"]
+    uses = _references(tables, children).groupBy(*finding, "parent", "id").agg(*_tally("row_key"))
+    missing = uses.join(_all_parent_ids(tables, children), ["parent", "id"], "left_anti")
+    return missing.drop("parent", "id")
+
+
 def with_orphan_flag(
     rows: DataFrame, tables: Tables, foreign_keys: Collection[ForeignKey], keep: Keep | None = None
 ) -> DataFrame:
@@ -157,6 +193,39 @@ def _parent_ids(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
     return tables[foreign_key.parent].select(F.col(key).alias(foreign_key.column))
 
 
+def _all_parent_ids(tables: Tables, children: Collection[Table]) -> DataFrame:
+    names = dict.fromkeys(key.parent for table in children for key in table.foreign_keys)
+    return union_all(
+        tables[name].select(_parent_number(name), F.col(TABLES[name].key).alias("id"))
+        for name in names
+    )
+
+
+def _references(tables: Tables, children: Collection[Table]) -> DataFrame:
+    """One row per non-null ``id`` in a foreign key column, with the ``parent`` it points into."""
+
+    def of_table(table: Table) -> DataFrame:
+        ids = [
+            F.struct(
+                *_rule("foreign_key", key.column),
+                _parent_number(key.parent),
+                F.col(key.column).alias("id"),
+            )
+            for key in table.foreign_keys
+        ]
+        return tables[table.name].select(*_row_of(table), F.inline(F.array(*ids)))
+
+    return union_all(map(of_table, children)).where(F.col("id").isNotNull())
+
+
+def _parent_number(name: str) -> Column:
+    return F.lit(list(TABLES).index(name)).alias("parent")
+
+
+def _tally(row_key: str) -> list[Column]:
+    return [F.count("*").alias("n_findings"), F.min(row_key).alias("row_key")]
+
+
 def _row_of(table: Table) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key")]
 

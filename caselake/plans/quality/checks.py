@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from caselake.operators.constraints import (
     column_rules,
     column_violations,
+    foreign_key_violation_counts,
     foreign_key_violations,
+    unique_violation_counts,
     unique_violations,
 )
 from caselake.operators.joins import union_all
 from caselake.schema import REPORTING_TABLES, TABLES
 from caselake.sources.tables import Source, Tables, open_tables
 
+_UNIQUE_KEYS = [
+    *((table, (table.key,)) for table in REPORTING_TABLES),
+    *((table, table.unique_together) for table in TABLES.values() if table.unique_together),
+]
+_CHILD_TABLES = [table for table in TABLES.values() if table.foreign_keys]
+
 
 def check_required_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Report null required values and over-long notes; an empty string is not null."""
@@ -35,34 +43,29 @@ def check_ranges(spark: SparkSession, source: Source) -> DataFrame:
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Report every row that shares its id, a link's three ids or an email with another row."""
     tables = open_tables(spark, source)
-    keys = [(table, (table.key,)) for table in REPORTING_TABLES]
-    keys += [(table, table.unique_together) for table in TABLES.values() if table.unique_together]
-    return union_all(unique_violations(tables[table.name], table, key) for table, key in keys)
+    return union_all(
+        unique_violations(tables[table.name], table, key) for table, key in _UNIQUE_KEYS
+    )
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Report ids in assessments, links and contacts that point to no row."""
-    tables = open_tables(spark, source)
-    return union_all(
-        foreign_key_violations(tables, table, foreign_key)
-        for table in TABLES.values()
-        for foreign_key in table.foreign_keys
-    )
+    return foreign_key_violations(open_tables(spark, source), _CHILD_TABLES)
 
 
 def data_quality_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count the findings of all five checks by table, rule and column, with one row to look at."""
-    checks = (
-        check_required_columns,
-        check_declared_values,
-        check_ranges,
-        check_unique_keys,
-        check_foreign_keys,
-    )
+    tables = open_tables(spark, source)
+    bad_values = _check_columns(tables, "required", "too_long", "declared_value", "range")
+    findings = [
+        bad_values.withColumn("n_findings", F.lit(1)),
+        *(unique_violation_counts(tables[table.name], table, key) for table, key in _UNIQUE_KEYS),
+        foreign_key_violation_counts(tables, _CHILD_TABLES),
+    ]
     return (
-        union_all(check(spark, source) for check in checks)
+        union_all(findings)
         .groupBy("table_name", "rule", "column_name")
-        .agg(F.count("*").alias("n_findings"), F.min("row_key").alias("first_row_key"))
+        .agg(F.sum("n_findings").alias("n_findings"), F.min("row_key").alias("first_row_key"))
     )
 
 

@@ -13,7 +13,7 @@ from caselake.plans.matching.clients import real_external_key
 from caselake.schema import CLIENT_RECORDS, CLIENT_SERVICES
 from caselake.sources.staging import materialize
 from caselake.sources.store import open_for_update
-from caselake.sources.tables import Folder, Source, conform
+from caselake.sources.tables import Folder, Source
 
 
 def merge_duplicate_clients(
@@ -28,23 +28,27 @@ def merge_duplicate_clients(
     clients, links = tables["client_records"], tables["client_services"]
     members = materialize(_group_members(clients))
     absorbed = members.where(F.col("old_id") != F.col("new_id"))
+    survivor_of = members.toDF("client_id", "new_id")
+    moved = materialize(_of_survivors(links, survivor_of))
+    kept_links = first_per_group(moved, CLIENT_SERVICES.unique_together, [CLIENT_SERVICES.key])
+    other_links = lookup(links, survivor_of, "client_id", "left_anti")
     with store.publish() as draft:
         survivors = clients.join(absorbed, F.col("client_id") == F.col("old_id"), "left_anti")
         draft.replace("client_records", survivors)
         draft.replace("outcomes", remap(tables["outcomes"], "client_id", absorbed))
         draft.replace("contacts", remap(tables["contacts"], "client_id", absorbed))
-        draft.replace("client_services", _merged_links(links, members))
+        draft.replace("client_services", kept_links.unionByName(other_links))
         draft.append("client_merge_map", absorbed)
         ledger.last_id_used(draft, tables, CLIENT_RECORDS)
         counted = {
-            "n_records": clients,
-            "n_outcomes": tables["outcomes"],
-            "n_contacts": tables["contacts"],
-            "n_links": draft.read("client_services"),
-            "n_links_before": links,
+            "n_records": members.select(F.col("new_id").alias("client_id")),
+            "n_outcomes": _of_survivors(tables["outcomes"], survivor_of),
+            "n_contacts": _of_survivors(tables["contacts"], survivor_of),
+            "n_links": kept_links,
+            "n_links_before": moved,
         }
         dropped = F.col("n_links_before") - F.col("n_links")
-        merges = _rows_per_survivor(counted, members).withColumn("n_links_dropped", dropped)
+        merges = _rows_per_survivor(counted).withColumn("n_links_dropped", dropped)
         draft.append("client_merges", merges.drop("n_links_before"))
     return store["client_merges"]
 
@@ -56,18 +60,13 @@ def _group_members(clients: DataFrame) -> DataFrame:
     return members.select(F.col("client_id").alias("old_id"), F.col("first_id").alias("new_id"))
 
 
-def _merged_links(links: DataFrame, members: DataFrame) -> DataFrame:
-    survivors = members.toDF("client_id", "new_id")
-    untouched = lookup(links, survivors, "client_id", "left_anti")
-    moved = lookup(links, survivors, "client_id").withColumn("client_id", F.col("new_id"))
-    kept = first_per_group(moved, CLIENT_SERVICES.unique_together, [CLIENT_SERVICES.key])
-    return conform(union_all([untouched, kept]), CLIENT_SERVICES)
+def _of_survivors(rows: DataFrame, survivor_of: DataFrame) -> DataFrame:
+    """Only the rows of records in a group, each under the id of the group's survivor."""
+    owned = lookup(rows, survivor_of, "client_id")
+    return owned.withColumn("client_id", F.col("new_id")).select(rows.columns)
 
 
-def _rows_per_survivor(counted: dict[str, DataFrame], members: DataFrame) -> DataFrame:
-    per_client = union_all(count_by(rows, "client_id", name) for name, rows in counted.items())
-    return (
-        per_client.join(members, F.col("client_id") == F.col("old_id"))
-        .groupBy(F.col("new_id").alias("client_id"))
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted])
-    )
+def _rows_per_survivor(counted: dict[str, DataFrame]) -> DataFrame:
+    counts = union_all(count_by(rows, "client_id", name) for name, rows in counted.items())
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted]
+    return counts.groupBy("client_id").agg(*totals)

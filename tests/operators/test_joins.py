@@ -16,9 +16,27 @@ def parents(spark):
     return spark.range(50).selectExpr("CAST(id AS int) AS key", "id * 2 AS label")
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"], ids=["splittable", "salted"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(children, parents, no_broadcast, how):
-    assert rows(lookup(children, parents, "key", how)) == rows(children.join(parents, "key", how))
+def test_a_lookup_equals_the_plain_join(spark, children, parents, no_broadcast, how, adaptive):
+    with session_setting(spark, "spark.sql.adaptive.skewJoin.enabled", adaptive):
+        found = rows(lookup(children, parents, "key", how))
+    assert found == rows(children.join(parents, "key", how))
+
+
+def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, children, no_broadcast):
+    def was_split(joined):
+        totals = joined.groupBy("key").sum("id", "count")
+        totals.collect()
+        return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+    counts = children.groupBy("key").count()
+    with (
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+    ):
+        assert not was_split(children.join(counts, "key"))
+        assert was_split(lookup(children, counts, "key"))
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, children, parents, no_broadcast):

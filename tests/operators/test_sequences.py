@@ -33,6 +33,18 @@ def test_steps_equal_plain_windows(skewed):
     assert rows(steps.rows()) == rows(expected)
 
 
+def test_running_totals_and_maxima_equal_plain_windows(skewed):
+    amount, window = F.col("id") % 7, Window.partitionBy("key").orderBy("day", "id")
+    expected = skewed.withColumns({"a": F.sum(amount).over(window), "b": F.max("value").over(window)})
+    steps = in_order(skewed, ["key"], ["day", "id"]).running_total("a", amount)
+    assert rows(steps.running_maximum("b", F.col("value")).rows()) == rows(expected)
+
+
+def test_hot_groups_are_found_even_if_the_planner_expects_far_more_rows(spark):
+    few = spark.range(3_000_000).where("id % 1000 = 0").selectExpr("id", "greatest(id, 2e6) AS key")
+    assert find_hot_groups(few, ["key"], ["id"])
+
+
 def test_steps_after_a_filter_skip_emptied_pieces(skewed):
     has_value, window = F.col("value").isNotNull(), Window.partitionBy("key").orderBy("day", "id")
     expected = skewed.where(has_value).withColumn("before", F.lag("id").over(window))
