@@ -1,4 +1,12 @@
-"""Matching many LIKE patterns against many texts, without trying every pattern on every text."""
+"""The first texts that fit each of many LIKE patterns, without trying every pattern on every text.
+
+A match must contain all of a pattern's literal fragments, so texts are joined to each pattern's
+rarest fragment on equal substrings, and only those candidates are put to the whole pattern. A
+pattern of wildcards alone sets just a least length, and is joined on that.
+
+Even a rarest fragment can be common. Texts are therefore taken in growing ranges, and a pattern
+retires once it has its matches. One that has not goes on to the last text, so none is missed.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +14,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.text import like_regex
-from caselake.operators.joins import count_by, lookup
-from caselake.operators.ranking import first_per_group
+from caselake.operators.joins import count_by, lookup, union_all
+from caselake.operators.ranking import first_per_group, top_per_group
 from caselake.sources.staging import materialize
 
 # A longer stretch of literal text is cut into several fragments, each of which a match contains.
 MAX_FRAGMENT = 32
+FIRST_RANGE = 1024
+RANGE_GROWTH = 32
 
+_ANCHOR = ["fragment", "least_length"]
 
-def match_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The rows of ``texts`` joined with every distinct ``pattern`` that their ``text`` fits.
 
-    A match must contain all of a pattern's literal fragments. So texts are joined to each
-    pattern's rarest fragment on equal substrings, and only those candidates are put to the whole
-    pattern. A pair appears once for each place where the fragment occurs.
+def first_matches(texts: DataFrame, patterns: DataFrame, limit: int) -> DataFrame:
+    """For each distinct ``pattern``, the ``place`` of the first ``limit`` texts that fit it.
+
+    ``texts`` has a ``text`` and its ``place``, a gapless number from 1. It is read several times.
     """
+    waiting = materialize(_anchors(texts, patterns).withColumn("wanted", F.lit(limit)))
+    n_texts, start, end, found = texts.count(), 1, FIRST_RANGE, []
+    while True:
+        matches = _matches(texts.where(F.col("place").between(start, end)), waiting)
+        first = top_per_group(matches, ["pattern"], ["place"], limit, "turn")
+        found.append(materialize(first.where("turn <= wanted").select("pattern", "place")))
+        if end >= n_texts or (waiting := materialize(_unfinished(waiting, found[-1]))).isEmpty():
+            return union_all(found)
+        start, end = end + 1, end * RANGE_GROWTH
+
+
+def _anchors(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """What each pattern is joined on, and the ``regex`` to verify it by if that is not enough."""
     fragments = materialize(
-        patterns.select("pattern", _fragments(F.col("pattern")).alias("all")).select(
-            "pattern", F.size("all").alias("n_fragments"), F.explode("all").alias("fragment")
-        )
+        patterns.select("pattern", _fragments(F.col("pattern")).alias("all"))
+        .select("pattern", F.size("all").alias("n_fragments"), F.explode("all").alias("fragment"))
+        .withColumn("least_length", _least_length())
     )
-    rivals = fragments.where(F.col("n_fragments") > 1).select("fragment").distinct()
+    rivals = fragments.where(F.col("n_fragments") > 1).select(_ANCHOR).distinct()
     frequencies = materialize(count_by(_occurrences(texts, rivals), "fragment", "frequency"))
     rarest = first_per_group(
         lookup(fragments, frequencies, "fragment", "left"), ["pattern"], ["frequency", "fragment"]
@@ -34,12 +57,7 @@ def match_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     has_wildcards = ~F.col("pattern").rlike(r"\A%[^%_\\]*%\z")
     is_whole = F.length("pattern") == F.length("fragment") + 2
     regex = F.when(has_wildcards | ~is_whole, like_regex(F.col("pattern")))
-    anchors = materialize(rarest.select("pattern", "fragment", regex.alias("regex")))
-    return (
-        _occurrences(texts, anchors)
-        .where(F.col("regex").isNull() | F.regexp_like("text", "regex"))
-        .select("pattern", *texts.columns)
-    )
+    return rarest.select("pattern", *_ANCHOR, regex.alias("regex"))
 
 
 def _fragments(pattern: Column) -> Column:
@@ -50,15 +68,38 @@ def _fragments(pattern: Column) -> Column:
     return F.when(F.size(escaped) > 0, F.array_distinct(literal)).otherwise(F.lit([""]))
 
 
-def _occurrences(texts: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Join texts to fragments through their substrings of the lengths that fragments have."""
-    lengths = fragments.agg(F.collect_set(F.length("fragment"))).first()[0]
-    sized = texts.withColumn("_length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-    last_start = F.when(F.col("_length") > 0, F.length("text") - F.col("_length") + 1).otherwise(1)
-    substrings = (
-        sized.where(last_start >= 1)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*texts.columns, F.substr("text", "_start", "_length").alias("fragment"))
+def _least_length() -> Column:
+    return F.when(F.col("fragment") == "", F.regexp_count("pattern", F.lit("_"))).otherwise(0)
+
+
+def _matches(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    candidates = lookup(_occurrences(texts, anchors), texts.select("place", "text"), "place")
+    fitting = candidates.where(F.col("regex").isNull() | F.regexp_like("text", "regex"))
+    return fitting.select("pattern", "wanted", "place").distinct()
+
+
+def _occurrences(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Join places to anchors through those substrings and lengths of a text that anchors have."""
+    in_use = anchors.agg(F.collect_set(F.length("fragment")), F.max("least_length"))
+    widths, longest = in_use.first()
+    width, length = F.col("width"), F.length("text")
+    # For the empty fragment, the offsets stand for the least lengths that the text reaches.
+    last = F.when(width > 0, length - width).otherwise(F.least(length, F.lit(longest or 0)))
+    keyed = (
+        texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+        .where(last >= 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), last)))
+        .select(
+            "place",
+            F.substr("text", F.col("offset") + 1, width).alias("fragment"),
+            F.when(width == 0, F.col("offset")).otherwise(0).alias("least_length"),
+        )
     )
     # Spark sizes the substrings like the texts that they come from, and might broadcast them.
-    return lookup(substrings.hint("merge"), fragments, "fragment", profile=substrings)
+    return lookup(keyed.hint("merge"), anchors, _ANCHOR, profile=keyed).hint("merge")
+
+
+def _unfinished(waiting: DataFrame, found: DataFrame) -> DataFrame:
+    counted = waiting.join(count_by(found, "pattern", "n_found"), "pattern", "left")
+    wanted = F.col("wanted") - F.coalesce("n_found", F.lit(0))
+    return counted.withColumn("wanted", wanted).where(F.col("wanted") > 0).drop("n_found")

@@ -13,8 +13,9 @@ from caselake.functions.parsing import json_object, once
 from caselake.functions.text import contains_pattern, empty_to_null, fold, like_regex, trim_space
 from caselake.functions.values import any_of
 from caselake.operators.joins import lookup
-from caselake.operators.patterns import match_patterns
+from caselake.operators.patterns import first_matches
 from caselake.operators.ranking import top, top_per_group
+from caselake.operators.sequences import number_rows
 from caselake.sources.staging import materialize
 from caselake.sources.tables import Source, open_tables
 
@@ -51,11 +52,13 @@ def search_clients_batch(
         .dropna(subset="text")
     )
     # Whoever matches through a text is listed behind its earlier holders, who match as well.
-    holders = materialize(top_per_group(holders, ["text"], ["client"], limit, "place"))
-    leaders = holders.where(F.col("place") == 1).drop("place")
-    matches = match_patterns(leaders, terms.select("pattern").distinct())
-    best_texts = materialize(_first_clients(matches, limit).select("pattern", "text").distinct())
-    found = lookup(best_texts, holders.drop("place"), "text").drop("text")
+    holders = materialize(top_per_group(holders, ["text"], ["client"], limit, "turn"))
+    leaders = holders.where(F.col("turn") == 1)
+    listed = materialize(number_rows(leaders, ["client", "text"], "place").select("place", "text"))
+    # Texts are listed by their first holder, and no client is the first holder of more than three.
+    wanted = limit * len(SEARCHED_COLUMNS)
+    matches = first_matches(listed, terms.select("pattern").distinct(), wanted)
+    found = lookup(lookup(matches, listed, "place"), holders, "text").select("pattern", "client")
     results = _first_clients(found, limit).select("pattern", "result_no", "client.client_id")
     return lookup(terms, results.distinct(), "pattern").select("term", "result_no", "client_id")
 

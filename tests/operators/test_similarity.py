@@ -1,10 +1,9 @@
 import random
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import combinations
 
 import pytest
 
-from caselake.operators.patterns import match_patterns
 from caselake.operators.similarity import SHORT_TEXT, close_texts, similar_sets
 from tests import brute_force
 from tests.support import plain, rows
@@ -45,18 +44,3 @@ def test_close_texts_misses_no_pair_at_any_length(spark):
         if block_a == block_b and (distance := brute_force.edit_distance(x, y)) <= 2
     ]
     assert rows(close_texts(frame, ["block"], 2)) == expected
-
-
-def test_match_patterns_equals_trying_every_pair(spark, no_broadcast):
-    chance = random.Random(3)
-    texts = {"".join(chance.choices("ab%_\\🙂", k=chance.randrange(9))) for _ in range(150)}
-    texts |= {"ab" * 40, "ab" * 39 + "b"}
-    pieces = ["a", "b", "ab", "%", "_", "\\%", "\\_", "\\\\", "\\a", "🙂"]
-    terms = {"".join(chance.choices(pieces, k=chance.randrange(1, 5))) for _ in range(150)}
-    patterns = {f"%{term}%" for term in terms | {"a\\", "ab" * 30 + "b"}}
-    found = match_patterns(
-        spark.createDataFrame([(text,) for text in texts], "text string"),
-        spark.createDataFrame([(pattern,) for pattern in patterns], "pattern string"),
-    )
-    expected = {pair for pair in product(texts, patterns) if brute_force.like(*pair)}
-    assert set(rows(found, "text", "pattern")) == expected
