@@ -22,12 +22,7 @@ def org_monthly_feed(
     contacts = open_tables(spark, source)["contacts"]
     if limit is not None:
         contacts = _in_newest(contacts, contacts.select(month_start()).distinct(), limit)
-    view = contacts.groupBy(month_start()).agg(
-        F.count_distinct("client_id").alias("unique_clients_served"),
-        F.count("*").alias("total_service_contacts"),
-        hours(F.sum("duration_minutes")).alias("total_hours"),
-    )
-    return _capped(view.orderBy(F.desc("month_start")), limit)
+    return _capped(org_months(contacts).orderBy(F.desc("month_start")), limit)
 
 
 def program_monthly_feed(
@@ -76,6 +71,16 @@ def staff_caseload(spark: SparkSession, source: Source, since: str | None = None
     )
 
 
+def org_months(contacts: DataFrame, *more: Column) -> DataFrame:
+    """The figures of each month, with any ``more`` aggregates."""
+    return contacts.groupBy(month_start()).agg(
+        F.count_distinct("client_id").alias("unique_clients_served"),
+        F.count("*").alias("total_service_contacts"),
+        hours(F.sum("duration_minutes")).alias("total_hours"),
+        *more,
+    )
+
+
 def program_months(contacts: DataFrame, *more: Column) -> DataFrame:
     """The figures of each program and month, with any ``more`` aggregates."""
     return contacts.groupBy("program_id", month_start()).agg(

@@ -1,18 +1,25 @@
-"""The monthly program view as a stored table that is refreshed month by month."""
+"""Monthly views as stored tables that are refreshed month by month.
+
+A view keeps a count and a digest of the contacts behind each of its rows. Comparing those with
+the table shows which months have changed, whenever and however their contacts arrived.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.functions.values import first_that_applies, month_start
 from caselake.operators.joins import lookup
 from caselake.plans.dashboard.feeds import program_months
-from caselake.sources.store import TableStore, open_store
+from caselake.schema import CONTACTS
+from caselake.sources.store import Draft, TableStore, open_store
 from caselake.sources.tables import Folder, Source, open_tables
 
 VIEW = "program_monthly"
-MERGED_THROUGH = "program_monthly.merged_through_micros"
+BOOKKEEPING = ("n_merged", "merged_digest", "month")
 
 
 def refresh_late_months(
@@ -23,52 +30,75 @@ def refresh_late_months(
 ) -> DataFrame:
     """Keep the stored program view current by redoing only the months that new contacts touch.
 
-    Contacts entered before ``closing`` are merged first, so that the figures as they stood then
-    remain readable as a version of their own; the rest follow. In the returned view, ``change``
-    tells whether a row was kept, updated or inserted after the closing.
+    A new view starts with the contacts entered before ``closing``, so that the figures as they
+    stood then remain readable as a version of their own. In the returned view, ``change`` tells
+    whether a row was kept, updated or inserted by entries from the closing on.
     """
     tables = open_tables(spark, source)
     store = open_store(spark, target)
     programs = tables["programs"].select("program_id")
     contacts = lookup(tables["contacts"], programs, "program_id", "left_semi")
     closed_at = F.lit(closing).cast("timestamp")
-    merge_new_entries(store, contacts.where(F.col("entered_at") < closed_at))
+    if VIEW not in store:
+        merge_new_entries(store, contacts.where(F.col("entered_at") < closed_at))
     merge_new_entries(store, contacts)
     change = first_that_applies(
         {"kept": F.col("last_entered") < closed_at, "updated": F.col("first_entered") < closed_at},
         "inserted",
     )
-    return store[VIEW].withColumn("change", change).drop("first_entered", "last_entered")
+    view = store[VIEW].withColumn("change", change)
+    return view.drop("first_entered", "last_entered", *BOOKKEEPING)
 
 
 def merge_new_entries(store: TableStore, contacts: DataFrame) -> None:
-    """Recount the months that have contacts entered since the last merge.
+    """Publish the program view of ``contacts``, unless the stored one is current."""
+    months = stale_months(store.get(VIEW), contacts)
+    entered = F.min("entered_at").alias("first_entered"), F.max("entered_at").alias("last_entered")
+
+    def figures(rows: DataFrame, *more: Column) -> DataFrame:
+        return program_months(rows, *entered, *more)
+
+    if months or VIEW not in store:
+        with store.publish() as draft:
+            recount_months(draft, VIEW, contacts, months, figures)
 
-    Distinct counts cannot be added to, so a touched month is recounted whole. How far entries
-    have been merged is published in the same version as the months. Contacts must become visible
-    in the order of ``entered_at``; their ``service_date`` may lie any distance back.
+
+def stale_months(view: DataFrame | None, contacts: DataFrame) -> dict[str, int]:
+    """The label and first day, counted from 1970, of each month in which ``view`` is out of date.
+
+    This takes one scan without a distinct count, and the calendar bounds the result.
+    """
+    tallies = contacts.groupBy(month_start()).agg(*_tally())
+    if view is not None:
+        tallies = tallies.union(view.select("month_start", -F.col("n_merged"), "merged_digest"))
+    differs = (F.sum("n_merged") != 0) | (F.bit_xor("merged_digest") != 0)
+    stale = tallies.groupBy("month_start").agg(differs.alias("differs")).where("differs")
+    return dict(stale.select(_label(), F.unix_date("month_start")).collect())
+
+
+def recount_months(
+    draft: Draft,
+    name: str,
+    contacts: DataFrame,
+    months: dict[str, int],
+    figures: Callable[..., DataFrame],
+) -> None:
+    """Replace the ``months`` of view ``name`` by the ``figures(rows, *more)`` of their contacts.
+
+    Distinct counts cannot be added to, so a month is recounted whole. One without contacts goes.
     """
-    new = contacts
-    if MERGED_THROUGH in store.notes:
-        merged_through = F.timestamp_micros(F.lit(store.notes[MERGED_THROUGH]))
-        new = contacts.where(F.col("entered_at") > merged_through)
-    months, newest = new.agg(
-        F.collect_set(month_start()), F.max(F.unix_micros("entered_at"))
-    ).first()
-    if not months and VIEW in store:
-        return
     # The lower bound says nothing new, but unlike the list of months it reaches the Parquet scan.
-    touched = contacts.where(
-        (F.col("service_date") >= F.lit(min(months, default=None)))
-        & month_start().isin(months)
-        & (F.unix_micros("entered_at") <= F.lit(newest))
-    )
-    recounted = program_months(
-        touched,
-        F.min("entered_at").alias("first_entered"),
-        F.max("entered_at").alias("last_entered"),
-    ).withColumn("month", F.date_format("month_start", "yyyy-MM"))
-    with store.publish() as draft:
-        draft.replace_parts(VIEW, recounted.repartition("month"), "month", keep_others=True)
-        if months:
-            draft.notes[MERGED_THROUGH] = newest
+    earliest = F.date_from_unix_date(F.lit(min(months.values(), default=0)))
+    is_stale = F.unix_date(month_start()).isin(list(months.values()))
+    touched = contacts.where((F.col("service_date") >= earliest) & is_stale)
+    recounted = figures(touched, *_tally()).withColumn("month", _label())
+    draft.replace_parts(name, recounted.repartition("month"), "month", replacing=months)
+
+
+def _tally() -> list[Column]:
+    counted = [name for name in CONTACTS.columns if name not in ("staff_id", "notes_ref")]
+    return [F.count("*").alias("n_merged"), F.bit_xor(F.xxhash64(*counted)).alias("merged_digest")]
+
+
+def _label() -> Column:
+    return F.date_format("month_start", "yyyy-MM")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators.joins import union_all
-from caselake.schema import REPORTING_TABLES, SERVICE_EVENTS, Table
-from caselake.sources.store import open_store
+from caselake.schema import CLIENT_SERVICES, REPORTING_TABLES, SERVICE_EVENTS, Table
+from caselake.sources.store import TableStore, open_store
 from caselake.sources.tables import Folder, Source, open_tables
 
 # The columns that readers filter each table by, most important first.
@@ -18,6 +20,8 @@ ACCESS_PATHS = {
     "client_services": ("client_id",),
     "outcomes": ("client_id", "assessment_date"),
 }
+# Files have only one order, so each further way of finding links has a sorted copy of its own.
+LINK_PATHS = {"worker": "staff_id", "event": "service_id"}
 
 
 def write_clustered_tables(
@@ -25,7 +29,7 @@ def write_clustered_tables(
 ) -> DataFrame:
     """Sort the reporting tables so that common reads skip most files, and count what was written.
 
-    Events also get one folder per month; ``TableStore.read_parts`` reads single months.
+    Events are also partitioned by a column ``month``, so a filter on it opens no other folder.
     """
     tables = open_tables(spark, source)
     store = open_store(spark, target)
@@ -35,22 +39,59 @@ def write_clustered_tables(
             if table is not SERVICE_EVENTS:
                 draft.replace(table.name, _clustered(tables[table.name], table))
         events = _clustered(tables["service_events"].withColumn("month", month), SERVICE_EVENTS)
-        draft.replace_parts("service_events", events, "month", keep_others=False)
+        draft.replace_parts("service_events", events, "month")
     written = union_all(_ids_by_folder(store[table.name], table) for table in REPORTING_TABLES)
     return written.groupBy("table_name", "folder").agg(
         F.count("*").alias("n_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )
 
 
+def write_link_access_paths(
+    spark: SparkSession, source: Source, target: Folder | None = None
+) -> DataFrame:
+    """Store the links sorted by worker and by event, and sum up what each id finds there.
+
+    Both copies are replaced together. :func:`read_links` reads from them.
+    """
+    links = open_tables(spark, source)["client_services"]
+    store = open_store(spark, target)
+    with store.publish() as draft:
+        for path, column in LINK_PATHS.items():
+            draft.replace(f"links_by_{path}", _sorted(links, column, CLIENT_SERVICES.key))
+    return union_all(
+        store[f"links_by_{path}"]
+        .groupBy(F.lit(path).alias("access_path"), F.col(column).alias("lookup_id"))
+        .agg(
+            F.count("*").alias("n_links"),
+            F.count_distinct("client_id").alias("n_clients"),
+            F.min(CLIENT_SERVICES.key).alias("first_link_id"),
+            F.max(CLIENT_SERVICES.key).alias("last_link_id"),
+        )
+        for path, column in LINK_PATHS.items()
+    )
+
+
+def read_links(store: TableStore, access_path: str, ids: Collection[int | None]) -> DataFrame:
+    """All links of some workers or events; an id of None asks for the links that have none.
+
+    The filter reaches the Parquet reader, which skips every row group and page without these ids.
+    """
+    column = F.col(LINK_PATHS[access_path])
+    wanted = column.isin([value for value in ids if value is not None])
+    return store[f"links_by_{access_path}"].where(wanted | (column.isNull() & F.lit(None in ids)))
+
+
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
+    return _sorted(rows, *ACCESS_PATHS[table.name], table.key)
+
+
+def _sorted(rows: DataFrame, *order: str) -> DataFrame:
     """Ending the order in the id lets a very common value span several files and tasks."""
-    order = [*ACCESS_PATHS[table.name], table.key]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _ids_by_folder(rows: DataFrame, table: Table) -> DataFrame:
-    month = F.regexp_extract(F.input_file_name(), r"/month=([^/]+)/[^/]+\z", 1)
-    folder = month if table is SERVICE_EVENTS else F.lit("all")
+    folder = F.col("month") if table is SERVICE_EVENTS else F.lit("all")
     return rows.select(
         F.lit(table.name).alias("table_name"), folder.alias("folder"), F.col(table.key).alias("id")
     )

@@ -13,12 +13,13 @@ def register_tables(store: TableStore, database: str, names: Sequence[str]) -> N
     """Point ``database.<name>`` at the current files of each table, creating the database.
 
     The catalog tables are external, so replacing one deletes no data. A managed table of the same
-    name would lose its data, and is refused before anything is changed.
+    name would lose its data, and is refused before anything is changed. A split table becomes a
+    partitioned one.
     """
     spark = store.spark
     qualified = {name: f"{_quoted(database)}.{_quoted(name)}" for name in names}
     for name, table in qualified.items():
-        if len(store.folders(name)) != 1:
+        if len(store.folders(name)) != 1 and not store.entries[name].split_by:
             raise ValueError(f"{name} does not lie in one folder; compact it first")
         if spark.catalog.tableExists(table):
             if spark.catalog.getTable(table).tableType != "EXTERNAL":
@@ -29,8 +30,12 @@ def register_tables(store: TableStore, database: str, names: Sequence[str]) -> N
     )
     for name, table in qualified.items():
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        file_format = store.entries[name].file_format
-        spark.catalog.createTable(table, store.folders(name)[0], file_format, store[name].schema)
+        entry = store.entries[name]
+        if entry.split_by:
+            _register_partitions(store, name, table)
+        else:
+            folder, schema = store.folders(name)[0], store[name].schema
+            spark.catalog.createTable(table, folder, entry.file_format, schema)
 
 
 def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
@@ -43,5 +48,20 @@ def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     }
 
 
+def _register_partitions(store: TableStore, name: str, table: str) -> None:
+    entry = store.entries[name]
+    column = _quoted(entry.split_by)
+    store.spark.sql(
+        f"CREATE TABLE {table} ({store[name].schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({column}) LOCATION :folder",
+        args={"folder": f"{store.root}/{name}"},
+    )
+    for label, folder in zip(entry.parts, store.folders(name)):
+        store.spark.sql(
+            f"ALTER TABLE {table} ADD PARTITION ({column} = :label) LOCATION :folder",
+            args={"label": label, "folder": folder},
+        )
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -11,10 +11,13 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +92,7 @@ class TableStore(Mapping[str, DataFrame]):
         if not entry.split_by:
             raise ValueError(f"{name} is not split, or has been added to since")
         parts = {label: entry.parts[label] for label in labels if label in entry.parts}
-        return self.rows_of(StoredTable(entry.schema, entry.file_format, parts))
+        return self.rows_of(replace(entry, parts=parts)).drop(entry.split_by)
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
@@ -116,10 +119,12 @@ class TableStore(Mapping[str, DataFrame]):
         """The rows that a manifest entry stands for, or just those with the given ``keys``.
 
         Keys are picked out before changes are applied, so a few of them cost a scan of the table
-        but no shuffle of it.
+        but no shuffle of it. A split table has its label as a last, partition column.
         """
         schema = StructType.fromJson(entry.schema)
         paths = self.paths(list(entry.parts.values()))
+        if entry.split_by:
+            return _with_keys(self._partitions(paths, schema.add(entry.split_by, "string")), keys)
         rows = _with_keys(read_files(self.spark, paths, schema, entry.file_format), keys)
         if not entry.change_sets:
             return rows
@@ -133,6 +138,14 @@ class TableStore(Mapping[str, DataFrame]):
         changes = read_files(self.spark, self.paths(entry.change_sets), schema)
         return first_per_group(_with_keys(changes, keys), entry.key, [F.desc("_at")])
 
+    def _partitions(self, paths: list[str], schema: StructType) -> DataFrame:
+        """One partitioned scan for each write that some of the folders still come from."""
+        scans = [
+            self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+            for base, folders in groupby(sorted(paths), dirname)
+        ]
+        return reduce(DataFrame.union, scans) if scans else read_files(self.spark, [], schema)
+
     def _newest_version(self) -> int:
         names = Location(self.spark, f"{self.root}/_versions").names()
         return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
@@ -167,12 +180,16 @@ class Draft:
         entry.parts[folder.rpartition("/")[2]] = folder
         entry.split_by = None
 
-    def replace_parts(self, name: str, rows: DataFrame, label: str, keep_others: bool) -> None:
-        """Write one folder per value of column ``label``, in place of parts with those values."""
-        if not keep_others or name not in self.entries:
+    def replace_parts(
+        self, name: str, rows: DataFrame, label: str, replacing: Collection[str] | None = None
+    ) -> None:
+        """Write one folder per value of column ``label``, ``replacing`` some parts or else all."""
+        if replacing is None or name not in self.entries:
             self.entries[name] = StoredTable(rows.drop(label).schema.jsonValue(), split_by=label)
         if self.entries[name].split_by != label:
             raise ValueError(f"{name} is not split by {label}")
+        for value in replacing or ():
+            self.entries[name].parts.pop(value, None)
         folder = self._write(name, rows, split_by=label)
         self.wait(name)
         for child in Location(self._store.spark, f"{self._store.root}/{folder}").names():

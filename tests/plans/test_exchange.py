@@ -1,10 +1,26 @@
 import json
+import re
 
 from caselake.plans.exchange.json_exports import exchange_outcomes_json, export_case_files
-from caselake.plans.exchange.layout import ACCESS_PATHS, write_clustered_tables
+from caselake.plans.exchange.layout import (
+    ACCESS_PATHS,
+    read_links,
+    write_clustered_tables,
+    write_link_access_paths,
+)
+from caselake.sources.catalog import register_tables
 from caselake.sources.store import TableStore
 from caselake.sources.tables import open_tables
-from tests.support import client, contact, day, in_order, nulls_first, published_text, rows
+from tests.support import (
+    client,
+    contact,
+    day,
+    in_order,
+    nulls_first,
+    published_text,
+    rows,
+    session_setting,
+)
 
 
 def documents(spark, target, name):
@@ -40,7 +56,7 @@ def test_clustered_tables_keep_all_rows_in_access_order(spark, awkward_dir, targ
     write_clustered_tables(spark, awkward_dir, target)
     store, source = TableStore(spark, target), open_tables(spark, awkward_dir)
     for name in ACCESS_PATHS:
-        assert rows(store[name]) == rows(source[name])
+        assert rows(store[name], *source[name].columns) == rows(source[name])
     december = store.read_parts("service_events", ["2025-12"])
     assert all("month=2025-12" in path for path in december.inputFiles())
     assert {(on.year, on.month) for (on,) in rows(december, "service_date")} == {(2025, 12)}
@@ -49,3 +65,27 @@ def test_clustered_tables_keep_all_rows_in_access_order(spark, awkward_dir, targ
         files = [spark.read.parquet(path) for path in sorted(table.inputFiles())]
         written = [row for file in files for row in in_order(file, *order)]
         assert written == sorted(written, key=nulls_first)
+
+
+def test_a_filter_on_the_month_prunes_folders_in_the_store_and_in_sql(spark, tables, target):
+    events = [(1, None, day("2025-01-31")), (2, None, day("2025-02-01")), (3,)]
+    write_clustered_tables(spark, tables(service_events=events), target)
+    store = TableStore(spark, target)
+    register_tables(store, "clustered", ["service_events"])
+    for table in (store["service_events"], spark.table("clustered.service_events")):
+        february = table.where("month = '2025-02'")
+        assert rows(february, "service_id") == [(2,)] and table.count() == 3
+        plan = february._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^\]]*2025-02", plan)
+
+
+def test_reading_the_links_of_one_id_skips_most_rows(spark, tables, target):
+    links = [(n, n, n % 397, n % 101 or None) for n in range(4000)]
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        write_link_access_paths(spark, tables(client_services=links), target)
+    store = TableStore(spark, target)
+    for path, column, ids in (("worker", 3, [None, 5]), ("event", 2, [250]), ("event", 2, [-1])):
+        found = read_links(store, path, ids)
+        assert sorted(found.collect()) == [link for link in links if link[column] in ids]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.longMetric("numOutputRows").value() < len(links) / 3

@@ -62,7 +62,7 @@ def test_parts_cannot_be_read_alone_once_unsplit_rows_were_added(spark, target):
     store = TableStore(spark, target)
     with store.publish() as draft:
         halves = spark.range(4).withColumn("half", F.col("id") % 2)
-        draft.replace_parts("t", halves, "half", keep_others=False)
+        draft.replace_parts("t", halves, "half")
     assert rows(store.read_parts("t", ["1"])) == [(1,), (3,)]
     with store.publish() as draft:
         draft.append("t", spark.range(5, 6))
