@@ -183,6 +183,6 @@ def check_ids(
     return refuse(flagged, unknown_id=F.col("is_orphan")).drop("is_orphan")
 
 
-def check_client(forms: DataFrame, tables: Tables) -> DataFrame:
+def check_client(forms: DataFrame, tables: Tables, keep: Keep = materialize) -> DataFrame:
     """Refuse, as unknown_id, forms whose client does not exist."""
-    return check_ids(forms, tables, [ForeignKey("client_id", "client_records")])
+    return check_ids(forms, tables, [ForeignKey("client_id", "client_records")], keep)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from caselake.operators import forms
 from caselake.plans import ledger
 from caselake.schema import CLIENT_FIELDS, CLIENT_RECORDS, CONTACTS
-from caselake.sources.staging import materialize
-from caselake.sources.store import TableStore, open_for_update
+from caselake.sources.staging import Keep, materialize
+from caselake.sources.store import Draft, TableStore, open_for_update
 from caselake.sources.tables import Folder, Source, Tables
 
 
@@ -35,20 +35,35 @@ def create_keyed_clients(
     return _create(store, tables, forms.judge_client_forms(filled_in, require_key=True))
 
 
-def record_contacts(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
-    """Record service contacts, checking the sender's role, the values and that the ids exist."""
+def record_contacts(
+    spark: SparkSession, source: Source, target: Folder | None = None, before: str | None = None
+) -> DataFrame:
+    """Record service contacts, checking the sender's role, the values and that the ids exist.
+
+    With ``before``, requests received from that time on are left for a later run or a stream.
+    """
     store, tables = open_for_update(spark, source, target)
+    requests = ledger.unhandled_requests(store, tables, "add_contact")
+    if before:
+        requests = requests.where(F.col("received_at") < F.lit(before).cast("timestamp"))
     with store.publish() as draft:
-        ledger.copy_once(draft, tables, CONTACTS)
-        requests = ledger.unhandled_requests(store, tables, "add_contact")
-        parsed = forms.judge_contact_requests(requests, tables["app_user_roles"])
-        judged = materialize(forms.check_ids(parsed, tables, CONTACTS.foreign_keys))
-        valid = forms.accepted(judged).withColumn("entered_at", F.col("received_at"))
-        new = ledger.with_new_ids(draft, tables, CONTACTS, valid, forms.REQUEST_ORDER)
-        ledger.append_rows(draft, tables, CONTACTS, new)
-        values = new.select("request_id", CONTACTS.key, *forms.CONTACT_FIELDS, "notes_ref")
-        ledger.log_requests(draft, "contact_request", judged, values)
-    return store["contact_request_log"]
+        add_contacts(draft, tables, requests, "batch")
+    return store["contact_request_log"].drop("recorded_by")
+
+
+def add_contacts(
+    draft: Draft, tables: Tables, requests: DataFrame, recorded_by: str, keep: Keep = materialize
+) -> None:
+    """Append the valid ones of some unhandled requests to the contacts, and log them all."""
+    ledger.copy_once(draft, tables, CONTACTS)
+    parsed = forms.judge_contact_requests(requests, tables["app_user_roles"])
+    judged = keep(forms.check_ids(parsed, tables, CONTACTS.foreign_keys, keep))
+    valid = forms.accepted(judged).withColumn("entered_at", F.col("received_at"))
+    new = ledger.with_new_ids(draft, tables, CONTACTS, valid, forms.REQUEST_ORDER, keep)
+    ledger.append_rows(draft, tables, CONTACTS, new)
+    origin = F.lit(recorded_by).alias("recorded_by")
+    values = new.select("request_id", CONTACTS.key, *forms.CONTACT_FIELDS, "notes_ref", origin)
+    ledger.log_requests(draft, "contact_request", judged, values)
 
 
 def judge_new_clients(requests: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.forms import LINE_ORDER, distinct_requests, final_status, refused
-from caselake.operators.joins import union_all
+from caselake.operators.joins import narrowed, union_all
 from caselake.operators.sequences import number_rows
 from caselake.schema import Table
-from caselake.sources.staging import materialize
+from caselake.sources.staging import Keep, materialize
 from caselake.sources.store import Draft, TableStore
 from caselake.sources.tables import Tables, conform
 
@@ -25,9 +25,16 @@ LINE_EVIDENCE = ("file_id", "line_no", "line_text", "status")
 
 def unhandled_requests(store: TableStore, tables: Tables, *types: str) -> DataFrame:
     """The distinct requests of the given types that no job has logged in this store yet."""
-    requests = distinct_requests(tables["app_requests"], *types)
+    return unhandled(store, distinct_requests(tables["app_requests"], *types))
+
+
+def unhandled(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Those of ``requests`` that no batch job or stream has logged in this store yet."""
     logs = [store[name].select("request_id") for name in store if name.endswith("_request_log")]
-    return requests.join(union_all(logs), "request_id", "left_anti") if logs else requests
+    if not logs:
+        return requests
+    handled = narrowed(union_all(logs), requests, "request_id")
+    return requests.join(handled, "request_id", "left_anti")
 
 
 def last_id_used(draft: Draft, tables: Tables, table: Table) -> int:
@@ -44,7 +51,12 @@ def last_id_note(table: Table) -> str:
 
 
 def with_new_ids(
-    draft: Draft, tables: Tables, table: Table, rows: DataFrame, order: Sequence[str]
+    draft: Draft,
+    tables: Tables,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str],
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Give ``rows`` the next consecutive ids of ``table``; a deleted row's id is not reused.
 
@@ -52,7 +64,7 @@ def with_new_ids(
     """
     last = last_id_used(draft, tables, table)
     draft.notes[last_id_note(table)] = last + rows.count()
-    return materialize(number_rows(rows.drop(table.key), order, table.key, last + 1))
+    return keep(number_rows(rows.drop(table.key), order, table.key, last + 1))
 
 
 def copy_once(draft: Draft, tables: Tables, table: Table) -> None:

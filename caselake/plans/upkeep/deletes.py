@@ -21,7 +21,7 @@ from caselake.schema import (
 )
 from caselake.sources.staging import materialize
 from caselake.sources.store import Draft, open_for_update
-from caselake.sources.tables import Folder, Source, Tables
+from caselake.sources.tables import Folder, Source, Tables, conform
 
 
 def delete_events_cascade(
@@ -52,16 +52,23 @@ def delete_events_cascade(
 
 
 def delete_clients(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
-    """Carry out delete requests: a client with service links stays, others go with their scores."""
+    """Carry out delete requests: a client with service links stays, others go with their scores.
+
+    Gives each client's latest verdict. Asking again for a deleted client leaves it as deleted.
+    """
     store, tables = open_for_update(spark, source, target)
     requests = ledger.unhandled_requests(store, tables, "delete_client")
     verdicts = materialize(judge_deletes(tables, CLIENT_RECORDS, requests))
     doomed = verdicts.where(F.col("status") == "deleted").select("client_id")
     lost = count_by(tables[OUTCOMES.name], "client_id", "n_outcomes_removed")
     log = verdicts.join(lost.join(doomed, "client_id"), "client_id", "left")
+    if "client_deletions" in store:
+        gone = store["client_deletions"].where(F.col("status") == "deleted")
+        repeated = gone.select("client_id", F.lit("unknown").alias("status"))
+        log = log.join(repeated, repeated.columns, "left_anti")
     with store.publish() as draft:
         draft.append("delete_request_log", requests.select("request_id", "client_id"))
-        draft.append("client_deletions", log.fillna(0, "n_outcomes_removed"))
+        draft.merge("client_deletions", log.fillna(0, "n_outcomes_removed"), ["client_id"])
         _shrink(draft, tables, delete_rows(tables, CLIENT_RECORDS, doomed))
     return store["client_deletions"]
 
@@ -83,5 +90,5 @@ def delete_staff_restrict(
 def _shrink(draft: Draft, tables: Tables, remaining: dict[str, DataFrame]) -> None:
     """Replace tables by what remains of them, noting their ids so that none is given out again."""
     for name, rows in remaining.items():
-        draft.replace(name, rows)
+        draft.replace(name, conform(rows, TABLES[name]))
         ledger.last_id_used(draft, tables, TABLES[name])

@@ -1,8 +1,12 @@
-"""Edits to client records. A form always overwrites all six fields, so an omitted one is erased."""
+"""Edits to client records. A form always overwrites all six fields, so an omitted one is erased.
+
+Each request is judged once, against the table as it then stands. The form that won is stored with
+its time, so that an older one which is delivered late cannot overwrite it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.functions.text import clean_lower
@@ -13,25 +17,21 @@ from caselake.operators.ranking import first_per_group
 from caselake.operators.sequences import in_order
 from caselake.plans import ledger
 from caselake.schema import CLIENT_FIELDS, CLIENT_RECORDS
-from caselake.sources.staging import materialize
-from caselake.sources.store import open_for_update
+from caselake.sources.staging import Keep, materialize
+from caselake.sources.store import Draft, open_for_update
 from caselake.sources.tables import Folder, Source, conform, open_tables
 
 
 def update_clients(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Apply each client's last valid edit, and give all clients with the request that won."""
     store, tables = open_for_update(spark, source, target)
-    requests = forms.distinct_requests(tables["app_requests"], "update_client")
-    edits = forms.judge_client_edits(requests, tables["app_user_roles"])
-    judged = materialize(forms.check_client(edits, tables))
-    winners = latest_edits(forms.accepted(judged))
+    requests = ledger.unhandled_requests(store, tables, "update_client")
     with store.publish() as draft:
+        winners = settle_edits(draft, tables, requests)
         draft.replace("client_records", overwrite_fields(tables["client_records"], winners))
-        invalid = forms.refused(judged).select("client_id", *ledger.REQUEST_EVIDENCE)
-        draft.replace("client_edit_quarantine", invalid)
     return (
         store["client_records"]
-        .join(winners.select("client_id", "request_id"), "client_id", "left")
+        .join(store["client_edits"].select("client_id", "request_id"), "client_id", "left")
         .select("client_id", *CLIENT_FIELDS, "request_id")
     )
 
@@ -46,20 +46,23 @@ def upsert_clients_by_key(
     """
     store, tables = open_for_update(spark, source, target)
     clients = tables["client_records"]
-    requests = forms.distinct_requests(tables["app_requests"], "create_client")
+    requests = ledger.unhandled_requests(store, tables, "create_client")
     filled_in = forms.request_forms(requests, CLIENT_FIELDS)
     judged = materialize(forms.judge_client_forms(filled_in, require_key=True))
-    matched = materialize(_match_by_key(forms.accepted(judged), clients))
+    sent = forms.accepted(judged).select(_match_key(), *CLIENT_FIELDS, *forms.REQUEST_ORDER)
     change = F.col("change")
     with store.publish() as draft:
+        _log(draft, "client_upsert", judged)
+        latest = first_per_group(sent, ["match_key"], forms.newest_request_first())
+        winners = newer_than_stored(draft, "client_upserts", latest, "match_key")
+        matched = materialize(_match_by_key(winners, clients))
         unknown = matched.where(change == "inserted").withColumn("is_active", F.lit(True))
         new = ledger.with_new_ids(draft, tables, CLIENT_RECORDS, unknown, ["request_id"])
         edited = overwrite_fields(clients, matched.where(change == "updated"))
         draft.replace("client_records", edited.unionByName(conform(new, CLIENT_RECORDS)))
-        invalid = forms.refused(judged).select(*ledger.REQUEST_EVIDENCE)
-        draft.replace("client_upsert_quarantine", invalid)
-    merged = union_all([matched.where(change != "inserted"), new])
-    return merged.select("match_key", "client_id", "change", *CLIENT_FIELDS)
+        merged = matched.where(change != "inserted").unionByName(new.drop("is_active"))
+        draft.merge("client_upserts", merged, ["match_key"])
+    return store["client_upserts"].select("match_key", "client_id", "change", *CLIENT_FIELDS)
 
 
 def housing_status_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,6 +95,31 @@ def housing_status_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def settle_edits(
+    draft: Draft, tables: Tables, requests: DataFrame, keep: Keep = materialize
+) -> DataFrame:
+    """Judge and log some unhandled edit requests, and return those that are to take effect."""
+    edits = forms.judge_client_edits(requests, tables["app_user_roles"])
+    judged = keep(forms.check_client(edits, tables, keep))
+    _log(draft, "client_edit", judged, "client_id")
+    latest = latest_edits(forms.accepted(judged))
+    winners = newer_than_stored(draft, "client_edits", latest, "client_id", keep)
+    draft.merge("client_edits", winners, ["client_id"])
+    return winners
+
+
+def newer_than_stored(
+    draft: Draft, name: str, sent: DataFrame, key: str, keep: Keep = materialize
+) -> DataFrame:
+    """The forms in ``sent`` that no later one with their ``key`` in table ``name`` overrules."""
+    if name not in draft.entries:
+        return sent
+    sent, time = keep(sent), F.struct(*forms.REQUEST_ORDER)
+    stored = draft.read(name, sent.select(key)).select(key, time.alias("stored_time"))
+    is_newer = F.col("stored_time").isNull() | (time > F.col("stored_time"))
+    return keep(sent.join(stored, key, "left").where(is_newer).drop("stored_time"))
+
+
 def latest_edits(edits: DataFrame) -> DataFrame:
     """The edit that overrules all others to the same client."""
     values = edits.select("client_id", *CLIENT_FIELDS, *forms.REQUEST_ORDER)
@@ -106,17 +134,21 @@ def overwrite_fields(clients: DataFrame, edits: DataFrame) -> DataFrame:
     return conform(clients.join(boxed, "client_id", "left").withColumns(fields), CLIENT_RECORDS)
 
 
-def _match_by_key(valid: DataFrame, clients: DataFrame) -> DataFrame:
-    match_key = clean_lower(F.col("external_client_key")).alias("match_key")
+def _log(draft: Draft, name: str, judged: DataFrame, *more_evidence: str) -> None:
+    draft.append(f"{name}_request_log", judged.select("request_id", forms.final_status()))
+    invalid = forms.refused(judged).select(*more_evidence, *ledger.REQUEST_EVIDENCE)
+    draft.append(f"{name}_quarantine", invalid)
+
+
+def _match_key() -> Column:
+    return clean_lower(F.col("external_client_key")).alias("match_key")
+
+
+def _match_by_key(sent: DataFrame, clients: DataFrame) -> DataFrame:
     fields = F.struct(*CLIENT_FIELDS)
-    sent = valid.select(match_key, *CLIENT_FIELDS, *forms.REQUEST_ORDER)
-    stored = clients.select(match_key, "client_id", fields.alias("stored"))
+    stored = clients.select(_match_key(), "client_id", fields.alias("stored"))
     change = first_that_applies(
         {"inserted": F.col("client_id").isNull(), "unchanged": fields == F.col("stored")}, "updated"
     )
-    return (
-        first_per_group(sent, ["match_key"], forms.newest_request_first())
-        .join(first_per_group(stored, ["match_key"], ["client_id"]), "match_key", "left")
-        .withColumn("change", change)
-        .drop("stored")
-    )
+    oldest = first_per_group(stored, ["match_key"], ["client_id"])
+    return sent.join(oldest, "match_key", "left").withColumn("change", change).drop("stored")

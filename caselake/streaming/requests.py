@@ -1,38 +1,66 @@
-"""Jobs on the stream of requests, whose deliveries can be repeated and days late."""
+"""Jobs on the stream of requests, whose deliveries can be repeated and days late.
+
+They keep no streaming state. What has been handled is in the target's logs, which the batch jobs
+share, so a request is applied once whichever job sees it first.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.functions.values import month_start
 from caselake.operators import forms
+from caselake.operators.joins import count_by
 from caselake.plans import ledger
 from caselake.plans.accounts.changes import read_logins
-from caselake.plans.upkeep.edits import latest_edits, overwrite_fields
-from caselake.schema import CLIENT_FIELDS, CLIENT_RECORDS, CONTACTS
-from caselake.sources.store import open_for_update, open_store
-from caselake.sources.tables import Folder, Source
-from caselake.streaming.runner import Batch, Pace, first_deliveries, request_stream, run_stream
+from caselake.plans.dashboard.feeds import org_months
+from caselake.plans.dashboard.stored_view import BOOKKEEPING, recount_months, stale_months
+from caselake.plans.intake.requests import add_contacts
+from caselake.plans.upkeep.edits import overwrite_fields, settle_edits
+from caselake.schema import CLIENT_FIELDS, CLIENT_RECORDS
+from caselake.sources.store import Draft, TableStore, open_for_update, open_store
+from caselake.sources.tables import Folder, Source, Tables
+from caselake.streaming.runner import Batch, Pace, request_stream, run_stream
+
+MONTHLY_VIEW = "monthly_contacts"
+_VIEW_VERSION = f"{MONTHLY_VIEW}.current_at"
 
 
 def stream_record_contacts(
     spark: SparkSession, source: Source, target: Folder | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Record each valid contact request exactly once, and quarantine the others with a reason."""
+    """Add each valid request to the contacts exactly once, and quarantine the others."""
+    store, tables = open_for_update(spark, source, target)
+    deliveries = request_stream(spark, source, "add_contact", pace)
+    run_stream(deliveries, store, "record_contacts", partial(_record, store, tables), pace)
+    recorded = store["contact_request_log"].where(F.col("status") == forms.ACCEPTED)
+    return recorded.select("request_id", *forms.CONTACT_FIELDS, "notes_ref")
+
+
+def stream_contacts_into_feeds(
+    spark: SparkSession, source: Source, target: Folder | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Record streamed contacts, and publish the monthly figures together with every batch.
+
+    The figures cover the whole contact table. ``batch_contacts`` and ``streamed_contacts`` tell
+    how many of a month's contacts came from requests through ``record_contacts`` and a stream.
+    """
     store, tables = open_for_update(spark, source, target)
-    columns = ["request_id", *forms.CONTACT_FIELDS, "notes_ref"]
 
-    def record(batch: Batch) -> None:
-        parsed = forms.judge_contact_requests(batch.rows, tables["app_user_roles"])
-        judged = batch.keep(forms.check_ids(parsed, tables, CONTACTS.foreign_keys, batch.keep))
-        valid = forms.accepted(judged).select(*columns, F.col("received_at").alias("entered_at"))
-        batch.draft.append("recorded_contacts", valid)
-        invalid = forms.refused(judged).select(*ledger.REQUEST_EVIDENCE)
-        batch.draft.append("recorded_contacts_quarantine", invalid)
+    def record_and_count(batch: Batch) -> None:
+        _record(store, tables, batch)
+        _refresh_view(store, batch.draft)
 
-    requests = first_deliveries(request_stream(spark, source, "add_contact", pace))
-    run_stream(requests, store, "record_contacts", record, pace)
-    return store["recorded_contacts"].select(columns)
+    deliveries = request_stream(spark, source, "add_contact", pace)
+    run_stream(deliveries, store, "contacts_into_feeds", record_and_count, pace)
+    # Another job may have changed the contacts while the stream had nothing new.
+    if store.notes[_VIEW_VERSION] < store.version:
+        with store.publish() as draft:
+            _refresh_view(store, draft)
+    return store[MONTHLY_VIEW].drop(*BOOKKEEPING).orderBy(F.desc("month_start"))
 
 
 def stream_client_updates(
@@ -47,15 +75,10 @@ def stream_client_updates(
 
     def merge(batch: Batch) -> None:
         ledger.copy_once(batch.draft, tables, CLIENT_RECORDS)
-        requests = forms.distinct_requests(batch.rows, "update_client")
-        edits = forms.accepted(forms.judge_client_edits(requests, tables["app_user_roles"]))
-        rivals = batch.with_stored("client_edits", latest_edits(edits), "client_id")
-        winners = batch.keep(latest_edits(rivals))
+        requests = ledger.unhandled(store, forms.distinct_requests(batch.rows, "update_client"))
+        winners = settle_edits(batch.draft, tables, requests, batch.keep)
         touched = batch.draft.read("client_records", winners.select("client_id"))
-        edited = batch.keep(overwrite_fields(touched, winners))
-        batch.draft.merge("client_records", edited, ["client_id"])
-        applied = winners.join(edited, "client_id", "left_semi")
-        batch.draft.merge("client_edits", applied, ["client_id"])
+        batch.draft.merge("client_records", overwrite_fields(touched, winners), ["client_id"])
 
     requests = request_stream(spark, source, "update_client", pace)
     run_stream(requests, store, "client_updates", merge, pace)
@@ -80,16 +103,44 @@ def stream_failed_logins(
         .where(F.col("email").isNotNull() & ~F.col("password_ok"))
         .select("request_id", "received_at", "email")
     )
-    bursts = (
-        first_deliveries(failures)
-        .groupBy("email", F.window("received_at", window, slide))
-        .agg(F.count("*").alias("n_failures"))
-        .where(F.col("n_failures") >= min_failures)
-        .select("email", F.col("window.start").alias("window_start"), "n_failures")
-    )
+    key = ["email", "window_start"]
 
     def alert(batch: Batch) -> None:
-        batch.draft.merge("login_alerts", batch.rows, ["email", "window_start"])
-
-    run_stream(bursts, store, "failed_logins", alert, pace)
+        draft, new = batch.draft, batch.rows.dropDuplicates(["request_id"])
+        if "failed_logins" in draft.entries:
+            seen = draft.read("failed_logins", new.select("request_id"))
+            new = batch.keep(new.join(seen, "request_id", "left_anti"))
+        draft.append("failed_logins", new.select("request_id"))
+        start = F.window("received_at", window, slide)["start"].alias("window_start")
+        counts = count_by(new.select("email", start), key, "n_failures")
+        totals = batch.with_stored("failure_counts", counts, *key).groupBy(key)
+        totals = batch.keep(totals.agg(F.sum("n_failures").alias("n_failures")))
+        draft.merge("failure_counts", totals, key)
+        draft.merge("login_alerts", totals.where(F.col("n_failures") >= min_failures), key)
+
+    run_stream(failures, store, "failed_logins", alert, pace)
     return store["login_alerts"]
+
+
+def _record(store: TableStore, tables: Tables, batch: Batch) -> None:
+    requests = ledger.unhandled(store, forms.distinct_requests(batch.rows, "add_contact"))
+    add_contacts(batch.draft, tables, requests, "stream", batch.keep)
+
+
+def _refresh_view(store: TableStore, draft: Draft) -> None:
+    contacts, recorded_by = draft.read("contacts"), F.col("recorded_by")
+    added = (
+        draft.read("contact_request_log")
+        .groupBy(month_start())
+        .agg(
+            F.count_if(recorded_by == "batch").alias("batch_contacts"),
+            F.count_if(recorded_by == "stream").alias("streamed_contacts"),
+        )
+    )
+
+    def figures(rows: DataFrame, *more: Column) -> DataFrame:
+        return org_months(rows, *more).join(added, "month_start", "left").fillna(0)
+
+    months = stale_months(store.get(MONTHLY_VIEW), contacts)
+    recount_months(draft, MONTHLY_VIEW, contacts, months, figures)
+    draft.notes[_VIEW_VERSION] = draft.version

@@ -25,7 +25,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _SETTINGS_LOCK = threading.Lock()
-_DELIVERY_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -48,12 +47,12 @@ class Batch:
         """A stored table as it stands; None before its first write."""
         return self.draft.read(name) if name in self.draft.entries else None
 
-    def with_stored(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+    def with_stored(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
         """``rows`` together with the rows of a stored table that have the same ``key``."""
         if name not in self.draft.entries:
             return rows
         rows = self.keep(rows)
-        return rows.union(self.draft.read(name, rows.select(key)).select(rows.columns))
+        return rows.union(self.draft.read(name, rows.select(*key)).select(rows.columns))
 
 
 def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace) -> DataFrame:
@@ -76,13 +75,6 @@ def request_stream(spark: SparkSession, source: Source, request_type: str, pace:
     return deliveries.where(F.col("request_type") == request_type)
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each request once. Copies are thinned out per shard first, in case one request floods in."""
-    sharded = deliveries.withColumn("_shard", F.spark_partition_id() % _DELIVERY_SHARDS)
-    thinned = sharded.dropDuplicates(["request_id", "_shard"])
-    return thinned.dropDuplicates(["request_id"]).drop("_shard")
-
-
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Stamp rows with their micro-batch's time, for :func:`is_new_group`."""
     return stream.withColumn("_batch_time", F.current_timestamp())
