@@ -1,11 +1,11 @@
-"""Changes of ids, carried into every reporting table that points to them."""
+"""Changes of ids, carried into every table that points to them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.operators.cascades import change_keys, judge_key_changes
+from caselake.operators.cascades import change_keys, judge_key_changes, remap
 from caselake.operators.forms import newest_request_first
 from caselake.operators.graphs import follow_pointers
 from caselake.operators.joins import lookup, lookup_each, union_all
@@ -26,13 +26,11 @@ from caselake.sources.store import Draft, open_for_update
 from caselake.sources.tables import Folder, Source, conform, open_tables
 
 
-def rekey_clients(
-    spark: SparkSession, source: Source, target: Folder | None = None, contacts_too: bool = False
-) -> DataFrame:
-    """Change client ids as requested, in links and assessments too, and list the rows changed.
+def rekey_clients(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+    """Change client ids as requested, in links, assessments and contacts too, and list the rows.
 
     A change is refused if the client is unknown, the new id is taken, or another request of the
-    run names the same old or new id. Contacts follow only with ``contacts_too``.
+    run names the same old or new id.
     """
     store, tables = open_for_update(spark, source, target)
     requests = ledger.unhandled_requests(store, tables, "rekey_client").select(
@@ -40,13 +38,16 @@ def rekey_clients(
     )
     judged = materialize(judge_key_changes(tables["client_records"], CLIENT_RECORDS, requests))
     applied = judged.where(F.col("status") == "applied")
-    children = [CLIENT_SERVICES, OUTCOMES, *([CONTACTS] if contacts_too else [])]
+    children = [CLIENT_SERVICES, OUTCOMES, CONTACTS]
     moved = union_all(
         _moved_rows(tables[table.name], table, applied) for table in (CLIENT_RECORDS, *children)
     )
     with store.publish() as draft:
         for name, rows in change_keys(tables, CLIENT_RECORDS, applied, children).items():
             draft.replace(name, rows)
+        if "client_edits" in store:
+            edits = store["client_edits"].join(tables["client_records"], "client_id", "left_semi")
+            draft.replace("client_edits", remap(edits, "client_id", applied))
         draft.append("rekey_request_log", requests)
         draft.append("rekey_quarantine", judged.where(F.col("status") != "applied"))
         draft.append("rekeyed_rows", moved)
@@ -55,13 +56,13 @@ def rekey_clients(
 
 
 def renumber_events_and_staff(
-    spark: SparkSession, source: Source, target: Folder | None = None, contacts_too: bool = False
+    spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:
-    """Give events and workers gapless ids in date order, and return the links under those ids.
+    """Give events and workers gapless ids in date order, and list links and contacts under them.
 
-    A link's unknown id becomes null, since it could now point to a stranger. The maps from old
-    to new ids are published with the tables. Contacts keep their old worker ids unless
-    ``contacts_too`` is set, which it must be if they are to be read with the new worker table.
+    An unknown id in a link or contact becomes null, since it could now point to a stranger. A
+    contact's ``service_id`` refers to the catalog and stays. The maps from old to new ids are
+    published with the tables.
     """
     store, tables = open_for_update(spark, source, target)
     with store.publish() as draft:
@@ -70,10 +71,12 @@ def renumber_events_and_staff(
             for table, date in ((STAFF_RECORDS, "hire_date"), (SERVICE_EVENTS, "service_date"))
         }
         draft.replace("client_services", _relinked(tables["client_services"], new_ids))
-        if contacts_too:
-            workers = {"staff_id": new_ids["staff_id"]}
-            draft.replace("contacts", _relinked(tables["contacts"], workers))
-    return store["client_services"]
+        workers = {"staff_id": new_ids["staff_id"]}
+        draft.replace("contacts", _relinked(tables["contacts"], workers))
+    return union_all(
+        store[name].select(F.lit(name).alias("table_name"), *CLIENT_SERVICES.columns)
+        for name in ("client_services", "contacts")
+    )
 
 
 def resolve_rekey_chains(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,4 +13,5 @@ FROM (
     SELECT 'client_records' AS table_name, client_id AS row_key, client_id FROM client_records
     UNION ALL SELECT 'client_services', client_service_id, client_id FROM client_services
     UNION ALL SELECT 'outcomes', outcome_id, client_id FROM outcomes
+    UNION ALL SELECT 'contacts', client_service_id, client_id FROM contacts
 ) JOIN applied USING (client_id)

@@ -104,14 +104,14 @@ def test_renumbering_writes_parents_and_maps(run):
     assert rows(store["staff_id_map"]) == [(7, 2, 1), (8, 1, 1)]
 
 
-def test_contacts_follow_new_ids_on_request(run):
+def test_contacts_follow_new_ids(run):
     sent = request(1, "rekey_client", client_id=2, new_client_id=200)
-    store = run(keys.rekey_clients, sent, contacts_too=True)
+    store = run(keys.rekey_clients, sent)
     assert rows(store["contacts"], "client_id") == [(200,)]
 
 
-def test_contacts_follow_renumbered_workers_on_request(run):
-    store = run(keys.renumber_events_and_staff, contacts_too=True)
+def test_contacts_follow_renumbered_workers(run):
+    store = run(keys.renumber_events_and_staff)
     assert rows(store["contacts"], "staff_id", "service_id") == [(2, 1)]
 
 
