@@ -1,4 +1,4 @@
-"""The history of each client id, worked out group by group."""
+"""The histories of client ids that rekeys tie together, worked out group by group."""
 
 from __future__ import annotations
 
@@ -15,13 +15,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from caselake.operators.joins import union_all
 from caselake.plans.recovery.id_groups import TIME
-from caselake.sources.tables import Tables
 
 # Send the task code along with the tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STATE = pa.struct(
-    {"set_by": pa.int64(), "in_use": pa.bool_(), "final_id": pa.int64(), "deleted": pa.bool_()}
+    {
+        "set_by": pa.int64(),
+        "in_use": pa.bool_(),
+        "linked": pa.bool_(),
+        "final_id": pa.int64(),
+        "deleted": pa.bool_(),
+    }
 )
 _HISTORY = pa.schema(
     {"client_id": pa.int64(), "at": pa.int64(), "request_id": pa.int64(), "state": _STATE}
@@ -29,18 +34,14 @@ _HISTORY = pa.schema(
 _BATCH_ROWS = 10_000
 
 
-def id_histories(steps: DataFrame, tables: Tables) -> DataFrame:
-    """The ``state`` of each id in the bounded groups of ``steps``, whenever it changes.
+def group_histories(steps: DataFrame, starts: DataFrame) -> DataFrame:
+    """The history of each id in the bounded groups of ``steps``.
 
-    An id's first row has a null time. A state tells which request it was ``set_by``, whether the
-    id is ``in_use``, the ``final_id`` that the rows under it end up with, and whether their client
-    is ``deleted`` on the way.
+    ``starts`` tells which ids are ``stored`` and ``linked`` before the first step.
     """
     both_ids = F.explode(F.array("client_id", "new_client_id")).alias("client_id")
     ids = steps.select("id_group", both_ids).dropna().distinct()
-    stored = tables["client_records"].select("client_id", F.lit(True).alias("stored"))
-    linked = tables["client_services"].select("client_id", F.lit(True).alias("linked")).distinct()
-    starts = ids.join(stored, "client_id", "left").join(linked, "client_id", "left")
+    starts = ids.join(starts, "client_id", "left")
     return (
         union_all([starts.withColumn("request_type", F.lit("start")), steps])
         .repartition("id_group")
@@ -58,7 +59,7 @@ def _partition_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _successes(steps: Iterable[dict]) -> Iterator[dict]:
-    """The starts, and the requests that succeed, going forward in time."""
+    """The starts and the requests that succeed, each with those of its ids that are then linked."""
     in_use, linked = set(), set()
     for step in steps:
         kind, old, new = step["request_type"], step["client_id"], step["new_client_id"]
@@ -76,7 +77,7 @@ def _successes(steps: Iterable[dict]) -> Iterator[dict]:
                     ids.add(new)
         else:
             continue
-        yield step
+        yield {**step, "linked_ids": linked & {old, new}}
 
 
 def _states(successes: list[dict]) -> Iterator[dict]:
@@ -88,6 +89,7 @@ def _states(successes: list[dict]) -> Iterator[dict]:
 
     def after(step: dict, client_id: int, in_use: bool) -> dict:
         state = {"set_by": step["request_id"], "in_use": in_use, **fate(client_id)}
+        state["linked"] = client_id in step["linked_ids"]
         return {**step, "client_id": client_id, "state": state}
 
     for step in reversed(successes):

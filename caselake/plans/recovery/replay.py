@@ -1,37 +1,38 @@
-"""Replaying the request log with the outcome of handling one request at a time.
+"""Recovering the tables from the request log.
 
-Requests are not in fact handled one at a time. Only two things depend on order: which accounts are
-open, and which client ids are in use. Once those histories are known, every other request merely
-looks up its sender and its client as of its own time, so all of them are judged at once.
+The rules are those of the single jobs, each request seeing the effects of all earlier ones. A new
+client gets the id after the highest that was ever in use, so a valid create is never refused
+because of a rekey. A rekey takes the client's links, assessments and contacts along. A delete
+leaves the contacts in place, as ``delete_clients`` does.
 
-The rules are those of the single jobs, with three points where order matters:
-
-* New ids come from one sequence per table, which a rekey does not advance. A create whose id has
-  meanwhile been taken by a rekey is refused.
-* A rekey takes the client's contacts along too, or those recorded before it would be stranded.
-* A delete leaves the client's contacts in place, as ``delete_clients`` does.
+A replay saves its verdicts, and then each large table that it has to rewrite, under working names
+in the target. Its last version puts them all in place at once. A stopped replay goes on from the
+last thing saved, unless another job has changed the target since.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators import forms
-from caselake.operators.joins import lookup, union_all
-from caselake.operators.sequences import as_of, number_rows
+from caselake.operators.joins import union_all
 from caselake.plans import ledger
 from caselake.plans.accounts import changes as accounts
-from caselake.plans.intake.requests import judge_new_clients
-from caselake.plans.recovery.id_changes import id_histories
-from caselake.plans.recovery.id_groups import TIME, bounded_groups
-from caselake.plans.upkeep.edits import latest_edits, overwrite_fields
-from caselake.schema import APP_USER_ROLES, APP_USERS, CLIENT_RECORDS, CONTACTS
+from caselake.plans.recovery.id_groups import TIME
+from caselake.plans.recovery.id_histories import followed
+from caselake.plans.recovery.verdicts import judge_writes, of_type, readdressed
+from caselake.plans.upkeep.edits import latest_edits, newer_than_stored, overwrite_fields
+from caselake.schema import (
+    APP_USER_ROLES,
+    APP_USERS,
+    CLIENT_RECORDS,
+    CLIENT_SERVICES,
+    CONTACTS,
+    OUTCOMES,
+)
 from caselake.sources.staging import materialize
-from caselake.sources.store import Draft, open_for_update
+from caselake.sources.store import Draft, TableStore, open_for_update
 from caselake.sources.tables import Folder, Source, Tables, conform
 
 WRITE_TYPES = (
@@ -45,6 +46,11 @@ WRITE_TYPES = (
 )
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
+# A working name ends in this, which also keeps its files under the folder of their table.
+_WORKING = "/replayed"
+_VERDICTS, _HISTORIES = f"request_verdicts{_WORKING}", f"client_id_histories{_WORKING}"
+_SAVED_AT = "replay.saved_at_version"
+
 
 def replay_request_log(
     spark: SparkSession,
@@ -56,161 +62,119 @@ def replay_request_log(
 ) -> DataFrame:
     """Recover the tables by applying every logged write in time order, and give each one's status.
 
-    The tables and the list of handled requests are published together, so a stopped replay
-    resumes where its last version ended. Every version rewrites the tables, so by default there
-    is just one; ``days_per_version`` saves progress more often. A version also ends early if more
-    than ``max_dependent_requests`` id changes hang together, since one task has to judge those.
-    ``until`` recovers the tables as they were at that time.
+    Refused requests go to ``replay_quarantine``. ``until`` recovers the tables as they were at
+    that time, and ``days_per_version`` publishes their states on the way as well. No task judges
+    more than ``max_dependent_requests`` id changes at a time; this affects no result.
     """
     store, tables = open_for_update(spark, source, target)
+    if store.notes.get(_SAVED_AT) == store.version and _all_by(store[_VERDICTS], until):
+        _apply_verdicts(store, tables)
     finished = False
     while not finished:
-        pending = ledger.unhandled_requests(store, tables, *WRITE_TYPES)
-        if until:
-            pending = pending.where(F.col("received_at") <= F.lit(until).cast("timestamp"))
+        pending = ledger.unhandled_requests(store, tables, *WRITE_TYPES).where(_is_by(until))
         pending = materialize(pending.withColumn("at", F.unix_micros("received_at")))
+        if "replay_request_log" in store and pending.isEmpty():
+            break
         due = _in_first_days(pending, days_per_version) if days_per_version else F.lit(True)
-        with store.publish() as draft:
-            applied_all = _apply(draft, tables, pending.where(due), max_dependent_requests)
-        finished = applied_all and pending.where(~due).isEmpty()
+        _save_verdicts(store, tables, pending.where(due), max_dependent_requests)
+        _apply_verdicts(store, tables)
+        finished = pending.where(~due).isEmpty()
     return store["replay_request_log"]
 
 
+def _is_by(time: str | None) -> Column:
+    return F.col("received_at") <= F.lit(time).cast("timestamp") if time else F.lit(True)
+
+
+def _all_by(requests: DataFrame, time: str | None) -> bool:
+    return requests.where(~_is_by(time)).isEmpty()
+
+
 def _in_first_days(requests: DataFrame, days: int) -> Column:
     first = requests.agg(F.min("at")).first()[0] or 0
     return F.col("at") < first + max(days, 1) * _MICROS_PER_DAY
 
 
-def _apply(draft: Draft, tables: Tables, requests: DataFrame, max_group: int) -> bool:
-    """Apply the requests up to where a group of id changes gets too large; true if that is all."""
-    client_note, user_note = ledger.last_id_note(CLIENT_RECORDS), ledger.last_id_note(APP_USERS)
-    if client_note not in draft.notes:
-        ledger.last_id_used(draft, tables, CLIENT_RECORDS)
-    first_user_id = ledger.last_id_used(draft, tables, APP_USERS) + 1
-    # Each half is a long chain of small Spark jobs, and neither needs the other.
-    with ThreadPoolExecutor(1) as pool:
-        judge = inheritable_thread_target(requests.sparkSession)(_judge_by_account)
-        other_half = pool.submit(judge, requests, tables, first_user_id)
-        id_changes = _judge_id_changes(requests, draft.notes[client_note] + 1)
-        complete = forms.accepted(id_changes)
-        steps, horizon = bounded_groups(complete, tables["client_records"], max_group)
-        in_reach = F.lit(True) if horizon is None else F.array(*TIME) < horizon
-        states = materialize(id_histories(steps.where(in_reach), tables))
-    registrations, logins, guarded = (judged.where(in_reach) for judged in other_half.result())
-    id_changes = id_changes.where(in_reach)
-
-    opened = forms.accepted(registrations)
-    _write_accounts(draft, tables, opened, forms.accepted(logins))
-    client_requests = _judge_as_of(union_all([id_changes, guarded]), tables, states)
-    _write_clients(draft, tables, forms.accepted(client_requests), states)
-    log = union_all(
-        judged.select("request_id", "request_type", forms.final_status())
-        for judged in (registrations, logins, client_requests)
-    )
-    draft.append("replay_request_log", log)
-    draft.notes[user_note] += opened.count()
-    draft.notes[client_note] += forms.accepted(_of_type(id_changes, "create_client")).count()
-    return horizon is None
-
-
-def _of_type(requests: DataFrame, *types: str) -> DataFrame:
-    return requests.where(F.col("request_type").isin(*types))
-
-
-def _numbered(judged: DataFrame, key: str, first_id: int) -> DataFrame:
-    """``judged`` requests, the accepted ones with consecutive ids in column ``key``."""
-    numbered = number_rows(forms.accepted(judged).drop(key), TIME, key, first_id)
-    return union_all([materialize(numbered), forms.refused(judged).drop(key)])
-
-
-def _judge_id_changes(requests: DataFrame, first_client_id: int) -> DataFrame:
-    """Judge creates, deletes and rekeys on all but the state of their ids."""
-    creates = judge_new_clients(_of_type(requests, "create_client")).drop("new_client_id", "body")
-    is_rekey = F.col("request_type") == "rekey_client"
-    others = _of_type(requests, "delete_client", "rekey_client").drop("body")
-    others = others.withColumn("new_client_id", F.when(is_rekey, F.col("new_client_id")))
-    lacks_id = F.col("client_id").isNull() | (is_rekey & F.col("new_client_id").isNull())
-    return union_all(
-        [
-            _numbered(materialize(creates), "client_id", first_client_id),
-            forms.refuse(others, no_client_id=lacks_id),
-        ]
-    )
-
-
-def _judge_by_account(
-    requests: DataFrame, tables: Tables, first_user_id: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Judge registrations, sign-ins, and edits and contacts on all but their client."""
-    users = tables["app_users"]
-    registrations = accounts.judge_registrations(_of_type(requests, *accounts.OPENING_ROLES), users)
-    registrations = _numbered(registrations, "user_id", first_user_id)
-    opened = forms.accepted(registrations)
-    logins = _judge_logins(_of_type(requests, "login"), users, opened)
-    grants = union_all([tables["app_user_roles"], opened])
-    edits = forms.judge_client_edits(_of_type(requests, "update_client"), grants)
-    contacts = forms.judge_contact_requests(_of_type(requests, "add_contact"), grants)
-    unchanging = [key for key in CONTACTS.foreign_keys if key.column != "client_id"]
-    guarded = union_all([edits, forms.check_ids(contacts, tables, unchanging)])
-    return registrations, materialize(logins.drop("body")), materialize(guarded.drop("body"))
-
-
-def _judge_logins(requests: DataFrame, users: DataFrame, opened: DataFrame) -> DataFrame:
-    """An account is unknown until the request that opens it."""
-    logins = accounts.judge_logins(requests, users.unionByName(conform(opened, APP_USERS)))
-    openings = opened.select(F.col("user_id").alias("account_id"), F.array(*TIME).alias("opened"))
-    status = F.when(F.array(*TIME) < F.col("opened"), "unknown_account").otherwise(F.col("status"))
-    return lookup(logins, openings, "account_id", "left").withColumn("status", status)
-
-
-def _judge_as_of(requests: DataFrame, tables: Tables, states: DataFrame) -> DataFrame:
-    """Judge requests by the state of their client id at their time, and give them its final id.
-
-    An id without a history is as stored throughout. An id change succeeded if it set the state.
-    """
-    stored = tables["client_records"].select("client_id", F.lit(True).alias("is_stored"))
-    requests = materialize(lookup(requests, stored, "client_id", "left"))
-    no_effect = ~F.col("state.set_by").eqNullSafe(F.col("request_id"))
-    judged = forms.refuse(
-        as_of(requests, states, "client_id", TIME),
-        unknown_id=no_effect & ~F.coalesce("state.in_use", "is_stored", F.lit(False)),
-        blocked=no_effect & (F.col("request_type") == "delete_client"),
-        id_taken=no_effect & F.col("request_type").isin("create_client", "rekey_client"),
-    )
-    return materialize(_readdress(judged))
-
-
-def _readdress(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "client_id": F.coalesce("state.final_id", "client_id"),
-            "survives": ~F.col("state.deleted").eqNullSafe(True),
-        }
-    )
-
-
-def _write_accounts(draft: Draft, tables: Tables, opened: DataFrame, logins: DataFrame) -> None:
+def _save_verdicts(store: TableStore, tables: Tables, requests: DataFrame, max_group: int) -> None:
+    with store.publish() as draft:
+        for name in [name for name in draft.entries if name.endswith(_WORKING)]:
+            del draft.entries[name]
+        last_ids = [ledger.last_id_used(draft, tables, t) for t in (CLIENT_RECORDS, APP_USERS)]
+        verdicts, histories = judge_writes(requests, tables, *last_ids, max_group)
+        draft.replace(_VERDICTS, verdicts)
+        draft.replace(_HISTORIES, histories)
+        draft.notes[_SAVED_AT] = draft.version
+
+
+def _apply_verdicts(store: TableStore, tables: Tables) -> None:
+    """Write each table at most once, and none that the requests leave as it is."""
+    verdicts, histories = store[_VERDICTS], store[_HISTORIES]
+    is_start, state = F.col("at").isNull(), F.col("state")
+    any_moved, any_deleted, highest_id = histories.agg(
+        F.bool_or(is_start & (state["final_id"] != F.col("client_id"))),
+        F.bool_or(is_start & state["deleted"]),
+        F.max(F.when(state["in_use"], F.col("client_id"))),
+    ).first()
+    children = (CLIENT_SERVICES, OUTCOMES, CONTACTS)
+    for table in children:
+        cascades = table is OUTCOMES
+        if (any_moved or cascades and any_deleted) and table.name + _WORKING not in store:
+            with store.publish() as draft:
+                rows = _carried_over(conform(tables[table.name], table), histories, cascades)
+                draft.replace(table.name + _WORKING, rows)
+                draft.notes[_SAVED_AT] = draft.version
+    with store.publish() as draft:
+        for table in children:
+            if table.name + _WORKING in store:
+                draft.entries[table.name] = draft.entries.pop(table.name + _WORKING)
+            ledger.copy_once(draft, tables, table)
+        _write_log(draft, tables, verdicts)
+        _write_accounts(draft, tables, forms.accepted(verdicts))
+        _write_clients(draft, tables, forms.accepted(verdicts), histories)
+        _write_contacts(draft, tables, forms.accepted(verdicts))
+        note = ledger.last_id_note(CLIENT_RECORDS)
+        draft.notes[note] = max(n for n in (draft.notes[note], highest_id) if n is not None)
+        del draft.entries[_VERDICTS], draft.entries[_HISTORIES], draft.notes[_SAVED_AT]
+
+
+def _carried_over(rows: DataFrame, histories: DataFrame, cascades: bool) -> DataFrame:
+    """Stored rows under their final client ids; if ``cascades``, less those of deleted clients."""
+    moved = readdressed(followed(rows, histories))
+    return moved.where(F.col("survives") | F.lit(not cascades)).select(rows.columns)
+
+
+def _write_log(draft: Draft, tables: Tables, verdicts: DataFrame) -> None:
+    statuses = verdicts.select("request_id", "request_type", forms.final_status())
+    draft.append("replay_request_log", statuses)
+    sent = forms.distinct_requests(tables["app_requests"], *WRITE_TYPES)
+    reasons = forms.refused(verdicts).select("request_id", "status")
+    draft.append("replay_quarantine", sent.join(reasons, "request_id"))
+
+
+def _write_accounts(draft: Draft, tables: Tables, valid: DataFrame) -> None:
+    opened = of_type(valid, *accounts.OPENING_ROLES)
     users = tables["app_users"].unionByName(conform(opened, APP_USERS))
-    draft.replace("app_users", conform(accounts.with_logins(users, logins), APP_USERS))
+    signed_in = accounts.with_logins(users, of_type(valid, "login"))
+    draft.replace("app_users", conform(signed_in, APP_USERS))
     ledger.append_rows(draft, tables, APP_USER_ROLES, opened)
-
-
-def _write_clients(draft: Draft, tables: Tables, valid: DataFrame, states: DataFrame) -> None:
-    """Write the four tables that hold client ids."""
-    at_start = states.where(F.col("at").isNull()).select("client_id", "state")
-
-    def stored(name: str, keep: Column) -> DataFrame:
-        rows = _readdress(lookup(tables[name], at_start, "client_id", "left"))
-        return rows.where(keep).select(tables[name].columns)
-
-    survives, always = F.col("survives"), F.lit(True)
-    created = _of_type(valid, "create_client").where(survives).withColumn("is_active", always)
-    clients = stored("client_records", survives).unionByName(conform(created, CLIENT_RECORDS))
-    edits = latest_edits(_of_type(valid, "update_client").where(survives))
-    draft.replace("client_records", overwrite_fields(clients, edits))
-    draft.replace("outcomes", stored("outcomes", survives))
-    draft.replace("client_services", stored("client_services", always))
-    draft.replace("contacts", stored("contacts", always))
-    recorded = _of_type(valid, "add_contact").withColumn("entered_at", F.col("received_at"))
-    recorded = ledger.with_new_ids(draft, tables, CONTACTS, recorded, TIME)
-    ledger.append_rows(draft, tables, CONTACTS, recorded)
+    draft.notes[ledger.last_id_note(APP_USERS)] += opened.count()
+
+
+def _write_clients(draft: Draft, tables: Tables, valid: DataFrame, histories: DataFrame) -> None:
+    surviving, stored = valid.where("survives"), tables["client_records"]
+    created = of_type(surviving, "create_client").withColumn("is_active", F.lit(True))
+    clients = union_all([_carried_over(stored, histories, True), conform(created, CLIENT_RECORDS)])
+    if "client_edits" in draft.entries:
+        earlier = draft.read("client_edits").join(stored, "client_id", "left_semi")
+        draft.replace("client_edits", _carried_over(earlier, histories, True))
+    edits = latest_edits(of_type(surviving, "update_client"))
+    winners = newer_than_stored(draft, "client_edits", edits, "client_id")
+    draft.merge("client_edits", winners, ["client_id"])
+    draft.replace("client_records", overwrite_fields(clients, winners))
+
+
+def _write_contacts(draft: Draft, tables: Tables, valid: DataFrame) -> None:
+    recorded = of_type(valid, "add_contact").withColumn("entered_at", F.col("received_at"))
+    values = [name for name in CONTACTS.columns if name != CONTACTS.key]
+    numbered = ledger.with_new_ids(draft, tables, CONTACTS, recorded.select(*values, *TIME), TIME)
+    ledger.append_rows(draft, tables, CONTACTS, numbered)

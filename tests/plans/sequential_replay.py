@@ -104,9 +104,6 @@ class SequentialReplay:
         refusal, values = self.client_form(form)
         if refusal:
             return refusal
-        if self.of_client("client_records", self.last_ids["client_records"] + 1):
-            self.last_ids["client_records"] += 1
-            return "id_taken"
         self.insert("client_records", **values, is_active=True)
 
     def update_client(self, request, form):
@@ -142,6 +139,7 @@ class SequentialReplay:
         for name in ("client_records", "client_services", "outcomes", "contacts"):
             for row in self.of_client(name, old):
                 row["client_id"] = new
+        self.last_ids["client_records"] = max(self.last_ids["client_records"], new)
 
     def add_contact(self, request, form):
         if not self.may_write(request):

@@ -1,12 +1,12 @@
 import random
 from collections import Counter
 
-from caselake.plans.recovery.id_changes import id_histories
+from caselake.plans.recovery import id_histories, replay
+from caselake.plans.recovery.id_changes import group_histories
 from caselake.plans.recovery.id_groups import bounded_groups
 from caselake.plans.recovery.replay import replay_request_log
 from caselake.schema import TABLES
 from caselake.sources.store import TableStore
-from caselake.sources.tables import open_tables
 from tests.plans.sequential_replay import SequentialReplay
 from tests.support import (
     client,
@@ -27,12 +27,18 @@ def assert_equals_sequential_replay(spark, source, target):
     for name in changed:
         wanted = [plain(row.values()) for row in expected.tables[name]]
         assert rows(store[name]) == sorted(wanted, key=nulls_first), name
+    refusals = [(number, status) for number, _, status in expected.log if status != "accepted"]
+    assert rows(store["replay_quarantine"], "request_id", "status") == sorted(refusals)
     return expected
 
 
+def writes_of(target, name):
+    return len(list((target / name).rglob("_SUCCESS")))
+
+
 def test_on_realistic_tables(spark, data_dir, target):
     replay_request_log(spark, data_dir / "sf0.01", target, days_per_version=50)
-    assert TableStore(spark, target).version == 2
+    assert writes_of(target, "replay_request_log") == 2
     assert_equals_sequential_replay(spark, data_dir / "sf0.01", target)
 
 
@@ -58,7 +64,46 @@ def test_an_account_and_its_role_count_from_the_moment_it_is_opened(spark, table
     assert_equals_sequential_replay(spark, source, target)
 
 
-def test_tangled_id_changes_are_replayed_in_parts_and_across_a_crash(spark, tables, target):
+def test_a_create_after_a_rekey_gets_the_next_free_id(spark, tables, target):
+    person = {"first_name": "Bo", "last_name": "Ray"}
+    sent = [
+        request(1, "rekey_client", client_id=1, new_client_id=3),
+        request(2, "rekey_client", client_id=77, new_client_id=500),
+        request(3, "create_client", person),
+        request(4, "rekey_client", client_id=4, new_client_id=9),
+        request(5, "create_client", person),
+    ]
+    source = tables(client_records=[client(1), client(2)], app_requests=sent)
+    replay_request_log(spark, source, target)
+    clients = rows(TableStore(spark, target)["client_records"], "client_id", "first_name")
+    assert clients == [(2, "Ann"), (3, "Ann"), (9, "Bo"), (10, "Bo")]
+    assert_equals_sequential_replay(spark, source, target)
+
+
+def test_without_rekeys_no_id_reaches_python_and_no_link_is_rewritten(
+    spark, tables, target, monkeypatch
+):
+    def of_no_steps(steps, starts):
+        assert steps.isEmpty()
+        return group_histories(steps, starts)
+
+    monkeypatch.setattr(id_histories, "group_histories", of_no_steps)
+    person = {"first_name": "Bo", "last_name": "Ray"}
+    sent = [
+        request(n, "delete_client", client_id=who) if who else request(n, "create_client", person)
+        for n, who in enumerate([3, 1, None, 2, 3, 3, None, 1])
+    ]
+    stored = {"client_records": [client(1), client(2)], "client_services": [(1, 2)]}
+    source = tables(**stored, outcomes=[(1, 1), (2, 3)], app_requests=sent)
+    replay_request_log(spark, source, target, until="2025-11-01T00:00:01Z")
+    replay_request_log(spark, source, target)
+    assert_equals_sequential_replay(spark, source, target)
+    assert writes_of(target, "client_services") == 1
+
+
+def test_tangled_id_changes_are_judged_in_parts_and_once_despite_a_crash(
+    spark, tables, target, monkeypatch
+):
     chance = random.Random(4)
     kinds = ["rekey_client"] * 5 + ["delete_client", "update_client", "add_contact"] * 2
     sent = []
@@ -79,17 +124,18 @@ def test_tangled_id_changes_are_replayed_in_parts_and_across_a_crash(spark, tabl
         app_user_roles=[(1, "Staff")],
         app_requests=sent,
     )
-    with crash_before_publishing(after=1):
+    with crash_before_publishing(after=2):
         replay_request_log(spark, source, target, max_dependent_requests=160)
-    assert TableStore(spark, target).version == 1
-    replay_request_log(spark, source, target, max_dependent_requests=160)
-    expected = assert_equals_sequential_replay(spark, source, target)
-    assert {("create_client", "id_taken"), ("delete_client", "blocked")} <= {
-        entry[1:] for entry in expected.log
-    }
+    assert not set(TableStore(spark, target)) & set(TABLES)
+    monkeypatch.delattr(replay, "judge_writes")
+    replay_request_log(spark, source, target)
+    outcomes = {entry[1:] for entry in assert_equals_sequential_replay(spark, source, target).log}
+    assert {("rekey_client", "id_taken"), ("delete_client", "blocked")} <= outcomes
+    assert {status for kind, status in outcomes if kind == "create_client"} == {"accepted"}
+    assert writes_of(target, "client_services") == 1
 
 
-def test_requests_that_pile_up_on_one_id_need_no_extra_version(spark, tables, target):
+def test_requests_that_pile_up_on_one_id_need_no_extra_write(spark, tables, target):
     chance = random.Random(5)
     sent = []
     for n in range(1, 600):
@@ -104,11 +150,11 @@ def test_requests_that_pile_up_on_one_id_need_no_extra_version(spark, tables, ta
         app_requests=sent,
     )
     replay_request_log(spark, source, target, max_dependent_requests=10)
-    assert TableStore(spark, target).version == 1
+    assert writes_of(target, "client_records") == 1
     assert_equals_sequential_replay(spark, source, target)
 
 
-def test_dropping_futile_requests_changes_no_history(spark, tables):
+def test_dropping_futile_requests_changes_no_history(spark):
     chance = random.Random(6)
     kinds = ["create_client", "delete_client", "delete_client", *["rekey_client"] * 5]
     steps = []
@@ -117,14 +163,12 @@ def test_dropping_futile_requests_changes_no_history(spark, tables):
         old, new = (family + chance.choice([0, 0, 0, *range(10)]) for _ in range(2))
         steps.append((n // 7, n, kind, old, new if kind == "rekey_client" else None))
     schema = "at long, request_id long, request_type string, client_id long, new_client_id long"
-    source = tables(
-        client_records=[client(n) for n in chance.sample(range(5000), 2500)],
-        client_services=[(n, n) for n in chance.sample(range(5000), 1000)],
-    )
-    frame, stored = spark.createDataFrame(steps, schema), open_tables(spark, source)
-    whole, thinned = (bounded_groups(frame, stored["client_records"], n)[0] for n in (6000, 1))
+    flags = [(n, chance.random() < 0.5, chance.random() < 0.2) for n in range(5000)]
+    starts = spark.createDataFrame(flags, "client_id long, stored boolean, linked boolean")
+    frame = spark.createDataFrame(steps, schema)
+    whole, thinned = (bounded_groups(frame, starts.where("stored"), n)[0] for n in (6000, 1))
     assert thinned.count() < whole.count() == 6000
-    full, short = (Counter(id_histories(steps, stored).collect()) for steps in (whole, thinned))
+    full, short = (Counter(group_histories(steps, starts).collect()) for steps in (whole, thinned))
     # An id that nothing happens to may lack its one row, which only says that it stays as stored.
     changed = {row.client_id for row in full if row.at is not None}
     assert not short - full
