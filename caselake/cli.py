@@ -10,14 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from caselake.jobs import JOBS, SUBJECTS, Job
+from caselake.plans.exchange.migration import import_sql_dump
 from caselake.plans.exchange.snapshots import snapshot_table
+from caselake.plans.upkeep.corrections import correct_events_and_staff
 from caselake.session import build_session
 from caselake.sources.formats import FORMATS, write_files
 from caselake.sources.store import TableStore
 from caselake.sources.tables import layered
 from caselake.streaming.runner import Pace
 
-COMMANDS = {**JOBS, snapshot_table.__name__: snapshot_table}
+# The jobs whose source is not a folder of tables, and what it is instead.
+OTHER_SOURCES = {snapshot_table: "JDBC URL", import_sql_dump: "file or folder with a SQL dump"}
+COMMANDS = {**JOBS, **{job.__name__: job for job in (*OTHER_SOURCES, correct_events_and_staff)}}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,10 +47,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-        command.add_argument("source", help="folder of <table>.parquet; for a snapshot, a JDBC URL")
+        command.add_argument("source", help=OTHER_SOURCES.get(job, "folder of <table>.parquet"))
         command.add_argument("--output", help="new folder to write the job's result to")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
-        if job is not snapshot_table and job not in SUBJECTS["streaming"]:
+        if job not in OTHER_SOURCES and job not in SUBJECTS["streaming"]:
             command.add_argument("--overlay", help="an earlier target whose tables to read instead")
         _add_parameters(command, job)
     return parser
@@ -74,3 +78,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         elif kinds and parameter.default is not parameter.empty:
             default = parameter.default
             command.add_argument(flag, type=kinds[0], default=default, help="default: %(default)r")
+        elif kinds and name != "source":
+            command.add_argument(flag, type=kinds[0], required=True)

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from caselake.plans.accounts import access, changes
+from caselake.plans.accounts import access, changes, sessions
 from caselake.plans.analysis import progress, reach, usage
 from caselake.plans.dashboard import feeds, panels, publishing, stored_view
 from caselake.plans.exchange import json_exports, layout
-from caselake.plans.intake import requests, uploads
+from caselake.plans.intake import reporting, requests, uploads
 from caselake.plans.lookups import pick_lists, search
 from caselake.plans.matching import clients, repeats, staff
 from caselake.plans.models import disengagement, forecasts, referrals, scores, segments
@@ -79,6 +79,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         uploads.import_clients_csv,
         uploads.import_contacts_csv,
         uploads.append_assessment_batches,
+        reporting.load_contacts_into_reporting,
     ),
     "upkeep": (
         edits.update_clients,
@@ -99,11 +100,13 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         access.denied_requests,
         changes.register_users,
         changes.apply_logins,
+        sessions.audit_request_sign_ins,
     ),
     "exchange": (
         json_exports.exchange_outcomes_json,
         json_exports.export_case_files,
         layout.write_clustered_tables,
+        layout.write_link_access_paths,
     ),
     "analysis": (
         reach.unduplicated_service_cube,
@@ -141,6 +144,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "streaming": (
         request_streams.stream_record_contacts,
+        request_streams.stream_contacts_into_feeds,
         request_streams.stream_client_updates,
         request_streams.stream_failed_logins,
         contact_streams.stream_org_monthly,

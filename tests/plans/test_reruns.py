@@ -13,6 +13,8 @@ CHANGING_JOBS = [
     "import_clients_csv",
     "import_contacts_csv",
     "append_assessment_batches",
+    "load_contacts_into_reporting",
+    "write_link_access_paths",
     "register_users",
     "apply_logins",
     "update_clients",
