@@ -4,16 +4,12 @@ import re
 
 import pytest
 
-from caselake.jobs import JOBS, SUBJECTS
+from caselake.jobs import JOBS
 from caselake.operators import forms
 from caselake.sources.tables import open_tables
+from tests.support import session_setting, side_by_side
 
-READ_ONLY = [
-    job.__name__
-    for subject in ("reports", "dashboard", "quality", "accounts", "analysis")
-    for job in SUBJECTS[subject]
-    if "target" not in job.__annotations__
-]
+READ_ONLY = [name for name, job in JOBS.items() if "target" not in job.__annotations__]
 
 
 def plan_of(frame):
@@ -25,9 +21,16 @@ def plan(spark, awkward_dir, no_broadcast):
     return lambda name: plan_of(JOBS[name](spark, awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def plans(request, spark, awkward_dir):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return side_by_side(request, lambda name: plan_of(JOBS[name](spark, awkward_dir)))
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_python_and_no_join_of_all_pairs(plan, name):
-    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", plan(name))
+def test_no_python_and_no_join_of_all_pairs(plans, name):
+    unwanted = "Python|InArrow|InPandas|CartesianProduct|NestedLoop"
+    assert not re.search(unwanted, plans[name].result())
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""The reports on a small made-up agency, against results worked out by hand."""
+"""The reports on the seed rows that FIXTURES.md describes, against results worked out by hand."""
 
 import pytest
 
@@ -23,9 +23,35 @@ EVENTS = [
     ("Case Management", "2026-01-08", 45),
     ("Housing Navigation", "2026-01-09", 60),
 ]
-# The events that each client attended, each with its worker, and the client's two scores.
-ATTENDED = [{1: 1, 2: 4, 3: 1}, {1: 2, 5: 3}, {2: 4, 7: 2}, {9: 1}, {6: 1}, {4: 3, 10: 4}]
-SCORES = [(35, 48), (55, 52), (60, 68), (72, 74), (40, 50), (30, 28)]
+# Client, event and worker of each link.
+LINKS = [
+    (1, 1, 1),
+    (1, 2, 4),
+    (1, 3, 1),
+    (2, 1, 2),
+    (2, 5, 3),
+    (3, 2, 4),
+    (3, 7, 2),
+    (4, 9, 1),
+    (5, 6, 1),
+    (6, 4, 3),
+    (6, 10, 4),
+]
+# Client, date and score of each assessment. Only the order of a client's dates matters.
+ASSESSMENTS = [
+    (1, "2025-12-01", 35),
+    (1, "2026-01-09", 48),
+    (2, "2025-12-01", 55),
+    (2, "2026-01-09", 52),
+    (3, "2025-12-01", 60),
+    (3, "2026-01-09", 68),
+    (4, "2025-12-01", 72),
+    (4, "2026-01-09", 74),
+    (5, "2025-12-01", 40),
+    (5, "2026-01-09", 50),
+    (6, "2025-12-01", 30),
+    (6, "2026-01-09", 28),
+]
 
 EXPECTED = {
     "service_detail": {"client_service_id": [1, 4, 2, 6, 3, 10, 5, 9, 7, 8, 11]},
@@ -59,16 +85,13 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def agency(tmp_path_factory):
-    links = [(who, *visit) for who, visits in enumerate(ATTENDED, 1) for visit in visits.items()]
-    dates = day("2025-12-01"), day("2026-01-09")
-    scores = [(who, *dated) for who, two in enumerate(SCORES, 1) for dated in zip(dates, two)]
     return write_tables(
         tmp_path_factory.mktemp("agency"),
         client_records=[client(n, housing_status=name) for n, name in enumerate(HOUSING, 1)],
         staff_records=[(n, None, role) for n, role in enumerate(ROLES, 1)],
         service_events=[(n, kind, day(on), m) for n, (kind, on, m) in enumerate(EVENTS, 1)],
-        client_services=[(n, *link) for n, link in enumerate(links, 1)],
-        outcomes=[(n, *score) for n, score in enumerate(scores, 1)],
+        client_services=[(n, *link) for n, link in enumerate(LINKS, 1)],
+        outcomes=[(n, who, day(on), score) for n, (who, on, score) in enumerate(ASSESSMENTS, 1)],
     )
 
 
