@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselake.llm.batches import list_array, map_texts, offsets_of
-from caselake.llm.frames import whole_text
+from caselake.llm.frames import whole_text, with_fields
 from caselake.llm.perfect_hash import PerfectHash
 
 # The pre-tokens of the public 50k rank files: contractions, letters, digits, signs and spaces.
@@ -149,3 +149,14 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return vocabulary.decode(ids)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, with one Python worker per task."""
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    fields = "struct<token_ids: array<int>, decoded: binary>"
+    return with_fields(docs, map_texts(round_trip, whole_text(), fields))

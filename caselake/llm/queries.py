@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from caselake.llm.bpe import Vocabulary, encode_and_decode
 from caselake.llm.decontamination import report_contamination
 from caselake.llm.language_id import fit_language_model, identify_languages
 from caselake.llm.license_scan import scan_licenses
@@ -58,10 +58,9 @@ def quality_verdicts(spark: SparkSession, source: Folder) -> DataFrame:
 
 def token_digests(spark: SparkSession, source: Folder, ranks: Folder | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes decoded from them."""
-    vocabulary = Vocabulary.from_file(ranks)
-    encoded = encode_texts(read_table(spark, source, "documents"), vocabulary)
+    docs = read_table(spark, source, "documents")
     listed_ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_and_decode(docs, Vocabulary.from_file(ranks)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),
