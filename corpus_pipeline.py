@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from caselake.llm.bpe import Vocabulary, encode_and_decode
 from caselake.llm.decontamination import drop_contaminated
 from caselake.llm.frames import settled, whole_text
 from caselake.llm.line_dedup import drop_repeated_lines
@@ -48,8 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Each document's ``token_ids``, none for a null text, and whether they decode to its text."""
-    vocabulary = Vocabulary.from_file()
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, Vocabulary.from_file()).select(
         "doc_id",
         "lang",
         "source",
