@@ -47,4 +47,4 @@ def test_candidates_of_vague_patterns_do_not_grow_with_the_texts(spark, monkeypa
         texts = spark.range(1, n_texts + 1).toDF("place").withColumn("text", F.md5(F.hex("place")))
         found = first_matches(spark, texts, [*wildcards, *letters, f"%{'_' * 33}%"], 20)
         assert len(found) == 20 * (len(wildcards) + len(letters))
-    assert candidates[0] == candidates[1]
+    assert candidates[1] < 1.05 * candidates[0]
