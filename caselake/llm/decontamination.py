@@ -2,8 +2,9 @@
 
 Every place in an item gives a seed: the shortest n-gram from there whose words are, by their
 counts in the corpus, unlikely to meet by chance. Since rarity is judged by single words, an item
-stays findable however often it was copied. Passages that hold a seed are joined to its items, and
-each such pair is scored by Smith-Waterman alignment.
+stays findable however often it was copied. Wording that many items share, such as an instruction,
+gives no seeds unless it makes up much of an item. Passages that hold a seed are joined to its
+items, and each such pair is scored by Smith-Waterman alignment.
 
 The benchmark may be of any size. Tasks receive only a fixed-size Bloom filter of its seeds, which
 keeps nearly all passages out of the shuffle.
@@ -25,11 +26,13 @@ from caselake.llm.alignment import MATCH, alignment_start, best_alignment
 from caselake.llm.batches import Batches, chunks, list_array, offsets_of, ranges, summed
 from caselake.llm.frames import row_key, whole_text, without_keys
 from caselake.llm.words import COUNTER_SLOTS, Rarity, Words, slot_of, split_words, word_rarity
-from caselake.operators.joins import lookup, lookup_each
+from caselake.operators.joins import count_by, lookup, lookup_each
 from caselake.sources.staging import materialize
 
 SEED_LENGTHS = range(2, 6)
 MIN_ITEM_WORDS = 4
+# An n-gram in more items than this is shared wording.
+RARE_IN_ITEMS = 16
 # Longer items are cut into pieces that overlap by half, which bounds every alignment table.
 PIECE_WORDS = 128
 # A passage is a block of words with a margin on both sides, wide enough for a padded copy.
@@ -121,7 +124,7 @@ def _copies(
 ) -> DataFrame:
     rarity = word_rarity(docs, _split, slots)
     pieces = materialize(_pieces(benchmark, rarity, sensitivity.seed_bits))
-    seeds = materialize(pieces.select("piece", F.explode("seeds").alias("seed")))
+    seeds = materialize(_telling_seeds(pieces, sensitivity.min_score))
     passages = materialize(_passages(docs, _bloom_filter(seeds, slots)))
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
     pairs = materialize(lookup(hits, seeds, "seed").select("passage", "piece").distinct())
@@ -196,6 +199,20 @@ def _pieces(benchmark: DataFrame, rarity: Rarity, seed_bits: float) -> DataFrame
     )
 
 
+def _telling_seeds(pieces: DataFrame, min_score: float) -> DataFrame:
+    """Each ``seed`` of each ``piece``, less shared wording too short to be a copy on its own."""
+    seeds = pieces.withColumn("n_seeds", F.size("seeds")).withColumn("seed", F.explode("seeds"))
+    shared = materialize(count_by(seeds, "seed", "n").where(F.col("n") > RARE_IN_ITEMS))
+    dispensable = (
+        lookup(seeds, shared, "seed", "left_semi")
+        .groupBy("piece", "n_seeds")
+        .agg(F.collect_list("seed").alias("shared"))
+        .where(F.size("shared") < min_score * F.col("n_seeds") - SEED_LENGTHS[-1])
+    )
+    telling = F.explode(F.array_except("seeds", F.coalesce("shared", F.array()))).alias("seed")
+    return pieces.join(dispensable, "piece", "left").select("piece", telling)
+
+
 def _probe(hashes: np.ndarray, number: int, slots: int) -> np.ndarray:
     """The slot of each hash in the Bloom filter, for probe ``number``."""
     return slot_of(hashes * np.uint64(pow(int(MIXER), number + 1, 2**64)), slots)

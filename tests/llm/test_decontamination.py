@@ -34,7 +34,8 @@ def cell_by_cell(item, passage):
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            paired = above[at] + (2 if word == other else -1)
+            row.append(max(0, paired, above[at + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -75,14 +76,15 @@ def test_seeded_search_equals_aligning_every_pair(spark, no_broadcast):
 def test_spans_long_items_scripts_and_ties(spark):
     short, long = prose(1, 30), words(2, 700)
     unspaced = "春天来了我们一起去公园散步看花"
-    items = [(2, short), (1, short), (1, short), (3, " ".join(long)), (4, unspaced), (5, "ba de fi")]
+    items = [(2, short), (1, short), (1, short), (3, " ".join(long)), (4, unspaced)]
+    items += [(5, "ba de fi"), (6, None)]
     made = [
         (1, f"{prose(11, 5000)}\n{short.upper().replace(' ', ', — ')}!"),
         (2, " ".join([*words(12, 7), *long[320:448]])),
         (3, f"他说：{unspaced}。好"),
         (4, f"ba de fi {' '.join(long[:12])} {prose(14)}"),
     ]
-    report = report_contamination(documents(spark, made), benchmark(spark, [*items, (6, None)]))
+    report = report_contamination(documents(spark, made), benchmark(spark, items))
     assert rows(report) == [
         (1, True, 2, 1, 1.0, 5000, 5030),
         (2, True, 1, 3, 1.0, 7, 135),
@@ -102,6 +104,14 @@ def test_an_item_in_most_documents_is_still_found_and_odd_rows_stay(spark):
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(odd_rows())
 
 
+def test_wording_that_many_items_share_is_a_copy_only_of_items_that_are_little_else(spark):
+    instruction = prose(1, 22)
+    items = [(n, f"{instruction} {prose(100 + n, 80)}") for n in range(40)] + [(40, instruction)]
+    docs = documents(spark, [(1, f"{instruction} {prose(2)}"), (2, items[7][1])])
+    found = find_benchmark_copies(docs, benchmark(spark, items))
+    assert rows(found, "doc_id", "item_id") == [(1, 40), (2, 7), (2, 40)]
+
+
 def test_empty_inputs(spark):
     some = [(1, prose(1))]
     assert rows(find_benchmark_copies(documents(spark, some), benchmark(spark, []))) == []
@@ -111,7 +121,8 @@ def test_empty_inputs(spark):
 def test_realistic_leaks_are_found_and_little_else(spark, data_dir):
     folder = data_dir / "sf0.01"
     items = [" ".join(row["text"].split()) for row in read_table(folder, "benchmark")]
-    texts = {row["doc_id"]: " ".join(row["text"].split()) for row in read_table(folder, "documents")}
+    docs = read_table(folder, "documents")
+    texts = {row["doc_id"]: " ".join(row["text"].split()) for row in docs}
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     report = records(contamination_report(spark, folder))
     flagged = {row["doc_id"] for row in report if row["contaminated"]}
