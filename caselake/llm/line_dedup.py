@@ -11,12 +11,12 @@ searched by then search again with a larger quota, until none is left.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.llm.batches import Batches, chunks
+from caselake.llm.batches import Batches, chunks, map_texts
 from caselake.llm.frames import let, possibly_in, settled, unused_name, whole_text, with_fields
 from caselake.llm.prefix_filter import (
     CANDIDATE_SCHEMA,
@@ -41,10 +41,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Take out of each ``text`` the lines that match an earlier line of the corpus.
 
-    A line's tokens are its lower-cased words. Two lines match if the Jaccard similarity of their
-    token sets is ``threshold`` or more. Lines are ordered by ``doc_id`` and then by number, and
-    a line is removed even if the one that it matches is removed too. ``slots`` sizes the table of
-    token counts; it affects only the speed.
+    A line's tokens are its lower-cased words, told apart by 64-bit hashes. Two lines match if the
+    Jaccard similarity of their token sets is ``threshold`` or more. Lines are ordered by
+    ``doc_id`` and then by number, and a line is removed even if the one that it matches is removed
+    too. ``slots`` sizes the table of token counts; it affects only the speed.
 
     Every row is returned, with ``n_lines`` before the removal and the numbers, from 0, of its
     ``removed_lines``. Lines without a word stay. A null text stays null and has no lines, and a
@@ -163,20 +163,17 @@ def _candidates(postings: DataFrame, threshold: Fraction, quota: int) -> DataFra
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The later lines of the pairs that really match. Only these pairs' lines are fetched."""
 
-    @F.arrow_udf("boolean")
-    def similar(lines: pa.Array, others: pa.Array) -> pa.Array:
-        return are_similar(lines, others, threshold)
+    def wanted(lines: Column) -> Column:
+        return F.transform("numbers", lambda at: F.struct(F.col("first_place") + at, lines[at]))
 
     ends = pairs.select(*LINE).union(pairs.select(*EARLIER_LINE))
     holders = possibly_in(texts, ends, "doc_id").join(_by_document(ends), ["doc_id", "first_place"])
-    wanted = let(
-        F.split("text", "\n"),
-        lambda lines: F.transform("numbers", lambda n: F.struct(F.col("first_place") + n, lines[n])),
-    )
-    fetched = settled(holders.select("doc_id", F.inline(wanted).alias("place", "line")))
+    each_line = F.inline(let(F.split("text", "\n"), wanted)).alias("place", "line")
+    fetched = settled(holders.select("doc_id", each_line))
     both = lookup(pairs, fetched.toDF(*EARLIER_LINE, "other"), EARLIER_LINE)
-    both = both.join(fetched, list(LINE))
-    judged = both.select(*LINE, similar.asNondeterministic()("line", "other").alias("similar"))
+    two_lines = F.concat_ws("\n", "line", "other")
+    similar = map_texts(partial(are_similar, threshold=threshold), two_lines, "boolean")
+    judged = both.join(fetched, list(LINE)).select(*LINE, similar.alias("similar"))
     return judged.where("similar").select(*LINE).distinct()
 
 

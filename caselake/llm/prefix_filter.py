@@ -75,13 +75,12 @@ def summarise_lines(docs: pa.RecordBatch, rarity: Rarity, threshold: Fraction) -
     return pa.record_batch(columns)
 
 
-def are_similar(lines: pa.Array, others: pa.Array, threshold: Fraction) -> pa.Array:
-    """Whether the token sets of each two lines reach the Jaccard threshold."""
-    words = split_words(pa.concat_arrays([lines, others]))
-    owners, tokens = _sorted_sets(words.text_numbers(), words.vocabulary()[1])
-    pairs = owners % len(lines)
-    total = np.bincount(pairs, minlength=len(lines))
-    union = np.bincount(_sorted_sets(pairs, tokens)[0], minlength=len(lines))
+def are_similar(texts: pa.Array, threshold: Fraction) -> pa.Array:
+    """For texts of two lines each, whether the lines' token sets reach the Jaccard threshold."""
+    words = split_words(pc.split_pattern(texts, "\n").flatten())
+    lines, tokens = _sorted_sets(words.text_numbers(), words.vocabulary()[1])
+    total = np.bincount(lines // 2, minlength=len(texts))
+    union = np.bincount(_sorted_sets(lines // 2, tokens)[0], minlength=len(texts))
     return pa.array(total - union >= _at_least(union, threshold))
 
 
