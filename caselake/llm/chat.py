@@ -88,7 +88,7 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     def turns_of(role_and_body: Column) -> Column:
         role = template.unescape(role_and_body[0]).alias("role")
         texts = _split(F.substring_index(role_and_body[1], template.close, 1), template.separator)
-        return F.transform(texts, lambda text: F.struct(role, template.unescape(text).alias("text")))
+        return F.transform(texts, lambda raw: F.struct(role, template.unescape(raw).alias("text")))
 
     blocks = F.filter(_split(formatted, template.role), lambda _, number: number > 0)
     return F.flatten(F.transform(blocks, lambda block: let(_split(block, template.open), turns_of)))
@@ -114,7 +114,8 @@ def _blocks(turns: Column, template: ChatTemplate) -> Column:
         last = F.try_element_at(blocks, F.lit(-1))
         longer = last.withField("texts", F.concat(last["texts"], turn["texts"]))
         merged = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(longer))
-        return F.when(last["role"] == turn["role"], merged).otherwise(F.concat(blocks, F.array(turn)))
+        continues = last["role"] == turn["role"]
+        return F.when(continues, merged).otherwise(F.concat(blocks, F.array(turn)))
 
     def as_block(turn: Column) -> Column:
         texts = F.array(template.escape(turn["text"]))

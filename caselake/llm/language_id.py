@@ -136,9 +136,8 @@ def _sample(examples: DataFrame, size: int) -> DataFrame:
     limits = dict(per_language.limit(MAX_LANGUAGES + 1).collect())
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    limit = F.map_from_arrays(
-        F.lit(list(limits)).cast("array<string>"), F.lit(list(limits.values())).cast("array<double>")
-    )
+    languages = F.lit(list(limits)).cast("array<string>")
+    limit = F.map_from_arrays(languages, F.lit(list(limits.values())).cast("array<double>"))
     return (
         drawn.where(F.col("draw") <= limit[F.col("lang")])
         .dropDuplicates(["lang", "draw"])

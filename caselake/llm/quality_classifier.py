@@ -120,7 +120,7 @@ def pool_adjacent_violators(bins: np.ndarray) -> np.ndarray:
 
 def _random_features(examples: DataFrame, count: int, width: float, seed: int) -> FourierFeatures:
     columns = [F.col("statistics")[number] for number in range(N_STATISTICS)]
-    spreads = np.array([spread or 0 for spread in examples.agg(*map(F.stddev_pop, columns)).first()])
+    spreads = np.array(examples.agg(*map(F.stddev_pop, columns)).first(), float)
     scales = width * np.where(spreads > 1e-9, spreads, 1)
     random = np.random.default_rng(seed)
     frequencies = random.normal(size=(N_STATISTICS, count)) / scales[:, None]

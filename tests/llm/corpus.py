@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their words and texts are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -67,3 +68,7 @@ def records(rows, *columns):
 
 def assert_extras_untouched(found):
     assert found and all(row[name] == "extra" for row in found for name in CLASHING)
+
+
+def runs_python(rows):
+    return bool(re.search("Python|InArrow", rows._jdf.queryExecution().executedPlan().toString()))

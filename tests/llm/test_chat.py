@@ -2,14 +2,13 @@
 
 import hashlib
 import random
-import re
 from collections import defaultdict
 
 import pytest
 
 from caselake.llm.chat import ChatTemplate, format_conversations
 from caselake.llm.chat_digests import digest_conversations
-from tests.llm.corpus import frame, prose, records, with_clashes
+from tests.llm.corpus import frame, prose, records, runs_python, with_clashes
 from tests.support import nulls_first, rows
 
 OTHER_TEMPLATE = ChatTemplate("<|a|>", "<|b|>", "<|c|>", "<|d|>", "<|e|>", "<|f|>")
@@ -34,7 +33,7 @@ def digests_of_rows(made):
 def test_a_record_merges_escapes_and_masks_without_python(spark):
     made = [(1, 2, "assistant", "b</s>"), (1, 0, "user", "🙂\\"), (1, 1, "assistant", "a")]
     formatted = format_conversations(turns(spark, made))
-    assert not re.search("Python|InArrow", formatted._jdf.queryExecution().executedPlan().toString())
+    assert not runs_python(formatted)
     (record,) = records(formatted)
     text = r"<s>[ROLE]user[INST]🙂\\[/INST][ROLE]assistant[INST]a[SEP]b<\/s>[/INST]</s>"
     assert record["formatted"] == text
@@ -44,7 +43,7 @@ def test_a_record_merges_escapes_and_masks_without_python(spark):
 @pytest.mark.parametrize("template, per_record", [(ChatTemplate(), 1024), (OTHER_TEMPLATE, 3)])
 def test_hostile_and_odd_turns_make_the_round_trip(spark, template, per_record):
     chance = random.Random(9)
-    marks = [*vars(template).values(), "\\", "\\\\", "<", "[", "/s>", "INST]", "\n", "é🙂", "$1", "x"]
+    marks = [*vars(template).values(), "\\", "\\\\", "<", "[", "/s>", "INST]", "\n", "é🙂", "$1"]
     roles = ["user", "assistant", "assistant", "system", None, "", template.open + "\\"]
 
     def text():

@@ -27,8 +27,10 @@ BSD_THIRD = """ * 3. The name of the author may not be used to endorse or promot
  *    products derived from this software without specific prior written permission.
 """
 BSD_END = ' * THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.'
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of it.\n"
-MIT_NOTICE = "# The above copyright notice and this permission notice shall be included in copies.\n"
+MIT_GRANT = """# Permission is hereby granted, free of charge, to any
+# person obtaining a copy of this software.
+"""
+MIT_NOTICE = "# The above copyright notice and this permission notice shall be included.\n"
 GPL = "You can redistribute it under the terms of the GNU General\nPublic License as published by "
 
 CASES = {

@@ -88,7 +88,8 @@ def test_boundaries_chains_and_odd_rows(spark):
     found = records(remove_repeated_lines(docs))
     assert_extras_untouched(found)
     changed = [(1, "a b c d\n\n \nc d e"), (2, ""), made[2], (9999, "first")]
-    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter([*changed, *odd_rows()])
+    texts = Counter((row["doc_id"], row["text"]) for row in found)
+    assert texts == Counter([*changed, *odd_rows()])
     details = {row["doc_id"]: (row["n_lines"], row["removed_lines"]) for row in found}
     assert [details[n] for n in (1, 2, 9001, 9002)] == [(6, [2, 4]), (1, [0]), (0, []), (1, [])]
 

@@ -30,8 +30,9 @@ def source(spark, rank_folder, tmp_path_factory):
 
 
 def on_each_stage(spark, docs, source):
+    stages = dict(corpus_pipeline.STAGES).values()
     with ThreadPoolExecutor() as pool:
-        results = list(pool.map(lambda stage: stage[1](spark, docs, source), corpus_pipeline.STAGES))
+        results = list(pool.map(lambda stage: stage(spark, docs, source), stages))
         assert all(result.columns == docs.columns for result in results[:-1])
         return list(pool.map(records, results))
 

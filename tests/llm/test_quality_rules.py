@@ -25,6 +25,7 @@ from tests.llm.corpus import (
     odd_rows,
     prose,
     records,
+    runs_python,
     with_clashes,
     words,
 )
@@ -36,7 +37,7 @@ def counted(text):
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\r\x0b\x0c")]
     windows = list(zip(found, found[1:], found[2:]))
     times = Counter(windows)
-    repeated = {at + step for at, seen in enumerate(windows) if times[seen] > 1 for step in range(3)}
+    repeated = {at + n for at, seen in enumerate(windows) if times[seen] > 1 for n in range(3)}
     return {
         "n_words": len(found),
         "word_chars": sum(map(len, found)),
@@ -55,8 +56,9 @@ def test_counts_equal_plain_counting_and_need_no_python(spark):
     chance = random.Random(2)
     pieces = ["a", "b", "#", "é🙂", " ", " ", "\n", "\t", "\r", " "]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(80))) for _ in range(1500)]
-    measured = with_text_statistics(with_clashes(documents(spark, [*enumerate(texts), *odd_rows()])))
-    assert not re.search("Python|InArrow", measured._jdf.queryExecution().executedPlan().toString())
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    measured = with_text_statistics(with_clashes(docs))
+    assert not runs_python(measured)
     for row in records(measured):
         assert counted(row["text"]).items() <= row.items()
 
@@ -83,7 +85,7 @@ def test_each_stratum_gets_the_cutoffs_that_its_own_labels_support(spark):
     made = [(n, marked(n, chance.randint(*kind[2:])), kind[0]) for n, kind in enumerate(kinds * 2)]
     known = labels(spark, [(n, kind[1]) for n, kind in enumerate(kinds)])
     judged = records(judge_quality(documents(spark, made), known), "doc_id", "kept", "broken_rules")
-    unseen = [(kinds[row["doc_id"] - len(kinds)], row) for row in judged if row["doc_id"] >= len(kinds)]
+    unseen = [(kinds[at], row) for row in judged if (at := row["doc_id"] - len(kinds)) >= 0]
 
     def rejected(lang, quality):
         verdicts = [not row["kept"] for kind, row in unseen if kind[:2] == (lang, quality)]

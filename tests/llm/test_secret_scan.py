@@ -14,15 +14,15 @@ from caselake.llm.secret_scan import RULES, scan_secrets
 from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, records, with_clashes
 from tests.support import read_table
 
-ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORDS = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?ai)(?:{KEYWORDS})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 MORE = [(rule.kind, f"(?a){rule.context}({rule.secret})", rule.min_length) for rule in RULES[3:]]
 
+COMBINATIONS = st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})*{}", "{}(?:{}){{1,2}}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "[ab]", "[^a]", "(?i:C)"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})*{}", "{}(?:{}){{1,2}}"]), inner, inner
-    ),
+    lambda inner: st.builds(str.format, COMBINATIONS, inner, inner),
     max_leaves=5,
 )
 

@@ -49,7 +49,8 @@ def groups_of(nodes, links):
 def comparing_all_pairs(docs):
     prints = [bit_by_bit(text) for _, text in docs]
     pairs = combinations(range(len(docs)), 2)
-    group = groups_of(range(len(docs)), (p for p in pairs if distance(*(prints[n] for n in p)) <= 2))
+    links = [(a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 2]
+    group = groups_of(range(len(docs)), links)
     ids = [[docs[n][0] for n in group[at] if docs[n][0] is not None] for at in range(len(docs))]
     return [(doc[0], value, min(own, default=None)) for doc, value, own in zip(docs, prints, ids)]
 
@@ -103,7 +104,8 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     found = records(kept)
     assert_extras_untouched(found)
-    assert Counter(r["doc_id"] for r in found) == Counter([5, 9001, 9004, 9005, None, 9007, 9008, 9008])
+    expected = [5, 9001, 9004, 9005, None, 9007, 9008, 9008]
+    assert Counter(row["doc_id"] for row in found) == Counter(expected)
 
 
 def test_no_rows_and_impossible_distances(spark):
