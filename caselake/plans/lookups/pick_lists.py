@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselake.functions.text import clean, empty_to_null, fold
 from caselake.operators.joins import union_all
 from caselake.operators.ranking import first_per_group
-from caselake.operators.sequences import in_order, number_rows
+from caselake.operators.sequences import in_order
 from caselake.sources.staging import materialize
 from caselake.sources.tables import Source, open_tables
 
@@ -24,14 +24,10 @@ def active_staff(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def list_services(spark: SparkSession, source: Source) -> DataFrame:
-    """List the whole service catalog by type, blank and repeated labels included."""
+    """List the whole of the short service catalog by type, blank and repeated labels included."""
     catalog = open_tables(spark, source)["service_catalog"]
-    named = catalog.withColumn("sort_name", fold(F.col("service_type")))
-    return (
-        number_rows(named, ["sort_name", "service_id"], "item_no")
-        .select("service_id", "service_type", F.col("item_no").cast("int"))
-        .orderBy("item_no")
-    )
+    place = F.row_number().over(Window.orderBy(fold(F.col("service_type")), "service_id"))
+    return catalog.select("service_id", "service_type", place.alias("item_no")).orderBy("item_no")
 
 
 def distinct_service_types(spark: SparkSession, source: Source) -> DataFrame:
