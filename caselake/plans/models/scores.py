@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +20,8 @@ from caselake.sources.tables import Source, open_tables
 AVERAGE_DAYS = 0.5
 # The belief that the first guess needs no correction counts as much as this many examples.
 PRIOR_EXAMPLES = 40.0
+# Scores are divided by this, so that all features vary by about 1 and can share one penalty.
+SCORE_UNIT = 10
 
 
 def predict_next_score(
@@ -38,10 +42,10 @@ def predict_next_score(
         _with_history(assessments)
         .where(is_past | (F.col("last_date") < F.lit(cutoff).cast("date")))
         .join(clients, "client_id")
-        .withColumns(features)
     )
     guess = _first_guess(days.where(is_past).agg(F.avg("closing_score")).first()[0] or 0)
-    examples = days.where(F.col("n_days") > 0).withColumn("error", F.col("actual_score") - guess)
+    error = F.col("actual_score") - guess
+    examples = days.where(F.col("n_days") > 0).withColumns({**features, "error": error})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = _fit_corrections(examples.where(is_past), assembler)
     predicted = model.transform(assembler.transform(examples.where(~is_past)))
@@ -60,16 +64,24 @@ def _first_guess(average: float) -> Column:
 def _fit_corrections(past: DataFrame, assembler: VectorAssembler) -> LinearRegressionModel:
     """The penalty draws the slopes to zero, and one weighted row without error the intercept."""
     names = assembler.getInputCols()
-    count, spread, *means = past.agg(F.count("*"), F.stddev("error"), *map(F.avg, names)).first()
+    sums = [F.coalesce(F.sum(F.pow("error", power)), F.lit(0)) for power in range(3)]
+    count, errors, squares, *means = past.agg(*sums, *map(F.avg, names)).first()
     typical = {name: F.lit(mean or 0.0) for name, mean in zip(names, means)}
     prior = past.sparkSession.range(1).withColumns(
         {**typical, "error": F.lit(0.0), "weight": F.lit(PRIOR_EXAMPLES)}
     )
     rows = union_all([past.withColumn("weight", F.lit(1.0)), prior])
-    # Spark divides the penalty by the spread of the labels, and averages the loss over the rows.
-    penalty = (spread or 1.0) * PRIOR_EXAMPLES / (count + PRIOR_EXAMPLES)
-    ridge = LinearRegression(labelCol="error", weightCol="weight", regParam=penalty)
-    return ridge.setSolver("normal").fit(assembler.transform(rows))
+    # Spark divides the penalty by the spread of the labels, and the loss by the total weight.
+    weight = count + PRIOR_EXAMPLES
+    spread = math.sqrt(squares / weight - (errors / weight) ** 2) or 1.0
+    ridge = LinearRegression(
+        labelCol="error",
+        weightCol="weight",
+        regParam=spread * PRIOR_EXAMPLES / weight,
+        standardization=False,
+        solver="normal",
+    )
+    return ridge.fit(assembler.transform(rows))
 
 
 def _with_history(assessments: DataFrame) -> DataFrame:
@@ -96,11 +108,11 @@ def _with_history(assessments: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     housing = F.lower("housing_status")
     return {
-        "last_score": F.col("last_score"),
-        "recent_mean": F.col("recent_mean"),
-        "mean_score": F.col("mean_score"),
+        "last_level": F.col("last_score") / SCORE_UNIT,
+        "recent_level": F.col("recent_mean") / SCORE_UNIT,
+        "mean_level": F.col("mean_score") / SCORE_UNIT,
         "thinness": 1 / F.col("n_days"),
-        "thin_mean": F.col("mean_score") / F.col("n_days"),
+        "thin_mean": F.col("mean_score") / SCORE_UNIT / F.col("n_days"),
         "gap": F.log1p(F.datediff("assessment_date", "last_date")),
         "history_age": F.log1p(F.unix_date("assessment_date") - F.col("mean_day")),
         **{name: housing.eqNullSafe(name.lower()).cast("int") for name in HOUSING_STATUSES},

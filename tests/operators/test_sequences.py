@@ -35,7 +35,7 @@ def test_steps_equal_plain_windows(skewed):
 
 def test_running_totals_and_maxima_equal_plain_windows(skewed):
     amount, window = F.col("id") % 7, Window.partitionBy("key").orderBy("day", "id")
-    expected = skewed.withColumns({"a": F.sum(amount).over(window), "b": F.max("value").over(window)})
+    expected = skewed.select("*", F.sum(amount).over(window), F.max("value").over(window))
     steps = in_order(skewed, ["key"], ["day", "id"]).running_total("a", amount)
     assert rows(steps.running_maximum("b", F.col("value")).rows()) == rows(expected)
 

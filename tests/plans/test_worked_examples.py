@@ -37,7 +37,7 @@ FEED = {
 }
 ACCOUNTS = {
     "app_users": [(n, f"{n}@example.org", "A", n != 2) for n in range(1, 5)],
-    "app_user_roles": [(1, "Staff"), (1, "Staff"), (1, "ProgramDirector"), (2, "Admin"), (3, "admin")],
+    "app_user_roles": [*[(1, "Staff")] * 2, (1, "ProgramDirector"), (2, "Admin"), (3, "admin")],
 }
 
 EXAMPLES = {
@@ -199,15 +199,19 @@ EXAMPLES = {
         [(1, 14), (2, None)],
     ),
     "stream_failed_logins": Example(
-        {"app_requests": [login(n, "A@example.org", n, False) for n in (0, 0, 1, 2, 300, 599, 600)]},
+        {
+            "app_requests": [
+                login(n, "A@example.org", n, password_ok=False) for n in (0, 0, 1, 2, 300, 599, 600)
+            ]
+        },
         "",
         [("a@example.org", datetime(2025, 11, 1), 5)],
     ),
     "overdue_assessments": Example(
         {
             "client_records": [client(n, is_active=True) for n in (1, 2, 3)],
-            "outcomes": [(n, n, day("2025-07-04" if n == 1 else "2025-07-03"), 5) for n in (1, 2, 3)],
-            "contacts": [contact(n, n, "2025-10-02" if n == 3 else "2025-10-03") for n in (1, 2, 3)],
+            "outcomes": [(n, n, day(f"2025-07-0{on}"), 5) for n, on in [(1, 4), (2, 3), (3, 3)]],
+            "contacts": [contact(n, n, f"2025-10-0{on}") for n, on in [(1, 3), (2, 3), (3, 2)]],
         },
         "client_id days_overdue",
         [(2, 1)],
@@ -241,7 +245,13 @@ EXAMPLES = {
         {
             "staff_records": [(1,), (2,)],
             "service_events": [(5, None, JANUARY, 60), (6, None, JANUARY)],
-            "client_services": [(1, 7, 5, 1), (2, 8, 5, 1), (3, 8, 5, 1), (4, 7, 6, 1), (5, 7, 5, 2)],
+            "client_services": [
+                (1, 7, 5, 1),
+                (2, 8, 5, 1),
+                (3, 8, 5, 1),
+                (4, 7, 6, 1),
+                (5, 7, 5, 2),
+            ],
         },
         "",
         [(1, JANUARY, 2, 1, 2, 60), (2, JANUARY, 1, 0, 1, 60)],

@@ -29,17 +29,18 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 class Arrivals:
     """The awkward tables, with the streamed ones arriving in three shuffled instalments."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, streamed=STREAMED):
         self.folder = folder
+        self._streamed = streamed
         self._rows = awkward_rows()
         for name, table in self._rows.items():
             random.Random(5).shuffle(table)
-            if name not in STREAMED:
+            if name not in streamed:
                 add_file(folder, name, table)
 
     def deliver(self, *instalments):
         for instalment in instalments:
-            for name in STREAMED:
+            for name in self._streamed:
                 add_file(self.folder, name, self._rows[name][instalment::3])
         return self.folder
 
@@ -50,7 +51,10 @@ def arrivals(tmp_path):
 
 
 @pytest.mark.parametrize("name", [job.__name__ for job in SUBJECTS["streaming"]])
-def test_the_stored_table_is_current_after_each_run(spark, arrivals, target, name):
+def test_the_stored_table_is_current_after_each_run(spark, tmp_path, target, name):
+    # This job adds to its own copy of the contacts, so for it only the requests keep arriving.
+    streamed = ["app_requests"] if name == "stream_contacts_into_feeds" else STREAMED
+    arrivals = Arrivals(tmp_path / "source", streamed)
     source = arrivals.deliver(0)
     assert_matches_sql(JOBS[name](spark, source, target), name, source)
     arrivals.deliver(1, 2)
