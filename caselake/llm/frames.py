@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caselake.operators.joins import fits_broadcast
 from caselake.sources.staging import materialize
 
 FILTER_SLOTS = 1 << 20
@@ -50,21 +51,22 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def without_keys(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in the one column of ``keys``."""
+    """The rows of ``docs`` whose ``key`` is not in the one column of ``keys``.
+
+    If the keys are too many to broadcast, rows that share no hash slot with any of them still
+    skip the join, so their texts are not shuffled.
+    """
     name = unused_name(docs, "key")
-    return docs.join(keys.toDF(name), key == F.col(name), "left_anti")
+    keyed, keys = docs.withColumn(name, key), keys.toDF(name)
+    if fits_broadcast(keys):
+        return keyed.join(F.broadcast(keys), name, "left_anti").drop(name)
+    cleared = possibly_in(keyed, keys, name).join(keys, name, "left_anti")
+    return _join_on_slots(keyed, keys, name, "left_anti").drop(name).union(cleared.drop(name))
 
 
 def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Thin out ``rows`` before a shuffle, keeping at least those whose ``key`` is in ``wanted``.
-
-    What is broadcast is the set of hash slots that the wanted keys occupy, which has at most
-    ``FILTER_SLOTS`` members however many keys there are.
-    """
-    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
-    name = unused_name(rows, "slot")
-    occupied = wanted.select(slot.alias(name)).distinct()
-    return rows.join(F.broadcast(occupied), slot == F.col(name), "left_semi")
+    """Thin out ``rows`` before a shuffle, keeping at least those whose ``key`` is in ``wanted``."""
+    return _join_on_slots(rows, wanted, key, "left_semi")
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -79,3 +81,11 @@ def settled(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
+
+
+def _join_on_slots(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    """Broadcast the hash slots that the other keys occupy: ``FILTER_SLOTS`` at the most."""
+    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
+    name = unused_name(rows, "slot")
+    occupied = others.select(slot.alias(name)).distinct()
+    return rows.join(F.broadcast(occupied), slot == F.col(name), how)

@@ -56,7 +56,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, source, monkeypatch
     assert all(row["round_trip"] for row in tokens.values())
 
 
-def test_every_stage_takes_odd_rows_and_extra_columns(spark, source):
+def test_every_stage_takes_odd_rows_and_extra_columns(spark, source, no_broadcast):
     docs = with_clashes(frame(spark, SCHEMAS["documents"], odd_rows()))
     results = on_each_stage(spark, docs.withColumn("n_lines", F.lit("extra")), source)
     assert list(map(len, results)) == [6, 10, 7, 10, 10]
