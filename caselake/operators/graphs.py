@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from caselake.operators.joins import lookup, lookup_each, salted_join, union_all
 from caselake.operators.skew import find_hot_groups
-from caselake.sources.staging import materialize
+from caselake.sources.staging import Keep, materialize, short_lived
 
 ITERATIONS_PER_CHECKPOINT = 10
 
 
-def follow_pointers(pointers: DataFrame) -> DataFrame:
+def follow_pointers(pointers: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Follow each ``node``'s one ``target`` to a node that points nowhere.
 
     Returns ``node``, ``root`` and ``hops``; the last two are null if the path runs into a loop.
     Every pass doubles the distance covered, so a chain of n nodes takes about log2(n) passes.
     """
     one_hop = {"hops": F.lit(1).cast("long"), "ended": F.lit(False)}
-    paths = materialize(pointers.select("node", "target").withColumns(one_hop))
+    paths = keep(pointers.select("node", "target").withColumns(one_hop))
     open_before, still_open = None, paths.count()
     # While any open path has an end, some path reaches its end in every pass.
     while still_open and still_open != open_before:
-        paths = materialize(_jump(paths))
+        paths = keep(_jump(paths))
         open_before, still_open = still_open, paths.where(~F.col("ended")).count()
     return paths.select(
         "node",
@@ -37,24 +37,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node that is itself the lowest of its component is left out. Each pass hooks every node to
     its lowest neighbour and collapses the trees that form, so the edges shrink geometrically and
-    no task ever needs a whole component or all neighbours of a node.
+    no task ever needs a whole component or all neighbours of a node. Only the result stays on disk.
     """
-    edges = materialize(_downhill(edges))
-    hooks = []
-    while not edges.isEmpty():
-        lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
-        roots = follow_pointers(lowest).select("node", "root")
-        hooks.append(roots)
-        ends = {end: roots.toDF(end, f"root_{end}") for end in "ab"}
-        collapsed = lookup_each(edges, ends, "left").select(
-            [F.coalesce(f"root_{end}", end).alias(end) for end in ends]
-        )
-        edges = materialize(_downhill(collapsed))
-    components = edges.toDF("node", "component")
-    for roots in reversed(hooks):
-        hooked = lookup(roots, components.toDF("root", "component"), "root", "left")
-        resolved = hooked.select("node", F.coalesce("component", "root").alias("component"))
-        components = materialize(components.unionByName(resolved))
+    with short_lived(edges.sparkSession) as keep:
+        edges = keep(_downhill(edges))
+        hooks = []
+        while not edges.isEmpty():
+            lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
+            roots = follow_pointers(lowest, keep).select("node", "root")
+            hooks.append(roots)
+            ends = {end: roots.toDF(end, f"root_{end}") for end in "ab"}
+            collapsed = lookup_each(edges, ends, "left").select(
+                [F.coalesce(f"root_{end}", end).alias(end) for end in ends]
+            )
+            edges = keep(_downhill(collapsed))
+        components = edges.sparkSession.range(0).select("id", "id").toDF("node", "component")
+        while hooks:
+            hooked = lookup(hooks.pop(), components.toDF("root", "component"), "root", "left")
+            resolved = hooked.select("node", F.coalesce("component", "root").alias("component"))
+            components = (keep if hooks else materialize)(components.unionByName(resolved))
     return components
 
 
