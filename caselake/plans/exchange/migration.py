@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from caselake.functions.values import any_of
 from caselake.operators.joins import union_all
+from caselake.operators.sequences import number_rows
 from caselake.schema import TABLES, Table
-from caselake.sources.dumps import read_inserts
+from caselake.sources.dumps import STATEMENT_ORDER, read_inserts
 from caselake.sources.staging import materialize
 from caselake.sources.store import open_store
 from caselake.sources.tables import Folder, conform
@@ -49,18 +50,25 @@ def import_sql_dump(spark: SparkSession, source: Folder, target: Folder | None =
     """Restore the reporting tables from the SQL dump at ``source``, and list the rows restored.
 
     The five tables replace earlier ones together. Columns that the dump lacks are null, and no
-    rule is checked. A statement is restored whole or not at all: if it is broken, gives no ids,
-    names another table or column, or has a value of the wrong type, it goes to ``dump_quarantine``.
+    rule is checked. Where a statement leaves out the id column, its rows are numbered in order
+    after the highest id. A statement is restored whole or not at all: if it is broken, names
+    another table or column, or has a value of the wrong type, it goes to ``dump_quarantine``.
     """
     inserts = read_inserts(spark, source)
     fits = [(F.col("table") == name) & _fits(layout) for name, layout in DUMP_LAYOUTS.items()]
     unreadable = F.when(~any_of(fits).eqNullSafe(True), F.col("statement"))
     inserts = materialize(inserts.withColumn("statement", unreadable))
     is_readable = F.col("statement").isNull()
+    without_id = [
+        (F.col("table") == name) & ~F.array_contains("columns", layout.key)
+        for name, layout in DUMP_LAYOUTS.items()
+    ]
+    to_number = inserts.where(any_of(without_id)).agg(F.collect_set("table")).first()[0]
     store = open_store(spark, target)
     with store.publish() as draft:
         for name, layout in DUMP_LAYOUTS.items():
             rows = _typed_rows(inserts.where(is_readable & (F.col("table") == name)), layout)
+            rows = _with_all_ids(rows, layout.key) if name in to_number else rows
             draft.replace(layout.name, conform(rows, TABLES[layout.name]))
         draft.replace("dump_quarantine", inserts.where(~is_readable).select("statement"))
     listing = union_all(_listed(store[layout.name], layout) for layout in DUMP_LAYOUTS.values())
@@ -86,7 +94,7 @@ def _fits(layout: Table) -> Column:
         return (F.size(row) == F.size(names)) & ~F.array_contains(wrong, True)
 
     all_known = F.size(F.array_intersect(names, known)) == F.size(names)
-    return all_known & F.array_contains(names, layout.key) & F.forall("rows", is_complete)
+    return all_known & F.forall("rows", is_complete)
 
 
 def _typed_rows(inserts: DataFrame, layout: Table) -> DataFrame:
@@ -94,10 +102,19 @@ def _typed_rows(inserts: DataFrame, layout: Table) -> DataFrame:
         (F.array_position(_named_columns(layout), name) - 1).cast("int").alias(name)
         for name in layout.columns
     ]
-    rows = inserts.select(*places, "rows").withColumn("row", F.explode("rows"))
-    return rows.select(
-        [F.get("row", name).try_cast(kind).alias(name) for name, kind in layout.columns.items()]
-    )
+    rows = inserts.select(*STATEMENT_ORDER, *places, "rows")
+    rows = rows.select("*", F.posexplode("rows").alias("row_no", "row"))
+    kinds = layout.columns.items()
+    values = [F.get("row", name).try_cast(kind).alias(name) for name, kind in kinds]
+    return rows.select(*STATEMENT_ORDER, "row_no", *values)
+
+
+def _with_all_ids(rows: DataFrame, key: str) -> DataFrame:
+    rows = materialize(rows)
+    highest = rows.agg(F.max(key)).first()[0] or 0
+    unnumbered = rows.where(F.col(key).isNull()).drop(key)
+    numbered = number_rows(unnumbered, [*STATEMENT_ORDER, "row_no"], key, highest + 1)
+    return rows.dropna(subset=key).unionByName(numbered)
 
 
 def _listed(rows: DataFrame, layout: Table) -> DataFrame:

@@ -20,6 +20,9 @@ from caselake.sources.tables import Folder
 # The characters that a backslash and a letter or digit stand for in a dump's text.
 ESCAPES = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
 
+_PIECE_ORDER = ("path", "block", "read_order")
+STATEMENT_ORDER = (*_PIECE_ORDER, "statement_no")
+
 _END = ";\n"
 _TEXT = r"'(?:[^'\\]++|\\.|'')*+'"
 _COMMENT = r"--[^\n]*+|#[^\n]*+|/\*.*?\*/"
@@ -35,7 +38,8 @@ def read_inserts(spark: SparkSession, dump: Folder) -> DataFrame:
     """One row per ``statement`` in a file or folder that should carry rows.
 
     ``table`` and ``columns`` are in lower case; the latter is null if the statement names none.
-    ``rows`` holds each row's values as text, and is null if the statement cannot be read.
+    ``rows`` holds each row's values as text, and is null if the statement cannot be read. The
+    columns in ``STATEMENT_ORDER`` sort the statements as the dump does.
     """
     bare = F.regexp_replace("piece", rf"(?s)({_TEXT})|{_COMMENT}", "$1")
     split = F.regexp_extract_all(bare, F.lit(rf"(?s)(?:[^;']++|{_TEXT}|'.*+)++"), 0)
@@ -47,10 +51,11 @@ def read_inserts(spark: SparkSession, dump: Folder) -> DataFrame:
     rows = F.transform(tuples, lambda row: F.transform(F.regexp_extract_all(row, value, 0), _value))
     return (
         _pieces(spark, dump)
-        .select(F.explode(split).alias("statement"))
+        .select(*_PIECE_ORDER, F.posexplode(split).alias("statement_no", "statement"))
         .where(~statement.rlike(rf"(?i)\A\s*+(?:(?:{_WITHOUT_ROWS})\b|\z)"))
         .withColumn("rows", once(rows))
         .select(
+            *STATEMENT_ORDER,
             "statement",
             F.lower(F.regexp_extract(statement, f"(?i){_HEAD}", 1)).alias("table"),
             columns.alias("columns"),
@@ -76,13 +81,13 @@ def _pieces(spark: SparkSession, dump: Folder) -> DataFrame:
     pieces = materialize(read.withColumns(marks))
     begins, is_whole = F.col("begins"), F.col("begins") & F.col("ends")
     if pieces.where(begins & ~is_whole).isEmpty():
-        return pieces.select("piece")
+        return pieces
     opener = F.when(begins, F.struct("read_order", "ends"))
     traced = in_order(pieces, ["path"], ["block", "read_order"]).last_known("opener", opener).rows()
     owner = F.when(~F.col("opener.ends"), F.col("opener.read_order")).otherwise(F.col("read_order"))
     parts = F.sort_array(F.collect_list(F.struct("block", "read_order", "piece")))["piece"]
-    joined = traced.groupBy(owner).agg(F.array_join(parts, _END).alias("piece"))
-    return joined.select("piece")
+    first = [F.min_by(name, F.struct(*_PIECE_ORDER)).alias(name) for name in _PIECE_ORDER]
+    return traced.groupBy(owner).agg(*first, F.array_join(parts, _END).alias("piece"))
 
 
 def _value(literal: Column) -> Column:

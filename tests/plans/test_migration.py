@@ -12,6 +12,7 @@ CREATE TABLE staff (role ENUM('Admin'));
 INSERT INTO `clients` (`age`, `client_id`, enrollment_date) VALUES
 (200, 1, '2025-01-31'), -- the first one's too old
 (NULL, -2, null); insert into staff values (7, 'NULL', NULL);
+INSERT INTO staff (role) VALUES ('Second'), ('First');
 INSERT INTO outcomes (outcome_id, notes) VALUES
 (1, ''), (2, ' a\'b''c\\n\n -- ), (3, \\'), (3, '🙂;
 and more;
@@ -21,7 +22,6 @@ UNREADABLE = [
     "INSERT INTO services (service_id, service_date) VALUES (1, '2025-01-01'), (2, '2025-02-30')",
     "INSERT INTO services (service_id) VALUES (3, 4)",
     "INSERT INTO services (service_id, colour) VALUES (5, 'red')",
-    "INSERT INTO services (duration_minutes) VALUES (30)",
     "INSERT INTO pets (pet_id) VALUES (1)",
     "UPDATE staff SET role = 'Admin'",
     "INSERT INTO services (service_id, service_type) VALUES (6, 'cut off",
@@ -34,12 +34,13 @@ def test_a_dump_is_restored_and_its_unreadable_statements_quarantined(spark, tmp
     dump.write_bytes((DUMP + ";\n".join([*UNREADABLE, LAST])).encode())
     import_sql_dump(spark, dump, target)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "100"):
-        assert import_sql_dump(spark, dump, target).count() == 7
+        assert import_sql_dump(spark, dump, target).count() == 9
     store = TableStore(spark, target)
     assert store["client_records"].dtypes == list(CLIENT_RECORDS.columns.items())
     clients = rows(store["client_records"], "client_id", "age", "enrollment_date", "first_name")
     assert clients == [(-2, None, None, None), (1, 200, day("2025-01-31"), None)]
-    assert rows(store["staff_records"]) == [(7, None, "NULL", None, None)]
+    staff = rows(store["staff_records"], "staff_id", "role", "hire_date")
+    assert staff == [(7, "NULL", None), (8, "Second", None), (9, "First", None)]
     assert rows(store["outcomes"], "outcome_id", "notes") == [
         (1, ""),
         (2, " a'b'c\\n\n -- ), (3, \\"),
