@@ -134,7 +134,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text``, without special tokens.
 
     A null or empty text has no ids. Rows are independent, so repeated rows and null ids need no
-    care. Other columns are kept, but one named ``token_ids`` is replaced.
+    care. Other columns are kept, but one named ``token_ids`` is replaced. An empty table gives an
+    empty result. Of two equal merges, the left one is made first.
     """
     return docs.withColumn("token_ids", map_texts(vocabulary.encode, whole_text(), "array<int>"))
 

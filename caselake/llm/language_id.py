@@ -77,11 +77,11 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``nearest_lang``, its ``similarity`` from 0 to 1, ``rejected`` and ``language``.
 
-    ``language`` is the nearest language, or ``und`` if the text is rejected as too far from it.
-    A text that is null or has no letter, and any text if the model learned nothing, is rejected
-    with nearest language ``und`` and similarity 0. A tie goes to the first language by name.
-    Only the whole ``text`` is read, so repeated rows and null ids need no care. Other columns are
-    kept, but those named like the new ones are replaced.
+    ``language`` is the nearest language, or ``und`` if the text is rejected as too far from it. A
+    text that is null or has no letter, and any text if the model learned nothing, is rejected with
+    nearest language ``und`` and similarity 0. A tie goes to the first language by name. Only the
+    whole ``text`` is read, so repeated rows and null ids need no care. Other columns are kept, but
+    those named like the new ones are replaced. An empty table gives an empty result.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -38,9 +38,9 @@ def scan_licenses(
     Each licence is listed once, in order of appearance; of rules that could match the same
     sentences the first wins.
 
-    Whole texts are scanned, and a null or empty one gives two empty lists. Rows are independent,
-    so repeated rows and null ids need no care. Other columns are kept, but those named like the
-    new ones are replaced.
+    Whole texts are scanned, and a null or empty one gives two empty lists. Rows are independent, so
+    repeated rows and null ids need no care. Other columns are kept, but those named like the new
+    ones are replaced. An empty table gives an empty result.
     """
 
     def is_relevant(text: Column) -> Column:

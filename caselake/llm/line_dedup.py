@@ -48,10 +48,11 @@ def remove_repeated_lines(
 
     Every row is returned, with ``n_lines`` before the removal and the numbers, from 0, of its
     ``removed_lines``. Lines without a word stay. A null text stays null and has no lines, and a
-    text that loses all its lines becomes empty. Texts and lines of any length are used whole. A
-    row with a null id has no place in the order, so it is left alone and matches nothing. Rows
-    equal in id and text are one document and get the same result; different texts under one id
-    are ordered by their hashes. Other columns are kept unless named like the new ones.
+    text that loses all its lines becomes empty. Texts and lines of any length are used whole. A row
+    with a null id has no place in the order, so it is left alone and matches nothing. Rows equal in
+    id and text are one document and get the same result; different texts under one id are ordered
+    by their hashes. Other columns are kept unless named like the new ones. An empty table gives an
+    empty result.
     """
     kept = unused_name(docs, "kept")
     rows = _with_kept_lines(docs, kept, threshold, slots)

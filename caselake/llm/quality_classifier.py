@@ -95,9 +95,9 @@ def fit_quality_model(
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, to the rows of :func:`describe_documents`.
 
-    Every row gets one from 0 to 1, null and empty texts too. It depends on the text alone, so
-    equal texts tie and repeated rows and null ids need no care. Other columns are kept, but one
-    named ``score`` is replaced.
+    Every row gets one from 0 to 1, null and empty texts too. It depends on the text alone, so equal
+    texts tie and repeated rows and null ids need no care. Other columns are kept, but one named
+    ``score`` is replaced. An empty table gives an empty result.
     """
 
     @F.arrow_udf("double")

@@ -60,10 +60,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLim
     ``broken_rules`` lists those exceeded, and ``kept`` is true if nothing failed.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other values and null ids
-    are ignored, and a document labelled both ways counts as good. Null is a stratum like any
-    other. A stratum with too few good labels to certify anything gets only the base rules.
-    Copies of a text count once as evidence, and repeated rows get the same verdict. A share equal
-    to its cutoff passes. Other columns of either input are ignored.
+    are ignored, and a document labelled both ways counts as good. Null is a stratum like any other.
+    A stratum with too few good labels to certify anything gets only the base rules. Copies of a
+    text count once as evidence, and repeated rows get the same verdict. A share equal to its cutoff
+    passes. Other columns of either input are ignored. An empty table gives an empty result.
     """
     return _judge(docs, labels, limit).drop("key")
 

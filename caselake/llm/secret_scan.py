@@ -59,11 +59,11 @@ RULES = (
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in a row's ``text``.
 
-    Each rule takes its leftmost longest matches that do not overlap; the spans of different
-    rules may. Offsets count code points from 0, the end is exclusive, and spans are sorted by
-    start and then by rule. A text of any length is scanned whole, and a null or empty one has no
-    spans. Rows are independent, so repeated rows and null ids need no care. Other columns are
-    kept, but one named ``secrets`` is replaced.
+    Each rule takes its leftmost longest matches that do not overlap; the spans of different rules
+    may. Offsets count code points from 0, the end is exclusive, and spans are sorted by start and
+    then by rule. A text of any length is scanned whole, and a null or empty one has no spans. Rows
+    are independent, so repeated rows and null ids need no care. Other columns are kept, but one
+    named ``secrets`` is replaced. An empty table gives an empty result.
     """
     span_type = "array<struct<kind: string, start: bigint, end: bigint>>"
     return docs.withColumn("secrets", map_texts(_Scanner(rules).spans, whole_text(), span_type))

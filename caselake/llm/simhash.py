@@ -58,11 +58,12 @@ def group_near_duplicates(
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``.
 
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, which may
-    be 0, 1 or 2. ``component_id`` is the smallest id that a document reaches through links, its
-    own included. Whole texts are hashed. Null and empty ones have fingerprint zero and are linked
-    like any other. Rows with a null id link too, but name a group only if it has no other id.
-    Rows that repeat an id are grouped by their own texts. Other columns are ignored.
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, which may be
+    0, 1 or 2. ``component_id`` is the smallest id that a document reaches through links, its own
+    included. Whole texts are hashed. Null and empty ones have fingerprint zero and are linked like
+    any other. Rows with a null id link too, but name a group only if it has no other id. Rows that
+    repeat an id are grouped by their own texts. Other columns are ignored. An empty table gives an
+    empty result.
     """
     prints, firsts = _groups(docs, shingle_words, max_distance)
     components = firsts.select("fingerprint", F.col("first.doc_id").alias("component_id"))
