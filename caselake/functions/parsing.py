@@ -55,9 +55,14 @@ def json_object(text: Column, fields: Mapping[str, str]) -> Column:
     """
     members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
-    values = F.from_json(wrapped, f"array<struct<{members}, _end: string>>", _STRICT_JSON)
-    is_whole = (F.size(values) == 2) & (F.get(values, 1)["_end"] == _END_MARK)
-    return F.get(values, F.when(is_whole, 0))
+    parsed = F.from_json(wrapped, f"array<struct<{members}, _end: string>>", _STRICT_JSON)
+
+    def first_if_whole(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)["_end"] == _END_MARK)
+        return F.when(is_whole, F.get(values, 0))
+
+    # As a lambda's argument, the text is parsed once however often the result is used.
+    return F.transform(F.array(parsed), first_if_whole)[0]
 
 
 def once(value: Column) -> Column:
