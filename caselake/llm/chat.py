@@ -12,14 +12,20 @@ control string. No text can therefore close its block or forge another.
 from __future__ import annotations
 
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.llm.frames import let, whole_text
+from caselake.llm.frames import indices, let, whole_text
+from caselake.operators.joins import count_by, lookup
+from caselake.operators.sequences import in_order
+from caselake.sources.staging import materialize
 
 TURNS_PER_RECORD = 1024
+TURN_ORDER = ("turn", "role", "text")
+# How much of a text decides which task numbers its turn. The order itself uses the whole text.
+ROUTING_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -61,18 +67,20 @@ def format_conversations(
     """Records of ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A conversation is one record, part
-    0, unless its turn numbers reach ``turns_per_record``: it then goes on in further parts, so
-    that no task gathers a conversation of unbounded length. A loss span is the ``start`` and the
-    exclusive ``end``, in code points from 0, of one escaped text of ``trained_role``.
+    0, unless it has more than ``turns_per_record`` rows: it then goes on in further parts of that
+    many, however its turns are numbered, so that no task gathers a conversation of unbounded
+    length. A loss span is the ``start`` and the exclusive ``end``, in code points from 0, of one
+    escaped text of ``trained_role``.
 
     A null role or text is empty, and no text is cut. Rows are ordered by turn, a null turn first,
     and ties by role and text. A repeated row is a turn each time. Rows with a null ``conv_id`` are
     one conversation. Other columns are ignored, and no rows give no records.
     """
-    part = F.greatest(F.expr(f"turn div {turns_per_record:d}"), F.lit(0)).alias("part")
+    if turns_per_record < 1:
+        raise ValueError("a record needs room for at least one turn")
     role = F.coalesce("role", F.lit("")).alias("role")
-    turn = F.struct("turn", role, whole_text().alias("text"))
-    gathered = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    filled = turns.select("conv_id", "turn", role, whole_text().alias("text"))
+    gathered = _gather(filled, turns_per_record)
     pieces = _pieces(_blocks(F.col("turns"), template), template, trained_role)
     return gathered.select("conv_id", "part", pieces.alias("pieces")).select(
         "conv_id",
@@ -107,22 +115,66 @@ def _split(text: Column, mark: str) -> Column:
     return F.split(text, rf"\Q{mark}\E")
 
 
+def _gather(turns: DataFrame, size: int) -> DataFrame:
+    """Each ``part`` of each conversation with its sorted ``turns``, at most ``size`` of them."""
+    named = turns.withColumn("conversation", F.struct("conv_id"))
+    lengths = count_by(turns, "conv_id", "n_turns").where(F.col("n_turns") > size)
+    too_long = materialize(lengths.select(F.struct("conv_id").alias("conversation")))
+    if too_long.isEmpty():
+        return _gather_whole(turns)
+    short, long = (
+        lookup(named, too_long, "conversation", how) for how in ("left_anti", "left_semi")
+    )
+    return _gather_whole(short).unionByName(_gather_in_parts(long, size))
+
+
+def _gather_whole(turns: DataFrame) -> DataFrame:
+    in_turn = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
+    return turns.groupBy("conv_id").agg(F.lit(0).cast("long").alias("part"), in_turn)
+
+
+def _gather_in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Count along each conversation, in several tasks, and cut it after every ``size`` turns.
+
+    Equal rows travel as one with its number of copies, which may reach over several parts.
+    """
+    distinct = materialize(count_by(turns, ["conv_id", *TURN_ORDER], "copies"))
+    routed = distinct.withColumn("opening", F.substring("text", 1, ROUTING_CHARS))
+    ordered = replace(in_order(routed, ["conv_id"], ["turn", "role", "opening"]), order=TURN_ORDER)
+    counted = ordered.running_total("end", F.col("copies")).rows()
+    parts = F.sequence(F.expr(f"start div {size:d}"), F.expr(f"(`end` - 1) div {size:d}"))
+    part_start = F.col("part") * size
+    copies_in_part = F.least("end", part_start + size) - F.greatest("start", part_start)
+    run = F.struct(F.struct(*TURN_ORDER).alias("turn"), copies_in_part.cast("int").alias("copies"))
+    runs = F.sort_array(F.collect_list(run))
+    repeated = F.transform(runs, lambda each: F.array_repeat(each["turn"], each["copies"]))
+    return (
+        counted.withColumn("start", F.col("end") - F.col("copies"))
+        .withColumn("part", F.explode(parts))
+        .groupBy("conv_id", "part")
+        .agg(F.flatten(repeated).alias("turns"))
+    )
+
+
 def _blocks(turns: Column, template: ChatTemplate) -> Column:
-    """Fold sorted turns into runs of one role, each with its escaped ``role`` and ``texts``."""
+    """Fold sorted turns into runs of one role, each with its escaped ``role`` and ``texts``.
+
+    Spark copies a fold's state at every step, so the state holds only where the runs start.
+    """
+
+    def add_turn(starts: Column, at: Column) -> Column:
+        continues = F.get(turns, at - 1)["role"] == turns[at]["role"]
+        return F.when(continues, starts).otherwise(F.concat(starts, F.array(at)))
 
-    def add_turn(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        longer = last.withField("texts", F.concat(last["texts"], turn["texts"]))
-        merged = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(longer))
-        continues = last["role"] == turn["role"]
-        return F.when(continues, merged).otherwise(F.concat(blocks, F.array(turn)))
+    def block(start: Column, next_start: Column) -> Column:
+        run = F.slice(turns, start + 1, F.coalesce(next_start, F.size(turns)) - start)
+        texts = F.transform(run, lambda turn: template.escape(turn["text"]))
+        return F.struct(template.escape(turns[start]["role"]).alias("role"), texts.alias("texts"))
 
-    def as_block(turn: Column) -> Column:
-        texts = F.array(template.escape(turn["text"]))
-        return F.struct(template.escape(turn["role"]).alias("role"), texts.alias("texts"))
+    def blocks(starts: Column) -> Column:
+        return F.zip_with(starts, F.slice(starts, 2, F.size(starts)), block)
 
-    no_blocks = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    return F.aggregate(F.transform(turns, as_block), no_blocks, add_turn)
+    return F.aggregate(indices(F.size(turns)), F.array().cast("array<int>"), add_turn, blocks)
 
 
 def _pieces(blocks: Column, template: ChatTemplate, trained_role: str) -> Column:

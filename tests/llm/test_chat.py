@@ -5,8 +5,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from caselake.llm.chat import ChatTemplate, format_conversations
+from caselake.llm.chat import ROUTING_CHARS, ChatTemplate, format_conversations, parse_turns
 from caselake.llm.chat_digests import digest_conversations
 from tests.llm.corpus import frame, prose, records, runs_python, with_clashes
 from tests.support import nulls_first, rows
@@ -65,6 +66,28 @@ def test_a_long_conversation_is_cut_into_bounded_records(spark):
     assert sizes == {0: 1024, 1: 1024, 2: 452}
 
 
+def test_records_stay_bounded_when_turn_numbers_are_null_tied_or_repeated(spark):
+    opening = "x" * ROUTING_CHARS
+    made = [(None, None, "user", f"turn {n}") for n in range(230)]
+    made += [(1, 0, "assistant", f"{opening}{n}") for n in range(130)]
+    made += [(2, -5, "user", "first"), *[(2, -1, "assistant", "again")] * 250]
+    formatted = format_conversations(turns(spark, made), turns_per_record=100)
+    assert not runs_python(formatted)
+    spoken = parse_turns(F.col("formatted"))["text"]
+    found = {row[:2]: row[2] for row in rows(formatted, "conv_id", "part", spoken)}
+    expected = {}
+    for conv_id in (None, 1, 2):
+        texts = [row[3] for row in sorted(made, key=nulls_first) if row[0] == conv_id]
+        expected |= {(conv_id, at // 100): texts[at : at + 100] for at in range(0, len(texts), 100)}
+    assert found == expected
+
+
+def test_gaps_in_turn_numbers_do_not_cut_a_short_conversation(spark):
+    made = [(1, 0, "user", "a"), (1, 5_000, "user", "b"), (1, 2**62, "assistant", "c")]
+    text = "<s>[ROLE]user[INST]a[SEP]b[/INST][ROLE]assistant[INST]c[/INST]</s>"
+    assert rows(format_conversations(turns(spark, made)), "part", "formatted") == [(0, text)]
+
+
 def test_no_rows_and_ambiguous_templates(spark):
     assert rows(digest_conversations(format_conversations(turns(spark, [])))) == []
     for options in ({"end": "<s>"}, {"separator": "\n"}):
