@@ -22,7 +22,7 @@ GOOD_QUALITY_SCORE = 0.3
 
 
 def secret_report(spark: SparkSession, source: Folder) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's matches as ``kind:start:end``, with counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

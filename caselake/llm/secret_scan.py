@@ -19,7 +19,7 @@ from caselake.llm.frames import whole_text
 
 
 class SecretRule(NamedTuple):
-    """A match is ``context`` followed by ``secret``; only the secret is reported.
+    """A match is ``context`` followed by ``secret``.
 
     The secret starts where the longest reading of the context ends. A match whose secret has
     fewer than ``min_length`` characters is dropped, but still uses up its text.
@@ -57,15 +57,18 @@ RULES = (
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in a row's ``text``.
+    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each match in a row's ``text``.
 
-    Each rule takes its leftmost longest matches that do not overlap; the spans of different rules
-    may. Offsets count code points from 0, the end is exclusive, and spans are sorted by start and
-    then by rule. A text of any length is scanned whole, and a null or empty one has no spans. Rows
-    are independent, so repeated rows and null ids need no care. Other columns are kept, but one
-    named ``secrets`` is replaced. An empty table gives an empty result.
+    A span covers the whole match, such as ``token = abcdef``; the part to redact begins at its
+    ``secret_start``. Each rule takes its leftmost longest matches that do not overlap; the spans of
+    different rules may. Offsets count code points from 0, the end is exclusive, and spans are
+    sorted by start and then by rule.
+
+    A text of any length is scanned whole, and a null or empty one has no spans. Rows are
+    independent, so repeated rows and null ids need no care. Other columns are kept, but one named
+    ``secrets`` is replaced. An empty table gives an empty result.
     """
-    span_type = "array<struct<kind: string, start: bigint, end: bigint>>"
+    span_type = "array<struct<kind: string, start: bigint, secret_start: bigint, end: bigint>>"
     return docs.withColumn("secrets", map_texts(_Scanner(rules).spans, whole_text(), span_type))
 
 
@@ -82,20 +85,26 @@ class _Scanner:
     def spans(self, texts: pa.Array) -> pa.ListArray:
         encoded = texts.cast(pa.binary()).to_pylist()
         data = SEPARATOR.join([*encoded, b""])
-        starts, numbers, ends = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 3).T
+        matches = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 4)
+        starts, numbers, secret_starts, ends = matches.T
         text_starts = offsets_of([len(text) + 1 for text in encoded])
         offsets = np.searchsorted(starts, text_starts)
         continuations = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) == 0x80)
-        origins, starts, ends = (
-            places - np.searchsorted(continuations, places)
-            for places in (np.repeat(text_starts[:-1], np.diff(offsets)), starts, ends)
-        )
-        kinds = pa.array([rule.kind for rule in self.rules], pa.string()).take(numbers)
-        fields = [kinds, starts - origins, ends - origins]
-        return list_array(pa.StructArray.from_arrays(fields, ["kind", "start", "end"]), offsets)
-
-    def _matches(self, data: bytes) -> Iterator[tuple[int, int, int]]:
-        """The start, rule number and end of every secret, in bytes."""
+
+        def in_code_points(places: np.ndarray) -> np.ndarray:
+            return places - np.searchsorted(continuations, places)
+
+        origins = in_code_points(np.repeat(text_starts[:-1], np.diff(offsets)))
+        fields = {
+            "kind": pa.array([rule.kind for rule in self.rules], pa.string()).take(numbers),
+            "start": in_code_points(starts) - origins,
+            "secret_start": in_code_points(secret_starts) - origins,
+            "end": in_code_points(ends) - origins,
+        }
+        return list_array(pa.StructArray.from_arrays(fields.values(), list(fields)), offsets)
+
+    def _matches(self, data: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """The start, rule number, secret's start and end of every match, in bytes."""
         states = self.searcher.run(data[::-1])[::-1]
         places = np.flatnonzero((self.searcher.accepts != 0)[states])
         starting_rules = self.searcher.accepts[states[places]]
@@ -105,7 +114,7 @@ class _Scanner:
                 if place >= end:
                     start, end = self._read(data, place, number)
                     if len(data[start:end].decode(errors="replace")) >= rule.min_length:
-                        yield start, number, end
+                        yield place, number, start, end
 
     def _read(self, data: bytes, place: int, number: int) -> tuple[int, int]:
         """The span of the secret in the longest match of a rule that starts at ``place``."""

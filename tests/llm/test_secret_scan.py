@@ -29,12 +29,15 @@ PATTERNS = st.recursive(
 
 def one_regex_at_a_time(text, rules):
     found = [
-        (match.start(1), number, kind, match.end(1))
+        (match.start(), number, kind, match.start(1), match.end())
         for number, (kind, pattern, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
     ]
-    return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
+    return [
+        {"kind": kind, "start": start, "secret_start": secret_start, "end": end}
+        for start, _, kind, secret_start, end in sorted(found)
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -86,7 +89,7 @@ def test_one_pass_equals_one_regex_per_rule(spark):
 def test_a_match_that_is_too_short_still_uses_up_its_text(spark):
     docs = documents(spark, [(1, "token=token: abcdefgh"), (2, "é token = 'abcdef'")])
     found = {row["doc_id"]: row["secrets"] for row in records(scan_secrets(docs))}
-    assert found == {1: [], 2: [{"kind": "assign", "start": 11, "end": 17}]}
+    assert found == {1: [], 2: [{"kind": "assign", "start": 2, "secret_start": 11, "end": 17}]}
 
 
 def test_no_rows(spark):
