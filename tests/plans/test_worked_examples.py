@@ -1,12 +1,23 @@
 """Results worked out by hand, mostly at the edges of a rule. All people here are made up."""
 
 from datetime import datetime, timedelta
+from hashlib import sha256
 from typing import NamedTuple
 
 import pytest
 
 from caselake.jobs import JOBS
-from tests.support import START, client, contact, day, request, rows, side_by_side, write_tables
+from tests.support import (
+    START,
+    client,
+    contact,
+    day,
+    request,
+    rows,
+    side_by_side,
+    upload,
+    write_tables,
+)
 
 
 class Example(NamedTuple):
@@ -24,7 +35,17 @@ def login(request_id, email, seconds, password_ok=True):
     return request(request_id, "login", body, received_at=after(seconds))
 
 
+def ticket(contact_id):
+    return sha256(f"audit:{contact_id}".encode()).hexdigest()
+
+
+def assessments(*made):
+    """Rows of a client, a date and a score, with ids in the order given."""
+    return [(outcome_id, *row) for outcome_id, row in enumerate(made, 1)]
+
+
 JANUARY, FEBRUARY, MARCH = day("2025-01-01"), day("2025-02-01"), day("2025-03-01")
+NOVEMBER, DECEMBER = day("2025-11-01"), day("2025-12-01")
 FINDING = "table_name row_key column_name"
 FEED = {
     "programs": [(1, "van", False), (2, None, True), (3, "", True), (4, "Walk", True), (5, "Idle")],
@@ -282,6 +303,188 @@ EXAMPLES = {
             (6, "orphan", None, None, None),
         ],
     ),
+    "list_services": Example(
+        {
+            "service_catalog": list(
+                enumerate(["meal", "Éclair", None, " zoo", "Meal", "", "eclair"], 1)
+            )
+        },
+        "item_no service_id",
+        [(1, 3), (2, 6), (3, 4), (4, 2), (5, 7), (6, 1), (7, 5)],
+    ),
+    "filtered_program_preview": Example(
+        {
+            "programs": [(1, "Harrowmere Clinic"), (2, "harrowmere clinic")],
+            "contacts": [
+                contact(1, 7, "2025-11-30"),
+                contact(2, 7, "2025-11-01"),
+                contact(3, 8, "2025-12-01"),
+                contact(4, 8, "2025-11-15", program_id=2),
+                contact(5, 8, "2025-11-15", program_id=9),
+            ],
+        },
+        "setting row_no program_name month_start total_contacts",
+        [
+            ("both", 1, "Harrowmere Clinic", NOVEMBER, 2),
+            ("month", 1, "Harrowmere Clinic", NOVEMBER, 2),
+            ("month", 2, "harrowmere clinic", NOVEMBER, 1),
+            ("none", 1, "Harrowmere Clinic", DECEMBER, 1),
+            ("none", 2, "Harrowmere Clinic", NOVEMBER, 2),
+            ("none", 3, "harrowmere clinic", NOVEMBER, 1),
+            ("program", 1, "Harrowmere Clinic", DECEMBER, 1),
+            ("program", 2, "Harrowmere Clinic", NOVEMBER, 2),
+        ],
+    ),
+    "audit_sample": Example(
+        {"contacts": [contact(n, 7, "2025-01-31" if n < 26 else "2025-02-01") for n in range(27)]},
+        "month_start draw_no client_service_id stratum_size weight",
+        [
+            *(
+                (JANUARY, draw_no, contact_id, 26, 1.04)
+                for draw_no, contact_id in enumerate(sorted(range(26), key=ticket)[:25], 1)
+            ),
+            (FEBRUARY, 1, 26, 1, 1.0),
+        ],
+    ),
+    "repeated_uploads": Example(
+        {
+            "upload_lines": [
+                line
+                for file_id, records in enumerate(["ab", "ba", "ab", "", "", "abb", "ab"], 1)
+                for line in upload(file_id, "client", *records)
+            ]
+        },
+        "file_id original_file_id n_records",
+        [(3, 1, 2), (7, 1, 2)],
+    ),
+    "declining_client_outreach": Example(
+        {
+            "client_records": [client(n, is_active=n != 4) for n in range(1, 6)],
+            "staff_records": [{"staff_id": n, "is_active": n != 2} for n in (1, 2, 3)],
+            "outcomes": assessments(
+                *((n, JANUARY, 50) for n in range(1, 6)),
+                (1, FEBRUARY, 40),
+                (2, FEBRUARY, 30),
+                (2, MARCH, None),
+                (3, FEBRUARY, 50),
+                (4, FEBRUARY, 10),
+                (5, JANUARY, 49),
+            ),
+            "contacts": [
+                contact(1, 1, "2025-02-01", staff_id=3),
+                contact(2, 1, "2025-02-01", staff_id=1),
+                contact(3, 1, "2025-03-01", staff_id=2),
+                contact(4, 2, "2025-01-01", staff_id=1),
+                contact(5, 5, "2025-01-01", staff_id=2),
+            ],
+        },
+        "client_id change_score staff_id last_seen call_no",
+        [(1, -10, 1, FEBRUARY, 2), (2, -20, 1, JANUARY, 1), (5, -1, None, None, None)],
+    ),
+    "program_outcome_change": Example(
+        {
+            "programs": [(1,), (2,)],
+            "contacts": [contact(n, n, "2025-02-01") for n in range(1, 5)],
+            "outcomes": assessments(
+                (1, JANUARY, 10),
+                (1, FEBRUARY, 20),
+                (1, MARCH, 50),
+                (2, JANUARY, 40),
+                (2, day("2025-02-02"), 35),
+                (3, JANUARY, 40),
+                (3, FEBRUARY, 45),
+                (4, MARCH, 40),
+            ),
+        },
+        "program_id n_clients n_measured n_improved n_declined avg_change",
+        [(1, 4, 2, 1, 1, 12.5), (2, 0, 0, 0, 0, None)],
+    ),
+    "services_between_assessments": Example(
+        {
+            "outcomes": assessments(
+                (7, JANUARY, 10), (7, FEBRUARY, 25), (7, FEBRUARY, 20), (7, MARCH, None)
+            ),
+            "contacts": [
+                contact(1, 7, "2025-01-01"),
+                contact(2, 7, "2025-01-02"),
+                contact(3, 7, "2025-02-01", duration_minutes=-10),
+                contact(4, 7, "2025-02-02"),
+            ],
+        },
+        "outcome_id days_between change_score n_contacts total_minutes",
+        [(2, 31, 15, 2, 20), (3, 0, -5, 0, 0)],
+    ),
+    "unduplicated_service_cube": Example(
+        {
+            "service_catalog": [(1, " Meal"), (2, "meal\u00a0")],
+            "contacts": [
+                contact(1, 7, "2024-12-31"),
+                contact(2, 7, "2025-01-01", service_id=2),
+                contact(3, 8, "2025-01-01", service_id=9, program_id=2),
+            ],
+        },
+        "level service_year program_id service_label unique_clients total_contacts",
+        [
+            ("p", None, 1, None, 1, 2),
+            ("p", None, 2, None, 1, 1),
+            ("ps", None, 1, "meal", 1, 2),
+            ("ps", None, 2, "unknown", 1, 1),
+            ("s", None, None, "meal", 1, 2),
+            ("s", None, None, "unknown", 1, 1),
+            ("total", None, None, None, 2, 3),
+            ("y", 2024, None, None, 1, 1),
+            ("y", 2025, None, None, 2, 2),
+            ("yp", 2024, 1, None, 1, 1),
+            ("yp", 2025, 1, None, 1, 1),
+            ("yp", 2025, 2, None, 1, 1),
+            ("yps", 2024, 1, "meal", 1, 1),
+            ("yps", 2025, 1, "meal", 1, 1),
+            ("yps", 2025, 2, "unknown", 1, 1),
+            ("ys", 2024, None, "meal", 1, 1),
+            ("ys", 2025, None, "meal", 1, 1),
+            ("ys", 2025, None, "unknown", 1, 1),
+        ],
+    ),
+    "service_bundles": Example(
+        {
+            "service_catalog": [(1, "Meal"), (2, " bed"), (3, "Van"), (4, "")],
+            "contacts": [
+                *(contact(n, n, "2025-01-01") for n in range(400)),
+                *(contact(400 + n, n, "2025-01-31", service_id=2) for n in (0, 1)),
+                *(contact(402 + n, 2, "2025-01-31", service_id=3) for n in (0, 1)),
+                *(contact(404 + n, n, "2025-01-31", service_id=4) for n in (0, 1)),
+            ],
+        },
+        "bundle n_services n_baskets support",
+        [("bed + meal", 2, 2, 0.005)],
+    ),
+    "top_clients_per_program": Example(
+        {
+            "programs": [(1,)],
+            "client_records": [client(n) for n in range(1, 12)],
+            "contacts": [
+                *(contact(n, n, "2025-01-01") for n in range(1, 12)),
+                contact(12, 11, "2025-12-31", duration_minutes=1),
+                contact(13, 99, "2025-01-01", duration_minutes=480),
+                contact(14, 10, "2024-12-31"),
+            ],
+        },
+        "service_year place client_id total_minutes",
+        [(2024, 1, 10, 30), (2025, 1, 11, 31), *((2025, n + 1, n, 30) for n in range(1, 10))],
+    ),
+    "wait_to_first_service": Example(
+        {
+            "client_records": [
+                *(client(n, enrollment_date=MARCH) for n in range(-1, 10)),
+                client(20, enrollment_date=day("2025-04-01")),
+                client(21),
+            ],
+            "service_events": [(n, None, MARCH + timedelta(days=n)) for n in range(-1, 10)],
+            "client_services": [*((n, n, n) for n in range(-1, 10)), (30, 0, 9), (31, 9, -1)],
+        },
+        "quarter_start n_enrolled n_served median_days p90_days",
+        [(JANUARY, 11, 10, 4, 8), (day("2025-04-01"), 1, 0, None, None)],
+    ),
 }
 
 
