@@ -7,7 +7,7 @@ strictest step that passes. The steps are nested, so testing them in order needs
 the error level is divided among the strata (Bonferroni).
 
 Everything is a Spark expression or aggregation. Labels are reduced to small histograms before
-any window, so a stratum of any size costs the same.
+any window, so no task gathers a stratum.
 """
 
 from __future__ import annotations
@@ -79,20 +79,29 @@ def drop_low_quality(
 def tolerated_rejections(trials: Column, rate: float, level: float) -> Column:
     """The largest k with P(Binomial(trials, rate) <= k) <= ``level``, or -1; for levels below 1/2.
 
-    Seeing at most k rejections puts the exact upper confidence bound at or below ``rate``. The
-    terms are built up in logarithms, because the first ones underflow when trials are many.
+    Seeing at most k rejections puts the exact upper confidence bound at or below ``rate``. Terms
+    are summed in logarithms, once to find their scale and once for the tail. Those further from the
+    mean than ``reach`` weigh under 1e-30 together (Bernstein's inequality), far less than rounding
+    does, so the work grows only with the root of ``trials``.
     """
+    mean, reach = trials * rate, 12 * F.sqrt(trials * (rate * (1 - rate))) + 50
+    lowest = F.greatest(F.floor(mean - reach), F.lit(0))
+    counts = F.sequence(lowest, F.least(F.ceil(mean + reach), trials))
 
-    def state(log_term: Column, tail: Column, tolerated: Column) -> Column:
-        return F.struct(log_term.alias("log_term"), tail.alias("tail"), tolerated.alias("k"))
+    def state(log_term: Column, log_tail: Column, tolerated: Column) -> Column:
+        return F.struct(log_term.alias("term"), log_tail.alias("tail"), tolerated.alias("k"))
 
     def add_term(before: Column, k: Column) -> Column:
-        tail = before["tail"] + F.exp(before["log_term"])
-        log_next = before["log_term"] + F.log((trials - k) / (k + 1) * (rate / (1 - rate)))
-        return state(log_next, tail, F.when(tail <= level, k).otherwise(before["k"]))
+        term, tail = before["term"], before["tail"]
+        tail = F.greatest(term, tail) + F.log1p(F.exp(-F.abs(term - tail)))
+        next_term = term + F.log((trials - k) / (k + 1) * (rate / (1 - rate)))
+        return state(next_term, tail, F.when(tail <= math.log(level), k).otherwise(before["k"]))
 
-    first = state(trials * math.log1p(-rate), F.lit(0.0), F.lit(-1).cast("long"))
-    return F.aggregate(F.sequence(F.lit(0), F.floor(trials * rate)), first, add_term)["k"]
+    def sum_from(log_first: Column) -> Column:
+        first = state(log_first, F.lit(-math.inf), F.lit(-1).cast("long"))
+        return F.aggregate(counts, first, add_term)
+
+    return sum_from(-sum_from(F.lit(0.0))["tail"])["k"]
 
 
 def _judge(docs: DataFrame, labels: DataFrame, limit: RiskLimit) -> DataFrame:

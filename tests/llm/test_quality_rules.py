@@ -5,7 +5,8 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
-from math import comb
+from math import comb, sqrt
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,13 @@ def test_the_binomial_bound_is_exact(spark, rate, level):
     assert [row[0] for row in found] == list(map(expected, sizes))
 
 
+def test_the_binomial_bound_of_fifty_billion_labels_meets_its_normal_limit(spark):
+    trials, rate, level = 50_000_000_000, 0.05, 0.01
+    bound = tolerated_rejections(F.col("id"), rate, level)
+    limit = NormalDist(trials * rate, sqrt(trials * rate * (1 - rate))).inv_cdf(level)
+    assert spark.range(trials, trials + 1).select(bound).first()[0] == pytest.approx(limit, abs=2)
+
+
 def test_each_stratum_gets_the_cutoffs_that_its_own_labels_support(spark):
     chance = random.Random(3)
     kinds = [("plain", 1, 0, 0)] * 900 + [("plain", 0, 20, 60)] * 6000
