@@ -13,6 +13,9 @@ from caselake.sources.tables import Folder, Source, open_tables
 
 CUBE_DIMENSIONS = {"y": "service_year", "p": "program_id", "s": "service_label"}
 
+# A contact leaves up to eight keys in a task's hash table, so this keeps it to two million keys.
+CUBE_CONTACTS_PER_TASK = 250_000
+
 # 2**14 registers: about 0.8% standard error, in at most 16 KB per sketch.
 SKETCH_BITS = 14
 
@@ -23,9 +26,9 @@ def unduplicated_service_cube(spark: SparkSession, source: Source) -> DataFrame:
     ``level`` has the letters y, p and s of the dimensions that a row keeps, or is ``total``.
     """
     tables = open_tables(spark, source)
-    labels = service_labels(tables["service_catalog"])
+    contacts, labels = tables["contacts"], service_labels(tables["service_catalog"])
     per_client = (
-        lookup(tables["contacts"], labels, "service_id", "left")
+        lookup(contacts, labels, "service_id", "left")
         .groupBy(
             F.year("service_date").alias("service_year"),
             "program_id",
@@ -39,10 +42,12 @@ def unduplicated_service_cube(spark: SparkSession, source: Source) -> DataFrame:
         for letter, name in CUBE_DIMENSIONS.items()
     }
     sums = [F.sum(name).alias(name) for name in ("total_contacts", "total_minutes")]
+    # Spark would size the tasks by the shuffled bytes, unaware of the copies made afterwards.
+    n_tasks = contacts.count() // CUBE_CONTACTS_PER_TASK + 1
     # ``cube`` would shuffle eight copies of every row. With a client's few cells in one partition,
     # the copies are made and counted where they are, and only the totals travel.
     return (
-        per_client.repartition("client_id")
+        per_client.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "client_id")
         .withColumn("level", F.explode(F.lit(["yps", "yp", "ys", "ps", "y", "p", "s", ""])))
         .withColumns(kept)
         .groupBy("client_id", "level", *kept)

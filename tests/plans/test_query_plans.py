@@ -6,7 +6,8 @@ import pytest
 
 from caselake.jobs import JOBS
 from caselake.operators import forms
-from caselake.sources.tables import open_tables
+from caselake.schema import CONTACTS
+from caselake.sources.tables import conform, layered, open_tables
 from tests.support import session_setting, side_by_side
 
 READ_ONLY = [name for name, job in JOBS.items() if "target" not in job.__annotations__]
@@ -56,6 +57,17 @@ def test_the_cube_shuffles_no_copies_of_client_rows(plan):
     assert not [keys for keys in exchanges if "level" in keys and "client_id" in keys]
 
 
+@pytest.mark.parametrize("n_contacts", [3_000_000, 30_000_000])
+def test_more_contacts_give_the_cube_more_tasks_not_larger_ones(spark, awkward_dir, n_contacts):
+    ids = spark.range(n_contacts).selectExpr("id AS client_id", "id % 9 AS program_id")
+    source = layered(spark, {"contacts": conform(ids, CONTACTS)}, awkward_dir)
+    plan = plan_of(JOBS["unduplicated_service_cube"](spark, source))
+    ((n_tasks, origin),) = re.findall(r"hashpartitioning\(client_id#\w+, (\d+)\), (\w+)", plan)
+    assert n_contacts / int(n_tasks) <= 250_000
+    # Adaptive execution merges the partitions of any other kind of shuffle again.
+    assert origin == "REPARTITION_BY_NUM"
+
+
 def test_a_body_is_parsed_in_one_place_however_it_is_filtered(spark, awkward_dir):
     tables = open_tables(spark, awkward_dir)
     edits = forms.judge_client_edits(tables["app_requests"], tables["app_user_roles"])
