@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.operators.joins import lookup, union_all
+from caselake.operators.joins import count_by, lookup, union_all
 from caselake.operators.sequences import in_order
 from caselake.schema import CLIENT_RECORDS, CONTACTS, OUTCOMES, Table
 from caselake.sources.store import open_store
@@ -23,16 +23,22 @@ def exchange_outcomes_json(
 
 
 def export_case_files(
-    spark: SparkSession, source: Source, target: Folder | None = None, page_size: int = 200
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    page_size: int = 200,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Export every client's contacts and assessments as JSON case files, and describe each page.
 
     A document holds the client's record and one page of entries, so no document is large,
-    however long the history. A client without entries has one empty page.
+    however long the history. A client without entries has one empty page. Every entry spells out
+    its field names, so the files are compressed; ``compression="none"`` writes plain text.
     """
+    pages = case_file_pages(open_tables(spark, source), page_size)
     store = open_store(spark, target)
     with store.publish() as draft:
-        draft.replace("case_files", case_file_pages(open_tables(spark, source), page_size), "json")
+        draft.replace("case_files", pages, "json", compression)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("entries.kind", lambda found: found == kind))
@@ -48,7 +54,10 @@ def export_case_files(
 
 
 def case_file_pages(tables: Tables, page_size: int) -> DataFrame:
-    """One row per page: ``client``, ``page_no`` and ``entries`` by date, assessments first."""
+    """One row per page: ``client``, ``page_no`` and ``entries`` by date, assessments first.
+
+    The records are sent to the shuffle that gathers the pages, so a finished page never travels.
+    """
     entries = union_all(
         [
             _entries(tables, OUTCOMES, "assessment", "assessment_date"),
@@ -58,19 +67,36 @@ def case_file_pages(tables: Tables, page_size: int) -> DataFrame:
     numbered = in_order(entries, ["client_id"], ["date", "kind", "id"]).number("entry_no").rows()
     placed = numbered.select(
         "client_id",
-        F.ceil(F.col("entry_no") / page_size).cast("int").alias("page_no"),
+        _page_of("entry_no", page_size).alias("page_no"),
         F.struct("entry_no", "kind", "date", "assessment", "contact").alias("entry"),
     )
-    clients = tables["client_records"]
-    first_pages = clients.select("client_id", F.lit(1).alias("page_no"))
     pages = (
-        union_all([placed, first_pages])
+        union_all([placed, _page_heads(tables["client_records"], entries, page_size)])
         .groupBy("client_id", "page_no")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(
+            F.collect_list("client").alias("records"),
+            F.sort_array(F.collect_list("entry")).alias("entries"),
+        )
     )
+    # The pages of an unknown client have no record, and so give no row.
+    return pages.select(F.explode("records").alias("client"), "page_no", "entries")
+
+
+def _page_heads(clients: DataFrame, entries: DataFrame, page_size: int) -> DataFrame:
+    """The ``client`` record once for each ``page_no`` of its file; every file has a first page."""
     records = clients.select("client_id", F.struct(*CLIENT_RECORDS.columns).alias("client"))
-    documents = lookup(pages, records, "client_id", profile=entries)
-    return documents.select("client", "page_no", "entries")
+    after_first = F.sequence(F.lit(2), _page_of("n_entries", page_size))
+    later_pages = (
+        count_by(entries, "client_id", "n_entries")
+        .where(F.col("n_entries") > page_size)
+        .select("client_id", F.explode(after_first).alias("page_no"))
+    )
+    later_heads = lookup(later_pages, records, "client_id", profile=entries)
+    return union_all([records.withColumn("page_no", F.lit(1)), later_heads])
+
+
+def _page_of(entry_no: str, page_size: int) -> Column:
+    return F.ceil(F.col(entry_no) / page_size).cast("int")
 
 
 def _entries(tables: Tables, table: Table, kind: str, date: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import uuid
 
@@ -35,11 +36,14 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
+        """The text of this file, unpacked if its name ends in ``.gz``."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            data = bytes(stream.readAllBytes())
         finally:
             stream.close()
+        is_packed = self._path.getName().endswith(".gz")
+        return (gzip.decompress(data) if is_packed else data).decode("utf-8")
 
     def create_text(self, text: str) -> None:
         """Make a new file that appears whole or not at all; an existing file is an error."""

@@ -28,13 +28,20 @@ FORMATS = tuple(_WRITE_OPTIONS)
 
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str = "parquet", split_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    split_by: str | None = None,
+    compression: str | None = None,
 ) -> None:
     """Write a new folder, with one subfolder per value of ``split_by`` if that is given.
 
     JSON keeps null fields. CSV quotes every field, doubles inner quotes and keeps edge spaces.
+    ``compression`` names a codec in place of the format's default; readers need not be told of it.
     """
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(path, mode="errorifexists", partitionBy=split_by)
 
 

@@ -47,6 +47,7 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
     split_by: str | None = None
+    compression: str | None = None
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -108,8 +109,9 @@ class TableStore(Mapping[str, DataFrame]):
 
     def compact(self, name: str) -> None:
         """Publish a table again as a single folder."""
+        entry = self.entries[name]
         with self.publish() as draft:
-            draft.replace(name, self[name], file_format=self.entries[name].file_format)
+            draft.replace(name, self[name], entry.file_format, entry.compression)
 
     def paths(self, folders: Sequence[str]) -> list[str]:
         """Full paths for folders named in a manifest."""
@@ -165,9 +167,16 @@ class Draft:
         self._pool = pool
         self._writes: dict[str, list[Future]] = {}
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        """Make ``rows`` the whole table."""
-        self.entries[name] = StoredTable(rows.schema.jsonValue(), file_format)
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        compression: str | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table. Rows appended later get its format and compression."""
+        schema = rows.schema.jsonValue()
+        self.entries[name] = StoredTable(schema, file_format, compression=compression)
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -176,7 +185,7 @@ class Draft:
         rows = _in_columns_of(entry, rows)
         if len(entry.parts) >= MAX_PARTS:
             rows = rows.union(self._take_small_parts(name))
-        folder = self._write(name, rows, entry.file_format)
+        folder = self._write(name, rows, entry.file_format, compression=entry.compression)
         entry.parts[folder.rpartition("/")[2]] = folder
         entry.split_by = None
 
@@ -246,12 +255,17 @@ class Draft:
         return sum(Location(self._store.spark, path).size() for path in self._store.paths(folders))
 
     def _write(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", split_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        split_by: str | None = None,
+        compression: str | None = None,
     ) -> str:
         folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
         write = inheritable_thread_target(self._store.spark)(write_files)
         path = f"{self._store.root}/{folder}"
-        started = self._pool.submit(write, rows, path, file_format, split_by)
+        started = self._pool.submit(write, rows, path, file_format, split_by, compression)
         self._writes.setdefault(name, []).append(started)
         return folder
 

@@ -1,7 +1,13 @@
 import json
 import re
 
-from caselake.plans.exchange.json_exports import exchange_outcomes_json, export_case_files
+import pytest
+
+from caselake.plans.exchange.json_exports import (
+    case_file_pages,
+    exchange_outcomes_json,
+    export_case_files,
+)
 from caselake.plans.exchange.layout import (
     ACCESS_PATHS,
     read_links,
@@ -9,6 +15,7 @@ from caselake.plans.exchange.layout import (
     write_link_access_paths,
 )
 from caselake.sources.catalog import register_tables
+from caselake.sources.filesystem import Location
 from caselake.sources.store import TableStore
 from caselake.sources.tables import open_tables
 from tests.support import (
@@ -52,6 +59,60 @@ def test_case_files_hold_the_record_and_its_entries_in_order(spark, tables, targ
     assert all(page["client"]["dob"] is None for page in written)
 
 
+def test_case_files_are_compressed_without_changing_a_document(spark, tables, target):
+    contacts = [contact(n, 1, "2025-01-02") for n in range(1000)]
+    source = tables(client_records=[client(1)], contacts=contacts)
+    export_case_files(spark, source, target)
+    lines = "".join(published_text(spark, target, "case_files")).splitlines()
+    (folder,) = TableStore(spark, target).folders("case_files")
+    assert Location(spark, folder).size() < sum(map(len, lines)) / 5
+
+    export_case_files(spark, source, target, compression="none")
+    files = TableStore(spark, target)["case_files"].inputFiles()
+    assert all(path.endswith(".json") for path in files)
+    plain_lines = "".join(published_text(spark, target, "case_files")).splitlines()
+    assert len(lines) == 5 and sorted(lines) == sorted(plain_lines)
+
+
+def test_a_compressed_table_stays_so_when_added_to_and_compacted(spark, target):
+    with TableStore(spark, target).publish() as draft:
+        draft.replace("ids", spark.range(2), "json", "gzip")
+    store = TableStore(spark, target)
+    with store.publish() as draft:
+        draft.append("ids", spark.range(2, 3))
+    appended = store["ids"]
+    store.compact("ids")
+    for table in (appended, store["ids"]):
+        assert rows(table) == [(0,), (1,), (2,)]
+        assert all(path.endswith(".json.gz") for path in table.inputFiles())
+
+
+def test_finished_pages_are_not_shuffled_to_meet_their_record(spark, awkward_dir, no_broadcast):
+    pages = case_file_pages(open_tables(spark, awkward_dir), 200)
+    plan = pages._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("collect_list(entry")]
+
+
+@pytest.mark.parametrize("skew_joins", ["true", "false"])
+def test_every_page_of_a_known_client_has_its_record(
+    spark, tables, target, no_broadcast, skew_joins
+):
+    owners = [2, 2, 3, 3, 3, *[4] * 40, 9, 9, 9]
+    source = tables(
+        client_records=[client(n, age=20 + n) for n in (1, 2, 3, 4)],
+        outcomes=[(n, None) for n in range(3)],
+        contacts=[contact(n, owner, "2025-01-02") for n, owner in enumerate(owners)],
+    )
+    with session_setting(spark, "spark.sql.adaptive.skewJoin.enabled", skew_joins):
+        export_case_files(spark, source, target, page_size=2)
+    found = [
+        (page["client"]["age"], page["page_no"], [entry["entry_no"] for entry in page["entries"]])
+        for page in documents(spark, target, "case_files")
+    ]
+    longest = [(24, n, [2 * n - 1, 2 * n]) for n in range(1, 21)]
+    assert sorted(found) == [(21, 1, []), (22, 1, [1, 2]), (23, 1, [1, 2]), (23, 2, [3]), *longest]
+
+
 def test_clustered_tables_keep_all_rows_in_access_order(spark, awkward_dir, target):
     write_clustered_tables(spark, awkward_dir, target)
     store, source = TableStore(spark, target), open_tables(spark, awkward_dir)
